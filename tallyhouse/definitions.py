@@ -33,3 +33,8 @@ def compose(sql: str) -> str:
 def definition(name: str) -> str:
     """The self-contained SQL for the job of this name."""
     return compose(_statements()[name])
+
+
+def defined_names() -> set[str]:
+    """The names of all statements, those of jobs and those of their building blocks."""
+    return set(_statements())

@@ -27,7 +27,7 @@ from tallyhouse.sources.schemas import (
     schema_of,
 )
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.parquet import store
+from tallyhouse.storage.parquet import store_and_report
 
 ENRICHED_TABLE = "orders_enriched"
 ENRICHED_SCHEMA = schema_of(
@@ -141,7 +141,7 @@ def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = Non
     ``output`` is replaced by ``files`` files and the number of rows written is logged. For large input raise
     ``files``, or pass ``None`` to skip that last shuffle and let the number follow the data.
     """
-    return store(enrich(Sources.from_parquet(spark, data_dir)), output, files)
+    return store_and_report(enrich(Sources.from_parquet(spark, data_dir)), output, files)
 
 
 def dominant_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.parsing import is_readable
 from tallyhouse.operators.frames import having
 from tallyhouse.sources.schemas import CSV_SOURCES, Table
 from tallyhouse.sources.uploads import file_records, of_tables, read_landed_files
-from tallyhouse.storage.parquet import write_folder
+from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize, scratch_folder
 
 WRONG_WIDTH, UNREADABLE = "wrong_width", "unreadable"
@@ -32,7 +32,7 @@ def audit_files(files: DataFrame, quarantine: str) -> DataFrame:
     records = file_records(of_tables(files, CSV_SOURCES), keep_empty_files=True).withColumn("reason", reason)
     # The files are parsed once. Besides the faults one row of every file is kept, which carries its record count.
     findings = materialize(records.where("reason IS NOT NULL OR coalesce(record_number, 1) = 1").drop("fields"))
-    write_folder(having(findings, "reason").drop("records"), quarantine)
+    store(having(findings, "reason").drop("records"), quarantine)
 
     counts = findings.groupBy("file_name", "source_table", F.col("records").cast("long").alias("records")).agg(
         *[F.count_if(F.col("reason") == fault).alias(fault) for fault in (WRONG_WIDTH, UNREADABLE)]

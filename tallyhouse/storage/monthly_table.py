@@ -1,7 +1,8 @@
 """A Parquet table partitioned by month, which can be changed by rewriting only the months concerned."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,20 @@ from tallyhouse.storage.layouts import MONTH, by_month, month_partition
 from tallyhouse.storage.paths import OwnFolder, SharedPath
 
 
+class _Change(NamedTuple):
+    """A prepared merge: the folder ``rows`` holds the whole new content of ``months``."""
+
+    change_id: str
+    months: list[str]
+    rows: str
+
+
 class MonthlyTable:
     """An ordinary partitioned folder, for one writer at a time. ``time`` decides the month of a row.
 
     Overwriting partitions is not atomic, so :meth:`merge` first writes their new content to ``_pending``. If it is
-    stopped while copying that into place, the next merge finishes the copy before it does anything else.
+    stopped while copying that into place, :meth:`read` takes those months from there, and the next merge finishes
+    the copy before it does anything else.
     """
 
     def __init__(
@@ -30,18 +40,25 @@ class MonthlyTable:
         self._root = SharedPath(spark, folder)
 
     def months(self, since: str = "") -> list[str]:
-        """The stored partitions, or those from the month ``since`` on."""
-        stored = [name.removeprefix(f"{MONTH}=") for name in self._root.names() if name.startswith(f"{MONTH}=")]
-        return [month for month in stored if month >= since]
+        """The partitions, or those from the month ``since`` on."""
+        stopped = self._stopped_merge()
+        months = {*self._stored_months(), *(stopped.months if stopped else [])}
+        return sorted(month for month in months if month >= since)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to; the calendar bounds their number."""
         return sorted(row[0] for row in rows.select(month_partition(self._time)).distinct().collect())
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``months``; no other partition is then listed or opened."""
-        wanted = [month for month in self.months() if months is None or month in months]
-        return self.spark.read.schema(self.schema).parquet(*[self._partition(month) for month in wanted])
+        wanted = [month for month in self._stored_months() if months is None or month in months]
+        stopped = self._stopped_merge()
+        if stopped is None:
+            return self._scan(*map(self._partition, wanted))
+        pending = self._scan(stopped.rows)
+        if months is not None:
+            pending = pending.where(month_partition(self._time).isin(list(months)))
+        return self._scan(*[self._partition(month) for month in wanted if month not in stopped.months]).union(pending)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content, including months that ``rows`` no longer have."""
@@ -54,7 +71,7 @@ class MonthlyTable:
         """Make ``rows`` the whole content of ``months``. Those that get no row are emptied, all others left alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
         for month in set(months).difference(self.months_of(rows)):
-            self.read(months=[]).write.parquet(self._partition(month), mode="overwrite")
+            self._scan().write.parquet(self._partition(month), mode="overwrite")
 
     def merge(
         self,
@@ -69,47 +86,55 @@ class MonthlyTable:
         applied once, however often it is offered. Rows of months before ``since`` never match; without it
         the search reads the key columns of the whole table.
         """
-        self._finish_stopped_merge()
+        if stopped := self._stopped_merge():
+            self._apply(stopped)
         if change_id and self._receipt(change_id).exists():
             return json.loads(self._receipt(change_id).read_text())
 
         keys = keys.distinct()
-        held = self.months_of(null_safe_join(self.read(self.months(since)), keys, keys.columns, "left_semi"))
+        searched = self.months(since)
+        held = self.months_of(null_safe_join(self.read(searched), keys, keys.columns, "left_semi")) if searched else []
         revised = revise(null_safe_join(self.read(held), keys, keys.columns, "left_semi"))
 
-        pending = OwnFolder(self.spark, f"{self.folder}/_pending", "change")
-        revised.select(*self.schema.names).write.parquet(f"{pending}/rows")
-        months = sorted({*held, *self.months_of(self._pending_rows(pending))})
-        if set(months).intersection(self.months()):
-            kept = null_safe_join(self.read(months), keys, keys.columns, "left_anti")
-            kept.write.parquet(f"{pending}/rows", mode="append")
-        (pending / "plan.json").create_text(json.dumps({"change_id": change_id or pending.name, "months": months}))
-
-        self._apply(pending)
-        pending.remove()
+        folder = OwnFolder(self.spark, f"{self.folder}/_pending", "change")
+        rows = f"{folder}/rows"
+        revised.select(*self.schema.names).write.parquet(rows)
+        months = sorted({*held, *self.months_of(self._scan(rows))})
+        if set(months).intersection(self._stored_months()):
+            null_safe_join(self.read(months), keys, keys.columns, "left_anti").write.parquet(rows, mode="append")
+        change = _Change(change_id or folder.name, months, rows)
+        (folder / "change.json").create_text(json.dumps(change._asdict()))
+
+        self._apply(change)
+        folder.remove()
         return months
 
-    def _finish_stopped_merge(self) -> None:
+    def _stopped_merge(self) -> _Change | None:
         for name in (self._root / "_pending").names():
-            pending = self._root / f"_pending/{name}"
-            if (pending / "plan.json").exists():
-                self._apply(pending)
+            note = self._root / f"_pending/{name}/change.json"
+            if note.exists():
+                change = _Change(**json.loads(note.read_text()))
+                if not self._receipt(change.change_id).exists():
+                    return change
+        return None
 
-    def _apply(self, pending: SharedPath) -> None:
-        plan = json.loads((pending / "plan.json").read_text())
-        receipt = self._receipt(plan["change_id"])
-        if not receipt.exists():
-            self.replace_months(self._pending_rows(pending), plan["months"])
-            receipt.create_text(json.dumps(plan["months"]))
-
-    def _pending_rows(self, pending: SharedPath) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{pending}/rows")
+    def _apply(self, change: _Change) -> None:
+        self.replace_months(self._scan(change.rows), change.months)
+        self._receipt(change.change_id).create_text(json.dumps(change.months))
 
     def _receipt(self, change_id: str) -> SharedPath:
         return self._root / f"_applied/{change_id}"
 
+    def _stored_months(self) -> list[str]:
+        return [name.removeprefix(f"{MONTH}=") for name in self._root.names() if name.startswith(f"{MONTH}=")]
+
     def _partition(self, month: str) -> str:
         return f"{self.folder}/{MONTH}={month}"
 
+    def _scan(self, *folders: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        # The limit tells the optimizer that there are no rows, so that joins with them are never run.
+        return rows if folders else rows.limit(0)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return by_month(rows.select(*self.schema.names), self._time, self._sort_by)

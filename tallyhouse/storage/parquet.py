@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.paths import SharedPath
@@ -12,20 +11,6 @@ from tallyhouse.storage.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 
-def write_folder(rows: DataFrame, folder: str, files: int | None = None) -> int:
-    """Replace ``folder`` with ``rows`` as Snappy Parquet and return how many were written.
-
-    ``files`` fixes the number of files, and so of writing tasks, at the price of a shuffle. Without it every task
-    writes what it holds. The rows are counted while they are written, not in a pass of their own.
-    """
-    written = Observation()
-    counted = (rows.repartition(files) if files else rows).observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.parquet(folder, mode="overwrite", compression="snappy")
-    count = written.get["rows"]
-    log.info("Wrote %d rows to %s", count, folder)
-    return count
-
-
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All ``*.parquet`` files at any depth of ``folder`` as one table, with columns matched by name."""
     return spark.read.schema(schema).parquet(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
@@ -38,22 +23,34 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def store(rows: DataFrame, folder: str | None = None, files: int | None = None) -> DataFrame:
-    """Replace ``folder`` (a scratch folder if none is given) with ``rows`` and return them as read from there."""
+    """Replace ``folder`` (a scratch folder if none is given) with ``rows`` as Snappy Parquet, and read them back.
+
+    ``files`` fixes the number of files, and so of writing tasks, at the price of a shuffle. Without it every task
+    writes what it holds.
+    """
     folder = folder or scratch_folder(rows.sparkSession)
-    write_folder(rows, folder, files)
+    (rows.repartition(files) if files else rows).write.parquet(folder, mode="overwrite", compression="snappy")
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
-def publish(spark: SparkSession, work_folder: str, target: str, schema: StructType) -> int | None:
-    """Make ``target`` hold exactly the Parquet rows of ``work_folder`` and return their number.
+def store_and_report(rows: DataFrame, folder: str | None = None, files: int | None = None) -> DataFrame:
+    """Like :func:`store`, and log how many rows were written. They are counted from the files' metadata."""
+    stored = store(rows, folder, files)
+    log.info("Wrote %d rows to %s", stored.count(), folder or "a scratch folder")
+    return stored
+
+
+def publish(spark: SparkSession, work_folder: str, target: str, schema: StructType) -> bool:
+    """Make ``target`` hold exactly the Parquet rows of ``work_folder``.
 
     The whole target is replaced, so files of an earlier publication can never double the rows. Without input the
-    target is left alone and the result is ``None``.
+    target is left alone and the result is false.
     """
     if SharedPath(spark, work_folder).overlaps(SharedPath(spark, target)):
         raise ValueError(f"Cannot publish {work_folder} to {target}: one contains the other.")
     rows = read_or_empty(spark, work_folder, schema)
     if not rows.inputFiles():
         log.warning("Nothing to publish in %s; %s is unchanged", work_folder, target)
-        return None
-    return write_folder(rows, target)
+        return False
+    store_and_report(rows, target)
+    return True

@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def as_glob(folder: str, pattern: str) -> str:
+    """``pattern`` in ``folder`` as a glob. Only then does a stream accept a single file or a path that is not there."""
+    return f"{folder}/{{{pattern}}}"
+
+
 class SharedPath:
     """A path that the whole cluster can reach, such as ``hdfs://...`` or ``s3a://...``."""
 

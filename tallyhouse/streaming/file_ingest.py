@@ -7,7 +7,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import CSV_SOURCES, LONG, TEXT, TIME, UPLOADS, Table, schema_of
 from tallyhouse.sources.uploads import file_records, first_uploads, of_tables, stage_records, typed_rows
-from tallyhouse.storage.parquet import read_or_empty, store, write_folder
+from tallyhouse.storage.parquet import read_or_empty, store
 from tallyhouse.storage.paths import OwnFolder, SharedPath
 from tallyhouse.storage.scratch import shared_folder
 from tallyhouse.streaming.runner import StreamJob, read_stream
@@ -31,7 +31,7 @@ class FileIngest(StreamJob):
         records = stage_records(file_records(files), str(staging))
 
         def append(table: Table) -> None:
-            write_folder(typed_rows(records, table), f"{self.folder}/{table.name}/{part}")
+            store(typed_rows(records, table), f"{self.folder}/{table.name}/{part}")
 
         run_together(self.spark, append, CSV_SOURCES)
         staging.remove()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.schemas import LONG, Table, schema_of
 from tallyhouse.storage.monthly_table import MonthlyTable
+from tallyhouse.storage.paths import as_glob
 from tallyhouse.storage.scratch import materialize, scratch_folder
 
 
@@ -23,8 +24,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batc
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses a single file, unless it is named by a glob.
-    return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
+    return reader.parquet(as_glob(data_dir, f"{table.name}.parquet"))
 
 
 class StreamJob(ABC):
