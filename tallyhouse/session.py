@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they decide how well a large, skewed run goes.
+# No result depends on these settings; they only decide how fast it comes.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark records only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One build compiles several hundred classes, many of them more than once; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Neither a class loader per session nor the Python call site of every column is needed, and both slow planning.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

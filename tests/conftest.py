@@ -18,7 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tallyhouse-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
