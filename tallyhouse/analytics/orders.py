@@ -1,13 +1,14 @@
-"""The order as a whole: one row for each, and how many are open on any day."""
+"""The order as a whole: one row for each, how far orders get, and how many are open on any day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import year_month
 from tallyhouse.models.enriched import CATEGORY
-from tallyhouse.models.entities import PERSON, STATE, orders_by
+from tallyhouse.models.entities import PERSON, STATE, dated_orders, orders_by
 from tallyhouse.models.fact import read_fact
 from tallyhouse.operators.frames import having
-from tallyhouse.sources.schemas import DELIVERED, PROMISED, PURCHASED
+from tallyhouse.sources.schemas import APPROVED, DELIVERED, PROMISED, PURCHASED, REVIEWS, SHIPPED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
 
@@ -23,7 +24,8 @@ def summarize_orders(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("order_item_id").alias("item_count"),
             F.count_distinct("seller_id").alias("seller_count"),
-            F.count_distinct(CATEGORY).alias("category_count"),
+            # The translation table bounds this set. A second distinct count would triple and reshuffle the rows.
+            F.size(F.collect_set(CATEGORY)).cast("long").alias("category_count"),
             F.sum("total_item_value").alias("order_value"),
         )
     )
@@ -68,6 +70,22 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
+def fulfilment_funnel(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per purchase month, how many of the unique ``orders`` reached each later step, and how many were given up."""
+    reviewed = having(reviews, "review_score").select("order_id").distinct().withColumn("reviewed", F.lit(True))
+    steps = {"approved": APPROVED, "shipped": SHIPPED, "delivered": DELIVERED, "reviewed": "reviewed"}
+    return (
+        orders.join(reviewed, "order_id", "left")
+        .groupBy(year_month(PURCHASED).alias("year_month"))
+        .agg(
+            F.count("*").alias("placed_orders"),
+            *[F.count(column).alias(f"{step}_orders") for step, column in steps.items()],
+            F.count_if(F.col("order_status").isin(*NEVER_SHIPPED)).alias("abandoned_orders"),
+            (F.count(DELIVERED) / F.count("*")).alias("delivered_share"),
+        )
+    )
+
+
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rolled up to one row per order, so that order measures are no longer weighted by item count."""
     return summarize_orders(read_fact(spark, data_dir))
@@ -77,3 +95,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day and state, the orders still on their way and those already past their promised date."""
     sources = Sources.from_parquet(spark, data_dir)
     return daily_backlog(orders_by(sources, STATE, ["order_status", DELIVERED, PROMISED]))
+
+
+def order_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's orders stop, which tells a low on-time rate from orders that are merely still under way."""
+    sources = Sources.from_parquet(spark, data_dir)
+    return fulfilment_funnel(dated_orders(sources, "order_status", APPROVED, SHIPPED, DELIVERED), sources.raw(REVIEWS))

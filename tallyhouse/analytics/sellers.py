@@ -1,4 +1,4 @@
-"""Seller performance: revenue, punctual handover and review record. One seller may hold much of all sales."""
+"""Seller performance: revenue and punctual handover. One seller may hold much of all sales."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,9 @@ from tallyhouse.functions.measures import total_orders
 from tallyhouse.functions.money import price_revenue_cents
 from tallyhouse.functions.times import days_between
 from tallyhouse.models.entities import categorized_items, dated_orders
-from tallyhouse.operators.frames import having, union_all
+from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.operators.ordered import running_totals
-from tallyhouse.sources.schemas import DELIVERED, ITEMS, ORDERS, PROMISED, PURCHASED, REVIEWS, SHIPPED
+from tallyhouse.sources.schemas import DELIVERED, ITEMS, ORDERS, PROMISED, PURCHASED, SHIPPED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
 
@@ -64,36 +63,6 @@ def handover_record(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def review_record_at_purchase(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per order and seller, the number and mean score of that seller's reviews answered before the purchase.
-
-    Joining every purchase to all earlier reviews would be quadratic in a seller's size. Purchases and reviews are
-    laid on one timeline per seller instead, and the reviews are summed along it. At equal times the purchase comes
-    first, so it does not see a review of the same instant.
-    """
-    answered = "review_answer_timestamp"
-    purchases = orders.selectExpr("order_id", f"{PURCHASED} AS moment", "0 AS reviews", "0 AS score")
-    answers = (
-        having(reviews, "review_score", answered)
-        .groupBy("order_id", F.col(answered).alias("moment"))
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("score"))
-    )
-    sellers = having(items, "order_id", "seller_id").select("order_id", "seller_id").distinct()
-    timeline = running_totals(
-        balanced_join(union_all([purchases, answers]), sellers, "order_id"),
-        group_by=["seller_id"],
-        order_by=["moment", "reviews", "order_id"],
-        totals={"prior_reviews": F.col("reviews"), "prior_score": F.col("score")},
-    )
-    return timeline.where("reviews = 0").select(
-        "order_id",
-        "seller_id",
-        F.col("moment").alias(PURCHASED),
-        "prior_reviews",
-        F.try_divide("prior_score", "prior_reviews").alias("prior_avg_score"),
-    )
-
-
 def top_sellers_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The sellers with most revenue in each category, and how much of the category they hold."""
     return category_leaders(categorized_items(Sources.from_parquet(spark, data_dir), "seller_id", "price"), count)
@@ -110,10 +79,3 @@ def seller_late_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
     items = sources.unique(ITEMS, "seller_id", "shipping_limit_date")
     return handover_record(items, sources.unique(ORDERS, SHIPPED, DELIVERED, PROMISED))
-
-
-def seller_score_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review record that each order's sellers had at the moment of purchase, with no look into the future."""
-    sources = Sources.from_parquet(spark, data_dir)
-    reviews = sources.unique(REVIEWS, "review_score", "review_answer_timestamp")
-    return review_record_at_purchase(dated_orders(sources), sources.raw(ITEMS), reviews)

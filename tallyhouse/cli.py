@@ -1,19 +1,118 @@
-"""The command line: ``batch`` runs the whole warehouse build, ``job`` runs one job and ``list`` names them all."""
+"""The command line. Every command is one call into the library, so that any scheduler can run it."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.plans.full_run import FullRun, RunSettings
+from tallyhouse.models.build import MARTS, READS_FROM, attach_models, attach_raw_table
+from tallyhouse.models.enriched import ENRICHED_SCHEMA, ENRICHED_TABLE
+from tallyhouse.plans.database_load import export_models, refresh_database_table
+from tallyhouse.plans.full_run import STAGES, FullRun, RunSettings
+from tallyhouse.reports.dashboard import refresh_dashboard
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import WAREHOUSE_SOURCES
+from tallyhouse.storage.catalog import Warehouse
 from tallyhouse.storage.parquet import store
 
 _SOURCE_NAMES = [table.name for table in WAREHOUSE_SOURCES]
+# Credentials come from the environment, so that they show in no process list or scheduler log.
+_CREDENTIALS = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
+_PARAMETER_TYPES = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    bool: lambda text: bool(["false", "true"].index(text)),
+}
+
+
+def _list_jobs(_: argparse.Namespace) -> int:
+    for name, job in JOBS.items():
+        print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+    return 0
+
+
+def _run_job(args: argparse.Namespace) -> int:
+    job = JOBS[args.name]
+    parameters = dict(_parameter(job, text) for text in args.set)
+    spark = build_session()
+    if "output" in inspect.signature(job).parameters:
+        result = job(spark, args.data, output=args.output, **parameters)
+    else:
+        result = job(spark, args.data, **parameters)
+        result = store(result, args.output) if args.output else result
+    result.show(truncate=40)
+    return 0
+
+
+def _parameter(job: Callable[..., DataFrame], text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` as a keyword argument of ``job``, in the type that the job declares."""
+    readers = {
+        name: _PARAMETER_TYPES[kind]
+        for name, parameter in inspect.signature(job).parameters.items()
+        for kind in get_args(parameter.annotation) or [parameter.annotation]
+        if kind in _PARAMETER_TYPES and name not in ("data_dir", "output")
+    }
+    name, _, value = text.partition("=")
+    if name not in readers:
+        raise argparse.ArgumentTypeError(f"{job.__name__} has no parameter {name}; it has {list(readers) or 'none'}")
+    try:
+        return name, readers[name](value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{value!r} is no valid {name}") from None
+
+
+def _run_batch(args: argparse.Namespace) -> int:
+    settings = RunSettings(
+        inbox=args.inbox,
+        lake=args.lake,
+        warehouse=args.warehouse,
+        raw_namespace=args.raw_namespace,
+        production_namespace=args.production_namespace,
+        file_patterns=dict(args.files),
+        single_line_sources=args.single_line,
+    )
+    run = FullRun(build_session(), settings)
+    if args.stage:
+        run.run_stage(args.stage)
+    else:
+        run.run().show(truncate=False)
+    return 1 if args.stage in (None, "check") and run.verdict().errors else 0
+
+
+def _refresh_dashboard(args: argparse.Namespace) -> int:
+    warehouse = _warehouse(args)
+    refresh_dashboard(warehouse.production.spark, attach_models(warehouse), args.output).show(truncate=False)
+    return 0
+
+
+def _load_database(args: argparse.Namespace) -> int:
+    enriched = attach_raw_table(_warehouse(args)).select(ENRICHED_SCHEMA.names)
+    refresh_database_table(enriched, _database(args), args.table, args.quarantine).show(truncate=False)
+    return 0
+
+
+def _export_models(args: argparse.Namespace) -> int:
+    models = attach_models(_warehouse(args))
+    export_models({name: models[name] for name in args.model or MARTS}, _database(args), args.schema)
+    return 0
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(build_session(), args.warehouse, args.raw_namespace, args.production_namespace)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    options = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
+    return Database(args.url, options, args.connections)
 
 
 def _file_pattern(text: str) -> tuple[str, str]:
@@ -24,21 +123,35 @@ def _file_pattern(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+    warehouse.add_argument("--raw-namespace")
+    warehouse.add_argument("--production-namespace")
+
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help=f"JDBC URL; set {' and '.join(_CREDENTIALS.values())} to log in")
+    database.add_argument("--connections", type=int, default=8, help="most connections open at once")
+
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Marketplace order analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
 
-    job = commands.add_parser("job", help="run one job on raw Parquet tables")
+    def command(name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list_jobs, "name and describe every job")
+
+    job = command("job", _run_job, "run one job on raw Parquet tables")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     job.add_argument("--output", help="folder for what the job stores; without it a few rows are only shown")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
-    batch = commands.add_parser("batch", help="build the warehouse from CSV exports; exits with 1 if a check fails")
+    batch = command("batch", _run_batch, "build the warehouse from CSV; exit with 1 if a check fails", warehouse)
     batch.add_argument("--inbox", required=True, help="folder that holds <table>/*.csv")
     batch.add_argument("--lake", required=True, help="folder for the raw and processed zones and the run's progress")
-    batch.add_argument("--warehouse", required=True, help="folder for the warehouse tables")
-    batch.add_argument("--raw-namespace")
-    batch.add_argument("--production-namespace")
+    batch.add_argument("--stage", choices=STAGES, help="run only this stage, and record no progress")
     batch.add_argument(
         "--files", type=_file_pattern, action="append", default=[], metavar="TABLE=GLOB", help="a table's own files"
     )
@@ -50,43 +163,27 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE",
         help="a table without quoted line breaks, whose files may be split over tasks",
     )
-    return parser
 
+    dashboard = command("dashboard", _refresh_dashboard, "refresh the chart datasets from the stored marts", warehouse)
+    dashboard.add_argument("--output", required=True, help="folder for the nine datasets")
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output: str | None) -> int:
-    job = JOBS[name]
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output=output)
-    else:
-        result = store(job(spark, data_dir), output) if output else job(spark, data_dir)
-    result.show(truncate=40)
-    return 0
+    load = command("load-database", _load_database, "copy the enriched rows to a database", warehouse, database)
+    load.add_argument("--table", default=ENRICHED_TABLE)
+    load.add_argument("--quarantine", required=True, help="folder for rows whose text is too long for the table")
 
-
-def _run_batch(spark: SparkSession, args: argparse.Namespace) -> int:
-    settings = RunSettings(
-        inbox=args.inbox,
-        lake=args.lake,
-        warehouse=args.warehouse,
-        raw_namespace=args.raw_namespace,
-        production_namespace=args.production_namespace,
-        file_patterns=dict(args.files),
-        single_line_sources=args.single_line,
-    )
-    summary = FullRun(spark, settings).run()
-    summary.show(truncate=False)
-    return 0 if summary.select("run_status").first().run_status == "passed" else 1
+    export = command("export-models", _export_models, "copy stored models to a database", warehouse, database)
+    export.add_argument("--schema", help="database schema of the tables")
+    export.add_argument("--model", action="append", choices=READS_FROM, metavar="NAME", help="default: the four marts")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
-        return 0
-
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark = build_session()
-    return _run_job(spark, args.name, args.data, args.output) if args.command == "job" else _run_batch(spark, args)
+    try:
+        return args.action(args)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))

@@ -4,14 +4,41 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analytics import buyers, delivery, distance, estimates, growth, orders, payments, products, sellers
+from tallyhouse.analytics import (
+    buyers,
+    delivery,
+    distance,
+    estimates,
+    growth,
+    orders,
+    payments,
+    products,
+    reputation,
+    sellers,
+)
 from tallyhouse.ml import attribution, categories, delivery_time, forecast, recommendations, segments, sentiment, topics
 from tallyhouse.models import build, dimensions, enriched, fact, marts, staging
 from tallyhouse.plans import database_load, incremental, landing, publishing, table_loads
-from tallyhouse.quality import checks, file_audit, reconciliation, source_audits, suspect_values, table_definition
-from tallyhouse.reports import dashboard, drilldown
+from tallyhouse.quality import (
+    checks,
+    file_audit,
+    monitoring,
+    reconciliation,
+    source_audits,
+    suspect_values,
+    table_definition,
+)
+from tallyhouse.reports import dashboard, drilldown, restatement
 from tallyhouse.sources import uploads
-from tallyhouse.streaming import file_ingest, hourly_orders, monthly_mart, order_items, order_states, review_matches, sessions
+from tallyhouse.streaming import (
+    file_ingest,
+    hourly_orders,
+    monthly_mart,
+    order_items,
+    order_states,
+    review_matches,
+    sessions,
+)
 
 _JOBS = (
     build.build_models,
@@ -46,6 +73,8 @@ _JOBS = (
     checks.quality_report,
     checks.quality_failed_rows,
     file_audit.csv_ingest_audit,
+    monitoring.source_freshness,
+    monitoring.source_column_profile,
     reconciliation.revenue_reconciliation,
     reconciliation.payment_reconciliation,
     source_audits.source_key_audit,
@@ -62,6 +91,7 @@ _JOBS = (
     dashboard.payment_share,
     drilldown.fact_drilldown,
     drilldown.revenue_cube,
+    restatement.monthly_restatement,
     buyers.customer_cohort_retention,
     buyers.customer_rfm,
     delivery.order_on_time_by_state,
@@ -77,6 +107,7 @@ _JOBS = (
     growth.seasonal_peak_days,
     orders.order_summary,
     orders.open_order_backlog,
+    orders.order_fulfilment_funnel,
     payments.payment_mix_monthly,
     payments.payment_type_by_order_value,
     products.product_revenue_concentration,
@@ -85,7 +116,7 @@ _JOBS = (
     sellers.top_sellers_per_category,
     sellers.seller_rolling_revenue,
     sellers.seller_late_handover,
-    sellers.seller_score_as_of_purchase,
+    reputation.seller_score_as_of_purchase,
     file_ingest.stream_ingest_files,
     hourly_orders.stream_hourly_orders,
     monthly_mart.stream_monthly_mart,

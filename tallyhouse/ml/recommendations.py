@@ -1,86 +1,95 @@
-"""Recommending new products to past buyers, from what buyers of the same products bought."""
+"""Recommending new products to past buyers, from what other customers of the same sellers bought."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.ml.holdout import HOLDOUT_START, is_before
 from tallyhouse.models.entities import PERSON, orders_by
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join, null_safe_join
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.pairs import basket_contents, repeated_pairs
 from tallyhouse.sources.schemas import ITEMS, PURCHASED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
 
-# Added to a product's buyers before a share of them is taken, so that a handful of buyers proves little.
-_PRIOR_BUYERS = 50
-_PAGE_SIZE = 16
+PRODUCT, SELLER = "product_id", "seller_id"
+# Added to a seller's sales before a share of them is taken, so that a handful of sales proves little.
+PRIOR_SALES = 50
 
 
-def recommend(owned: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best products for every person that they do not own; ``owned`` are their baskets of products.
+def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best products for every person that they do not own yet.
 
-    A product's score for a person is its share of all buyers, plus the largest share that it has among the buyers of
-    any one product of theirs. Each product thus has a ranked list of companions, and everyone also draws on the list
-    of all products by popularity.
+    ``purchases`` has one row per person and product, with a seller. Every product belongs to the range of the seller
+    who sold it most often. Its score for a person is its share of all sales, plus its share of the sales of its range
+    times the part of that person's products that comes from this range.
 
-    The best ``count`` new products must be among the first ``count`` + (products owned) of some list, so reading
-    that far down each list gives exactly the result of scoring every product for every person.
+    Within a range, and among all products, the score rises with sales. The best new products therefore lie within the
+    first ``count`` + (products owned there) places of one of these rankings. Reading that far gives exactly the result
+    of scoring every product for every person, for work that is linear in the purchases.
     """
-    people = materialize(owned.groupBy("basket").agg((F.count("*") + count).alias("depth")))
-    pages = _in_pages(_ranked_lists(owned, people.count()))
-    lengths = pages.groupBy("anchor").agg(F.max("page").alias("last_page"))
-
-    anchors = union_all([balanced_join(owned.withColumnRenamed("member", "anchor"), people, "basket"), people])
-    last_page = F.least("last_page", F.floor((F.col("depth") - 1) / _PAGE_SIZE))
-    wanted = null_safe_join(anchors, lengths, "anchor").withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+    purchases = materialize(purchases)
+    products = materialize(_products(purchases))
+    wanted = _interests(purchases, products).withColumn("depth", F.col("owned") + count)
+    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
     candidates = (
-        null_safe_join(wanted, pages, ["anchor", "page"])
-        .select("basket", "depth", F.inline("entries"))
+        null_safe_join(wanted, _ranking_pages(products), [SELLER, "page"])
+        .select(PERSON, "depth", "weight", F.inline("entries"))
         .where("place <= depth")
-        .select("basket", "member", "score")
+        .select(PERSON, PRODUCT, (F.col("sales") * F.col("weight")).alias("score"))
     )
     unowned = (
-        union_all([candidates, owned])
-        .groupBy("basket", "member")
+        union_all([candidates, purchases.select(PERSON, PRODUCT)])
+        .groupBy(PERSON, PRODUCT)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
-    position = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("score"), "member"))
-    best = unowned.withColumn("position", position).where(F.col("position") <= count)
-    return best.select(F.col("basket").alias(PERSON), "position", F.col("member").alias("product_id"))
-
-
-def _ranked_lists(owned: DataFrame, people: int) -> DataFrame:
-    """For each ``anchor`` product its companions by ``place``, and under a null anchor all products."""
-    everyone = max(people, 1)
-    popular = owned.groupBy("member").agg((F.count("*") / everyone).alias("score"))
-    directions = [
-        F.struct(
-            F.col(anchor).alias("anchor"),
-            F.col(other).alias("member"),
-            F.expr(f"shared / (baskets_{anchor} + {_PRIOR_BUYERS}) + baskets_{other} / {everyone}").alias("score"),
-        )
-        for anchor, other in (("a", "b"), ("b", "a"))
-    ]
-    companions = repeated_pairs(owned).select(F.inline(F.array(*directions)))
-    return running_totals(union_all([companions, popular]), ["anchor"], [F.desc("score"), "member"], {"place": F.lit(1)})
-
-
-def _in_pages(lists: DataFrame) -> DataFrame:
-    """The lists cut into pages of fixed size, so that the head of a long list can be fetched by an equi-join."""
-    page = F.floor((F.col("place") - 1) / _PAGE_SIZE).alias("page")
-    entries = F.collect_list(F.struct("place", "member", "score")).alias("entries")
-    return materialize(lists.groupBy("anchor", page).agg(entries))
+    position = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), PRODUCT))
+    return unowned.select(PERSON, position.alias("position"), PRODUCT).where(F.col("position") <= count)
+
+
+def _products(purchases: DataFrame) -> DataFrame:
+    """Every product with its ``sales`` and its main seller, which is null only if no purchase names one."""
+    offers = purchases.groupBy(PRODUCT, SELLER).agg(F.count("*").alias("sales"))
+    main_seller = F.min_by(SELLER, F.struct(F.isnull(SELLER), -F.col("sales"), SELLER))
+    return offers.groupBy(PRODUCT).agg(main_seller.alias(SELLER), F.sum("sales").alias("sales"))
+
+
+def _interests(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per person and range, the products ``owned`` and the ``weight`` of a sale. A null seller means all products."""
+    overall_weight = F.lit(1 / max(purchases.count(), 1))
+    people = purchases.groupBy(PERSON).agg(F.count("*").alias("owned"))
+    ranges = products.groupBy(SELLER).agg((F.sum("sales") + PRIOR_SALES).alias("range_sales"))
+
+    known = balanced_join(purchases.drop(SELLER), having(products, SELLER), PRODUCT)
+    known = known.groupBy(PERSON, SELLER).agg(F.count("*").alias("owned"))
+    known = balanced_join(balanced_join(known, people.toDF(PERSON, "all_owned"), PERSON), ranges, SELLER)
+    weight = overall_weight + F.col("owned") / F.col("all_owned") / F.col("range_sales")
+    return union_all(
+        [known.select(PERSON, SELLER, "owned", weight.alias("weight")), people.withColumn("weight", overall_weight)]
+    )
+
+
+def _ranking_pages(products: DataFrame) -> DataFrame:
+    """The products by falling sales, per seller and overall, in pages so that an equi-join can fetch the first few."""
+    rankings = union_all([having(products, SELLER), products.drop(SELLER)])
+    ranked = running_totals(rankings, [SELLER], [F.desc("sales"), PRODUCT], {"place": F.lit(1)})
+    entries = F.collect_list(F.struct("place", PRODUCT, "sales")).alias("entries")
+    return ranked.groupBy(SELLER, _page("place").alias("page")).agg(entries)
+
+
+def _page(place: str) -> Column:
+    """Pages end at places 16, 64, 144 and so on, so their number and size grow only with the root of the length."""
+    return F.floor(F.sqrt(F.col(place) - 1) / 4)
 
 
 def earlier_purchases(sources: Sources, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """The products (``member``) that each person (``basket``) bought before ``holdout_start``."""
+    """One row per person and product that they bought before ``holdout_start``, with a seller who supplied it."""
     orders = orders_by(sources, PERSON).where(is_before(PURCHASED, holdout_start))
-    return basket_contents(balanced_join(sources.raw(ITEMS), orders, "order_id"), PERSON, "product_id")
+    items = balanced_join(sources.raw(ITEMS, PRODUCT), orders, "order_id")
+    return items.groupBy(PERSON, PRODUCT).agg(F.min(SELLER).alias(SELLER))
 
 
 def product_recommendations(

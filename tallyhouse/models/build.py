@@ -55,11 +55,20 @@ def replace_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """
     production = warehouse.production
     staging = define_staging_view(warehouse)
-    fact = production.replace_table(FACT_TABLE, by_purchase_month(fact_from_staging(staging)))
-    models = derive_models(staging, fact.drop(MONTH))
-    summaries = [*DIMENSIONS, *MARTS]
-    stored = run_together(production.spark, lambda name: production.replace_table(name, models[name].write), summaries)
-    return models | dict(zip(summaries, stored))
+
+    def summarize(models: Mapping[str, Model], rows: DataFrame) -> dict[str, DataFrame]:
+        def replace(name: str) -> DataFrame:
+            return production.replace_table(name, models[name](rows).write)
+
+        return dict(zip(models, run_together(production.spark, replace, models)))
+
+    def fact_and_marts() -> dict[str, DataFrame]:
+        fact = production.replace_table(FACT_TABLE, by_purchase_month(fact_from_staging(staging))).drop(MONTH)
+        return {FACT_TABLE: fact, **summarize(MARTS, fact)}
+
+    branches = [fact_and_marts, lambda: summarize(DIMENSIONS, staging)]
+    from_fact, from_staging = run_together(production.spark, lambda build: build(), branches)
+    return {STAGING_VIEW: staging, **from_fact, **from_staging}
 
 
 def attach_raw_table(warehouse: Warehouse) -> DataFrame:

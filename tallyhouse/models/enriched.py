@@ -1,5 +1,7 @@
 """The enriched table: eight raw tables joined into one wide row per order item."""
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
@@ -7,7 +9,8 @@ from pyspark.sql.types import BooleanType, DateType
 from tallyhouse.functions.times import days_between, is_on_time
 from tallyhouse.operators.dedup import least
 from tallyhouse.operators.frames import having
-from tallyhouse.operators.joins import balanced_join, null_safe_join, pad_childless
+from tallyhouse.operators.joins import balanced_join, padded_left_join
+from tallyhouse.operators.skew import with_hot_keys
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
     DELIVERED,
@@ -24,6 +27,7 @@ from tallyhouse.sources.schemas import (
     TEXT,
     TIME,
     TRANSLATION,
+    Table,
     schema_of,
 )
 from tallyhouse.sources.tables import Sources
@@ -65,6 +69,15 @@ CATEGORY = "product_category_name_english"
 # After the purchase date, readers filter by these two most often, so stored item rows are sorted by them.
 CLUSTER_COLUMNS = ("customer_state", CATEGORY)
 
+# The growing tables whose repeats multiply enriched rows, and the column by which each is joined.
+_JOIN_KEYS = {
+    ORDERS: "order_id",
+    ITEMS: "order_id",
+    CUSTOMERS: "customer_id",
+    PRODUCTS: "product_id",
+    SELLERS: "seller_id",
+}
+
 
 def largest_payments(payments: DataFrame) -> DataFrame:
     """Per order, its largest payment and the total of all. Ties go to the lowest sequence number, then type."""
@@ -103,25 +116,37 @@ def translated_products(products: DataFrame, translation: DataFrame) -> DataFram
     return joined.select("product_id", "product_category_name", CATEGORY)
 
 
-def enrich(sources: Sources, orders_are_unique: bool = False) -> DataFrame:
-    """One row per item of every order that has a purchase time, or one row for an order without items.
+def skewed_tables(sources: Sources, tables: Iterable[Table] = _JOIN_KEYS) -> set[Table]:
+    """Those of ``tables`` in which one value of the join key is hot. This scans that one column of each."""
+    return with_hot_keys({table: sources.raw(table).select(_JOIN_KEYS[table]) for table in tables})
 
-    Nothing is de-duplicated: a repeated order, item, customer, product, seller or translation multiplies rows.
-    Payments and reviews never do, because each is reduced to one row per order first.
 
-    Orders and items collect their own attributes separately and meet in the last join, so the wide row is never
-    shuffled. If ``orders_are_unique``, no order can be hot and the joins by order share one partitioning.
-    """
-    dated = sources.raw(ORDERS, PURCHASED)
-    join_by_order = DataFrame.join if orders_are_unique else balanced_join
-    orders = join_by_order(dated, largest_payments(sources.raw(PAYMENTS)), "order_id", "left")
-    orders = join_by_order(orders, review_scores(sources.raw(REVIEWS)), "order_id", "left")
-    orders = balanced_join(orders, sources.raw(CUSTOMERS), "customer_id", "left")
+def described_orders(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
+    """The order rows that have a purchase time, with their customers."""
+    return _attach(sources.raw(ORDERS, PURCHASED), sources.raw(CUSTOMERS), "customer_id", CUSTOMERS in skewed)
 
+
+def described_items(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
+    """The item rows that name an order, with their sellers and categories."""
     products = translated_products(sources.raw(PRODUCTS), sources.raw(TRANSLATION))
-    items = pad_childless(sources.raw(ITEMS), dated, "order_id")
-    items = balanced_join(items, sources.raw(SELLERS), "seller_id", "left")
-    items = balanced_join(items, products, "product_id", "left")
+    items = _attach(sources.raw(ITEMS, "order_id"), sources.raw(SELLERS), "seller_id", SELLERS in skewed)
+    return _attach(items, products, "product_id", PRODUCTS in skewed)
+
+
+def _attach(rows: DataFrame, lookup: DataFrame, key: str, lookup_is_skewed: bool) -> DataFrame:
+    return padded_left_join(rows, lookup, key) if lookup_is_skewed else balanced_join(rows, lookup, key, "left")
+
+
+def join_by_order(orders: DataFrame, items: DataFrame, sources: Sources, has_hot_order: bool) -> DataFrame:
+    """Described orders and items, joined with each other and with payments and reviews into enriched rows.
+
+    Normally all four meet in one partitioning by order, which later groupings by order reuse. That would give a hot
+    order to one task, so then each join gets shuffles of its own, which Spark can split.
+    """
+    payments, reviews = largest_payments(sources.raw(PAYMENTS)), review_scores(sources.raw(REVIEWS))
+    join = balanced_join if has_hot_order else DataFrame.join
+    orders = join(join(orders, payments, "order_id", "left"), reviews, "order_id", "left")
+    rows = padded_left_join(orders, items, "order_id") if has_hot_order else orders.join(items, "order_id", "left")
 
     derived = {
         PURCHASE_DATE: F.to_date(PURCHASED),
@@ -132,7 +157,20 @@ def enrich(sources: Sources, orders_are_unique: bool = False) -> DataFrame:
         "is_on_time": is_on_time(DELIVERED, PROMISED),
         "total_item_value": F.col("price") + F.col("freight_value"),
     }
-    return null_safe_join(orders, items, "order_id").withColumns(derived).selectExpr(*ENRICHED_SCHEMA.names)
+    return rows.withColumns(derived).selectExpr(*ENRICHED_SCHEMA.names)
+
+
+def enrich(sources: Sources) -> DataFrame:
+    """One row per item of every order that has a purchase time, or one row for an order without items.
+
+    Nothing is de-duplicated: a repeated order, item, customer, product, seller or translation multiplies rows.
+    Payments and reviews never do, because each is reduced to one row per order first.
+
+    Orders and items collect their own attributes separately and meet last, so the wide row is never shuffled. The
+    join keys are scanned at once, to choose the joins; the result itself is lazy.
+    """
+    skewed = skewed_tables(sources)
+    return join_by_order(described_orders(sources, skewed), described_items(sources, skewed), sources, bool(skewed))
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = 8) -> DataFrame:

@@ -1,13 +1,19 @@
 """The fact table: exactly one row per order item, under a surrogate key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.models.enriched import CLUSTER_COLUMNS, ENRICHED_SCHEMA, PURCHASE_DATE, enrich
-from tallyhouse.operators.dedup import least_row
+from tallyhouse.models.enriched import (
+    CLUSTER_COLUMNS,
+    ENRICHED_SCHEMA,
+    PURCHASE_DATE,
+    described_items,
+    described_orders,
+    join_by_order,
+    skewed_tables,
+)
+from tallyhouse.operators.dedup import first_row, least_row
 from tallyhouse.operators.frames import having
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
@@ -20,6 +26,7 @@ from tallyhouse.sources.schemas import (
     SELLERS,
     TEXT,
     TRANSLATION,
+    Table,
     schema_of,
 )
 from tallyhouse.sources.tables import Sources
@@ -37,21 +44,27 @@ PREFERENCE = (*_LEADING, *[name for name in ENRICHED_SCHEMA.names if name not in
 
 def fact_from_staging(staging: DataFrame) -> DataFrame:
     """Keep the preferred row of every order item. The one row of an order without items is kept as well."""
-    return _with_key(_preferred(having(staging, PURCHASE_DATE), GRAIN))
+    dated = having(staging, PURCHASE_DATE).selectExpr(*ENRICHED_SCHEMA.names)
+    return _with_key(first_row(dated, GRAIN, PREFERENCE))
 
 
 def fact_from_sources(sources: Sources) -> DataFrame:
     """The same rows as ``fact_from_staging(enrich(sources))``, without ever multiplying repeats.
 
     The staging rows of an order item are all combinations of its order, item, customer, product, translation and
-    seller rows. The least combination is made of the least row of each, so every source can be reduced on its own
-    before the joins. The work stays linear however often keys repeat, and joins whose columns a caller does not use
-    drop out of the plan.
+    seller rows. The least combination is made of the least row of each, so every source can be reduced on its own.
+    The work stays linear however often keys repeat, and joins whose columns a caller does not use drop out of the plan.
     """
-    rows = {table: sources.raw(table) for table in (ITEMS, CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)}
-    rows[ORDERS] = sources.raw(ORDERS, PURCHASED)
-    winners = sources.replacing({table: _preferred(rows[table], table.key) for table in rows})
-    return _with_key(enrich(winners, orders_are_unique=True))
+    lookups = (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)
+    unique = {table: least_row(sources.raw(table), table.key, _preference_in(table)) for table in lookups}
+    sources = sources.replacing(unique)
+    orders = first_row(described_orders(sources), ORDERS.key, _preference_in(ORDERS))
+
+    has_hot_order = bool(skewed_tables(sources, [ITEMS]))
+    items = described_items(sources)
+    # Unless an order is hot, one shuffle by order serves both the choice among repeated items and the join.
+    items = first_row(items if has_hot_order else items.repartition("order_id"), GRAIN, _preference_in(ITEMS))
+    return _with_key(join_by_order(orders, items, sources, has_hot_order))
 
 
 def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
@@ -60,17 +73,16 @@ def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
     return fact_from_sources(sources.concerning(orders, links).replacing({ORDERS: orders}))
 
 
-def _preferred(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    candidates = set(rows.columns).difference(key)
-    return least_row(rows, key, [name for name in PREFERENCE if name in candidates])
+def _preference_in(table: Table) -> list[str]:
+    return [name for name in PREFERENCE if name in table.columns and name not in table.key]
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("order_item_key", surrogate_key(*GRAIN)).selectExpr(*FACT_SCHEMA.names)
+    return rows.select(surrogate_key(*GRAIN).alias("order_item_key"), "*")
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact as a lazy plan over the raw Parquet tables in ``data_dir``."""
+    """The fact of the raw Parquet tables in ``data_dir``, as a plan that stores nothing."""
     return fact_from_sources(Sources.from_parquet(spark, data_dir))
 
 
@@ -80,7 +92,7 @@ def fact_table(spark: SparkSession, folder: str | None = None) -> MonthlyTable:
 
 
 def fct_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the fact, free of repeats, and replace ``output`` with it, laid out for date, state and category filters."""
+    """Replace ``output`` with the fact, free of repeats and laid out for date, state and category filters."""
     table = fact_table(spark, output)
     table.replace(read_fact(spark, data_dir))
     return table.read()

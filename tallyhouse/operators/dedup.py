@@ -1,23 +1,38 @@
-"""Choosing one row per key, in a way that does not depend on input order."""
+"""Choosing one row per key, in a way that does not depend on input order.
 
-from collections.abc import Sequence
+Both ways reduce the rows of every task before the shuffle, so a key with any number of copies costs one row per task.
+Null keys count as equal, and rows compare column by column with nulls last.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _listed(template: str, columns: Iterable[str]) -> str:
+    return ", ".join(template.format(f"`{name}`") for name in columns)
+
+
 def least(*columns: str) -> Column:
-    """An aggregate: a struct of ``columns`` from the least row, compared left to right with nulls last."""
-    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return F.expr(f"min(struct({fields}))")
+    """An aggregate: a struct of ``columns`` from the least row."""
+    return F.expr(f"min(struct({_listed('{0} IS NULL, {0}', columns)}))")
 
 
 def least_row(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The ``key`` and ``order_by`` columns of the least row of each key; null keys count as equal.
+    """The ``key`` and ``order_by`` columns of the least row of each key.
 
-    This is an aggregate rather than a ranked window for two reasons. Every task reduces its own rows before the
-    shuffle, so a key with any number of copies costs one row per task. And the optimizer knows that the result is
-    unique by key, so it drops a left join to it when none of its columns is used.
+    The optimizer knows that this aggregate is unique by key, so it drops a left join to it when none of its columns
+    is used. That makes it the form for lookup tables.
     """
     winners = rows.groupBy(*key).agg(least(*order_by).alias("_least"))
     return winners.selectExpr(*[f"`{name}`" for name in key], *[f"_least.`{name}`" for name in order_by])
+
+
+def first_row(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """All columns of the least row of each key, where ``key`` and ``order_by`` determine the others.
+
+    Those others only ride along, so the optimizer prunes them when they are not used. That suits wide rows.
+    """
+    window = f"PARTITION BY {_listed('{}', key)} ORDER BY {_listed('{} NULLS LAST', order_by)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS _place").where("_place = 1").drop("_place")

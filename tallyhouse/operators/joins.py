@@ -38,12 +38,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str],
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def pad_childless(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The children that have a key, plus one row of nulls for every parent key that has no child.
+def padded_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` for a ``right``, or both sides, in which one key may hold much of the data.
 
-    A :func:`null_safe_join` of the parents to this equals ``parents.join(children, key, "left")``. Being an inner
-    join, it can also be split when one parent owns a large share of the children.
+    ``right`` gains a row of nulls for every key that it lacks. An inner join then keeps all of ``left``, and Spark
+    can split either side of it. Finding those keys costs a second pass over both key columns.
     """
-    children = children.where(F.col(key).isNotNull())
-    childless = parents.select(key).distinct().join(children.select(key).distinct(), key, "left_anti")
-    return children.unionByName(childless, allowMissingColumns=True)
+    right = right.where(F.col(key).isNotNull())
+    lacking = left.select(key).distinct().join(right.select(key).distinct(), key, "left_anti")
+    return null_safe_join(left, right.unionByName(lacking, allowMissingColumns=True), key)

@@ -22,6 +22,11 @@ def latest_versions(versions: DataFrame, *aggregates: Column) -> DataFrame:
     return latest.select("*", "latest.*").drop("latest")
 
 
+def changed_orders(updates: DataFrame) -> DataFrame:
+    """Every updated order as its latest update leaves it, in the columns of the order export; computed once."""
+    return materialize(latest_versions(updates).select(ORDERS.columns))
+
+
 def order_table(spark: SparkSession, folder: str | None = None) -> MonthlyTable:
     """The stored orders. Changes gather in recent purchases, so purchase months keep most of the table at rest."""
     return MonthlyTable(spark, folder or scratch_folder(spark), ORDER_TABLE_SCHEMA, PURCHASED, ORDERS.key)
@@ -54,7 +59,7 @@ def refresh_fact(table: MonthlyTable, updates: DataFrame, sources: Sources) -> l
 
     The fact keeps no change times, so ``updates`` must include the latest update of every order that it names.
     """
-    changed = materialize(latest_versions(updates).select(ORDERS.columns))
+    changed = changed_orders(updates)
     return table.merge(changed.select("order_id"), lambda _: fact_of_orders(changed, sources))
 
 

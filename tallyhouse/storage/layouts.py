@@ -37,6 +37,11 @@ def bucketed(rows: DataFrame, key: str, sort_by: str, buckets: int) -> DataFrame
 
 
 def _in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition by ``order``; the row's hash breaks ties, so even one value can span several tasks."""
+    """Range-partition rows that come straight from Parquet files by ``order``.
+
+    A row's place in its file breaks ties. So even identical rows can span several tasks, and a retried task sends
+    every row where it went before.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *order, F.xxhash64(*rows.columns))
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return placed.repartitionByRange(tasks, *order, "_place").drop("_place")

@@ -12,6 +12,8 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.storage.layouts import MONTH, by_month, month_partition
 from tallyhouse.storage.paths import OwnFolder, SharedPath
 
+_SMALL_FILE_BYTES = 8 << 20
+
 
 class _Change(NamedTuple):
     """A prepared merge: the folder ``rows`` holds the whole new content of ``months``."""
@@ -62,14 +64,16 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content, including months that ``rows`` no longer have."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder, mode="overwrite")
+        self._overwrite(rows, "static")
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files; see :meth:`compact`."""
+        self._finish_stopped_merge()
         self._writer(rows).parquet(self.folder, mode="append")
 
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Make ``rows`` the whole content of ``months``. Those that get no row are emptied, all others left alone."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        self._overwrite(rows, "dynamic")
         for month in set(months).difference(self.months_of(rows)):
             self._scan().write.parquet(self._partition(month), mode="overwrite")
 
@@ -83,13 +87,16 @@ class MonthlyTable:
         """Replace the stored rows that match ``keys`` with ``revise(those rows)``; return the months rewritten.
 
         ``keys`` holds one or more of the table's columns, and null matches null. A change with a ``change_id`` is
-        applied once, however often it is offered. Rows of months before ``since`` never match; without it
-        the search reads the key columns of the whole table.
+        applied once, however often it is offered; after a stop, offer it again before any other. Rows of months before
+        ``since`` never match; without it the search reads the key columns of the whole table.
         """
-        if stopped := self._stopped_merge():
-            self._apply(stopped)
+        self._finish_stopped_merge()
         if change_id and self._receipt(change_id).exists():
             return json.loads(self._receipt(change_id).read_text())
+        if change_id and self._is_first(change_id):
+            # There is nothing to protect yet, so a backfill is written once. A replay overwrites the same months.
+            self._overwrite(revise(self._scan()), "dynamic")
+            return self._confirm(change_id, self._stored_months())
 
         keys = keys.distinct()
         searched = self.months(since)
@@ -102,12 +109,39 @@ class MonthlyTable:
         months = sorted({*held, *self.months_of(self._scan(rows))})
         if set(months).intersection(self._stored_months()):
             null_safe_join(self.read(months), keys, keys.columns, "left_anti").write.parquet(rows, mode="append")
-        change = _Change(change_id or folder.name, months, rows)
-        (folder / "change.json").create_text(json.dumps(change._asdict()))
+        return self._commit(folder, _Change(change_id or folder.name, months, rows))
+
+    def compact(self, small_files: int = 16) -> list[str]:
+        """Rewrite, as safely as a merge, the months with more than ``small_files`` small files; return those months."""
+        self._finish_stopped_merge()
+
+        def is_scattered(month: str) -> bool:
+            sizes = SharedPath(self.spark, self._partition(month)).file_sizes("*.parquet")
+            return len(sizes) > small_files and sum(sizes) < len(sizes) * _SMALL_FILE_BYTES
+
+        months = list(filter(is_scattered, self._stored_months()))
+        if not months:
+            return []
+        folder = OwnFolder(self.spark, f"{self.folder}/_pending", "change")
+        self.read(months).write.parquet(f"{folder}/rows")
+        return self._commit(folder, _Change(folder.name, months, f"{folder}/rows"))
+
+    def _is_first(self, change_id: str) -> bool:
+        """Whether the table is empty, or was so when an earlier attempt at this change began."""
+        marker = self._receipt(f"{change_id}.first")
+        if not marker.exists() and not self._stored_months():
+            marker.create_text()
+        return marker.exists()
 
+    def _commit(self, folder: OwnFolder, change: _Change) -> list[str]:
+        (folder / "change.json").create_text(json.dumps(change._asdict()))
         self._apply(change)
         folder.remove()
-        return months
+        return change.months
+
+    def _finish_stopped_merge(self) -> None:
+        if stopped := self._stopped_merge():
+            self._apply(stopped)
 
     def _stopped_merge(self) -> _Change | None:
         for name in (self._root / "_pending").names():
@@ -120,7 +154,11 @@ class MonthlyTable:
 
     def _apply(self, change: _Change) -> None:
         self.replace_months(self._scan(change.rows), change.months)
-        self._receipt(change.change_id).create_text(json.dumps(change.months))
+        self._confirm(change.change_id, change.months)
+
+    def _confirm(self, change_id: str, months: list[str]) -> list[str]:
+        self._receipt(change_id).create_text(json.dumps(months))
+        return months
 
     def _receipt(self, change_id: str) -> SharedPath:
         return self._root / f"_applied/{change_id}"
@@ -136,5 +174,8 @@ class MonthlyTable:
         # The limit tells the optimizer that there are no rows, so that joins with them are never run.
         return rows if folders else rows.limit(0)
 
+    def _overwrite(self, rows: DataFrame, partitions: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", partitions).parquet(self.folder, mode="overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return by_month(rows.select(*self.schema.names), self._time, self._sort_by)

@@ -44,6 +44,10 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The sizes in bytes of the files in this folder that match the glob ``pattern``."""
+        return [entry.getLen() for entry in self._files.globStatus((self / pattern)._path)]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

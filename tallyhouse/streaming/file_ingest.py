@@ -33,7 +33,8 @@ class FileIngest(StreamJob):
         def append(table: Table) -> None:
             store(typed_rows(records, table), f"{self.folder}/{table.name}/{part}")
 
-        run_together(self.spark, append, CSV_SOURCES)
+        arrived = {name for (name,) in of_tables(claims, CSV_SOURCES).select("source_table").distinct().collect()}
+        run_together(self.spark, append, [table for table in CSV_SOURCES if table.name in arrived])
         staging.remove()
 
     def ledger(self, before: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.paths import as_glob
 from tallyhouse.storage.scratch import materialize, scratch_folder
 
+_BATCHES_BETWEEN_COMPACTIONS = 32
+
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """``<data_dir>/<table name>.parquet`` as a stream with the declared schema; new files in it are new rows."""
@@ -65,6 +67,8 @@ class SeenRows:
 
         A replayed batch does not count against itself, so it gets the same answer as its first attempt.
         """
+        if batch_id % _BATCHES_BETWEEN_COMPACTIONS == 0:
+            self._table.compact()
         fresh = materialize(rows.select(self._columns).distinct())
         if self._table.months():
             earlier = self._table.read(self._table.months_of(fresh)).where(F.col("batch_id") < batch_id)

@@ -133,6 +133,27 @@ def awkward_tables(seed: int, orders: int = 120) -> dict[Table, Rows]:
     return tables | {UPLOADS: _uploads(tables, rng)}
 
 
+def skewed_tables(hot_rows: int = 1200) -> dict[Table, Rows]:
+    """Awkward tables in which every join key has one value with most of the rows.
+
+    One order has most items and reviews, and one row each of the orders, customers, products and sellers has very
+    many copies. No two hot values meet, so the enriched table stays small.
+    """
+    tables = awkward_tables(seed=2)
+    answered = at("2017-10-01")
+    tables[ORDERS] += [order("bulk", "c1", "delivered", "2018-01-02", "2018-01-09", "2018-01-10")]
+    tables[ITEMS] += [item("bulk", line // 2, f"p{line % 31}", f"s{line % 15}", line / 4) for line in range(hot_rows)]
+    tables[REVIEWS] += [(f"b{n}", "bulk", 1 + n % 5, None, None, None, answered + timedelta(n)) for n in range(300)]
+
+    tables[ORDERS] += [order("resent", "c2", "shipped", "2018-01-03")] * hot_rows
+    tables[ORDERS] += [order("a", "copied", "shipped", "2018-01-04"), order("b", None, "shipped", "2018-01-05")]
+    tables[ITEMS] += [item("b", 1, "copied", None), item("b", 2, None, "copied")]
+    tables[CUSTOMERS] += [("copied", "u1", "01000", "vila", "SP")] * hot_rows
+    tables[PRODUCTS] += [("copied", "casa", *[1] * 7)] * hot_rows
+    tables[SELLERS] += [("copied", "01000", "vila", "RJ")] * hot_rows
+    return tables
+
+
 def _uploads(tables: dict[Table, Rows], rng: random.Random) -> Rows:
     """The tables as CSV files, with spoiled records, resent names and stray files."""
     spoiled_values = ["n/d", "47,35", "1.0", "99999999999", "2018-02-30 09:15:00", "17/03/2018 14:05", "2018-03-04"]

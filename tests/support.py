@@ -48,6 +48,12 @@ def csv_text(rows: Iterable[Sequence], line_end: str = "\n") -> str:
     return text.getvalue()
 
 
+def export(path: Path, table: Table, rows: Rows) -> None:
+    """Write the rows as a CSV file with a header."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(csv_text([table.columns, *rows]), encoding="utf-8")
+
+
 def ask_duckdb(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of ``sql`` over the raw tables in ``data_dir``."""
     with duckdb.connect() as database:

@@ -1,13 +1,16 @@
 """Merging the change feed: which months are rewritten, and what a stop or a repeat does."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.fact import fact_from_sources, fact_table
 from tallyhouse.plans.incremental import load_orders, order_table, refresh_fact, upsert_orders
-from tallyhouse.sources.schemas import ORDER_UPDATES
+from tallyhouse.sources.schemas import LONG, ORDER_UPDATES, TIME, schema_of
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.monthly_table import MonthlyTable
-from tests.made_up import order, update
+from tests.made_up import at, order, update
 from tests.support import assert_same_rows, data_files, defined_rows, frame
 
 
@@ -56,3 +59,42 @@ def test_a_stopped_merge_leaves_a_whole_table_and_can_run_again(spark, awkward_d
     assert_same_rows(table.read(), expected)
     upsert_orders(table, sources.raw(ORDER_UPDATES))
     assert_same_rows(spark.read.parquet(table.folder).drop("partition_month"), expected)
+
+
+def counters(spark, folder) -> MonthlyTable:
+    return MonthlyTable(spark, str(folder), schema_of(time=TIME, total=LONG), "time")
+
+
+def test_a_first_change_that_stopped_before_its_receipt_counts_once(spark, tmp_path, monkeypatch):
+    table = counters(spark, tmp_path)
+    added = frame(spark, table.schema, [(at("2018-01-01"), 2), (None, 3)])
+
+    def add(change_id):
+        def revise(stored):
+            return stored.union(added).groupBy("time").agg(F.sum("total").alias("total"))
+
+        return table.merge(added.select("time"), revise, change_id)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "_confirm", Mock(side_effect=InterruptedError))
+        add("first")
+    assert add("first") == add("first") == add("second") == ["2018-01", "undated"]
+    assert_same_rows(table.read(), [(at("2018-01-01"), 4), (None, 6)])
+
+
+def test_compaction_rewrites_only_scattered_months_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    table = counters(spark, tmp_path)
+    rows = [(at("2018-01-01"), 1)] * 3 + [(at("2018-02-01"), 2)]
+    for row in rows:
+        table.append(frame(spark, table.schema, [row]))
+    february = data_files(tmp_path / "partition_month=2018-02")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "replace_months", Mock(side_effect=InterruptedError))
+        table.compact(small_files=2)
+    table.append(frame(spark, table.schema, rows[:1]))
+
+    assert table.compact(small_files=1) == ["2018-01"]
+    assert len(data_files(tmp_path / "partition_month=2018-01")) == 1
+    assert data_files(tmp_path / "partition_month=2018-02") == february
+    assert_same_rows(table.read(), rows + rows[:1])

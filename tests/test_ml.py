@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from tallyhouse.ml.categories import suggest_categories
 from tallyhouse.ml.delivery_time import predict_delivery_days, predict_lateness
 from tallyhouse.ml.forecast import forecast_orders
 from tallyhouse.ml.holdout import HOLDOUT_START, is_before
-from tallyhouse.ml.recommendations import recommend
+from tallyhouse.ml.recommendations import PRIOR_SALES, recommend
 from tallyhouse.ml.segments import segment_buyers
 from tallyhouse.ml.sentiment import score_comments
 from tallyhouse.models.fact import read_fact
@@ -172,21 +171,28 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
 
 def test_reading_only_the_heads_of_lists_equals_scoring_every_product(spark):
     rng = random.Random(8)
-    baskets = [set(rng.sample(range(60), size)) for size in [1, 2, 3, 5, 8] * 8 + [30, 57, 60]]
-    buyers = Counter(product for basket in baskets for product in basket)
-    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    baskets = [set(rng.sample(range(90), size)) for size in [1, 2, 3, 5, 8] * 8 + [30, 57, 87, 90]]
+    purchases = [
+        (person, product, rng.choice([product % 3, product % 5, None]) if product % 7 else None)
+        for person, basket in enumerate(baskets)
+        for product in basket
+    ]
+    sales = Counter(product for _, product, _ in purchases)
+    offers = Counter((product, seller) for _, product, seller in purchases if seller is not None)
+    main_seller = dict(sorted(offers, key=lambda offer: (offers[offer], -offer[1])))
 
     def score(basket, new):
-        shares = [shared[own, new] / (buyers[own] + 50) for own in basket if shared[own, new] > 1]
-        return max(shares, default=0.0) + buyers[new] / len(baskets)
+        same_range = {product for product, seller in main_seller.items() if seller == main_seller.get(new)}
+        range_sales = sum(sales[product] for product in same_range) + PRIOR_SALES
+        return sales[new] * (1 / len(purchases) + len(basket & same_range) / len(basket) / range_sales)
 
     expected = [
         (person, position, product)
         for person, basket in enumerate(baskets)
-        for position, product in enumerate(sorted(buyers.keys() - basket, key=lambda p: (-score(basket, p), p))[:10], 1)
+        for position, product in enumerate(sorted(sales.keys() - basket, key=lambda p: (-score(basket, p), p))[:10], 1)
     ]
-    owned = frame(spark, "basket int, member int", [(n, product) for n, basket in enumerate(baskets) for product in basket])
-    assert_same_rows(recommend(owned), expected)
+    recommended = recommend(frame(spark, "customer_unique_id int, product_id int, seller_id int", purchases))
+    assert_same_rows(recommended, expected)
 
 
 @pytest.mark.parametrize("direct_states", [256, 0], ids=["solved", "refitted"])

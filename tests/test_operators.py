@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import least_row
-from tallyhouse.operators.joins import null_safe_join, pad_childless
+from tallyhouse.operators.joins import padded_left_join
 from tallyhouse.operators.ordered import exact_quantiles, running_totals, with_quantile_scores
 from tallyhouse.operators.pairs import repeated_pairs
 from tallyhouse.operators.periods import session_pieces, unite_sessions, value_periods
@@ -35,8 +35,7 @@ def test_least_row_is_one_whole_row_with_nulls_last(spark):
 def test_padded_inner_join_equals_a_left_join(spark):
     parents = frame(spark, "key string, p int", [("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), (None, 5)])
     children = frame(spark, "key string, c int", [("a", 1), ("a", 1), ("orphan", 2), (None, 3)])
-    padded = pad_childless(children, parents, "key")
-    assert_same_rows(null_safe_join(parents, padded, "key"), parents.join(children, "key", "left"))
+    assert_same_rows(padded_left_join(parents, children, "key"), parents.join(children, "key", "left"))
 
 
 def test_running_totals_continue_across_blocks(spread):
