@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents
+from tallyhouse.functions.money import comparable
 from tallyhouse.functions.times import month_number
 from tallyhouse.models.fact import read_fact
 from tallyhouse.models.marts import PURCHASE_MONTH, monthly_mart
@@ -19,7 +19,7 @@ def growth_rates(monthly: DataFrame) -> DataFrame:
 
     def change(measure: str, months_back: int) -> Column:
         earlier = F.max(measure).over(calendar.rangeBetween(-months_back, -months_back))
-        return F.when(cents(earlier) != 0, F.col(measure) / earlier - 1)
+        return F.when(comparable(earlier) != 0, F.col(measure) / earlier - 1)
 
     return monthly.select(
         "year_month",

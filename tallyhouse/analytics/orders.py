@@ -16,17 +16,24 @@ NEVER_SHIPPED = ("canceled", "unavailable")
 
 
 def summarize_orders(fact: DataFrame) -> DataFrame:
-    """One row per order. All fact rows of an order share its attributes, so these can simply be grouped by."""
+    """One row per order. All fact rows of an order share its attributes, so these can simply be grouped by.
+
+    Two distinct counts would make Spark triple the rows and shuffle them anew. Listing each row's seller and category
+    one below the other only doubles them, and keeps an existing partitioning by order.
+    """
     shared = ["order_status", PURCHASED, PERSON, STATE, "delivery_days", "is_on_time", "payment_type", "review_score"]
+    is_seller = F.col("kind") == 0
     return (
         having(fact, "order_id")
+        .select("*", F.posexplode(F.array("seller_id", CATEGORY)).alias("kind", "name"))
+        .groupBy("order_id", *shared, "kind", "name")
+        .agg(F.count("order_item_id").alias("items"), F.sum("total_item_value").alias("value"))
         .groupBy("order_id", *shared)
         .agg(
-            F.count("order_item_id").alias("item_count"),
-            F.count_distinct("seller_id").alias("seller_count"),
-            # The translation table bounds this set. A second distinct count would triple and reshuffle the rows.
-            F.size(F.collect_set(CATEGORY)).cast("long").alias("category_count"),
-            F.sum("total_item_value").alias("order_value"),
+            F.sum(F.when(is_seller, F.col("items"))).alias("item_count"),
+            F.count_if(is_seller & F.isnotnull("name")).alias("seller_count"),
+            F.count_if(~is_seller & F.isnotnull("name")).alias("category_count"),
+            F.sum(F.when(is_seller, F.col("value"))).alias("order_value"),
         )
     )
 

@@ -34,10 +34,9 @@ def monthly_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def mix_by_order_value(payments: DataFrame) -> DataFrame:
     """Per tenth of order value and type of the order's largest payment, the orders and their share of the tenth."""
-    largest = least("negated_value", "payment_sequential", "payment_type", "payment_installments")
+    largest = least("payment_sequential", "payment_type", "payment_installments", among_largest="payment_value")
     orders = materialize(
-        payments.withColumn("negated_value", -F.col("payment_value"))
-        .groupBy("order_id")
+        payments.groupBy("order_id")
         .agg(F.sum(cents_or_zero("payment_value")).alias("value_cents"), largest.alias("largest"))
         .select("value_cents", "largest.payment_type", "largest.payment_installments")
     )

@@ -11,6 +11,11 @@ def cents(amount: Column | str) -> Column:
     return (scaled + F.signum(scaled) * 0.5).try_cast("long")
 
 
+def comparable(total: Column | str) -> Column:
+    """A floating-point total in whole cents, so that the order in which it was added up decides no comparison."""
+    return F.round((F.col(total) if isinstance(total, str) else total) * 100)
+
+
 def cents_or_zero(amount: Column | str) -> Column:
     """Like :func:`cents`, with a missing amount counted as nothing."""
     return F.coalesce(cents(amount), F.lit(0))

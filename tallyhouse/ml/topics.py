@@ -49,13 +49,14 @@ def complaint_topics(sources: Sources, topics: int = 5, passes: int = 20, seed:
     of its order, and under a null category if the order has none.
     """
     reviews = having(sources.unique(REVIEWS, "review_score", MESSAGE), MESSAGE)
-    comments = reviews.select("order_id", is_low_score().alias("is_low"), F.array_distinct(words(MESSAGE)).alias("words"))
-    comments = materialize(comments)
+    used_words = F.array_distinct(words(MESSAGE)).alias("words")
+    comments = materialize(reviews.select("order_id", is_low_score().alias("is_low"), used_words))
     vocabulary = complaint_vocabulary(comments)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], TOPICS_SCHEMA)
 
-    complaints = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(comments.where("is_low"))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    complaints = counter.transform(comments.where("is_low"))
     model = LDA(
         k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01
     ).fit(complaints)
@@ -78,7 +79,8 @@ def complaint_topics(sources: Sources, topics: int = 5, passes: int = 20, seed:
 
 def _order_categories(sources: Sources) -> DataFrame:
     products = having(sources.unique(PRODUCTS, _CATEGORY), _CATEGORY)
-    return balanced_join(sources.raw(ITEMS, "order_id"), products, "product_id").select("order_id", _CATEGORY).distinct()
+    items = balanced_join(sources.raw(ITEMS, "order_id"), products, "product_id")
+    return items.select("order_id", _CATEGORY).distinct()
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str, topics: int = 5) -> DataFrame:

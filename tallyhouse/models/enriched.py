@@ -84,10 +84,9 @@ def largest_payments(payments: DataFrame) -> DataFrame:
     chosen = ("payment_sequential", "payment_type", "payment_value")
     return (
         having(payments, "order_id")
-        .withColumn("negated_value", -F.col("payment_value"))
         .groupBy("order_id")
         .agg(
-            least("negated_value", *chosen).alias("largest"),
+            least(*chosen, among_largest="payment_value").alias("largest"),
             F.count("*").alias("payment_rows"),
             F.sum("payment_value").alias("total_paid"),
         )

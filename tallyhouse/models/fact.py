@@ -55,24 +55,28 @@ def fact_from_sources(sources: Sources) -> DataFrame:
     seller rows. The least combination is made of the least row of each, so every source can be reduced on its own.
     The work stays linear however often keys repeat, and joins whose columns a caller does not use drop out of the plan.
     """
+    return _fact(sources, has_hot_order=bool(skewed_tables(sources, [ITEMS])))
+
+
+def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
+    """The fact rows of just these raw ``orders``, enriched from the other tables of ``sources``."""
+    links = {ITEMS: "order_id", PAYMENTS: "order_id", REVIEWS: "order_id", CUSTOMERS: "customer_id"}
+    concerned = sources.concerning(orders, links).replacing({ORDERS: orders})
+    return _fact(concerned, has_hot_order=bool(skewed_tables(sources, [ITEMS])))
+
+
+def _fact(sources: Sources, has_hot_order: bool) -> DataFrame:
     lookups = (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)
     unique = {table: least_row(sources.raw(table), table.key, _preference_in(table)) for table in lookups}
     sources = sources.replacing(unique)
     orders = first_row(described_orders(sources), ORDERS.key, _preference_in(ORDERS))
 
-    has_hot_order = bool(skewed_tables(sources, [ITEMS]))
     items = described_items(sources)
     # Unless an order is hot, one shuffle by order serves both the choice among repeated items and the join.
     items = first_row(items if has_hot_order else items.repartition("order_id"), GRAIN, _preference_in(ITEMS))
     return _with_key(join_by_order(orders, items, sources, has_hot_order))
 
 
-def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
-    """The fact rows of just these raw ``orders``, enriched from the other tables of ``sources``."""
-    links = {ITEMS: "order_id", PAYMENTS: "order_id", REVIEWS: "order_id", CUSTOMERS: "customer_id"}
-    return fact_from_sources(sources.concerning(orders, links).replacing({ORDERS: orders}))
-
-
 def _preference_in(table: Table) -> list[str]:
     return [name for name in PREFERENCE if name in table.columns and name not in table.key]
 
@@ -91,6 +95,14 @@ def fact_table(spark: SparkSession, folder: str | None = None) -> MonthlyTable:
     return MonthlyTable(spark, folder or scratch_folder(spark), FACT_SCHEMA, PURCHASE_DATE, CLUSTER_COLUMNS)
 
 
+def loaded_fact_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> MonthlyTable:
+    """The fact that is stored in ``folder``. If there is none yet, it is first built from ``data_dir``."""
+    table = fact_table(spark, folder)
+    if not table.is_loaded():
+        table.replace(read_fact(spark, data_dir))
+    return table
+
+
 def fct_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace ``output`` with the fact, free of repeats and laid out for date, state and category filters."""
     table = fact_table(spark, output)

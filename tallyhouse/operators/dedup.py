@@ -14,9 +14,11 @@ def _listed(template: str, columns: Iterable[str]) -> str:
     return ", ".join(template.format(f"`{name}`") for name in columns)
 
 
-def least(*columns: str) -> Column:
-    """An aggregate: a struct of ``columns`` from the least row."""
-    return F.expr(f"min(struct({_listed('{0} IS NULL, {0}', columns)}))")
+def least(*columns: str, among_largest: str | None = None) -> Column:
+    """An aggregate: a struct of ``columns`` from the least row, or the least of those with the largest such number."""
+    falling = [_listed("{0} IS NULL, NOT isnan({0}), -{0}", [among_largest])] if among_largest else []
+    fields = ", ".join([*falling, _listed("{0} IS NULL, {0}", columns)])
+    return F.expr(f"min(struct({fields}))")
 
 
 def least_row(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

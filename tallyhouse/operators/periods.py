@@ -5,52 +5,52 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import clock_seconds
+from tallyhouse.functions.times import clock_seconds, hour_start
 
 
 def value_periods(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Collapse each key's neighbouring rows of equal ``value`` (null equals null) into numbered periods.
 
     ``rows`` must be unique by ``key`` and ``time``, neither null. The result has ``key``, ``version``, ``value``,
-    ``valid_from`` and ``valid_to``. No task sees all rows of a key: changes are found within each day, and one
-    summary row per key and day joins the days up.
+    ``valid_from`` and ``valid_to``. No task sees all rows of a key: changes are found within each hour, and one
+    summary row per key and hour joins the hours up.
     """
-    within_day = Window.partitionBy(key, "_day").orderBy(time)
-    is_first = F.row_number().over(within_day) == 1
-    is_change = ~is_first & ~F.col(value).eqNullSafe(F.lag(value).over(within_day))
-    marked = rows.withColumn("_day", F.to_date(time)).withColumns({"_is_first": is_first, "_is_change": is_change})
+    within_hour = Window.partitionBy(key, "_hour").orderBy(time)
+    is_first = F.row_number().over(within_hour) == 1
+    is_change = ~is_first & ~F.col(value).eqNullSafe(F.lag(value).over(within_hour))
+    marked = rows.withColumn("_hour", hour_start(time)).withColumns({"_is_first": is_first, "_is_change": is_change})
     starts = marked.where("_is_first OR _is_change")
 
-    days = starts.groupBy(key, "_day").agg(
+    hours = starts.groupBy(key, "_hour").agg(
         F.min_by(value, time).alias("first_value"),
         F.max_by(value, time).alias("last_value"),
         F.min(time).alias("first_time"),
         F.min(F.when(F.col("_is_change"), F.col(time))).alias("first_change"),
         F.count_if("_is_change").alias("changes"),
     )
-    forward = Window.partitionBy(key).orderBy("_day")
-    earlier_days = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    forward = Window.partitionBy(key).orderBy("_hour")
+    earlier_hours = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later_hours = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     continues = (F.row_number().over(forward) > 1) & F.col("first_value").eqNullSafe(F.lag("last_value").over(forward))
     begun = F.col("changes") + F.when(F.col("_continues"), 0).otherwise(1)
     first_begun = F.when(F.col("_continues"), F.col("first_change")).otherwise(F.col("first_time"))
-    links = days.withColumn("_continues", continues).select(
+    links = hours.withColumn("_continues", continues).select(
         key,
-        "_day",
+        "_hour",
         "_continues",
-        F.coalesce(F.sum(begun).over(earlier_days), F.lit(0)).alias("_earlier_periods"),
-        F.min(first_begun).over(later_days).alias("_next_start"),
+        F.coalesce(F.sum(begun).over(earlier_hours), F.lit(0)).alias("_earlier_periods"),
+        F.min(first_begun).over(later_hours).alias("_next_start"),
     )
 
     return (
-        starts.join(links, [key, "_day"])
+        starts.join(links, [key, "_hour"])
         .where("_is_change OR NOT _continues")
         .select(
             key,
-            (F.col("_earlier_periods") + F.row_number().over(within_day)).cast("int").alias("version"),
+            (F.col("_earlier_periods") + F.row_number().over(within_hour)).cast("int").alias("version"),
             value,
             F.col(time).alias("valid_from"),
-            F.coalesce(F.lead(time).over(within_day), "_next_start").alias("valid_to"),
+            F.coalesce(F.lead(time).over(within_hour), "_next_start").alias("valid_to"),
         )
     )
 

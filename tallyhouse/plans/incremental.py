@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.models.fact import fact_from_sources, fact_of_orders, fact_table
+from tallyhouse.models.fact import fact_of_orders, loaded_fact_table
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.periods import value_periods
 from tallyhouse.sources.schemas import LONG, ORDER_UPDATES, ORDERS, PURCHASED, TEXT, TIME, schema_of
@@ -64,19 +64,19 @@ def refresh_fact(table: MonthlyTable, updates: DataFrame, sources: Sources) -> l
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the exported orders in ``output``, merge the change feed into them and return the merged table."""
+    """Merge the change feed into the order table ``output``, which starts from the export on the first run."""
     sources = Sources.from_parquet(spark, data_dir)
     table = order_table(spark, output)
-    load_orders(table, sources)
+    if not table.is_loaded():
+        load_orders(table, sources)
     upsert_orders(table, sources.raw(ORDER_UPDATES))
     return table.read()
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the fact in ``output``, then apply the change feed by rewriting only the months that it touches."""
+    """Apply the change feed to the fact in ``output``, built first if absent, rewriting only the months it touches."""
     sources = Sources.from_parquet(spark, data_dir)
-    table = fact_table(spark, output)
-    table.replace(fact_from_sources(sources))
+    table = loaded_fact_table(spark, data_dir, output)
     refresh_fact(table, sources.raw(ORDER_UPDATES), sources)
     return table.read()
 

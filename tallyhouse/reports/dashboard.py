@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import sum_or_zero
-from tallyhouse.functions.money import cents
+from tallyhouse.functions.money import comparable
 from tallyhouse.models.build import MARTS
 from tallyhouse.models.enriched import CATEGORY
 from tallyhouse.models.fact import read_fact
@@ -49,7 +49,7 @@ def months_in_order(monthly: DataFrame) -> DataFrame:
 
 def leading_categories(categories: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
     """The ``count`` categories with most revenue. An unknown revenue ranks first, so that it gets noticed."""
-    revenue = cents("total_revenue")
+    revenue = comparable("total_revenue")
     falling = [revenue.desc_nulls_first(), CATEGORY]
     leaders = categories.orderBy(*falling).limit(count)
     return leaders.select(
@@ -79,7 +79,7 @@ def ranked_payment_types(payments: DataFrame) -> DataFrame:
     """The payment mart's types with their share of the orders, ranked by value."""
     return payments.select(
         "payment_type",
-        _place(cents("total_payment_value").desc_nulls_first(), "payment_type").alias("value_rank"),
+        _place(comparable("total_payment_value").desc_nulls_first(), "payment_type").alias("value_rank"),
         "total_orders",
         F.try_divide("total_orders", F.sum("total_orders").over(Window.partitionBy())).alias("order_share"),
         "avg_payment_value",

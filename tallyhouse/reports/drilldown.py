@@ -9,7 +9,7 @@ from tallyhouse.functions import measures
 from tallyhouse.functions.times import year_month
 from tallyhouse.models.enriched import CATEGORY, PURCHASE_DATE
 from tallyhouse.models.entities import PERSON, STATE
-from tallyhouse.models.fact import fact_table, read_fact
+from tallyhouse.models.fact import loaded_fact_table, read_fact
 from tallyhouse.storage.monthly_table import MonthlyTable
 
 
@@ -71,10 +71,8 @@ def fact_drilldown(
     state: str | None = None,
     category: str | None = None,
 ) -> DataFrame:
-    """Store the fact by month, then report a range of purchase dates by state and category from those months alone."""
-    table = fact_table(spark, output)
-    table.replace(read_fact(spark, data_dir))
-    return drill_down(table, first_date, last_date, state, category)
+    """Report a range of dates by state and category from those months of the fact in ``output``, built if absent."""
+    return drill_down(loaded_fact_table(spark, data_dir, output), first_date, last_date, state, category)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

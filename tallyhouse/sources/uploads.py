@@ -47,11 +47,13 @@ def file_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     With ``keep_empty_files``, a file without records gives one row whose record is null.
     """
     body = F.filter(csv_records(F.col("content")), lambda _, index: index > 0)
+    # Records are split below the explode, or a later filter would split them again for every field that it tests.
+    split = F.transform(body, lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields")))
     records = (
-        files.select("file_name", "source_table", body.alias("body"))
+        files.select("file_name", "source_table", split.alias("body"))
         .withColumn("records", F.size("body"))
-        .select("file_name", "source_table", "records", F.posexplode_outer("body").alias("record_number", "record"))
-        .withColumns({"record_number": F.col("record_number") + 1, "fields": csv_fields(F.col("record"))})
+        .select("file_name", "source_table", "records", F.posexplode_outer("body").alias("index", "split"))
+        .selectExpr("file_name", "source_table", "records", "index + 1 AS record_number", "split.*")
     )
     # An inner explode would make the optimizer split every file a second time, to test it for emptiness.
     return records if keep_empty_files else records.where(F.isnotnull("record"))

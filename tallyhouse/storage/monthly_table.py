@@ -5,7 +5,6 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
@@ -66,6 +65,10 @@ class MonthlyTable:
         """Replace all content, including months that ``rows`` no longer have."""
         self._overwrite(rows, "static")
 
+    def is_loaded(self) -> bool:
+        """Whether a write or a merge has finished here, so that there is a whole table to read or to merge into."""
+        return (self._root / "_SUCCESS").exists() or (self._root / "_applied").exists()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; see :meth:`compact`."""
         self._finish_stopped_merge()
@@ -128,7 +131,7 @@ class MonthlyTable:
 
     def _is_first(self, change_id: str) -> bool:
         """Whether the table is empty, or was so when an earlier attempt at this change began."""
-        marker = self._receipt(f"{change_id}.first")
+        marker = self._root / f"_first/{change_id}"
         if not marker.exists() and not self._stored_months():
             marker.create_text()
         return marker.exists()

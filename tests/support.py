@@ -84,10 +84,11 @@ def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows, toler
         Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
     )
     surplus, missing = (sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got))
-    assert surplus == [
-        tuple(pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value for value in row)
-        for row in missing
-    ]
+
+    def about(value):
+        return pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+
+    assert surplus == [tuple(map(about, row)) for row in missing]
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

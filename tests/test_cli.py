@@ -75,7 +75,7 @@ def test_job_parameters_take_their_declared_types(spark, five_orders_dir, capsys
     assert shown == ["|SP|alpha|1|1|44.0|5.25|"]
 
 
-@pytest.mark.parametrize(("setting", "complaint"), [("colour=red", "no parameter colour"), ("count=x", "no valid count")])
+@pytest.mark.parametrize(("setting", "complaint"), [("size=3", "no parameter size"), ("count=x", "no valid count")])
 def test_unusable_job_parameters_are_refused(five_orders_dir, capsys, setting, complaint):
     with pytest.raises(SystemExit):
         main(["job", "top_categories", "--data", five_orders_dir, "--set", setting])

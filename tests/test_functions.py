@@ -56,7 +56,8 @@ def test_csv_splitting_agrees_with_the_standard_library(spark):
         return ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(1, 4))]
 
     files = [csv_text([record() for _ in range(5)], rng.choice(["\n", "\r\n"])) for _ in range(300)]
-    files += ["", "\r\n\n", "a,b", "a\n\n\r\nb\n\n", 'x,12" wide,y\nz,1,2\n', csv_text([['say "hi",\n' * 10_000, "end"]])]
+    files += ["", "\r\n\n", "a,b", "a\n\n\r\nb\n\n", 'x,12" wide,y\nz,1,2\n']
+    files += [csv_text([['say "hi",\n' * 10_000, "end"]])]
     expected = [
         [[field or None for field in row] for row in csv.reader(io.StringIO(text, newline="")) if row] for text in files
     ]

@@ -6,12 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models.fact import fact_from_sources, fact_table
-from tallyhouse.plans.incremental import load_orders, order_table, refresh_fact, upsert_orders
+from tallyhouse.plans.incremental import (
+    fact_incremental_refresh,
+    load_orders,
+    order_table,
+    orders_upsert,
+    refresh_fact,
+    upsert_orders,
+)
 from tallyhouse.sources.schemas import LONG, ORDER_UPDATES, TIME, schema_of
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.monthly_table import MonthlyTable
-from tests.made_up import at, order, update
-from tests.support import assert_same_rows, data_files, defined_rows, frame
+from tests.made_up import at, five_orders, order, update
+from tests.support import assert_same_rows, data_files, defined_rows, frame, write_tables
 
 
 def test_a_refresh_empties_a_deserted_month_and_leaves_others_alone(spark, five_orders_dir, tmp_path):
@@ -31,6 +38,17 @@ def test_a_refresh_empties_a_deserted_month_and_leaves_others_alone(spark, five_
     assert_same_rows(stored, [("o1", "2018-01", "SP", 3), ("o2", "2018-01", "SP", 1), ("o4", "2018-03", "SP", 1)])
 
 
+@pytest.mark.parametrize("job", [orders_upsert, fact_incremental_refresh])
+def test_a_later_run_merges_into_the_stored_table_without_reloading_it(spark, tmp_path, job):
+    changes = [update(1, "2018-04-01", order("o4", "c2", "shipped", "2018-03-02"))]
+    later = write_tables(tmp_path / "later", five_orders() | {ORDER_UPDATES: changes})
+    job(spark, write_tables(tmp_path / "first", five_orders()), f"{tmp_path}/table")
+    january = data_files(tmp_path / "table/partition_month=2018-01")
+
+    assert_same_rows(job(spark, later, f"{tmp_path}/table"), defined_rows(later, job.__name__))
+    assert january and data_files(tmp_path / "table/partition_month=2018-01") == january
+
+
 def test_feeds_may_be_merged_in_any_order_and_twice(spark, awkward_dir):
     sources = Sources.from_parquet(spark, awkward_dir)
     table = order_table(spark)

@@ -53,7 +53,8 @@ def test_delivery_estimates_beat_the_median(spark, sample):
         WHERE greatest(order_purchase_timestamp, order_delivered_customer_date) < '2018-06-01'"""
     ((median,),) = query(sample, training)
     assert orders.predicted_days.between(0, 365).all()
-    assert (orders.delivery_days - orders.predicted_days).abs().mean() < 0.8 * (orders.delivery_days - median).abs().mean()
+    error = (orders.delivery_days - orders.predicted_days).abs().mean()
+    assert error < 0.8 * (orders.delivery_days - median).abs().mean()
 
 
 @pytest.mark.parametrize("predict", [predict_lateness, predict_delivery_days])
@@ -132,7 +133,8 @@ def test_fewer_distinct_buyers_than_segments(spark, spends, segments):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     rows = JOBS["daily_order_forecast"](spark, sample).collect()
-    daily = Counter(query(sample, "-- uses: customer_orders\nSELECT customer_state, purchase_date FROM customer_orders"))
+    orders = "-- uses: customer_orders\nSELECT customer_state, purchase_date FROM customer_orders"
+    daily = Counter(query(sample, orders))
     start = min(row.forecast_date for row in rows)
     assert len(rows) == 28 * len({state for state, day in daily if state and day < start})
     assert all(actual == daily[state, day] and forecast >= 0 for state, day, actual, forecast in rows)
@@ -161,7 +163,8 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     buyers = Counter(product for _, product in earlier)
     people = {person for person, _ in earlier}
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))[:100]
-    popular = {(person, new) for person in people for new in [p for p in best_sellers if (person, p) not in earlier][:10]}
+    unowned = {person: [product for product in best_sellers if (person, product) not in earlier] for person in people}
+    popular = {(person, product) for person in people for product in unowned[person][:10]}
 
     recommended = {(person, product) for person, _, product in JOBS["product_recommendations"](spark, sample).collect()}
     assert Counter(person for person, _ in recommended) == dict.fromkeys(people, 10)

@@ -97,7 +97,8 @@ def test_top_categories_compare_cents_and_put_unknown_revenue_first(spark):
 def test_a_dimension_comes_back_sorted_with_unknown_revenue_first(spark, tmp_path):
     tables = five_orders()
     tables[ITEMS].append(item("o3", 1, "p1", "unpriced", None))
-    assert [row.seller_id for row in dim_seller(spark, write_tables(tmp_path, tables)).collect()] == ["unpriced", "s2", "s1"]
+    sellers = dim_seller(spark, write_tables(tmp_path, tables)).collect()
+    assert [row.seller_id for row in sellers] == ["unpriced", "s2", "s1"]
 
 
 def test_enriched_output_is_replaced_by_the_number_of_files_asked_for(spark, awkward_dir, tmp_path, caplog):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.dedup import least_row
+from tallyhouse.operators.dedup import first_row, least, least_row
 from tallyhouse.operators.joins import padded_left_join
 from tallyhouse.operators.ordered import exact_quantiles, running_totals, with_quantile_scores
 from tallyhouse.operators.pairs import repeated_pairs
@@ -26,10 +26,19 @@ def spread(spark):
     return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def test_least_row_is_one_whole_row_with_nulls_last(spark):
+@pytest.mark.parametrize("choose", [least_row, first_row])
+def test_the_least_row_is_one_whole_row_with_nulls_last(spark, choose):
     rows = [("k", None, 0), ("k", "b", 1), ("k", "B", None), ("k", "B", 9), (None, None, 2), (None, None, None)]
-    least = least_row(frame(spark, "key string, a string, b int", rows), ["key"], ["a", "b"])
-    assert_same_rows(least, [("k", "B", 9), (None, None, 2)])
+    chosen = choose(frame(spark, "key string, a string, b int", rows), ["key"], ["a", "b"])
+    assert_same_rows(chosen, [("k", "B", 9), (None, None, 2)])
+
+
+def test_the_largest_number_is_the_one_that_a_falling_sort_puts_first(spark):
+    falling = [math.nan, math.inf, 7.5, 0.0, -2.0, -math.inf, None]
+    rows = [(start, f"{9 - n}{tie}", falling[n]) for start in range(7) for n in range(start, 7) for tie in "ba"]
+    groups = frame(spark, "start int, name string, number double", rows).groupBy("start")
+    chosen = groups.agg(least("name", among_largest="number")["name"])
+    assert_same_rows(chosen, [(start, f"{9 - start}a") for start in range(7)])
 
 
 def test_padded_inner_join_equals_a_left_join(spark):
@@ -98,11 +107,13 @@ def test_components_settle_on_long_chains_and_hubs(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", links + links[:9])), expected)
 
 
-def test_value_periods_run_across_days(spread):
+@pytest.mark.parametrize("spacing", [timedelta(seconds=150), timedelta(hours=1)], ids=str)
+def test_value_periods_run_across_hours_and_days(spread, spacing):
     rng = random.Random(6)
     rows, expected = [], []
     for key, values in {"restless": ["a", "b", None], "steady": ["a"] * 20 + [None], "blank": [None]}.items():
-        history = [(at("2018-01-01") + timedelta(hours=h), rng.choice(values)) for h in sorted(rng.sample(range(600), 90))]
+        steps = sorted(rng.sample(range(600), 90))
+        history = [(at("2018-01-01") + step * spacing, rng.choice(values)) for step in steps]
         rows += [(key, *change) for change in history]
         starts = [next(run) for _, run in groupby(history, key=lambda change: change[1])]
         ends = [time for time, _ in starts[1:]] + [None]

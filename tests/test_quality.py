@@ -11,10 +11,16 @@ from tests.support import assert_same_rows, frame
 
 def test_own_checks_count_rows_or_repeated_values(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, 2), (1, -3), (None, None), (None, 5)])
-    checks = [Check("t", UNIQUE, "a"), Check("t", UNIQUE, "b"), Check("t", NOT_NULL, "a"), Check("t", EXPRESSION, "b > 0", WARN)]
+    checks = [Check("t", UNIQUE, "a"), Check("t", UNIQUE, "b"), Check("t", NOT_NULL, "a")]
+    checks += [Check("t", EXPRESSION, "b > 0", WARN)]
     assert_same_rows(
         run_checks({"t": rows}, checks).select("check_name", "target", "failures", "status"),
-        [(UNIQUE, "a", 1, "error"), (UNIQUE, "b", 0, "pass"), (NOT_NULL, "a", 2, "error"), (EXPRESSION, "b > 0", 1, "warn")],
+        [
+            (UNIQUE, "a", 1, "error"),
+            (UNIQUE, "b", 0, "pass"),
+            (NOT_NULL, "a", 2, "error"),
+            (EXPRESSION, "b > 0", 1, "warn"),
+        ],
     )
 
 

@@ -47,7 +47,8 @@ def shuffle_keys(plan: str) -> list[str]:
 
 def largest_task_share(rows) -> float:
     """The share of the rows that the busiest task produces. The hash keeps every column in the plan."""
-    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -81,7 +81,8 @@ def test_a_reload_drops_vanished_months_but_no_input_drops_nothing(spark, five_o
     load_date_partitioned(spark, five_orders_dir, root, "reloaded")
     extremes = [order("early", "c", "x", "1500-02-03"), order("late", "c", "x", "9999-12-31 23:59")]
     audit = load_date_partitioned(spark, write_tables(tmp_path / "data", {ORDERS: extremes}), root, "reloaded")
-    assert_same_rows(audit.select("year_month", "rows_written", "rows_in_target"), [("1500-02", 1, 1), ("9999-12", 1, 1)])
+    counts = audit.select("year_month", "rows_written", "rows_in_target")
+    assert_same_rows(counts, [("1500-02", 1, 1), ("9999-12", 1, 1)])
     partitions = {path.parent.name for path in data_files(f"{root}/reloaded/{ENRICHED_TABLE}")}
     assert partitions == {"partition_month=1500-02", "partition_month=9999-12"}
 
