@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_between
 from tallyhouse.models.entities import PERSON, STATE, orders_by
+from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.periods import fill_missing_days
@@ -25,15 +26,20 @@ def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
+def _with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order row with every row of its customer, but without masses of copies, which change no distinct count."""
+    orders, customers = (without_hot_copies(having(rows, "customer_id"), "customer_id") for rows in (orders, customers))
+    return balanced_join(orders, customers, "customer_id")
+
+
 def area_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct buyers and orders per city, per state and overall.
 
-    Rows are sketched once, per city; the larger areas merge those sketches. Copies of a customer row are removed
-    before the join, where they would multiply orders without changing any count.
+    Rows are sketched once, per city; the larger areas merge those sketches.
     """
-    customers = having(customers, "customer_id", STATE).select("customer_id", PERSON, STATE, "customer_city").distinct()
+    customers = having(customers, STATE).select("customer_id", PERSON, STATE, "customer_city")
     cities = (
-        balanced_join(having(orders, PURCHASED), customers, "customer_id")
+        _with_customers(having(orders, PURCHASED).select("order_id", "customer_id"), customers)
         .groupBy(STATE, "customer_city")
         .agg(_sketch(PERSON).alias("customers"), _sketch("order_id").alias("orders"))
     )
@@ -49,8 +55,8 @@ def area_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def daily_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One sketch of the ``buyers`` of each ``purchase_date``."""
     days = having(orders, PURCHASED).select(F.to_date(PURCHASED).alias("purchase_date"), "customer_id")
-    people = having(customers, "customer_id", PERSON).select("customer_id", PERSON).distinct()
-    return balanced_join(days, people, "customer_id").groupBy("purchase_date").agg(_sketch(PERSON).alias("buyers"))
+    people = having(customers, PERSON).select("customer_id", PERSON)
+    return _with_customers(days, people).groupBy("purchase_date").agg(_sketch(PERSON).alias("buyers"))
 
 
 def rolling_buyers(sketches: DataFrame, days: int = 30) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ml.holdout import HOLDOUT_START, is_before
 from tallyhouse.models.entities import PERSON, orders_by
+from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join, null_safe_join
 from tallyhouse.operators.ordered import running_totals
@@ -88,8 +89,8 @@ def _page(place: str) -> Column:
 def earlier_purchases(sources: Sources, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """One row per person and product that they bought before ``holdout_start``, with a seller who supplied it."""
     orders = orders_by(sources, PERSON).where(is_before(PURCHASED, holdout_start))
-    items = balanced_join(sources.raw(ITEMS, PRODUCT), orders, "order_id")
-    return items.groupBy(PERSON, PRODUCT).agg(F.min(SELLER).alias(SELLER))
+    items = without_hot_copies(sources.raw(ITEMS, PRODUCT).select("order_id", PRODUCT, SELLER), "order_id")
+    return balanced_join(items, orders, "order_id").groupBy(PERSON, PRODUCT).agg(F.min(SELLER).alias(SELLER))
 
 
 def product_recommendations(

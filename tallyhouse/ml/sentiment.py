@@ -26,12 +26,11 @@ def is_low_score() -> Column:
     return F.when(F.col("review_score").between(1, 5), F.col("review_score") <= 2)
 
 
-def score_comments(
-    reviews: DataFrame, holdout_start: date = HOLDOUT_START, model_folder: str | None = None
-) -> DataFrame:
+def score_comments(reviews: DataFrame, holdout_start: date = HOLDOUT_START, folder: str | None = None) -> DataFrame:
     """The probability of a low score for each comment from ``holdout_start`` on, learned from the earlier ones.
 
     The model is a logistic regression on which words and pairs of neighbouring words occur anywhere in the comment.
+    It is stored as ``<folder>/sentiment_model``.
     """
     comments = having(reviews, MESSAGE, _CREATED).select(
         *REVIEWS.key,
@@ -48,7 +47,7 @@ def score_comments(
     scored = comments.where("NOT is_earlier")
     if training.isEmpty():
         return scored.select(*REVIEWS.key, "is_low", F.lit(0.5).alias("low_probability"))
-    model_folder = model_folder or f"{scratch_folder(reviews.sparkSession)}/model"
+    model_folder = f"{folder or scratch_folder(reviews.sparkSession)}/sentiment_model"
     regression = LogisticRegression(family="binomial", regParam=0.1, maxIter=30, tol=1e-3)
     regression.fit(training).write().overwrite().save(model_folder)
     # The stored copy scores the comments: the fresh one holds on to its training data, which tasks cannot be sent.

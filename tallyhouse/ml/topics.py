@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import words
 from tallyhouse.ml.sentiment import MESSAGE, is_low_score
+from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import DOUBLE, INT, ITEMS, LONG, PRODUCTS, REVIEWS, TEXT, schema_of
@@ -79,8 +80,8 @@ def complaint_topics(sources: Sources, topics: int = 5, passes: int = 20, seed:
 
 def _order_categories(sources: Sources) -> DataFrame:
     products = having(sources.unique(PRODUCTS, _CATEGORY), _CATEGORY)
-    items = balanced_join(sources.raw(ITEMS, "order_id"), products, "product_id")
-    return items.select("order_id", _CATEGORY).distinct()
+    items = without_hot_copies(sources.raw(ITEMS, "order_id").select("order_id", "product_id"), "order_id")
+    return balanced_join(items, products, "product_id").select("order_id", _CATEGORY).distinct()
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str, topics: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from tallyhouse.functions.times import days_between, is_on_time
+from tallyhouse.operators.copies import count_copies, restore_copies
 from tallyhouse.operators.dedup import least
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join, padded_left_join
@@ -111,8 +112,7 @@ def review_scores(reviews: DataFrame) -> DataFrame:
 
 def translated_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Every product with both of its category names; the English one is null without an exact match."""
-    joined = balanced_join(products, translation, "product_category_name", "left")
-    return joined.select("product_id", "product_category_name", CATEGORY)
+    return balanced_join(products, translation, "product_category_name", "left")
 
 
 def skewed_tables(sources: Sources, tables: Iterable[Table] = _JOIN_KEYS) -> set[Table]:
@@ -137,7 +137,7 @@ def _attach(rows: DataFrame, lookup: DataFrame, key: str, lookup_is_skewed: bool
 
 
 def join_by_order(orders: DataFrame, items: DataFrame, sources: Sources, has_hot_order: bool) -> DataFrame:
-    """Described orders and items, joined with each other and with payments and reviews into enriched rows.
+    """Described orders and items, joined with each other and with payments and reviews, plus derived columns.
 
     Normally all four meet in one partitioning by order, which later groupings by order reuse. That would give a hot
     order to one task, so then each join gets shuffles of its own, which Spark can split.
@@ -156,7 +156,7 @@ def join_by_order(orders: DataFrame, items: DataFrame, sources: Sources, has_hot
         "is_on_time": is_on_time(DELIVERED, PROMISED),
         "total_item_value": F.col("price") + F.col("freight_value"),
     }
-    return rows.withColumns(derived).selectExpr(*ENRICHED_SCHEMA.names)
+    return rows.withColumns(derived)
 
 
 def enrich(sources: Sources) -> DataFrame:
@@ -165,11 +165,17 @@ def enrich(sources: Sources) -> DataFrame:
     Nothing is de-duplicated: a repeated order, item, customer, product, seller or translation multiplies rows.
     Payments and reviews never do, because each is reduced to one row per order first.
 
-    Orders and items collect their own attributes separately and meet last, so the wide row is never shuffled. The
-    join keys are scanned at once, to choose the joins; the result itself is lazy.
+    Orders and items collect their own attributes separately and meet last, so the wide row is normally not shuffled.
+    The join keys are scanned at once, to choose the joins; the result itself is lazy. The copies in a skewed table
+    pass through the joins as one counted row.
     """
     skewed = skewed_tables(sources)
-    return join_by_order(described_orders(sources, skewed), described_items(sources, skewed), sources, bool(skewed))
+    counts = {table: f"copies_in_{table.name}" for table in skewed}
+    sources = sources.replacing({table: count_copies(sources.raw(table), name) for table, name in counts.items()})
+    rows = join_by_order(described_orders(sources, skewed), described_items(sources, skewed), sources, bool(skewed))
+    if skewed:
+        rows = restore_copies(rows, list(counts.values()), spread_by=[*ITEMS.key, "customer_unique_id"])
+    return rows.selectExpr(*ENRICHED_SCHEMA.names)
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = 8) -> DataFrame:
@@ -200,4 +206,4 @@ def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("translated")
     )
     products = translated_products(sources.raw(PRODUCTS), sources.raw(TRANSLATION))
-    return products.withColumn("translation_status", status)
+    return products.select("product_id", "product_category_name", CATEGORY, status.alias("translation_status"))

@@ -1,5 +1,7 @@
 """The fact table: exactly one row per order item, under a surrogate key."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,8 +46,7 @@ PREFERENCE = (*_LEADING, *[name for name in ENRICHED_SCHEMA.names if name not in
 
 def fact_from_staging(staging: DataFrame) -> DataFrame:
     """Keep the preferred row of every order item. The one row of an order without items is kept as well."""
-    dated = having(staging, PURCHASE_DATE).selectExpr(*ENRICHED_SCHEMA.names)
-    return _with_key(first_row(dated, GRAIN, PREFERENCE))
+    return _with_key(first_row(having(staging, PURCHASE_DATE), GRAIN, PREFERENCE))
 
 
 def fact_from_sources(sources: Sources) -> DataFrame:
@@ -55,34 +56,43 @@ def fact_from_sources(sources: Sources) -> DataFrame:
     seller rows. The least combination is made of the least row of each, so every source can be reduced on its own.
     The work stays linear however often keys repeat, and joins whose columns a caller does not use drop out of the plan.
     """
-    return _fact(sources, has_hot_order=bool(skewed_tables(sources, [ITEMS])))
+    return _fact(sources, _has_hot_order(sources))
 
 
 def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
     """The fact rows of just these raw ``orders``, enriched from the other tables of ``sources``."""
     links = {ITEMS: "order_id", PAYMENTS: "order_id", REVIEWS: "order_id", CUSTOMERS: "customer_id"}
-    concerned = sources.concerning(orders, links).replacing({ORDERS: orders})
-    return _fact(concerned, has_hot_order=bool(skewed_tables(sources, [ITEMS])))
+    sources = sources.replacing({ORDERS: orders})
+    return _fact(sources.concerning(orders, links), _has_hot_order(sources))
+
+
+def _has_hot_order(sources: Sources) -> bool:
+    return bool(skewed_tables(sources, [ORDERS, ITEMS]))
 
 
 def _fact(sources: Sources, has_hot_order: bool) -> DataFrame:
-    lookups = (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)
-    unique = {table: least_row(sources.raw(table), table.key, _preference_in(table)) for table in lookups}
-    sources = sources.replacing(unique)
-    orders = first_row(described_orders(sources), ORDERS.key, _preference_in(ORDERS))
-
-    items = described_items(sources)
-    # Unless an order is hot, one shuffle by order serves both the choice among repeated items and the join.
-    items = first_row(items if has_hot_order else items.repartition("order_id"), GRAIN, _preference_in(ITEMS))
+    lookups = {table: sources.raw(table) for table in (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)}
+    sources = _with_least_rows(sources, lookups)
+    if has_hot_order:
+        sources = _with_least_rows(sources, {ORDERS: sources.raw(ORDERS, PURCHASED), ITEMS: sources.raw(ITEMS)})
+        orders, items = described_orders(sources), described_items(sources)
+    else:
+        # Repeats are few, so they can wait for the shuffle by order that the join needs anyway.
+        orders = first_row(described_orders(sources).repartition("order_id"), ORDERS.key, _preference_in(ORDERS))
+        items = first_row(described_items(sources).repartition("order_id"), ITEMS.key, _preference_in(ITEMS))
     return _with_key(join_by_order(orders, items, sources, has_hot_order))
 
 
+def _with_least_rows(sources: Sources, rows: Mapping[Table, DataFrame]) -> Sources:
+    return sources.replacing({table: least_row(rows[table], table.key, _preference_in(table)) for table in rows})
+
+
 def _preference_in(table: Table) -> list[str]:
     return [name for name in PREFERENCE if name in table.columns and name not in table.key]
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.select(surrogate_key(*GRAIN).alias("order_item_key"), "*")
+    return rows.withColumn("order_item_key", surrogate_key(*GRAIN)).selectExpr(*FACT_SCHEMA.names)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.dedup import least_row
 from tallyhouse.operators.frames import having
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.skew import with_hot_keys
 from tallyhouse.sources.schemas import Table
 
 
@@ -29,14 +29,17 @@ class Sources:
         return Sources(lambda table: tables[table] if table in tables else self.raw(table))
 
     def concerning(self, rows: DataFrame, links: Mapping[Table, str]) -> Sources:
-        """The same sources, with each linked table cut down to the values that its link column has in ``rows``.
+        """The same sources for a join with ``rows``: each linked table is cut down to the link values that they have.
 
         Cutting comes before any de-duplication, so a few ``rows`` cost a scan of a large table and no shuffle of it.
+        A table with a hot link value is left whole, because it has to be reduced before it may be joined.
         """
+        skewed = with_hot_keys({table: self.raw(table, column).select(column) for table, column in links.items()})
         return self.replacing(
             {
-                table: balanced_join(self.raw(table), rows.select(column).distinct(), column, "left_semi")
+                table: self.raw(table).join(rows.select(column).distinct(), column, "left_semi")
                 for table, column in links.items()
+                if table not in skewed
             }
         )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import year_month
+from tallyhouse.session import shuffle_partitions
 
 MONTH = "partition_month"
 UNDATED = "undated"
@@ -42,6 +43,5 @@ def _in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     A row's place in its file breaks ties. So even identical rows can span several tasks, and a retried task sends
     every row where it went before.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return placed.repartitionByRange(tasks, *order, "_place").drop("_place")
+    return placed.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_place").drop("_place")

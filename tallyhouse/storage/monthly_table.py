@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.storage.layouts import MONTH, by_month, month_partition
+from tallyhouse.storage.parquet import require_replaceable
 from tallyhouse.storage.paths import OwnFolder, SharedPath
 
 _SMALL_FILE_BYTES = 8 << 20
@@ -63,6 +64,7 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content, including months that ``rows`` no longer have."""
+        require_replaceable(self.spark, self.folder)
         self._overwrite(rows, "static")
 
     def is_loaded(self) -> bool:

@@ -1,6 +1,7 @@
 """Plain Parquet folders: replacing, reading and publishing them."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,9 @@ from tallyhouse.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# What Spark and this library leave in a table's folder: data files, partitions, bookkeeping and checksums.
+_TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All ``*.parquet`` files at any depth of ``folder`` as one table, with columns matched by name."""
@@ -22,6 +26,15 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return read_folder(spark, folder, schema) if exists else spark.read.schema(schema).parquet()
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless ``folder`` is absent, empty or a table that Spark wrote, so that a mistyped path loses no files."""
+    path = SharedPath(spark, folder)
+    if (path / "_SUCCESS").exists():
+        return
+    if foreign := [name for name in path.names() if not _TABLE_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"Refusing to replace {folder}: it holds {foreign[0]}, which is not part of a table.")
+
+
 def store(rows: DataFrame, folder: str | None = None, files: int | None = None) -> DataFrame:
     """Replace ``folder`` (a scratch folder if none is given) with ``rows`` as Snappy Parquet, and read them back.
 
@@ -29,6 +42,7 @@ def store(rows: DataFrame, folder: str | None = None, files: int | None = None)
     writes what it holds.
     """
     folder = folder or scratch_folder(rows.sparkSession)
+    require_replaceable(rows.sparkSession, folder)
     (rows.repartition(files) if files else rows).write.parquet(folder, mode="overwrite", compression="snappy")
     return read_folder(rows.sparkSession, folder, rows.schema)
 

@@ -56,8 +56,8 @@ class ReviewMatches(StreamJob):
 
         def revise(_: DataFrame) -> DataFrame:
             orders = fresh.select("order_id").distinct()
-            events = balanced_join(self.seen.read_since(first_month), orders, "order_id", "left_semi")
-            return match_reviews(materialize(events.distinct()), self.period)
+            earlier = balanced_join(self.seen.before(batch_id, first_month), orders, "order_id", "left_semi")
+            return match_reviews(union_all([fresh, materialize(earlier.distinct())]), self.period)
 
         self.matches.merge(fresh.select("order_id"), revise, f"batch-{batch_id}", since=first_month)
 

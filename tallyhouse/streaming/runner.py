@@ -70,12 +70,15 @@ class SeenRows:
         if batch_id % _BATCHES_BETWEEN_COMPACTIONS == 0:
             self._table.compact()
         fresh = materialize(rows.select(self._columns).distinct())
-        if self._table.months():
-            earlier = self._table.read(self._table.months_of(fresh)).where(F.col("batch_id") < batch_id)
+        if batch_id:
+            earlier = self._earlier(batch_id, self._table.months_of(fresh))
             fresh = materialize(null_safe_join(fresh, earlier, self._columns, "left_anti"))
         self._table.append(fresh.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
         return fresh
 
-    def read_since(self, month: str) -> DataFrame:
-        """The remembered rows of ``month`` and later. A replayed batch may have left copies."""
-        return self._table.read(self._table.months(since=month)).select(self._columns)
+    def before(self, batch_id: int, since: str) -> DataFrame:
+        """The rows of earlier batches, from the month ``since`` on. A replayed batch may have left copies."""
+        return self._earlier(batch_id, self._table.months(since))
+
+    def _earlier(self, batch_id: int, months: list[str]) -> DataFrame:
+        return self._table.read(months if batch_id else []).where(F.col("batch_id") < batch_id).select(self._columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import year_month
 from tallyhouse.models.entities import PERSON
+from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.periods import session_pieces, unite_sessions
@@ -31,7 +32,8 @@ class PurchaseSessions(StreamJob):
         self.seen = SeenRows(spark, f"{self.folder}/seen", _PURCHASE, PURCHASED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = having(batch, "order_id", PURCHASED)
+        orders = having(batch, "order_id", PURCHASED).select("order_id", PURCHASED, "customer_id")
+        orders = without_hot_copies(orders, "order_id")
         people = self.sources.concerning(orders, {CUSTOMERS: "customer_id"}).unique(CUSTOMERS, PERSON)
         purchases = self.seen.admit(balanced_join(orders, having(people, PERSON), "customer_id"), batch_id)
         # A session that ended more than the gap before the earliest new purchase is out of reach.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.copies import count_copies, restore_copies, without_hot_copies
 from tallyhouse.operators.dedup import first_row, least, least_row
 from tallyhouse.operators.joins import padded_left_join
 from tallyhouse.operators.ordered import exact_quantiles, running_totals, with_quantile_scores
@@ -47,6 +48,18 @@ def test_padded_inner_join_equals_a_left_join(spark):
     assert_same_rows(padded_left_join(parents, children, "key"), parents.join(children, "key", "left"))
 
 
+def test_joining_counted_rows_equals_joining_their_copies(spark):
+    left = frame(spark, "key int", [(key,) for key in range(1, 27) for _ in range(key)] + [(None,)] * 2)
+    right = frame(spark, "key int, name string", [(2, "a")] * 3 + [(2, None)] * 2 + [(25, "b")] * 4)
+    counted = count_copies(left, "m").join(count_copies(right, "n"), "key", "left")
+    assert_same_rows(restore_copies(counted, ["m", "n"], ["key"]), left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize(("copies", "kept"), [(2, 2), (5000, 1)])
+def test_copies_are_dropped_only_when_there_are_very_many(spark, copies, kept):
+    assert without_hot_copies(frame(spark, "key int", [(1,)] * copies), "key").count() == kept
+
+
 def test_running_totals_continue_across_blocks(spread):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 6 + ["a", "z", None]), rng.randrange(5), n, rng.randint(-9, 9)) for n in range(600)]

@@ -113,6 +113,14 @@ def test_an_order_with_a_third_of_all_items_is_spread_over_tasks(cluster, data_r
     assert largest_task_share(build(sources.replacing({ITEMS: items}))) < 0.1
 
 
+@pytest.mark.parametrize("table", [ORDERS, ITEMS, CUSTOMERS], ids=lambda table: table.name)
+def test_copies_of_one_row_are_spread_even_if_spark_splits_no_join(spark, five_orders_dir, table):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sources = Sources.from_parquet(session, five_orders_dir)
+    copies = sources.raw(table).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(ROWS)))).drop("copy")
+    assert largest_task_share(enrich(sources.replacing({table: copies}))) < 0.2
+
+
 def test_running_totals_spread_a_hot_group(cluster):
     assert largest_task_share(running_totals(a_third_hot(cluster), ["key"], ["payload"], {"place": F.lit(1)})) < 0.15
 

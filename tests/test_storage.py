@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.models.enriched import CLUSTER_COLUMNS, ENRICHED_SCHEMA, ENRICHED_TABLE, PURCHASE_DATE
 from tallyhouse.models.staging import by_purchase_month
 from tallyhouse.plans.landing import land_uploads, read_raw_zone
@@ -19,7 +20,7 @@ from tallyhouse.storage.catalog import Warehouse
 from tallyhouse.storage.parquet import publish, read_folder, store
 from tallyhouse.storage.paths import SharedPath
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
-from tests.made_up import at, order
+from tests.made_up import at, five_orders, order
 from tests.support import assert_same_rows, data_files, defined_rows, frame, write_tables
 
 PAIR = schema_of(a=INT, b=TEXT)
@@ -143,3 +144,13 @@ def test_a_marker_file_cannot_be_created_twice(spark, tmp_path):
     with pytest.raises(FileExistsError):
         marker.create_text("again")
     assert marker.read_text() == "olá"
+
+
+@pytest.mark.parametrize("name", ["dim_date", "fct_orders"])
+@pytest.mark.parametrize("output", ["", "data", "data/raw_sellers.parquet"], ids=["parent", "input", "file"])
+def test_an_output_that_holds_other_files_is_not_replaced(spark, tmp_path, name, output):
+    data_dir = write_tables(tmp_path / "data", five_orders())
+    before = data_files(tmp_path)
+    with pytest.raises(FileExistsError, match="Refusing to replace"):
+        JOBS[name](spark, data_dir, str(tmp_path / output))
+    assert data_files(tmp_path) == before
