@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.functions.geography import great_circle_km
 from tallyhouse.functions.times import days_between
+from tallyhouse.models.entities import order_lines
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import exact_quantiles
@@ -45,10 +46,10 @@ def shipped_distances(sources: Sources) -> DataFrame:
     sellers = with_place(sources.unique(SELLERS, seller_zip), places, seller_zip, "origin")
     customers = with_place(sources.unique(CUSTOMERS, customer_zip), places, customer_zip, "destination")
 
-    items = balanced_join(sources.unique(ITEMS, "seller_id", "freight_value"), sellers, "seller_id", "left")
     orders = sources.unique(ORDERS, "customer_id", PURCHASED, DELIVERED)
     orders = balanced_join(orders, customers, "customer_id", "left")
-    return balanced_join(items, orders, "order_id").select(
+    items = order_lines(sources, ITEMS, ["seller_id", "freight_value"], orders)
+    return balanced_join(items, sellers, "seller_id", "left").select(
         *ITEMS.key,
         "freight_value",
         days_between(PURCHASED, DELIVERED).alias("delivery_days"),

@@ -6,27 +6,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total_orders
 from tallyhouse.functions.money import cents_or_zero
 from tallyhouse.functions.times import year_month
-from tallyhouse.models.entities import dated_orders
+from tallyhouse.models.entities import dated_orders, order_lines
 from tallyhouse.operators.dedup import least
-from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import with_quantile_scores
 from tallyhouse.sources.schemas import PAYMENTS, PURCHASED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
 
 
-def monthly_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per purchase month and payment type, what was paid and its share of the month."""
+def monthly_mix(payments: DataFrame) -> DataFrame:
+    """Per month of the order's purchase and payment type, what was paid and its share of the month."""
     month_total = F.sum("paid_cents").over(Window.partitionBy("year_month"))
-    mix = (
-        balanced_join(payments, orders, "order_id")
-        .groupBy(year_month(PURCHASED).alias("year_month"), "payment_type")
-        .agg(
-            F.count("*").alias("payments"),
-            total_orders(),
-            F.sum(cents_or_zero("payment_value")).alias("paid_cents"),
-            F.avg("payment_installments").alias("avg_installments"),
-        )
+    mix = payments.groupBy(year_month(PURCHASED).alias("year_month"), "payment_type").agg(
+        F.count("*").alias("payments"),
+        total_orders(),
+        F.sum(cents_or_zero("payment_value")).alias("paid_cents"),
+        F.avg("payment_installments").alias("avg_installments"),
     )
     share = F.try_divide("paid_cents", month_total).alias("value_share")
     return mix.select("year_month", "payment_type", "payments", "total_orders", "paid_cents", share, "avg_installments")
@@ -57,7 +52,8 @@ def mix_by_order_value(payments: DataFrame) -> DataFrame:
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true monthly payment mix, in which every payment counts once instead of the largest one per item."""
     sources = Sources.from_parquet(spark, data_dir)
-    return monthly_mix(sources.unique(PAYMENTS), dated_orders(sources))
+    columns = ["payment_type", "payment_installments", "payment_value"]
+    return monthly_mix(order_lines(sources, PAYMENTS, columns, dated_orders(sources)))
 
 
 def payment_type_by_order_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total_orders
 from tallyhouse.functions.money import price_revenue_cents
 from tallyhouse.functions.times import days_between
-from tallyhouse.models.entities import categorized_items, dated_orders
+from tallyhouse.models.entities import categorized_items, dated_orders, order_lines
 from tallyhouse.operators.frames import having
-from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import DELIVERED, ITEMS, ORDERS, PROMISED, PURCHASED, SHIPPED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
@@ -30,10 +29,10 @@ def category_leaders(items: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def rolling_sales(items: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+def rolling_sales(items: DataFrame, days: int = 30) -> DataFrame:
     """Per seller and day with sales, that day's orders and revenue and those of the last ``days`` calendar days."""
     daily = (
-        balanced_join(having(items, "seller_id"), orders, "order_id")
+        having(items, "seller_id")
         .groupBy("seller_id", F.to_date(PURCHASED).alias("purchase_date"))
         .agg(total_orders(), price_revenue_cents())
     )
@@ -46,12 +45,12 @@ def rolling_sales(items: DataFrame, orders: DataFrame, days: int = 30) -> DataFr
     )
 
 
-def handover_record(items: DataFrame, orders: DataFrame) -> DataFrame:
+def handover_record(items: DataFrame) -> DataFrame:
     """Per seller, how often and by how much items reached the carrier after their deadline."""
     deadline = "shipping_limit_date"
     missed = F.col(SHIPPED) > F.col(deadline)
     return (
-        balanced_join(having(items, "seller_id", deadline), having(orders, SHIPPED), "order_id")
+        having(items, "seller_id", deadline, SHIPPED)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("shipped_items"),
@@ -71,11 +70,11 @@ def top_sellers_per_category(spark: SparkSession, data_dir: str, count: int = 10
 def seller_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing 30-day orders and revenue of every seller."""
     sources = Sources.from_parquet(spark, data_dir)
-    return rolling_sales(sources.unique(ITEMS, "seller_id", "price"), dated_orders(sources))
+    return rolling_sales(order_lines(sources, ITEMS, ["seller_id", "price"], dated_orders(sources)))
 
 
 def seller_late_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sellers miss their shipping deadline, and how often the customer then gets the order late."""
     sources = Sources.from_parquet(spark, data_dir)
-    items = sources.unique(ITEMS, "seller_id", "shipping_limit_date")
-    return handover_record(items, sources.unique(ORDERS, SHIPPED, DELIVERED, PROMISED))
+    orders = sources.unique(ORDERS, SHIPPED, DELIVERED, PROMISED)
+    return handover_record(order_lines(sources, ITEMS, ["seller_id", "shipping_limit_date"], orders))

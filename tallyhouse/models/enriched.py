@@ -170,11 +170,12 @@ def enrich(sources: Sources) -> DataFrame:
     pass through the joins as one counted row.
     """
     skewed = skewed_tables(sources)
-    counts = {table: f"copies_in_{table.name}" for table in skewed}
-    sources = sources.replacing({table: count_copies(sources.raw(table), name) for table, name in counts.items()})
+    used = {table: [name for name in table.columns if name in ENRICHED_SCHEMA.names] for table in skewed}
+    counted = {table: count_copies(sources.raw(table).select(used[table]), table.name) for table in skewed}
+    sources = sources.replacing(counted)
     rows = join_by_order(described_orders(sources, skewed), described_items(sources, skewed), sources, bool(skewed))
     if skewed:
-        rows = restore_copies(rows, list(counts.values()), spread_by=[*ITEMS.key, "customer_unique_id"])
+        rows = restore_copies(rows, [table.name for table in skewed], sorted(set(ITEMS.key).union(*used.values())))
     return rows.selectExpr(*ENRICHED_SCHEMA.names)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, PURCHASED
+from tallyhouse.operators.skew import has_hot_key
+from tallyhouse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, PURCHASED, Table
 from tallyhouse.sources.tables import Sources
 
 # A customer id is new for every order; this column identifies the person behind it.
@@ -26,6 +27,17 @@ def orders_by(sources: Sources, customer_column: str, order_columns: Sequence[st
     return balanced_join(orders, customers, "customer_id").drop("customer_id")
 
 
+def order_lines(sources: Sources, table: Table, columns: Sequence[str], orders: DataFrame) -> DataFrame:
+    """One row per item or payment of the unique ``orders``, with its ``columns`` and those of its order.
+
+    Unless an order is hot, one shuffle by order serves both the choice among repeated lines and the join.
+    """
+    lines = sources.raw(table, *table.key)
+    if has_hot_key(lines, "order_id"):
+        return balanced_join(sources.unique(table, *columns), orders, "order_id")
+    return sources.replacing({table: lines.repartition("order_id")}).unique(table, *columns).join(orders, "order_id")
+
+
 def categorized_items(sources: Sources, *columns: str) -> DataFrame:
     """One row per item whose product has a category, with the original category name and ``columns``."""
     products = having(sources.unique(PRODUCTS, "product_category_name"), "product_category_name")

@@ -11,6 +11,20 @@ from tallyhouse.operators.frames import having
 from tallyhouse.storage.parquet import store
 
 PURCHASE_MONTH = ("order_purchase_year", "order_purchase_month")
+# The fact's columns that the marts read.
+MART_INPUT = (
+    "order_id",
+    *PURCHASE_MONTH,
+    "delivery_days",
+    "estimated_delivery_days",
+    "is_on_time",
+    "customer_state",
+    CATEGORY,
+    "total_item_value",
+    "payment_type",
+    "payment_value",
+    "review_score",
+)
 
 
 def monthly_mart(fact: DataFrame) -> DataFrame:

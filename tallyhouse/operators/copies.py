@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import with_hot_keys
+from tallyhouse.operators.skew import has_hot_key
 from tallyhouse.session import shuffle_partitions
 
 
 def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` for a use that ignores copies: distinct if a value of ``key`` is hot, otherwise spared that shuffle."""
-    return rows.distinct() if with_hot_keys({key: rows.select(key)}) else rows
+    return rows.distinct() if has_hot_key(rows, key) else rows
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:

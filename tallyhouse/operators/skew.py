@@ -30,6 +30,11 @@ def with_hot_keys(keys: Mapping[Name, DataFrame]) -> set[Name]:
     return {name for index, name in enumerate(keys) if _is_uneven([n for source, _, n in counts if source == index])}
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Like :func:`with_hot_keys`, for one column of one frame."""
+    return bool(with_hot_keys({key: rows.select(key)}))
+
+
 def _is_uneven(sizes: list[int]) -> bool:
     rows = sum(sizes)
     excess = max(sizes, default=0) - rows / _BUCKETS

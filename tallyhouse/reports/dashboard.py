@@ -15,7 +15,7 @@ from tallyhouse.functions.money import comparable
 from tallyhouse.models.build import MARTS
 from tallyhouse.models.enriched import CATEGORY
 from tallyhouse.models.fact import read_fact
-from tallyhouse.models.marts import category_mart, delivery_mart, monthly_mart, payment_mart
+from tallyhouse.models.marts import MART_INPUT, category_mart, delivery_mart, monthly_mart, payment_mart
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.storage.parquet import store
@@ -136,7 +136,7 @@ def refresh_dashboard(spark: SparkSession, marts: Mapping[str, DataFrame], folde
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the four marts in ``<output>/marts``, and from them the nine datasets in ``<output>/datasets``."""
     folder = output or scratch_folder(spark)
-    fact = store(read_fact(spark, data_dir))
+    fact = store(read_fact(spark, data_dir).select(*MART_INPUT))
     stored = run_together(spark, lambda name: store(MARTS[name](fact), f"{folder}/marts/{name}"), MARTS)
     return refresh_dashboard(spark, dict(zip(MARTS, stored)), f"{folder}/datasets")
 

@@ -1,5 +1,8 @@
 """Every command of the command line, run as a scheduler would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.cli import main
@@ -85,3 +88,8 @@ def test_unusable_job_parameters_are_refused(five_orders_dir, capsys, setting, c
 def test_the_list_command_describes_every_job(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_the_manual_describes_every_job():
+    manual = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", manual, re.MULTILINE)) == sorted(JOBS)
