@@ -68,7 +68,8 @@ def _solve_states(cells: DataFrame, penalty: float) -> DataFrame:
     """The exact state effects, for few states.
 
     Each seller's effect is a function of the state effects, so it can be eliminated from the normal equations.
-    Spark sums what the sellers contribute to the remaining system, which has one equation per state.
+    Spark sums what the sellers contribute to the remaining system, which has one equation per state. The number of
+    states bounds both a seller's contribution and what is collected, whatever the number of sellers or orders.
     """
     sellers = cells.groupBy(SELLER).agg(
         F.collect_list(F.struct(F.col(STATE).alias("state"), "shipments", "excess")).alias("cells"),

@@ -73,7 +73,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; see :meth:`compact`."""
-        self._finish_stopped_merge()
+        self.recover()
         self._writer(rows).parquet(self.folder, mode="append")
 
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
@@ -95,7 +95,7 @@ class MonthlyTable:
         applied once, however often it is offered; after a stop, offer it again before any other. Rows of months before
         ``since`` never match; without it the search reads the key columns of the whole table.
         """
-        self._finish_stopped_merge()
+        self.recover()
         if change_id and self._receipt(change_id).exists():
             return json.loads(self._receipt(change_id).read_text())
         if change_id and self._is_first(change_id):
@@ -104,21 +104,37 @@ class MonthlyTable:
             return self._confirm(change_id, self._stored_months())
 
         keys = keys.distinct()
-        searched = self.months(since)
-        held = self.months_of(null_safe_join(self.read(searched), keys, keys.columns, "left_semi")) if searched else []
-        revised = revise(null_safe_join(self.read(held), keys, keys.columns, "left_semi"))
+        held = self._months_holding(keys, since)
+        revised = revise(self._matching(held, keys))
 
         folder = OwnFolder(self.spark, f"{self.folder}/_pending", "change")
         rows = f"{folder}/rows"
         revised.select(*self.schema.names).write.parquet(rows)
         months = sorted({*held, *self.months_of(self._scan(rows))})
         if set(months).intersection(self._stored_months()):
-            null_safe_join(self.read(months), keys, keys.columns, "left_anti").write.parquet(rows, mode="append")
+            self._matching(months, keys, "left_anti").write.parquet(rows, mode="append")
         return self._commit(folder, _Change(change_id or folder.name, months, rows))
 
+    def preview(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], since: str = "") -> DataFrame:
+        """The rows that the table would hold after this :meth:`merge`. Nothing is written."""
+        keys = keys.distinct()
+        held = self._months_holding(keys, since)
+        kept = self.read(set(self.months()).difference(held)).union(self._matching(held, keys, "left_anti"))
+        return kept.union(revise(self._matching(held, keys)).select(*self.schema.names))
+
+    def changes(self) -> list[str]:
+        """The ids of the merges that :meth:`read` reflects."""
+        stopped = self._stopped_merge()
+        return (self._root / "_applied").names() + ([stopped.change_id] if stopped else [])
+
+    def recover(self) -> None:
+        """Finish a stopped merge, if there is one. Every change of the table begins with this."""
+        if stopped := self._stopped_merge():
+            self._apply(stopped)
+
     def compact(self, small_files: int = 16) -> list[str]:
         """Rewrite, as safely as a merge, the months with more than ``small_files`` small files; return those months."""
-        self._finish_stopped_merge()
+        self.recover()
 
         def is_scattered(month: str) -> bool:
             sizes = SharedPath(self.spark, self._partition(month)).file_sizes("*.parquet")
@@ -131,6 +147,13 @@ class MonthlyTable:
         self.read(months).write.parquet(f"{folder}/rows")
         return self._commit(folder, _Change(folder.name, months, f"{folder}/rows"))
 
+    def _months_holding(self, keys: DataFrame, since: str) -> list[str]:
+        searched = self.months(since)
+        return self.months_of(self._matching(searched, keys)) if searched else []
+
+    def _matching(self, months: Collection[str], keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        return null_safe_join(self.read(months), keys, keys.columns, how)
+
     def _is_first(self, change_id: str) -> bool:
         """Whether the table is empty, or was so when an earlier attempt at this change began."""
         marker = self._root / f"_first/{change_id}"
@@ -144,10 +167,6 @@ class MonthlyTable:
         folder.remove()
         return change.months
 
-    def _finish_stopped_merge(self) -> None:
-        if stopped := self._stopped_merge():
-            self._apply(stopped)
-
     def _stopped_merge(self) -> _Change | None:
         for name in (self._root / "_pending").names():
             note = self._root / f"_pending/{name}/change.json"

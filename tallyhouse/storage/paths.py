@@ -17,7 +17,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+        plain = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = plain.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(plain)
 

@@ -7,30 +7,35 @@ from tallyhouse.functions.times import hour_start
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.sources.schemas import LONG, ORDERS, PURCHASED, TEXT, TIME, schema_of
 from tallyhouse.storage.monthly_table import MonthlyTable
-from tallyhouse.streaming.runner import SeenRows, StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.seen import SeenRows
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
+_COUNT = schema_of(hour_start=TIME, hour_end=TIME, total_orders=LONG)
 
-class HourlyOrders(StreamJob):
+
+class HourlyOrders(UpsertJob):
     """Adds each order to the count of an hour the first time that it is seen there."""
 
+    reduced_schema = schema_of(hour_start=TIME, order_id=TEXT)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        counts = schema_of(hour_start=TIME, hour_end=TIME, total_orders=LONG)
-        self.counts = MonthlyTable(spark, f"{self.folder}/hourly_orders", counts, "hour_start")
-        self.seen = SeenRows(spark, f"{self.folder}/seen", schema_of(hour_start=TIME, order_id=TEXT), "hour_start")
+        self.table = MonthlyTable(spark, f"{self.folder}/hourly_orders", _COUNT, "hour_start")
+        self.seen = SeenRows(spark, f"{self.folder}/seen", self.reduced_schema, "hour_start")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
         orders = having(batch, "order_id", PURCHASED).withColumn("hour_start", hour_start(PURCHASED))
-        added = self.seen.admit(orders, batch_id).groupBy("hour_start").agg(F.count("*").alias("total_orders"))
+        return self.seen.admit(orders, batch_id)
+
+    def revision(self, added: DataFrame) -> Revision:
+        counts = added.groupBy("hour_start").agg(F.count("*").alias("total_orders"))
 
         def revise(stored: DataFrame) -> DataFrame:
-            totals = union_all([stored, added]).groupBy("hour_start").agg(F.sum("total_orders").alias("total_orders"))
+            totals = union_all([stored, counts]).groupBy("hour_start").agg(F.sum("total_orders").alias("total_orders"))
             return totals.withColumn("hour_end", F.expr("hour_start + INTERVAL 1 HOUR"))
 
-        self.counts.merge(added.select("hour_start"), revise, f"batch-{batch_id}")
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        return Revision(counts.select("hour_start"), revise)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.schemas import ITEMS, LONG, schema_of
 from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.streaming.runner import StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
 # The fact's order of preference, so that both keep the same row of an item.
 _PREFERENCE = ("product_id", "seller_id", "price", "freight_value", "shipping_limit_date")
@@ -20,22 +21,21 @@ def _best_rows(items: DataFrame) -> DataFrame:
     return best.select(*ITEMS.key, *[f"best.{name}" for name in _PREFERENCE], "copies")
 
 
-class UniqueOrderItems(StreamJob):
+class UniqueOrderItems(UpsertJob):
     """Keeps the preferred row of every order item, and how many rows of it have arrived."""
 
+    reduced_schema = StructType(ITEMS.schema.fields + schema_of(copies=LONG).fields)
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = StructType(ITEMS.schema.fields + schema_of(copies=LONG).fields)
-        self.items = MonthlyTable(spark, f"{self.folder}/order_items", schema, "shipping_limit_date", ITEMS.key)
+        location = f"{self.folder}/order_items"
+        self.table = MonthlyTable(spark, location, self.reduced_schema, "shipping_limit_date", ITEMS.key)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_best_rows(batch.withColumn("copies", F.lit(1))))
-        self.items.merge(
-            arrived.select(*ITEMS.key), lambda stored: _best_rows(union_all([stored, arrived])), f"batch-{batch_id}"
-        )
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return materialize(_best_rows(batch.withColumn("copies", F.lit(1))))
 
-    def result(self) -> DataFrame:
-        return self.items.read()
+    def revision(self, added: DataFrame) -> Revision:
+        return Revision(added.select(*ITEMS.key), lambda stored: _best_rows(union_all([stored, added])))
 
 
 def stream_dedup_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql.types import BooleanType, StructType
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.sources.schemas import DELIVERED, LONG, ORDER_UPDATES, PROMISED, TEXT, TIME, schema_of
 from tallyhouse.storage.monthly_table import MonthlyTable
-from tallyhouse.streaming.runner import SeenRows, StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.seen import SeenRows
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
 _UPDATE = schema_of(order_id=TEXT, update_id=LONG, changed_at=TIME, order_status=TEXT, is_overdue=BooleanType())
 _STATE = StructType(_UPDATE.fields + schema_of(updates=LONG, first_changed_at=TIME).fields)
@@ -25,24 +27,23 @@ def _current(states: DataFrame) -> DataFrame:
     )
 
 
-class OrderStates(StreamJob):
+class OrderStates(UpsertJob):
     """Folds every update, once, into its order's state. The latest change wins, not the latest arrival."""
 
+    reduced_schema = _UPDATE
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.states = MonthlyTable(spark, f"{self.folder}/order_states", _STATE, "changed_at", ["order_id"])
+        self.table = MonthlyTable(spark, f"{self.folder}/order_states", _STATE, "changed_at", ["order_id"])
         self.seen = SeenRows(spark, f"{self.folder}/seen", _UPDATE, "changed_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
         is_overdue = F.coalesce(F.coalesce(DELIVERED, "changed_at") > F.col(PROMISED), F.lit(False))
-        updates = self.seen.admit(having(batch, "order_id").withColumn("is_overdue", is_overdue), batch_id)
-        states = updates.withColumns({"updates": F.lit(1), "first_changed_at": F.col("changed_at")})
-        self.states.merge(
-            states.select("order_id"), lambda stored: _current(union_all([stored, states])), f"batch-{batch_id}"
-        )
+        return self.seen.admit(having(batch, "order_id").withColumn("is_overdue", is_overdue), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.states.read()
+    def revision(self, added: DataFrame) -> Revision:
+        states = added.withColumns({"updates": F.lit(1), "first_changed_at": F.col("changed_at")})
+        return Revision(states.select("order_id"), lambda stored: _current(union_all([stored, states])))
 
 
 def stream_latest_order_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

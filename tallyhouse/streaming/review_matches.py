@@ -12,7 +12,9 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import DOUBLE, INT, ORDERS, PURCHASED, REVIEWS, TEXT, TIME, schema_of
 from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.streaming.runner import SeenRows, StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.seen import SeenRows
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
 REVIEW_PERIOD = timedelta(days=30)
 _ANSWERED = "review_answer_timestamp"
@@ -38,31 +40,31 @@ def match_reviews(events: DataFrame, period: timedelta = REVIEW_PERIOD) -> DataF
     return union_all([matches, unmatched]).withColumn("days_to_review", days_between(PURCHASED, _ANSWERED))
 
 
-class ReviewMatches(StreamJob):
-    """Stores a purchase as unmatched at once, and replaces that row when a review for it arrives."""
+class ReviewMatches(UpsertJob):
+    """Stores a purchase as unmatched at first, and replaces that row when a review for it arrives."""
+
+    reduced_schema = _EVENT
 
     def __init__(self, spark: SparkSession, folder: str | None = None, period: timedelta = REVIEW_PERIOD):
         super().__init__(spark, folder)
         self.period = period
-        self.matches = MonthlyTable(spark, f"{self.folder}/matches", _MATCH, PURCHASED, ["order_id"])
+        self.table = MonthlyTable(spark, f"{self.folder}/matches", _MATCH, PURCHASED, ["order_id"])
         self.seen = SeenRows(spark, f"{self.folder}/seen", _EVENT, F.coalesce(PURCHASED, _ANSWERED))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.seen.admit(batch, batch_id)
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.seen.admit(batch, batch_id)
+
+    def revision(self, added: DataFrame) -> Revision:
         earliest_purchase = F.min(F.coalesce(PURCHASED, F.col(_ANSWERED) - F.lit(self.period)))
-        first_month = fresh.select(year_month(earliest_purchase)).first()[0]
-        if first_month is None:
-            return
+        first_month, first_batch = added.select(year_month(earliest_purchase), F.min("batch_id")).first()
+        orders = added.select("order_id").distinct()
 
         def revise(_: DataFrame) -> DataFrame:
-            orders = fresh.select("order_id").distinct()
-            earlier = balanced_join(self.seen.before(batch_id, first_month), orders, "order_id", "left_semi")
-            return match_reviews(union_all([fresh, materialize(earlier.distinct())]), self.period)
-
-        self.matches.merge(fresh.select("order_id"), revise, f"batch-{batch_id}", since=first_month)
+            earlier = self.seen.before(first_batch or 0, first_month or "")
+            earlier = materialize(balanced_join(earlier, orders, "order_id", "left_semi").distinct())
+            return match_reviews(union_all([added, earlier]), self.period)
 
-    def result(self) -> DataFrame:
-        return self.matches.read()
+        return Revision(orders, revise, first_month or "")
 
 
 def stream_order_review_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

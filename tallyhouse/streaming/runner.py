@@ -1,24 +1,18 @@
-"""What all streaming jobs share: reading a raw table as a stream, and feeding micro-batches to a stored table.
+"""What all streaming jobs share: reading a raw table as a stream, and feeding micro-batches to stored tables.
 
 Rows may come any time late and none may be lost, so there is no watermark, and Spark's state store would have to keep
 every key for ever. The jobs keep their state in month-partitioned Parquet instead. A batch is reduced before it is
-shuffled, only the months that it touches are rewritten, and a batch that is replayed after a stop is applied once.
+shuffled, and one that is replayed after a stop is applied once.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.sources.schemas import LONG, Table, schema_of
-from tallyhouse.storage.monthly_table import MonthlyTable
+from tallyhouse.sources.schemas import Table
 from tallyhouse.storage.paths import as_glob
-from tallyhouse.storage.scratch import materialize, scratch_folder
-
-_BATCHES_BETWEEN_COMPACTIONS = 32
+from tallyhouse.storage.scratch import scratch_folder
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -53,32 +47,3 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-class SeenRows:
-    """The distinct rows that a stream has delivered, stored in ``folder`` by the month of their ``time``."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: Column | str):
-        self._columns = schema.names
-        self._table = MonthlyTable(spark, folder, StructType(schema.fields + schema_of(batch_id=LONG).fields), time)
-
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Remember and return the distinct ``rows`` that no earlier batch held. Only their months are searched.
-
-        A replayed batch does not count against itself, so it gets the same answer as its first attempt.
-        """
-        if batch_id % _BATCHES_BETWEEN_COMPACTIONS == 0:
-            self._table.compact()
-        fresh = materialize(rows.select(self._columns).distinct())
-        if batch_id:
-            earlier = self._earlier(batch_id, self._table.months_of(fresh))
-            fresh = materialize(null_safe_join(fresh, earlier, self._columns, "left_anti"))
-        self._table.append(fresh.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
-        return fresh
-
-    def before(self, batch_id: int, since: str) -> DataFrame:
-        """The rows of earlier batches, from the month ``since`` on. A replayed batch may have left copies."""
-        return self._earlier(batch_id, self._table.months(since))
-
-    def _earlier(self, batch_id: int, months: list[str]) -> DataFrame:
-        return self._table.read(months if batch_id else []).where(F.col("batch_id") < batch_id).select(self._columns)

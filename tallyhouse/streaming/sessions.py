@@ -14,42 +14,43 @@ from tallyhouse.operators.periods import session_pieces, unite_sessions
 from tallyhouse.sources.schemas import CUSTOMERS, LONG, ORDERS, PURCHASED, TEXT, TIME, schema_of
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.monthly_table import MonthlyTable
-from tallyhouse.streaming.runner import SeenRows, StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.seen import SeenRows
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
 SESSION_GAP = timedelta(minutes=30)
 _PURCHASE = schema_of(customer_unique_id=TEXT, order_id=TEXT, order_purchase_timestamp=TIME)
 _SESSION = schema_of(customer_unique_id=TEXT, session_start=TIME, session_end=TIME, purchases=LONG)
 
 
-class PurchaseSessions(StreamJob):
+class PurchaseSessions(UpsertJob):
     """Extends the stored sessions with new purchases; a late one that bridges two sessions unites them."""
 
+    reduced_schema = _PURCHASE
+
     def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.sources = sources
         self.gap = gap
-        self.sessions = MonthlyTable(spark, f"{self.folder}/sessions", _SESSION, "session_end", [PERSON])
+        self.table = MonthlyTable(spark, f"{self.folder}/sessions", _SESSION, "session_end", [PERSON])
         self.seen = SeenRows(spark, f"{self.folder}/seen", _PURCHASE, PURCHASED)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
         orders = having(batch, "order_id", PURCHASED).select("order_id", PURCHASED, "customer_id")
         orders = without_hot_copies(orders, "order_id")
         people = self.sources.concerning(orders, {CUSTOMERS: "customer_id"}).unique(CUSTOMERS, PERSON)
-        purchases = self.seen.admit(balanced_join(orders, having(people, PERSON), "customer_id"), batch_id)
+        return self.seen.admit(balanced_join(orders, having(people, PERSON), "customer_id"), batch_id)
+
+    def revision(self, added: DataFrame) -> Revision:
         # A session that ended more than the gap before the earliest new purchase is out of reach.
-        first_month = purchases.select(year_month(F.min(PURCHASED) - F.lit(self.gap))).first()[0]
-        if first_month is None:
-            return
+        first_month = added.select(year_month(F.min(PURCHASED) - F.lit(self.gap))).first()[0]
 
         def revise(stored: DataFrame) -> DataFrame:
-            pieces = session_pieces(purchases, PERSON, PURCHASED, self.gap)
+            pieces = session_pieces(added, PERSON, PURCHASED, self.gap)
             pieces = union_all([pieces, stored.withColumnRenamed("purchases", "events")])
             return unite_sessions(pieces, PERSON, self.gap).withColumnRenamed("events", "purchases")
 
-        self.sessions.merge(purchases.select(PERSON), revise, f"batch-{batch_id}", since=first_month)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+        return Revision(added.select(PERSON), revise, first_month or "")
 
 
 def stream_purchase_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

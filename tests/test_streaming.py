@@ -1,20 +1,23 @@
 """Every streaming job ends with its batch answer, however its rows are batched and wherever it is stopped."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.schemas import ITEMS, ORDER_UPDATES, ORDERS, REVIEWS, UPLOADS
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.streaming.file_ingest import FileIngest, stream_ingest_files
 from tallyhouse.streaming.hourly_orders import HourlyOrders, stream_hourly_orders
 from tallyhouse.streaming.monthly_mart import MonthlyMart, stream_monthly_mart
 from tallyhouse.streaming.order_items import UniqueOrderItems, stream_dedup_order_items
 from tallyhouse.streaming.order_states import OrderStates, stream_latest_order_state
-from tallyhouse.streaming.review_matches import ReviewMatches, stream_order_review_match
+from tallyhouse.streaming.review_matches import ReviewMatches, purchase_and_review_events, stream_order_review_match
 from tallyhouse.streaming.runner import read_stream
 from tallyhouse.streaming.sessions import PurchaseSessions, stream_purchase_sessions
+from tallyhouse.streaming.upsert import UpsertJob
 from tests.made_up import at, awkward_tables, order
 from tests.support import ALL_TABLES, assert_same_rows, data_files, defined_rows, frame, write_file
 
@@ -27,6 +30,7 @@ STREAMS = [
     (stream_monthly_mart, MonthlyMart, [ORDERS]),
     (stream_ingest_files, FileIngest, [UPLOADS]),
 ]
+UPSERTS = [(job.__name__, kind, streamed) for job, kind, streamed in STREAMS if issubclass(kind, UpsertJob)]
 
 
 def deliver_third(data: Path, table, rows, part: int) -> None:
@@ -63,6 +67,44 @@ def test_batches_restarts_and_a_replay_do_not_matter(spark, awkward_dir, tmp_pat
     assert_same_rows(run_with(2), defined_rows(awkward_dir, job.__name__))
 
 
+@pytest.mark.parametrize(("name", "job_class", "streamed"), UPSERTS, ids=[name for name, *_ in UPSERTS])
+def test_waiting_batches_show_without_touching_the_table(spark, awkward_dir, tmp_path, name, job_class, streamed):
+    static = [Sources.from_parquet(spark, awkward_dir)] if job_class is PurchaseSessions else []
+    job = job_class(spark, *static, str(tmp_path))
+
+    def apply(part):
+        batches = [frame(spark, table.schema, awkward_tables(seed=1)[table][part::3]) for table in streamed]
+        job.apply(purchase_and_review_events(*batches) if job_class is ReviewMatches else batches[0], part)
+
+    apply(0)
+    first_files = data_files(job.table.folder)
+    for part in (1, 2, 2):
+        apply(part)
+    assert first_files and data_files(job.table.folder) == first_files
+    assert_same_rows(job.result(), defined_rows(awkward_dir, name))
+
+
+def test_batches_count_once_while_folders_are_reused_and_a_merge_is_stopped(spark, awkward_dir, monkeypatch):
+    rows = awkward_tables(seed=1)[ITEMS]
+    batches = [[], *(rows[part::5] for part in range(5))]
+    job = UniqueOrderItems(spark)
+    job.batches_per_merge = 2
+
+    for batch_id, batch in enumerate(batches):
+        arrived = sum(map(len, batches[: batch_id + 1]))
+        if batch_id == 4:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(MonthlyTable, "replace_months", Mock(side_effect=InterruptedError))
+                job.apply(frame(spark, ITEMS.schema, batch), batch_id)
+            assert sum(row.copies for row in job.result().collect()) == arrived
+        job.apply(frame(spark, ITEMS.schema, batch), batch_id)
+        assert sum(row.copies for row in job.result().collect()) == arrived
+
+    job.flush()
+    stored = spark.read.parquet(job.table.folder).drop("partition_month")
+    assert_same_rows(stored, defined_rows(awkward_dir, "stream_dedup_order_items"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     rows = awkward_tables(seed=1)[ORDERS]
     job = HourlyOrders(spark)
@@ -85,7 +127,7 @@ def test_rows_remembered_just_before_a_stop_still_count(spark, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(job.counts, "merge", stop)
+        patch.setattr(job.table, "merge", stop)
         job.apply(batch, 0)
     job.apply(batch, 0)
     job.apply(batch, 1)
@@ -97,6 +139,7 @@ def test_a_late_purchase_bridges_sessions_across_months(spark, five_orders_dir,
     job.apply(orders_at(spark, old="2017-05-01 12:00", a="2018-01-31 23:40", c="2018-02-01 00:40"), 0)
     may = data_files(tmp_path / "sessions/partition_month=2017-05")
     job.apply(orders_at(spark, b="2018-02-01 00:10"), 1)
+    job.flush()
 
     old = ("u1", at("2017-05-01 12:00"), at("2017-05-01 12:00"), 1)
     assert_same_rows(job.result(), [old, ("u1", at("2018-01-31 23:40"), at("2018-02-01 00:40"), 3)])
