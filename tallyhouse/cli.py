@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="TABLE",
-        help="a table without quoted line breaks, whose files may be split over tasks",
+        help="a table known to have no quoted line breaks, which saves scanning its large files for them",
     )
 
     dashboard = command("dashboard", _refresh_dashboard, "refresh the chart datasets from the stored marts", warehouse)

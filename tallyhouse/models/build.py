@@ -79,6 +79,8 @@ def attach_raw_table(warehouse: Warehouse) -> DataFrame:
 def attach_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The models that this or an earlier session stored, by name. Nothing is recomputed."""
     production = warehouse.production
+    if all(map(production.has, READS_FROM)):
+        return {name: production.read(name).drop(MONTH) for name in READS_FROM}
     attach_raw_table(warehouse)
     fact = production.attach(FACT_TABLE, _with_month(FACT_SCHEMA), [MONTH])
     models = derive_models(define_staging_view(warehouse), fact.drop(MONTH))

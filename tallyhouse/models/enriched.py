@@ -1,6 +1,6 @@
 """The enriched table: eight raw tables joined into one wide row per order item."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallyhouse.functions.times import days_between, is_on_time
 from tallyhouse.operators.copies import count_copies, restore_copies
 from tallyhouse.operators.dedup import least
 from tallyhouse.operators.frames import having
-from tallyhouse.operators.joins import balanced_join, padded_left_join
+from tallyhouse.operators.joins import balanced_join, salted_left_join
 from tallyhouse.operators.skew import with_hot_keys
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
@@ -122,30 +122,41 @@ def skewed_tables(sources: Sources, tables: Iterable[Table] = _JOIN_KEYS) -> set
 
 def described_orders(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
     """The order rows that have a purchase time, with their customers."""
-    return _attach(sources.raw(ORDERS, PURCHASED), sources.raw(CUSTOMERS), "customer_id", CUSTOMERS in skewed)
+    return _attach(sources.raw(ORDERS, PURCHASED), sources.raw(CUSTOMERS), CUSTOMERS, skewed)
 
 
 def described_items(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
     """The item rows that name an order, with their sellers and categories."""
     products = translated_products(sources.raw(PRODUCTS), sources.raw(TRANSLATION))
-    items = _attach(sources.raw(ITEMS, "order_id"), sources.raw(SELLERS), "seller_id", SELLERS in skewed)
-    return _attach(items, products, "product_id", PRODUCTS in skewed)
+    items = _attach(sources.raw(ITEMS, "order_id"), sources.raw(SELLERS), SELLERS, skewed)
+    return _attach(items, products, PRODUCTS, skewed)
 
 
-def _attach(rows: DataFrame, lookup: DataFrame, key: str, lookup_is_skewed: bool) -> DataFrame:
-    return padded_left_join(rows, lookup, key) if lookup_is_skewed else balanced_join(rows, lookup, key, "left")
+def _attach(rows: DataFrame, lookup: DataFrame, table: Table, skewed: Collection[Table]) -> DataFrame:
+    if table in skewed:
+        return salted_left_join(rows, lookup, _JOIN_KEYS[table], _kept_columns(lookup))
+    return balanced_join(rows, lookup, _JOIN_KEYS[table], "left")
 
 
-def join_by_order(orders: DataFrame, items: DataFrame, sources: Sources, has_hot_order: bool) -> DataFrame:
+def _kept_columns(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that reach the enriched table."""
+    return [name for name in rows.columns if name in ENRICHED_SCHEMA.names]
+
+
+def join_by_order(orders: DataFrame, items: DataFrame, sources: Sources, spread_by: Sequence[str] = ()) -> DataFrame:
     """Described orders and items, joined with each other and with payments and reviews, plus derived columns.
 
     Normally all four meet in one partitioning by order, which later groupings by order reuse. That would give a hot
-    order to one task, so then each join gets shuffles of its own, which Spark can split.
+    order to one task. If there is one, name in ``spread_by`` the columns in which its items differ, and each join gets
+    shuffles of its own.
     """
     payments, reviews = largest_payments(sources.raw(PAYMENTS)), review_scores(sources.raw(REVIEWS))
-    join = balanced_join if has_hot_order else DataFrame.join
-    orders = join(join(orders, payments, "order_id", "left"), reviews, "order_id", "left")
-    rows = padded_left_join(orders, items, "order_id") if has_hot_order else orders.join(items, "order_id", "left")
+    if spread_by:
+        orders = balanced_join(balanced_join(orders, payments, "order_id", "left"), reviews, "order_id", "left")
+        rows = salted_left_join(orders, items, "order_id", spread_by)
+    else:
+        orders = orders.join(payments, "order_id", "left").join(reviews, "order_id", "left")
+        rows = orders.join(items, "order_id", "left")
 
     derived = {
         PURCHASE_DATE: F.to_date(PURCHASED),
@@ -166,19 +177,27 @@ def enrich(sources: Sources) -> DataFrame:
     Payments and reviews never do, because each is reduced to one row per order first.
 
     Orders and items collect their own attributes separately and meet last, so the wide row is normally not shuffled.
-    The join keys are scanned at once, to choose the joins; the result itself is lazy. The copies in a skewed table
-    pass through the joins as one counted row.
+    The join keys are scanned at once, to choose the joins; the result itself is lazy.
     """
     skewed = skewed_tables(sources)
-    used = {table: [name for name in table.columns if name in ENRICHED_SCHEMA.names] for table in skewed}
-    counted = {table: count_copies(sources.raw(table).select(used[table]), table.name) for table in skewed}
-    sources = sources.replacing(counted)
-    rows = join_by_order(described_orders(sources, skewed), described_items(sources, skewed), sources, bool(skewed))
     if skewed:
-        rows = restore_copies(rows, [table.name for table in skewed], sorted(set(ITEMS.key).union(*used.values())))
+        rows = _join_skewed(sources, skewed)
+    else:
+        rows = join_by_order(described_orders(sources), described_items(sources), sources)
     return rows.selectExpr(*ENRICHED_SCHEMA.names)
 
 
+def _join_skewed(sources: Sources, skewed: Collection[Table]) -> DataFrame:
+    """The same joins with hot keys spread. The copies in a skewed table pass through them as one counted row."""
+    counts = {table: f"copies_in_{table.name}" for table in skewed}
+    kept = {table: sources.raw(table).select(_kept_columns(sources.raw(table))) for table in skewed}
+    sources = sources.replacing({table: count_copies(kept[table], counts[table]) for table in skewed})
+
+    orders, items = described_orders(sources, skewed), described_items(sources, skewed)
+    rows = join_by_order(orders, items, sources, spread_by=_kept_columns(items))
+    return restore_copies(rows, list(counts.values()), spread_by=_kept_columns(orders) + _kept_columns(items))
+
+
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = 8) -> DataFrame:
     """Join the eight raw tables into one wide table of order items and store it as Snappy Parquet.
 

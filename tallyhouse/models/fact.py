@@ -75,12 +75,12 @@ def _fact(sources: Sources, has_hot_order: bool) -> DataFrame:
     sources = _with_least_rows(sources, lookups)
     if has_hot_order:
         sources = _with_least_rows(sources, {ORDERS: sources.raw(ORDERS, PURCHASED), ITEMS: sources.raw(ITEMS)})
-        orders, items = described_orders(sources), described_items(sources)
-    else:
-        # Repeats are few, so they can wait for the shuffle by order that the join needs anyway.
-        orders = first_row(described_orders(sources).repartition("order_id"), ORDERS.key, _preference_in(ORDERS))
-        items = first_row(described_items(sources).repartition("order_id"), ITEMS.key, _preference_in(ITEMS))
-    return _with_key(join_by_order(orders, items, sources, has_hot_order))
+        return _with_key(join_by_order(described_orders(sources), described_items(sources), sources, spread_by=GRAIN))
+
+    # Repeats are few, so they can wait for the shuffle by order that the join needs anyway.
+    orders = first_row(described_orders(sources).repartition("order_id"), ORDERS.key, _preference_in(ORDERS))
+    items = first_row(described_items(sources).repartition("order_id"), ITEMS.key, _preference_in(ITEMS))
+    return _with_key(join_by_order(orders, items, sources))
 
 
 def _with_least_rows(sources: Sources, rows: Mapping[Table, DataFrame]) -> Sources:

@@ -1,9 +1,10 @@
-"""Equi-joins in the one shape that lets adaptive execution split a hot key over many tasks.
+"""Equi-joins that spread a hot key over many tasks.
 
 Spark splits an oversized join partition only if both inputs come straight from a shuffle, if nothing downstream
 relies on the join's partitioning, and never on the optional side of an outer join. A join to a de-duplicated or
 aggregated table breaks the first rule and a later ``groupBy`` on the key the second, and the hot key then silently
-lands in one task. No broadcast is forced here: Spark chooses one when it finds a side small enough.
+lands in one task. The joins here keep to the first two rules and salt the keys where the third applies. Spark still
+broadcasts an input when it finds it small enough.
 """
 
 import operator
@@ -13,7 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import materialize
+
 _KEY_HASH = "_key_hash"
+_FEW_ROWS = 64
+_MOST_SALTED_KEYS = 100_000
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,12 +43,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str],
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def padded_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")`` for a ``right``, or both sides, in which one key may hold much of the data.
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """``left.join(right, key, "left")`` for a ``right`` in which one key may hold much of the data.
 
-    ``right`` gains a row of nulls for every key that it lacks. An inner join then keeps all of ``left``, and Spark
-    can split either side of it. Finding those keys costs a second pass over both key columns.
+    The n right rows of a crowded key are dealt into √n slices by the hash of ``spread_by``, in which they should
+    differ, and its left rows visit every slice. This also spreads a key whose rows multiply, which Spark cannot see
+    from the size of the input. Finding the crowded keys costs one more pass over ``right``.
     """
-    right = right.where(F.col(key).isNotNull())
-    lacking = left.select(key).distinct().join(right.select(key).distinct(), key, "left_anti")
-    return null_safe_join(left, right.unionByName(lacking, allowMissingColumns=True), key)
+    sizes = materialize(right.groupBy(key).count().where(F.col("count") > _FEW_ROWS))
+    # No more than _MOST_SALTED_KEYS keys can each hold that share of the rows, which bounds the broadcast.
+    crowded = sizes.where(F.col("count") * _MOST_SALTED_KEYS >= sizes.agg(F.sum("count")).scalar())
+    crowded = F.broadcast(crowded.select(key, F.ceil(F.sqrt("count")).alias("_slices")))
+
+    slices = F.coalesce("_slices", F.lit(1))
+    visiting = left.join(crowded, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = right.join(crowded, key, "left").select(
+        *right.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice"), F.lit(True).alias("_is_match")
+    )
+    # A crowded key does have matches, so a visit to a slice that happens to be empty must leave no row.
+    joined = visiting.join(dealt, [key, "_slice"], "left").where("_is_match OR _slices IS NULL")
+    return joined.drop("_slice", "_slices", "_is_match")

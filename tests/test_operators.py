@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.copies import count_copies, restore_copies, without_hot_copies
 from tallyhouse.operators.dedup import first_row, least, least_row
-from tallyhouse.operators.joins import padded_left_join
+from tallyhouse.operators.joins import salted_left_join
 from tallyhouse.operators.ordered import exact_quantiles, running_totals, with_quantile_scores
 from tallyhouse.operators.pairs import repeated_pairs
 from tallyhouse.operators.periods import session_pieces, unite_sessions, value_periods
@@ -42,10 +42,13 @@ def test_the_largest_number_is_the_one_that_a_falling_sort_puts_first(spark):
     assert_same_rows(chosen, [(start, f"{9 - start}a") for start in range(7)])
 
 
-def test_padded_inner_join_equals_a_left_join(spark):
-    parents = frame(spark, "key string, p int", [("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), (None, 5)])
-    children = frame(spark, "key string, c int", [("a", 1), ("a", 1), ("orphan", 2), (None, 3)])
-    assert_same_rows(padded_left_join(parents, children, "key"), parents.join(children, "key", "left"))
+@pytest.mark.parametrize("different_rows", [1, 2, 500], ids="{} different".format)
+def test_a_salted_join_equals_a_left_join_however_many_slices_stay_empty(spark, different_rows):
+    parents = [("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4), (None, 5), ("hot", 6), ("hot", 6)]
+    children = [("a", 1), ("a", 1), ("orphan", 2), (None, 3)]
+    children += [(key, n % different_rows or None) for key in ("hot", "orphan", None) for n in range(500)]
+    parents, children = frame(spark, "key string, p int", parents), frame(spark, "key string, c int", children)
+    assert_same_rows(salted_left_join(parents, children, "key", ["c"]), parents.join(children, "key", "left"))
 
 
 def test_joining_counted_rows_equals_joining_their_copies(spark):

@@ -10,7 +10,7 @@ from tallyhouse.ml.recommendations import recommend
 from tallyhouse.models.enriched import enrich, skewed_tables
 from tallyhouse.models.fact import fact_from_sources, fact_table
 from tallyhouse.models.marts import monthly_mart
-from tallyhouse.operators.joins import balanced_join, padded_left_join
+from tallyhouse.operators.joins import balanced_join, salted_left_join
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.skew import with_hot_keys
 from tallyhouse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS
@@ -96,7 +96,13 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_to_one_task(cluster):
 def test_a_hot_key_is_split_on_the_optional_side_of_a_left_join(cluster):
     parents = cluster.range(ROWS).toDF("key")
     assert largest_task_share(parents.join(a_third_hot(cluster), "key", "left")) > 0.25
-    assert largest_task_share(padded_left_join(parents, a_third_hot(cluster), "key")) < 0.1
+    assert largest_task_share(salted_left_join(parents, a_third_hot(cluster), "key", ["payload"])) < 0.1
+
+
+def test_a_key_whose_few_rows_multiply_is_spread(cluster):
+    left, right = (cluster.range(2000).selectExpr("greatest(id, 400) AS key", f"id AS {name}") for name in "ab")
+    assert largest_task_share(left.join(right, "key", "left")) > 0.9
+    assert largest_task_share(salted_left_join(left, right, "key", ["b"])) < 0.25
 
 
 @pytest.mark.parametrize("build", [enrich, fact_from_sources])
