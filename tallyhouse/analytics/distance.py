@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import exact_quantiles
 from tallyhouse.sources.schemas import CUSTOMERS, DELIVERED, GEOLOCATION, ITEMS, ORDERS, PURCHASED, SELLERS
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.parquet import store
 
 # About 100 metres: the points of even the busiest prefix fall into many blocks.
 _BLOCK_DEGREES = 0.001
@@ -31,7 +31,7 @@ def zip_places(geolocation: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(points, ["zip_prefix", "axis"], "degrees", {"median": Fraction(1, 2)}, _BLOCK_DEGREES)
     place = F.struct(*[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng")])
-    return materialize(medians.groupBy("zip_prefix").agg(place.alias("place")))
+    return store(medians.groupBy("zip_prefix").agg(place.alias("place")))
 
 
 def with_place(rows: DataFrame, places: DataFrame, zip_column: str, name: str) -> DataFrame:

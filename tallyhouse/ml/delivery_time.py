@@ -24,6 +24,7 @@ from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import CUSTOMERS, DELIVERED, GEOLOCATION, ITEMS, PRODUCTS, PROMISED, PURCHASED, SELLERS
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
 # Groups that have an effect, from coarse to fine, each with the number of orders at which its own mean counts half.
@@ -95,7 +96,7 @@ def with_expected_log_days(orders: DataFrame) -> DataFrame:
 def _with_group_effect(orders: DataFrame, group: Sequence[str], prior_orders: int) -> DataFrame:
     """Move ``expected`` by the group's shrunk mean error. An order's own error is left out, as for a new order."""
     error = F.col("log_days") - F.col("expected")
-    errors = materialize(orders.groupBy(*group).agg(F.sum(error).alias("error_sum"), F.count(error).alias("errors")))
+    errors = store(orders.groupBy(*group).agg(F.sum(error).alias("error_sum"), F.count(error).alias("errors")))
     others = F.col("errors") - error.isNotNull().cast("int")
     effect = (F.col("error_sum") - F.coalesce(error, F.lit(0.0))) / (others + prior_orders)
     return (

@@ -34,9 +34,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     purchases = materialize(purchases)
     products = materialize(_products(purchases))
     wanted = _interests(purchases, products).withColumn("depth", F.col("owned") + count)
-    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
     candidates = (
-        null_safe_join(wanted, _ranking_pages(products), [SELLER, "page"])
+        _with_pages(wanted, _ranking_pages(products))
         .select(PERSON, "depth", "weight", F.inline("entries"))
         .where("place <= depth")
         .select(PERSON, PRODUCT, (F.col("sales") * F.col("weight")).alias("score"))
@@ -78,7 +77,15 @@ def _ranking_pages(products: DataFrame) -> DataFrame:
     rankings = union_all([having(products, SELLER), products.drop(SELLER)])
     ranked = running_totals(rankings, [SELLER], [F.desc("sales"), PRODUCT], {"place": F.lit(1)})
     entries = F.collect_list(F.struct("place", PRODUCT, "sales")).alias("entries")
-    return ranked.groupBy(SELLER, _page("place").alias("page")).agg(entries)
+    return materialize(ranked.groupBy(SELLER, _page("place").alias("page")).agg(entries))
+
+
+def _with_pages(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows once for each page down to their ``depth``. Everyone reads the overall first page, so it is no join."""
+    front_page = pages.where(F.isnull(SELLER) & (F.col("page") == 0)).select("entries").scalar()
+    further = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
+    further = null_safe_join(further.where(F.isnotnull(SELLER) | (F.col("page") > 0)), pages, [SELLER, "page"])
+    return union_all([wanted.where(F.isnull(SELLER)).withColumn("entries", front_page), further])
 
 
 def _page(place: str) -> Column:

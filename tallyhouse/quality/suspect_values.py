@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import exact_quantiles
 from tallyhouse.sources.schemas import CUSTOMERS, ITEMS
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
 _QUARTILES = {"q1_cents": Fraction(1, 4), "q3_cents": Fraction(3, 4)}
@@ -22,7 +23,7 @@ def outlying_prices(items: DataFrame, spreads: float = 3) -> DataFrame:
     """The items priced more than ``spreads`` interquartile ranges beyond the exact quartiles of their category."""
     category = "product_category_name"
     prices = materialize(having(items.select(*ITEMS.key, category, cents("price").alias("price_cents")), "price_cents"))
-    quartiles = exact_quantiles(prices, [category], "price_cents", _QUARTILES)
+    quartiles = store(exact_quantiles(prices, [category], "price_cents", _QUARTILES))
 
     price, q1, q3 = F.col("price_cents"), F.col("q1_cents"), F.col("q3_cents")
     side = F.when(price < q1 - spreads * (q3 - q1), "low").when(price > q3 + spreads * (q3 - q1), "high")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.storage.layouts import MONTH, by_month, month_partition
 from tallyhouse.storage.parquet import require_replaceable
@@ -148,8 +149,11 @@ class MonthlyTable:
         return self._commit(folder, _Change(folder.name, months, f"{folder}/rows"))
 
     def _months_holding(self, keys: DataFrame, since: str) -> list[str]:
-        searched = self.months(since)
-        return self.months_of(self._matching(searched, keys)) if searched else []
+        if not (searched := self.months(since)):
+            return []
+        places = self.read(searched).select(*keys.columns, month_partition(self._time).alias(MONTH))
+        found = null_safe_join(without_hot_copies(places, keys.columns[0]), keys, keys.columns, "left_semi")
+        return sorted(month for (month,) in found.select(MONTH).distinct().collect())
 
     def _matching(self, months: Collection[str], keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return null_safe_join(self.read(months), keys, keys.columns, how)

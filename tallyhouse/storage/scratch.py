@@ -36,6 +36,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for results that are read again or feed an iteration."""
+    """Compute ``rows`` once and cut their lineage, for results that are read again or feed an iteration.
+
+    The planner keeps its old guess of their size. A small lookup made from large input is better written with
+    ``parquet.store``, so that Spark sees that it can broadcast it before it shuffles the other side.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
