@@ -1,11 +1,29 @@
-"""Handling Arrow batches inside tasks with bounded memory."""
+"""Support for code that runs inside tasks: Arrow batches of bounded size, and models that tasks share."""
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+
+class _WithCode:
+    """Unpickles as the object that it wraps. A plain broadcast would carry only the name of that object's class."""
+
+    def __init__(self, wrapped: object):
+        self._pickled = cloudpickle.dumps(wrapped)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """A model of fixed size that every Python worker loads once, even where this package is not installed."""
+    return spark.sparkContext.broadcast(_WithCode(model))
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

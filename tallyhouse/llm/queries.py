@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.chat import render_chats, rotate_perspectives
 from tallyhouse.llm.collisions import Similarity
+from tallyhouse.llm.html_text import extract_main_text
 from tallyhouse.llm.line_dedup import describe_kept_lines, keep_bitmaps
 from tallyhouse.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.neighbours import build_index, search
 from tallyhouse.llm.quality import judge_quality, learn_quality_rules
+from tallyhouse.llm.sharding import assign_shards, grow_tree, shard_manifest, text_dimensions
 from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.tokens import encode_texts, load_codec
 
+SHARDS = 24
 NEAR_COPY = Similarity(percent=85, width=5)
 # Shares in proportion to the square root of each source's size keep a dominant source from drowning the others.
 SOURCE_WEIGHTS = tempered_weights(0.5)
@@ -37,3 +43,35 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     kept = describe_kept_lines(documents, keep_bitmaps(documents))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten nearest that are found among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids and whether decoding them gives its text back."""
+    return encode_texts(read_table(spark, data_dir, "documents"), load_codec(spark))
+
+
+def kd_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in one of 24 shards.
+
+    The ``law`` of this sharding is near-equal bytes. Another number of shards gives another tree, so no
+    ``grown_shard`` can be promised.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    manifest = shard_manifest(assign_shards(documents, grow_tree(documents, text_dimensions(), SHARDS)))
+    return manifest.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation once for each participant as the assistant, with its text, tokens and loss masks."""
+    return render_chats(rotate_perspectives(read_table(spark, data_dir, "conversations")), load_codec(spark))
