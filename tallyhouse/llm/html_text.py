@@ -130,7 +130,8 @@ def _region(lines: list[Line], elements: list[Element], votes: np.ndarray, is_fu
     else:
         while best.parent and (best.parent.start, best.parent.stop) == (best.start, best.stop):
             best = best.parent
-        region = [element for element in elements if _continues(best, element, votes)]
+        dense = {(box.start, box.stop) for box in strength if box.stop - box.start > 1}
+        region = [element for element in elements if element is best or _continues(best, element, dense)]
 
     before = np.flatnonzero(~is_furniture[: region[0].start])[-2:]
     has_headline = any(line.element.tag == "h1" for line in lines[region[0].start : region[-1].stop])
@@ -142,8 +143,8 @@ def _is_paragraph(element: Element) -> bool:
     return element.tag == "div" and not element.is_content and element.parent.tag not in ("", "html", "body")
 
 
-def _continues(best: Element, other: Element, votes: np.ndarray) -> bool:
-    """Whether ``other`` is a further section of the same article. Bare boxes tell that only by their density."""
+def _continues(best: Element, other: Element, dense: set[tuple[int, int]]) -> bool:
+    """Whether ``other`` is a further section of the same article. A bare box must span a ``dense`` range of lines."""
     if (other.parent, other.tag, other.classes) != (best.parent, best.tag, best.classes):
         return False
-    return bool(best.classes) or best.tag == "section" or votes[other.start : other.stop].any()
+    return bool(best.classes) or (other.start, other.stop) in dense

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+_REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def learn_quality_rules(
@@ -56,7 +57,7 @@ def learn_quality_rules(
 
 
 def quality_verdict(text: Column | str, rules: Sequence[Rule]) -> Column:
-    """A struct of the text's counts, ``base_failed``, ``kept`` and the first of ``rules`` that holds, ``matched_rule``.
+    """A struct of the text's main counts, ``base_failed``, ``kept`` and the first rule that holds, ``matched_rule``.
 
     The base checks fail a text with under 50 words, so also a null or empty one, and a text with over half of its
     words in repeated three-word windows. A text is kept if it passes those and no rule holds.
@@ -67,7 +68,8 @@ def quality_verdict(text: Column | str, rules: Sequence[Rule]) -> Column:
         base_failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
         matched = first_match(rules, text_ratios(counts))
         kept = ~base_failed & matched.isNull()
-        return counts.withField("base_failed", base_failed).withField("kept", kept).withField("matched_rule", matched)
+        reported = [counts[name].alias(name) for name in _REPORTED_COUNTS]
+        return F.struct(*reported, base_failed.alias("base_failed"), kept.alias("kept"), matched.alias("matched_rule"))
 
     return let(text_counts(text), verdict)
 
