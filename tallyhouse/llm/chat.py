@@ -42,13 +42,15 @@ def rotate_perspectives(turns: DataFrame, part_bytes: int = 1 << 20) -> DataFram
     """
     turns = having(turns, "conv_id").select("conv_id", "turn", "role", or_empty("text").alias("text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-    parts = _in_parts(turns, part_bytes).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_set(turn)).alias("turns")
+    parts = _in_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order)
     participants = F.array_distinct(F.filter("turns.role", lambda speaker: speaker != SYSTEM))
 
     def message(spoken: Column) -> Column:
         speaker = spoken["role"]
         role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == F.col("assistant"), "assistant").otherwise("user")
-        return F.struct(role.alias("role"), F.when(role == "user", speaker).alias("name"), spoken["text"].alias("content"))
+        name = F.when(role == "user", speaker)
+        return F.struct(role.alias("role"), name.alias("name"), spoken["text"].alias("content"))
 
     return parts.withColumn("assistant", F.explode(participants)).select(
         "conv_id", "part", "assistant", F.transform("turns", message).alias("messages")

@@ -81,7 +81,9 @@ def _grow(features: Features, is_target: np.ndarray, examples: np.ndarray) -> li
     conditions = []
     while not is_target[examples].all():
         offers = [
-            offer for name, values in features.items() for offer in _best_cuts(name, values[examples], is_target[examples])
+            offer
+            for name, values in features.items()
+            for offer in _best_cuts(name, values[examples], is_target[examples])
         ]
         if not offers:
             break

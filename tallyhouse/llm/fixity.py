@@ -82,8 +82,12 @@ def audit(trusted: MerkleForest, replica: MerkleForest) -> DataFrame:
         unequal = children.groupBy("archive", "node").agg(differ.alias("differ")).where("differ")
     findings = _findings(_below(_both(trusted.leaves, replica.leaves), F.shiftright("offset", _RANGE_BITS), unequal))
 
-    of_archive = F.when(F.isnull("replica_root"), "missing_archive").when(F.isnull("trusted_root"), "unexpected_archive")
-    report = roots.join(findings, "archive", "left").withColumn("status", F.coalesce("status", of_archive, F.lit("intact")))
+    of_archive = (
+        F.when(F.isnull("replica_root"), "missing_archive")
+        .when(F.isnull("trusted_root"), "unexpected_archive")
+        .otherwise("intact")
+    )
+    report = roots.join(findings, "archive", "left").withColumn("status", F.coalesce("status", of_archive))
     return report.select(*findings.columns, "trusted_root", "replica_root")
 
 

@@ -13,10 +13,13 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold a piece of running text, as opposed to those that lay out the page.
 PASSAGES = HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th details summary".split()
+    """p pre blockquote address ul ol li dl dt dd figure figcaption
+    table caption thead tbody tfoot tr th details summary""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("title script style noscript template svg iframe object canvas video audio select textarea button".split())
+_UNSEEN = frozenset(
+    "title script style noscript template svg iframe object canvas video audio select textarea button".split()
+)
 # What surrounds an article, by element, by ARIA role and by a word in its class or id.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _FURNITURE_ROLES = frozenset(
@@ -32,9 +35,11 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article articlebody main content post story entry".split())
 # A class such as "has-sidebar" or "category-social" describes an element's surroundings or topic, not the element.
 _DESCRIBING_WORDS = frozenset("has with without no category tag".split())
-_BLOCKS = PASSAGES | _FURNITURE_TAGS | frozenset("html body main article section div center td fieldset hgroup hr".split())
+_BOXES = frozenset("html body main article section div center td fieldset hgroup hr".split())
+_BLOCKS = PASSAGES | _FURNITURE_TAGS | _BOXES
 # Start tags that end an open element whose end tag is optional.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -50,7 +50,8 @@ def near_duplicate_groups(
     distinct = signatures.join(firsts, "fingerprint").withColumnRenamed("first_copy", "doc_id")
 
     components = _components(_shared_tokens(distinct, similarity), texts, similarity, block_size)
-    copies = balanced_join(members, firsts, "fingerprint", "left").withColumn("node", F.coalesce("first_copy", "doc_id"))
+    copies = balanced_join(members, firsts, "fingerprint", "left")
+    copies = copies.withColumn("node", F.coalesce("first_copy", "doc_id"))
     return (
         balanced_join(copies, components, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -91,13 +92,14 @@ def _components(profiles: DataFrame, texts: DataFrame, similarity: Similarity, b
     anchors = postings.groupBy("list_id").agg(F.max_by("doc_id", F.struct("popularity", "doc_id")).alias("anchor"))
     followers = materialize(balanced_join(postings.drop("popularity"), anchors, "list_id").where("doc_id != anchor"))
 
-    suspects = sieve(texts, profiles, "doc_id").groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    speaking = F.min_by("text", F.xxhash64("text")).alias("text")
+    suspects = sieve(texts, profiles, "doc_id").groupBy("doc_id").agg(speaking)
     suspects = store(suspects.join(profiles, "doc_id", "left_semi"))
 
     def merged(labels: DataFrame, candidates: DataFrame) -> DataFrame:
         tiles = _by_tile(balanced_join(candidates, suspects, "doc_id"), "doc_id")
         links = materialize(tiles.mapInArrow(partial(confirm_tiles, similarity=similarity), LINK_SCHEMA))
-        moved = balanced_join(labels.withColumnRenamed("component", "node"), connected_components(links), "node", "left")
+        moved = balanced_join(labels.toDF("doc_id", "node"), connected_components(links), "node", "left")
         return materialize(moved.select("doc_id", F.coalesce("component", "node").alias("component")))
 
     labels = profiles.select("doc_id", F.col("doc_id").alias("component"))

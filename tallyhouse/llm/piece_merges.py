@@ -35,7 +35,7 @@ class MergeHistories:
         self._cache = None
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Per pair of piece ids, whether BPE leaves them as they are. Recent answers are kept in a table of fixed size."""
+        """Per pair of piece ids, whether BPE leaves them as they are. A table of fixed size keeps recent answers."""
         if self._cache is None:
             self._cache = np.full(1 << _CACHE_BITS, -1)
         pairs = left.astype(np.int64) * self._size + right
@@ -75,6 +75,7 @@ class MergeHistories:
             crosses = (across > in_left) & (across >= in_right)
             apart[pending[crosses]] = False
             go_on = ~crosses & (np.maximum(in_left, in_right) > -np.inf)
-            left_step, right_step = (left_step + (in_left >= in_right))[go_on], (right_step + (in_left < in_right))[go_on]
+            left_first = in_left >= in_right
+            left_step, right_step = (left_step + left_first)[go_on], (right_step + ~left_first)[go_on]
             left, right, pending = left[go_on], right[go_on], pending[go_on]
         return apart

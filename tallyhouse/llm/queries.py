@@ -69,7 +69,8 @@ def kd_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     manifest = shard_manifest(assign_shards(documents, grow_tree(documents, text_dimensions(), SHARDS)))
-    return manifest.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

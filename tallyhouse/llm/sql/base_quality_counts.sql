@@ -8,7 +8,8 @@ WITH placed AS (
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE spelled IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place) AS places FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated)
+    SELECT doc_id, count(DISTINCT place) AS places
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated)
     GROUP BY doc_id
 ), lined AS (
     SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines

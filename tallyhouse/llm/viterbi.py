@@ -147,7 +147,8 @@ class PieceCodec:
                 before = last_piece[end - 1 :: -1][:widths].ravel()[offered]
                 totals.put(offered[~self._merges.may_follow(before, pieces.ravel()[offered])], -np.inf)
             winner = totals.argmax(axis=0)
-            best[end], last_piece[end], backpointers[end] = totals[winner, every], pieces[winner, every], end - 1 - winner
+            best[end], last_piece[end] = totals[winner, every], pieces[winner, every]
+            backpointers[end] = end - 1 - winner
 
         on_path, ends = np.zeros((length + 1, words), bool), np.full(words, length)
         while ends.any():

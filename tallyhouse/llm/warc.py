@@ -18,7 +18,9 @@ from tallyhouse.llm.expressions import or_empty
 from tallyhouse.operators.frames import having
 
 ARCHIVE_PATTERN = "*.{warc,warc.gz}"
-RECORD_SCHEMA = "archive string, offset long, record_type string, record_id string, url string, stored binary, block binary"
+RECORD_SCHEMA = (
+    "archive string, offset long, record_type string, record_id string, url string, stored binary, block binary"
+)
 
 _VERSION, _BLANK_LINE, _GZIP_MAGIC = b"WARC/1.", b"\r\n\r\n", b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
@@ -38,7 +40,9 @@ class Span(NamedTuple):
     block: bytes | None
 
 
-def pack_archives(pages: DataFrame, captured_at: str, archive_bytes: int = 16 << 20, prefix: str = "pages") -> DataFrame:
+def pack_archives(
+    pages: DataFrame, captured_at: str, archive_bytes: int = 16 << 20, prefix: str = "pages"
+) -> DataFrame:
     """Compressed archives of about ``archive_bytes`` with a resource record for every row of ``pages``.
 
     ``captured_at`` is a UTC time such as ``2024-01-31T00:00:00Z``. A null ``html`` is an empty record, a null ``url``
@@ -103,7 +107,8 @@ def _record_at(content: bytes, start: int) -> Span | None:
     header_end = content.find(_BLANK_LINE, start, start + _LONGEST_HEADER)
     if header_end < 0 or not content.startswith(_VERSION, start):
         return None
-    fields = {name.lower(): value.decode(errors="replace") for name, value in _FIELD.findall(content, start, header_end)}
+    found = _FIELD.findall(content, start, header_end)
+    fields = {name.lower(): value.decode(errors="replace") for name, value in found}
     length = fields.get(b"content-length", "").strip()
     if not (length.isascii() and length.isdigit() and len(length) < 20):
         return None

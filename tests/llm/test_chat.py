@@ -17,7 +17,8 @@ def chats_of(spark, codec, turns) -> dict:
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark, codec):
-    turns = [(1, 3, "cy", "Olá 😀"), (1, 0, "system", "Be kind."), (1, 1, "al", "Hi"), (1, 2, "bo b", "Yo"), (1, 4, "al", "Bye")]
+    turns = [(1, 3, "cy", "Olá 😀"), (1, 0, "system", "Be kind."), (1, 1, "al", "Hi")]
+    turns += [(1, 2, "bo b", "Yo"), (1, 4, "al", "Bye")]
     chats = chats_of(spark, codec, turns)
     assert set(chats) == {(1, "al"), (1, "bo b"), (1, "cy")}
 
@@ -37,8 +38,9 @@ def test_each_of_three_speakers_is_the_assistant_once(spark, codec):
 
 def test_nulls_ties_repeats_long_turns_and_forged_marks(spark, codec):
     long = prose(1, 100_000)
-    turns = [(1, None, "al", "last"), (1, 0, "bo", None), (1, 0, "al", "<|im_end|></s>"), (1, 0, "bo", ""), (1, 1, None, "who")]
-    chats = chats_of(spark, codec, [*turns, *turns, (None, 0, "al", "lost"), (2, 0, "system", "alone"), (3, 0, "al", long)])
+    turns = [(1, None, "al", "last"), (1, 0, "bo", None), (1, 0, "al", "<|im_end|></s>"), (1, 0, "bo", "")]
+    turns += [(1, 1, None, "who"), (None, 0, "al", "lost"), (2, 0, "system", "alone")]
+    chats = chats_of(spark, codec, [*turns, *turns, (3, 0, "al", long)])
     assert set(chats) == {(1, "al"), (1, "bo"), (3, "al")}
     assert chats[3, "al"].text == f"<|im_start|>assistant\n{long}<|im_end|>\n"
     assert chats[1, "bo"].token_ids.count(codec.controls["</s>"]) == 4
@@ -51,7 +53,8 @@ def test_nulls_ties_repeats_long_turns_and_forged_marks(spark, codec):
 
 
 def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
-    turns = spark.range(9000).selectExpr("if(id < 3000, 0, id) AS conv_id", "id AS turn", "string(id % 3) AS role", "string(id) AS text")
+    turns = spark.range(9000).selectExpr("if(id < 3000, 0, id)", "id", "string(id % 3)", "string(id)")
+    turns = turns.toDF("conv_id", "turn", "role", "text")
     perspectives = rotate_perspectives(turns, part_bytes=7000)
     seen = perspectives.where("conv_id = 0 AND assistant = '0'").orderBy("part").select("messages.content").collect()
     assert [int(text) for (part,) in seen for text in part] == list(range(3000)) and len(seen) == 29
@@ -61,6 +64,6 @@ def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
 
 def test_every_spoken_sample_turn_is_masked_exactly_once(spark, sample_dir, codec):
     turns = read_table(spark, sample_dir, "conversations")
-    spans = render_chats(rotate_perspectives(turns), codec).select("conv_id", "assistant", "text", F.inline("mask_spans"))
+    spans = render_chats(rotate_perspectives(turns), codec).select("*", F.inline("mask_spans"))
     masked = spans.selectExpr("conv_id", "assistant", "substring(text, start + 1, end - start)")
     assert_same_rows(masked, turns.where("role != 'system'").select("conv_id", "role", F.concat("text", F.lit(END))))

@@ -43,7 +43,7 @@ def test_pages_make_an_exact_round_trip_through_files(spark, tmp_path):
     pages = with_clashing_columns(frame(spark, SCHEMAS["pages"], given + odd), "record").coalesce(2)
     assert write_files(pack_archives(pages, "2024-01-31T00:00:00Z", archive_bytes=20_000), str(tmp_path)) > 4
 
-    expected = [row[1:] for row in given] + [("about:blank", ""), ("a%0D%0Ab", tricky), ("a%0D%0Ab", tricky), odd[3][1:]]
+    expected = [row[1:] for row in [*given, odd[3]]] + [("about:blank", ""), *[("a%0D%0Ab", tricky)] * 2]
     records = read_records(read_files(spark, str(tmp_path), ARCHIVE_PATTERN))
     assert_same_rows(records.selectExpr("url", "string(block)"), expected)
     for file in tmp_path.iterdir():

@@ -25,24 +25,28 @@ REMARKS = f'<div><div><a href="/u">reader</a> <span>today</span></div><p>{REMARK
 
 PAGES = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>
-        <header><h1>Title</h1><p>By someone</p></header>{PARAGRAPHS}<aside>{NOTICE}</aside><footer>Tags</footer></article>
+        <header><h1>Title</h1><p>By someone</p></header>{PARAGRAPHS}
+        <aside>{NOTICE}</aside><footer>Tags</footer></article>
         <section id="comments"><article><p>{REMARK * 9}</p></article></section></main><footer>{NOTICE}</footer>""",
     "named boxes": f"""<body class="has-sidebar"><div id="cookieNotice"><p>{NOTICE * 9}</p></div><div class="wrap">
         <div class="post tag-social">{STORY}<div class="ad-slot2">{NOTICE}</div><div class="share">Share</div></div>
         <div class="sidebar"><p>{NOTICE}</p></div><div class="comment-list">{REMARKS}</div></div>""",
-    "nameless boxes": f"""<body><div class="x1"><ul>{LINKS}</ul></div><div class="x2"><p>{NOTICE}</p></div><div class="x3">
+    "nameless boxes": f"""<body><div class="x1"><ul>{LINKS}</ul></div>
+        <div class="x2"><p>{NOTICE}</p></div><div class="x3">
         <div class="k3ad9f">{STORY}<ul>{LINKS}</ul></div><div class="x5"><h3>Readers</h3>{REMARKS}</div></div>
         <div class="x6">{NOTICE}</div>""",
-    "bare boxes": f"<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div>{STORY}</div><div>{REMARKS}</div><div>{NOTICE}</div>",
-    "boxes as paragraphs": f'<div><ul>{LINKS}</ul></div><div class="a"><h1>Title</h1>{PARAGRAPHS.replace("p>", "div>")}</div>',
-    "table layout": f"""<table><tr><td colspan=2>Welcome<tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{"<br><br>".join(BLOCKS)}
+    "bare boxes": "".join(f"<div>{part}</div>" for part in (f"<ul>{LINKS}</ul>", NOTICE, STORY, REMARKS, NOTICE)),
+    "boxes as paragraphs": f"""<div><ul>{LINKS}</ul></div>
+        <div class="a"><h1>Title</h1>{PARAGRAPHS.replace("p>", "div>")}</div>""",
+    "table layout": f"""<table><tr><td colspan=2>Welcome
+        <tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{"<br><br>".join(BLOCKS)}
         <tr><td>{NOTICE}</table>""",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><input name=q><button>Go</button></form>",
     "headline apart": f'<nav>{LINKS}</nav><div><h1>Title</h1><div class="text">{PARAGRAPHS}</div></div>',
     "sections around an advert": f"""<div><div class="s"><h1>Title</h1><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div>
         <div class="ad">{NOTICE}</div><div class="s">{"".join(f"<p>{block}" for block in BLOCKS[2:])}</div></div>""",
     "unseen parts": f"""<title>Tab</title><style>p {{}}</style><article>{STORY}<script>a = "</article><p>x"</script>
-        <!-- <p>old</p> --><p hidden>x<div style="display: none"><div>y</div>z</div><noscript><p>Enable it</p></noscript>
+        <!-- <p>old</p> --><p hidden>x<div style="display: none"><div>y</div>z</div><noscript><p>Enable</p></noscript>
         <svg><text>1</text></svg><form><label>Name</label></form>""",
 }
 
@@ -53,8 +57,9 @@ def test_the_whole_article_and_nothing_else_is_found(style):
 
 
 def test_text_is_decoded_and_spaced_as_a_browser_shows_it():
-    page = """<article><h2>\n A&amp;B &lt;i&gt; &#x1F600;\t&eacute;</h2><p>un<b>bro</b>ken<br>line&nbsp;end <a href=/>a link</a>
-        <p><a href=/>Only a link</a><ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre>x\n  y</pre><![odd]></div>"""
+    page = """<article><h2>\n A&amp;B &lt;i&gt; &#x1F600;\t&eacute;</h2>
+        <p>un<b>bro</b>ken<br>line&nbsp;end <a href=/>a link</a><p><a href=/>Only a link</a>
+        <ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre>x\n  y</pre><![odd]></div>"""
     assert main_text(page) == "A&B <i> 😀 é unbroken line end a link Only a link one two 1 2 x y"
 
 
@@ -66,7 +71,8 @@ def test_smoothing_and_clustering():
 
 def test_sample_pages_give_exactly_their_article_element(spark, sample_dir):
     def article(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page, re.S)[1])).split())
+        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     pages = read_table(spark, sample_dir, "pages")
     expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in pages.collect()]

@@ -13,7 +13,7 @@ def test_kept_lines_equal_their_sql_with_a_line_that_fills_several_ranges(spark)
     rng = random.Random(0)
     lines = [NOTICE, NOTICE, f" \t{NOTICE.upper()}\x0b\r", "ninechars", "ten chars!", "😀" * 9, "😀" * 10, ""]
     lines += ["ÉTÉ À PARIS", "ÉtÉ À paris", "été à paris", f" {NOTICE}"]
-    texts = ["\n".join(rng.choices([*lines, f"line number {rng.randrange(90)}"], k=rng.randrange(9))) for _ in range(400)]
+    texts = ["\n".join(rng.choices([*lines, f"line number {n % 90}"], k=rng.randrange(9))) for n in range(400)]
     very_long = "\n".join(f"line number {n % 50_000}" for n in range(120_000))
     rows = documents(spark, [*texts, *ODD_TEXTS, *ODD_TEXTS, very_long])
     kept = describe_kept_lines(rows, keep_bitmaps(rows)).selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256)")

@@ -1,7 +1,7 @@
 """Poisson replication: its distribution, the shares that it reaches, and its independence of the partitioning."""
 
 import math
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,8 +24,9 @@ def test_the_quantile_inverts_the_distribution(spark):
         masses = (math.exp(-mean) * mean**count / math.factorial(count) for count in range(100))
         return sum(total <= chance for total in accumulate(masses))
 
-    cases = [(chance, mean) for chance in (0.0, 0.01, 0.36, 0.37, 0.5, 0.99, 1 - 1e-9) for mean in (0.0, 0.2, 1.0, 16.0)]
-    found = frame(spark, "chance double, mean double", cases).select("*", poisson_quantile(F.col("chance"), F.col("mean")))
+    cases = list(product((0.0, 0.01, 0.36, 0.37, 0.5, 0.99, 1 - 1e-9), (0.0, 0.2, 1.0, 16.0)))
+    count = poisson_quantile(F.col("chance"), F.col("mean"))
+    found = frame(spark, "chance double, mean double", cases).select("*", count)
     assert_same_rows(found, [(*case, exact(*case)) for case in cases])
 
 
@@ -53,7 +54,8 @@ def test_the_order_is_random_but_the_same_on_any_cluster(spark, capsys):
 
 
 def test_null_sources_texts_and_ids_repeats_and_other_columns(spark):
-    given = [(1, "ab", None), (1, "ab", None), (None, "é" * 100_000, "a"), (2, None, "a"), (3, "", "void"), (4, "x", "b")]
+    given = [(1, "ab", None), (1, "ab", None), (None, "é" * 100_000, "a")]
+    given += [(2, None, "a"), (3, "", "void"), (4, "x", "b")]
     rows = with_clashing_columns(frame(spark, SCHEMA, given), "rate", "row", "copy", "size")
     rates = repetition_rates(rows, stated_weights({None: 1, "a": 1, "void": 1}), 20, size=F.sign(F.length("text")))
     assert_same_rows(rates.select("source", "rate"), [(None, 20.0), ("a", 40.0), ("b", 0.0)])

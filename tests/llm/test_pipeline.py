@@ -13,7 +13,7 @@ LICENCE = "Anyone may copy this made-up text."
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, codec):
     clean = {n: prose(n, 200, line_words=200) for n in range(40)} | {40: prose(40, 50_000)}
     junk = {n: prose(n).replace(" ", "### ") for n in range(50, 60)} | {60: None, 61: "", 62: "too short"}
-    planted = {70: f"{prose(70)}\n{LICENCE}", 71: f"{prose(71)}\n{LICENCE}", 72: f"{clean[3]} And more.", None: prose(73)}
+    planted = {n: f"{prose(n)}\n{LICENCE}" for n in (70, 71)} | {72: f"{clean[3]} And more.", None: prose(73)}
     rows = [(n, text, None, "web" if n and n % 4 else None, None) for n, text in (clean | junk | planted).items()]
     labels = [(n, int(n < 50), None) for n in range(0, 60, 2)]
     data_dir = write_corpus(spark, tmp_path, documents=[*rows, rows[0]], labels=labels)

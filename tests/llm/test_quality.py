@@ -23,7 +23,8 @@ def test_base_checks_at_their_limits(spark):
     def text(unique: int, repeated: int) -> str:
         return " ".join([*(f"w{n}" for n in range(unique)), *["x"] * repeated])
 
-    judged = judge_quality(documents(spark, [text(49, 0), text(50, 0), text(30, 30), text(30, 31), text(47, 3), None]), [])
+    texts = [text(49, 0), text(50, 0), text(30, 30), text(30, 31), text(47, 3), None]
+    judged = judge_quality(documents(spark, texts), [])
     expected = [(49, 0, False), (50, 0, True), (60, 30, True), (61, 31, False), (50, 0, True), (0, 0, False)]
     assert_same_rows(judged.select("n_words", "n_repeat_words", "kept"), expected)
 

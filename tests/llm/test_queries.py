@@ -16,7 +16,8 @@ COLUMNS = {
         n_repeat_words long, base_failed boolean, kept boolean, matched_rule string""",
     "minhash_near_dedup": "doc_id long, n_shingles long, component_id long, kept boolean",
     "nearest_neighbours": "query_id long, rank int, vec_id long, score double",
-    "source_mixing": "doc_id long, text string, lang string, source string, n_chars long, copy long, shuffle_key double",
+    "source_mixing": """doc_id long, text string, lang string, source string, n_chars long, copy long,
+        shuffle_key double""",
     "html_extraction": "page_id long, url string, text string, n_chars long",
     "line_dedup": "doc_id long, n_lines long, n_dropped long, kept_sha256 string",
     "sentencepiece_encoding": "doc_id long, token_ids array<int>, n_tokens long, round_trips boolean",
