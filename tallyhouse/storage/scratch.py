@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import re
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +15,16 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a single process may go without one."""
+    """The folder that the session names for checkpoints.
+
+    Only a single process may go without one. It then works in its SQL warehouse folder and clears up when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = _until_exit(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -30,7 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "tallyhouse")
+    return _until_exit(spark, shared_folder(spark))
+
+
+def _until_exit(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "tallyhouse")
     folder.remove_at_exit()
     return str(folder)
 
