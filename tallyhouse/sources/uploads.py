@@ -9,12 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import csv_fields, csv_records
-from tallyhouse.functions.parsing import PARSED_TYPES, is_readable, parse
+from tallyhouse.functions.csv_text import csv_fields, csv_records, typed_fields
+from tallyhouse.functions.parsing import PARSED_TYPES, is_readable
 from tallyhouse.operators.dedup import least_row
-from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import ITEMS, ORDERS, REVIEWS, UPLOADS, WAREHOUSE_SOURCES, Table
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage.parquet import store
 
 
 def is_csv_name() -> Column:
@@ -22,18 +22,21 @@ def is_csv_name() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def first_upload_ids(uploads: DataFrame) -> DataFrame:
-    """The ``upload_id`` of the first upload of every CSV file name."""
-    return least_row(uploads.where(is_csv_name()), ["file_name"], ["uploaded_at", "upload_id"]).select("upload_id")
+def first_upload_ids(uploads: DataFrame, known_names: DataFrame | None = None) -> DataFrame:
+    """The ``upload_id`` of the first upload of every CSV file name that is not among ``known_names``."""
+    firsts = least_row(uploads.where(is_csv_name()), ["file_name"], ["uploaded_at", "upload_id"])
+    return (firsts if known_names is None else firsts.join(known_names, "file_name", "left_anti")).select("upload_id")
 
 
-def first_uploads(uploads: DataFrame, known_names: DataFrame | None = None) -> DataFrame:
-    """The first upload of every CSV file name that is not among ``known_names``.
+def first_uploads(uploads: DataFrame, known_names: DataFrame | None = None, folder: str | None = None) -> DataFrame:
+    """The uploads of :func:`first_upload_ids`.
 
-    The choice is made without the content, which is most of the data.
+    The choice is made without the content, which is most of the data. Few uploads lose, so their ids are stored, in
+    ``folder`` or a scratch folder, where Spark sees that it can send them to the content instead of shuffling that.
     """
-    offered = uploads if known_names is None else balanced_join(uploads, known_names, "file_name", "left_anti")
-    return uploads.join(first_upload_ids(offered), "upload_id", "left_semi")
+    offered = uploads.where(is_csv_name())
+    losing = offered.select("upload_id").join(first_upload_ids(uploads, known_names), "upload_id", "left_anti")
+    return offered.join(store(losing, folder), "upload_id", "left_anti")
 
 
 def of_tables(files: DataFrame, tables: Iterable[Table]) -> DataFrame:
@@ -68,11 +71,7 @@ def stage_records(records: DataFrame, folder: str) -> DataFrame:
 
 def typed_rows(records: DataFrame, table: Table) -> DataFrame:
     """The records of ``table`` as ``file_name`` and its declared columns, taken by position."""
-    columns = [
-        parse(F.get("fields", position), column.dataType.simpleString()).alias(column.name)
-        for position, column in enumerate(table.schema)
-    ]
-    return of_tables(records, [table]).select("file_name", *columns)
+    return of_tables(records, [table]).select("file_name", *typed_fields("fields", table.schema))
 
 
 def inferred_types(files: DataFrame, tables: Iterable[Table] = WAREHOUSE_SOURCES) -> DataFrame:

@@ -1,5 +1,10 @@
-"""Whole files as rows of ``name`` and ``content``, written and read by the executors byte for byte."""
+"""Whole files under their own names, written, copied and read by the executors byte for byte.
 
+Spark has no writer for named files, so tasks use PyArrow's, which reaches local, HDFS, S3, GCS and Azure paths. A file
+appears whole or not at all and is never replaced, so a task can be retried and a stopped call can be repeated.
+"""
+
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
@@ -9,57 +14,86 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.paths import SharedPath
 
 # What would lead out of the folder, hide a file from Spark or mean something else to Hadoop is stored percent-encoded.
 _UNSAFE_CHARACTERS = {code: f"%{code:02X}" for code in [*range(32), *b"%/:\\"]}
 _HIDING_STARTS = {code: f"%{code:02X}" for code in b"._"}
+_COPY_BUFFER_BYTES = 8 << 20
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Store every row's ``content`` as the file ``name`` in ``folder``, unless it exists, and count the new files.
-
-    A file appears whole or not at all, so the call can be repeated after a stop and a task can be retried. Spark has
-    no writer for named files; the tasks use PyArrow's, which reach local, HDFS, S3, GCS and Azure paths.
-    """
-    target = SharedPath(files.sparkSession, folder)
-    target.make_folder()
-    address = quote(str(target).replace("s3a://", "s3://", 1), safe="/:@")
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        written = 0
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                name = name.translate(_UNSAFE_CHARACTERS)
-                path = f"{root}/{name[:1].translate(_HIDING_STARTS)}{name[1:]}"
-                if system.get_file_info(path).type == FileType.NotFound:
-                    draft = f"{root}/.{uuid.uuid4().hex}.draft"
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(draft, path)
-                    written += 1
-        yield pa.record_batch({"written": [written]})
-
-    rows = files.select("name", F.coalesce(F.col("content").cast("binary"), F.lit(b"")).alias("content"))
-    return rows.mapInArrow(write, "written long").agg(F.sum("written")).first()[0] or 0
+    """Store every row's ``content`` as the file ``name`` in ``folder``, unless it exists; count the new files."""
+    content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
+    return _create(files.select("name", content.alias("content")), folder)
+
+
+def copy_files(spark: SparkSession, source: str, folder: str, pattern: str = "*") -> int:
+    """Like :func:`write_files`, for the files of any size at the glob ``source`` whose names match ``pattern``."""
+    first_of_name = _listing(_scan(spark, source, pattern)).groupBy("name").agg(F.min("uri").alias("uri"))
+    return _create(first_of_name.repartition(shuffle_partitions(spark), "name"), folder)
+
+
+def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``name`` of every file in ``folder`` that matches the glob ``pattern``; none if there is no such folder."""
+    return _listing(_scan(spark, folder, pattern)).select("name")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``name`` and ``content`` of the files in ``folder`` that match the glob ``pattern``, empty ones included."""
-    folders = [folder] if SharedPath(spark, folder).exists() else []
-    filled = spark.read.format("binaryFile").load(folders, pathGlobFilter=pattern)
+    """The :func:`file_names` with their ``content``."""
+    scan = _scan(spark, folder, pattern)
+    filled = scan.select(_given_name(F.col("_metadata.file_name")).alias("name"), "content")
     # Spark lists an empty file but scans no row for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
-    filled = filled.select(_given_name(F.col("_metadata.file_name")).alias("name"), "content")
-    empty = listed.select(_given_name(F.substring_index("uri", "/", -1)).alias("name")).join(filled, "name", "anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    empty = _listing(scan).join(filled, "name", "left_anti").select("name", F.lit(b"").alias("content"))
+    return filled.unionByName(empty)
+
+
+def _scan(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    paths = [path] if SharedPath(spark, path).has_match() else []
+    return spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return uris.withColumn("name", _given_name(F.substring_index("uri", "/", -1)))
 
 
 def _given_name(in_uri: Column) -> Column:
-    """Undo the URI's percent-encoding and then that of :func:`write_files`."""
+    """Undo the URI's percent-encoding and then that of the stored name."""
 
     def decoded(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     return decoded(decoded(in_uri))
+
+
+def _create(files: DataFrame, folder: str) -> int:
+    """Create the missing ones of ``files``, which have a ``name`` and either a ``content`` or the ``uri`` of one."""
+    target = quote(str(SharedPath(files.sparkSession, folder)), safe="/:@")
+
+    def locate(uri: str) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@%"))
+
+    def fill(stream: pa.NativeFile, file: pa.StructScalar) -> None:
+        if "content" in file:
+            stream.write(file["content"].as_buffer())
+            return
+        system, path = locate(file["uri"].as_py())
+        with system.open_input_stream(path, compression=None) as original:
+            shutil.copyfileobj(original, stream, _COPY_BUFFER_BYTES)
+
+    def create(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), created = locate(target), 0
+        for file in (file for batch in batches for file in batch.to_struct_array()):
+            name = file["name"].as_py().translate(_UNSAFE_CHARACTERS)
+            path, draft = f"{root}/{name[:1].translate(_HIDING_STARTS)}{name[1:]}", f"{root}/.{uuid.uuid4().hex}.draft"
+            if system.get_file_info(path).type == FileType.NotFound:
+                system.create_dir(root)
+                with system.open_output_stream(draft, compression=None) as stream:
+                    fill(stream, file)
+                system.move(draft, path)
+                created += 1
+        yield pa.record_batch({"created": [created]})
+
+    return files.mapInArrow(create, "created long").agg(F.sum("created")).first()[0] or 0

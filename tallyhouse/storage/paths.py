@@ -34,8 +34,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+    def has_match(self) -> bool:
+        """Whether anything exists that this path, read as a glob, matches."""
+        return bool(self._files.globStatus(self._path))
 
     def overlaps(self, other: SharedPath) -> bool:
         """Whether the two paths are the same or one lies inside the other."""
@@ -75,7 +76,7 @@ class OwnFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
-        self.make_folder()
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
