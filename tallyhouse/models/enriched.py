@@ -1,17 +1,17 @@
 """The enriched table: eight raw tables joined into one wide row per order item."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from tallyhouse.functions.times import days_between, is_on_time
+from tallyhouse.models.crowding import crowded_keys, set_apart
 from tallyhouse.operators.copies import count_copies, restore_copies
 from tallyhouse.operators.dedup import least
 from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join, salted_left_join
-from tallyhouse.operators.skew import with_hot_keys
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
     DELIVERED,
@@ -28,7 +28,6 @@ from tallyhouse.sources.schemas import (
     TEXT,
     TIME,
     TRANSLATION,
-    Table,
     schema_of,
 )
 from tallyhouse.sources.tables import Sources
@@ -70,14 +69,8 @@ CATEGORY = "product_category_name_english"
 # After the purchase date, readers filter by these two most often, so stored item rows are sorted by them.
 CLUSTER_COLUMNS = ("customer_state", CATEGORY)
 
-# The growing tables whose repeats multiply enriched rows, and the column by which each is joined.
-_JOIN_KEYS = {
-    ORDERS: "order_id",
-    ITEMS: "order_id",
-    CUSTOMERS: "customer_id",
-    PRODUCTS: "product_id",
-    SELLERS: "seller_id",
-}
+# The growing tables whose repeats multiply enriched rows.
+_MULTIPLYING = (ORDERS, ITEMS, CUSTOMERS, PRODUCTS, SELLERS)
 
 
 def largest_payments(payments: DataFrame) -> DataFrame:
@@ -115,27 +108,22 @@ def translated_products(products: DataFrame, translation: DataFrame) -> DataFram
     return balanced_join(products, translation, "product_category_name", "left")
 
 
-def skewed_tables(sources: Sources, tables: Iterable[Table] = _JOIN_KEYS) -> set[Table]:
-    """Those of ``tables`` in which one value of the join key is hot. This scans that one column of each."""
-    return with_hot_keys({table: sources.raw(table).select(_JOIN_KEYS[table]) for table in tables})
+def described_orders(sources: Sources, salted: bool = False) -> DataFrame:
+    """The order rows that have a purchase time, with their customers. ``salted`` spreads a customer of many rows."""
+    return _attach(sources.raw(ORDERS, PURCHASED), sources.raw(CUSTOMERS), "customer_id", salted)
 
 
-def described_orders(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
-    """The order rows that have a purchase time, with their customers."""
-    return _attach(sources.raw(ORDERS, PURCHASED), sources.raw(CUSTOMERS), CUSTOMERS, skewed)
-
-
-def described_items(sources: Sources, skewed: Collection[Table] = ()) -> DataFrame:
+def described_items(sources: Sources, salted: bool = False) -> DataFrame:
     """The item rows that name an order, with their sellers and categories."""
     products = translated_products(sources.raw(PRODUCTS), sources.raw(TRANSLATION))
-    items = _attach(sources.raw(ITEMS, "order_id"), sources.raw(SELLERS), SELLERS, skewed)
-    return _attach(items, products, PRODUCTS, skewed)
+    items = _attach(sources.raw(ITEMS, "order_id"), sources.raw(SELLERS), "seller_id", salted)
+    return _attach(items, products, "product_id", salted)
 
 
-def _attach(rows: DataFrame, lookup: DataFrame, table: Table, skewed: Collection[Table]) -> DataFrame:
-    if table in skewed:
-        return salted_left_join(rows, lookup, _JOIN_KEYS[table], _kept_columns(lookup))
-    return balanced_join(rows, lookup, _JOIN_KEYS[table], "left")
+def _attach(rows: DataFrame, lookup: DataFrame, key: str, salted: bool) -> DataFrame:
+    if salted:
+        return salted_left_join(rows, lookup, key, _kept_columns(lookup))
+    return balanced_join(rows, lookup, key, "left")
 
 
 def _kept_columns(rows: DataFrame) -> list[str]:
@@ -176,26 +164,31 @@ def enrich(sources: Sources) -> DataFrame:
     Nothing is de-duplicated: a repeated order, item, customer, product, seller or translation multiplies rows.
     Payments and reviews never do, because each is reduced to one row per order first.
 
-    Orders and items collect their own attributes separately and meet last, so the wide row is normally not shuffled.
-    The join keys are scanned at once, to choose the joins; the result itself is lazy.
+    Orders and items collect their own attributes separately and meet last, so the wide row is not shuffled. Only the
+    orders that would crowd a task take costlier joins. The keys are scanned at once to find those; the result is lazy.
     """
-    skewed = skewed_tables(sources)
-    if skewed:
-        rows = _join_skewed(sources, skewed)
-    else:
-        rows = join_by_order(described_orders(sources), described_items(sources), sources)
+    crowded = crowded_keys(sources)
+    if not any(crowded.values()):
+        return _join_calm(sources)
+    calm, apart = set_apart(sources, crowded)
+    return _join_calm(calm).union(_join_crowded(apart))
+
+
+def _join_calm(sources: Sources) -> DataFrame:
+    rows = join_by_order(described_orders(sources), described_items(sources), sources)
     return rows.selectExpr(*ENRICHED_SCHEMA.names)
 
 
-def _join_skewed(sources: Sources, skewed: Collection[Table]) -> DataFrame:
-    """The same joins with hot keys spread. The copies in a skewed table pass through them as one counted row."""
-    counts = {table: f"copies_in_{table.name}" for table in skewed}
-    kept = {table: sources.raw(table).select(_kept_columns(sources.raw(table))) for table in skewed}
-    sources = sources.replacing({table: count_copies(kept[table], counts[table]) for table in skewed})
+def _join_crowded(sources: Sources) -> DataFrame:
+    """The same joins with hot keys spread. Copies of a row pass through them as one counted row."""
+    counts = {table: f"copies_in_{table.name}" for table in _MULTIPLYING}
+    kept = {table: sources.raw(table).select(_kept_columns(sources.raw(table))) for table in counts}
+    sources = sources.replacing({table: count_copies(kept[table], counts[table]) for table in counts})
 
-    orders, items = described_orders(sources, skewed), described_items(sources, skewed)
+    orders, items = described_orders(sources, salted=True), described_items(sources, salted=True)
     rows = join_by_order(orders, items, sources, spread_by=_kept_columns(items))
-    return restore_copies(rows, list(counts.values()), spread_by=_kept_columns(orders) + _kept_columns(items))
+    rows = restore_copies(rows, list(counts.values()), spread_by=_kept_columns(orders) + _kept_columns(items))
+    return rows.selectExpr(*ENRICHED_SCHEMA.names)
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = 8) -> DataFrame:

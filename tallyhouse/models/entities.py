@@ -21,10 +21,15 @@ def dated_orders(sources: Sources, *columns: str) -> DataFrame:
 
 
 def orders_by(sources: Sources, customer_column: str, order_columns: Sequence[str] = ()) -> DataFrame:
-    """The dated orders whose customer has a value in ``customer_column``, with that value."""
+    """The dated orders whose customer has a value in ``customer_column``, with that value.
+
+    Unless a customer id is hot, one shuffle of the customers serves both the choice among repeats and the join.
+    """
     customers = having(sources.unique(CUSTOMERS, customer_column), customer_column)
     orders = dated_orders(sources, "customer_id", *order_columns)
-    return balanced_join(orders, customers, "customer_id").drop("customer_id")
+    if has_hot_key(sources.raw(ORDERS, "customer_id"), "customer_id"):
+        return balanced_join(orders, customers, "customer_id").drop("customer_id")
+    return orders.join(customers, "customer_id").drop("customer_id")
 
 
 def order_lines(sources: Sources, table: Table, columns: Sequence[str], orders: DataFrame) -> DataFrame:

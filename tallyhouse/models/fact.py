@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.models.crowding import ORDER, hot_orders, set_apart
 from tallyhouse.models.enriched import (
     CLUSTER_COLUMNS,
     ENRICHED_SCHEMA,
@@ -13,10 +14,10 @@ from tallyhouse.models.enriched import (
     described_items,
     described_orders,
     join_by_order,
-    skewed_tables,
 )
 from tallyhouse.operators.dedup import first_row, least_row
 from tallyhouse.operators.frames import having
+from tallyhouse.operators.skew import Keys
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -38,6 +39,7 @@ from tallyhouse.storage.scratch import scratch_folder
 FACT_TABLE = "fct_orders"
 FACT_SCHEMA = StructType(schema_of(order_item_key=TEXT).fields + ENRICHED_SCHEMA.fields)
 GRAIN = ("order_id", "order_item_id")
+_LOOKUPS = (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)
 
 # Among rows of one order item the earliest purchase wins. All other columns break ties, so no choice is arbitrary.
 _LEADING = (PURCHASED, "product_id", "seller_id", "price", "freight_value")
@@ -56,33 +58,42 @@ def fact_from_sources(sources: Sources) -> DataFrame:
     seller rows. The least combination is made of the least row of each, so every source can be reduced on its own.
     The work stays linear however often keys repeat, and joins whose columns a caller does not use drop out of the plan.
     """
-    return _fact(sources, _has_hot_order(sources))
+    return _fact(sources, hot_orders(sources, ORDERS, ITEMS))
 
 
-def fact_of_orders(orders: DataFrame, sources: Sources) -> DataFrame:
-    """The fact rows of just these raw ``orders``, enriched from the other tables of ``sources``."""
-    links = {ITEMS: "order_id", PAYMENTS: "order_id", REVIEWS: "order_id", CUSTOMERS: "customer_id"}
-    sources = sources.replacing({ORDERS: orders})
-    return _fact(sources.concerning(orders, links), _has_hot_order(sources))
+def fact_of_orders(orders: DataFrame, sources: Sources, hot_in_items: Keys | None = None) -> DataFrame:
+    """The fact rows of just these raw ``orders``, enriched from the other tables of ``sources``.
 
+    A caller who asks repeatedly can pass ``hot_orders(sources, ITEMS)``, so that the items are not probed each time.
+    """
+    links = {ITEMS: ORDER, PAYMENTS: ORDER, REVIEWS: ORDER, CUSTOMERS: "customer_id"}
+    sources = sources.replacing({ORDERS: orders})
+    hot = hot_orders(sources, ORDERS, ITEMS) if hot_in_items is None else hot_orders(sources, ORDERS) | hot_in_items
+    return _fact(sources.concerning(orders, links), hot)
 
-def _has_hot_order(sources: Sources) -> bool:
-    return bool(skewed_tables(sources, [ORDERS, ITEMS]))
 
+def _fact(sources: Sources, hot: Keys) -> DataFrame:
+    if not hot:
+        return _calm_fact(sources)
+    calm, apart = set_apart(sources, {ORDER: hot})
+    return _calm_fact(calm).union(_crowded_fact(apart))
 
-def _fact(sources: Sources, has_hot_order: bool) -> DataFrame:
-    lookups = {table: sources.raw(table) for table in (CUSTOMERS, PRODUCTS, TRANSLATION, SELLERS)}
-    sources = _with_least_rows(sources, lookups)
-    if has_hot_order:
-        sources = _with_least_rows(sources, {ORDERS: sources.raw(ORDERS, PURCHASED), ITEMS: sources.raw(ITEMS)})
-        return _with_key(join_by_order(described_orders(sources), described_items(sources), sources, spread_by=GRAIN))
 
-    # Repeats are few, so they can wait for the shuffle by order that the join needs anyway.
-    orders = first_row(described_orders(sources).repartition("order_id"), ORDERS.key, _preference_in(ORDERS))
-    items = first_row(described_items(sources).repartition("order_id"), ITEMS.key, _preference_in(ITEMS))
+def _calm_fact(sources: Sources) -> DataFrame:
+    """Repeats of these orders are few, so they can wait for the shuffle by order that the join needs anyway."""
+    sources = _with_least_rows(sources, {table: sources.raw(table) for table in _LOOKUPS})
+    orders = first_row(described_orders(sources).repartition(ORDER), ORDERS.key, _preference_in(ORDERS))
+    items = first_row(described_items(sources).repartition(ORDER), ITEMS.key, _preference_in(ITEMS))
     return _with_key(join_by_order(orders, items, sources))
 
 
+def _crowded_fact(sources: Sources) -> DataFrame:
+    """Every task drops its repeats before any shuffle, and the items of an order are spread."""
+    rows = {table: sources.raw(table) for table in (*_LOOKUPS, ITEMS)} | {ORDERS: sources.raw(ORDERS, PURCHASED)}
+    sources = _with_least_rows(sources, rows)
+    return _with_key(join_by_order(described_orders(sources), described_items(sources), sources, spread_by=GRAIN))
+
+
 def _with_least_rows(sources: Sources, rows: Mapping[Table, DataFrame]) -> Sources:
     return sources.replacing({table: least_row(rows[table], table.key, _preference_in(table)) for table in rows})
 

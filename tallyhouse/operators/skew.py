@@ -1,33 +1,41 @@
-"""Measuring whether a shuffle by a key would be even, so that a job pays for balancing only when it needs it."""
+"""Finding the keys that would overload a task, so that a job pays for balancing only where it needs it."""
 
-from collections.abc import Mapping
-from typing import TypeVar
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import having, union_all
 
 Name = TypeVar("Name")
+# Keys by their 64-bit hash, with None for null. A key that shares a hash with a hot one is merely treated as hot.
+Keys = frozenset[int | None]
 
 _BUCKETS = 256
 # A key is hot from this share of the rows on. Whatever the share, few rows harm no task and very many harm any.
 HOT_SHARE = 0.02
 NEVER_HOT_ROWS = 1_000
 ALWAYS_HOT_ROWS = 1_000_000
+# Only the hottest keys are named. Any other has a share too small to matter, and is joined in the ordinary way.
+_MOST_KEYS = 10_000
+
+
+class Join(NamedTuple):
+    """The key columns of a left join's two sides. A key with fewer than ``min_right_rows`` there never counts."""
+
+    left: DataFrame
+    right: DataFrame
+    min_right_rows: int = 0
 
 
 def with_hot_keys(keys: Mapping[Name, DataFrame]) -> set[Name]:
     """The names of the frames in which one key is hot. Each frame holds just its key columns; null is a key too.
 
     Every row is counted, but into a fixed number of hash buckets, so a task sends on a few hundred counters however
-    many keys it sees. A hot key shows as a bucket that rises above the mean. This runs one Spark job.
+    many keys it sees. A hot key shows as a bucket that rises above the others. This runs one Spark job.
     """
-    buckets = union_all(
-        rows.selectExpr(f"{index} AS source", f"pmod(xxhash64(*), {_BUCKETS}) AS bucket")
-        for index, rows in enumerate(keys.values())
-    )
-    counts = buckets.groupBy("source", "bucket").count().collect()
-    return {name for index, name in enumerate(keys) if _is_uneven([n for source, _, n in counts if source == index])}
+    return {name for name, (buckets, _) in zip(keys, _hot_buckets(list(keys.values()))) if buckets}
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
@@ -35,7 +43,79 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
     return bool(with_hot_keys({key: rows.select(key)}))
 
 
-def _is_uneven(sizes: list[int]) -> bool:
-    rows = sum(sizes)
-    excess = max(sizes, default=0) - rows / _BUCKETS
-    return excess > min(max(HOT_SHARE * rows, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+def hot_keys(columns: Sequence[DataFrame]) -> Keys:
+    """The keys that are hot in one of these frames of a single column. Only keys of a risen bucket are counted."""
+    suspects = [
+        rows.where(_bucket(rows).isin(buckets)).groupBy(_hashed(rows)).count().where(F.col("count") > limit)
+        for rows, (buckets, limit) in zip(columns, _hot_buckets(columns))
+        if buckets
+    ]
+    found = union_all(suspects).orderBy(F.desc("count")).take(_MOST_KEYS) if suspects else []
+    return frozenset(row.key for row in found)
+
+
+def multiplying_keys(joins: Mapping[Name, Join]) -> dict[Name, Keys]:
+    """Per join, the keys that are hot in its result: the rows of a key on both sides multiply.
+
+    Such a key need not stand out on either side, so the hashes of all keys are counted exactly.
+    """
+    sides = union_all(
+        rows.select(F.lit(index).alias("link"), _hashed(rows), F.lit(is_right).alias("is_right"))
+        for index, join in enumerate(joins.values())
+        for rows, is_right in [(join.left, False), (having(join.right, *join.right.columns), True)]
+    )
+    left, right = F.greatest(F.count_if(~F.col("is_right")), F.lit(1)), F.greatest(F.count_if("is_right"), F.lit(1))
+    joined = left.cast("double") * right
+    min_right = F.get(F.lit([join.min_right_rows for join in joins.values()]), "link")
+    is_suspect = (joined > NEVER_HOT_ROWS) & (right >= min_right)
+    found = (
+        sides.groupBy("link", "key")
+        .agg(is_suspect.alias("is_suspect"), F.greatest(left, right).alias("rows"), joined.alias("joined"))
+        .groupBy("link", "is_suspect", F.when(F.col("is_suspect"), F.col("key")).alias("key"))
+        .agg(F.sum("rows").alias("rows"), F.max("joined").alias("joined"))
+        .orderBy("is_suspect", F.desc("joined"))
+        .take(len(joins) + _MOST_KEYS)
+    )
+
+    def hot_in(link: int) -> Keys:
+        limit = _limit(sum(row.rows for row in found if row.link == link))
+        return frozenset(row.key for row in found if row.link == link and row.is_suspect and row.joined > limit)
+
+    return {name: hot_in(link) for link, name in enumerate(joins)}
+
+
+def is_among(column: str, keys: Keys) -> Column:
+    """Whether the column holds one of ``keys``; never null."""
+    tests = [f"`{column}` IS NULL"] if None in keys else []
+    if hashes := sorted(keys - {None}):
+        tests.append(f"xxhash64(`{column}`) IN ({', '.join(map(str, hashes))})")
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _hashed(rows: DataFrame) -> Column:
+    (key,) = rows.columns
+    return F.expr(f"if(`{key}` IS NULL, NULL, xxhash64(`{key}`)) AS key")
+
+
+def _bucket(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
+
+
+def _limit(rows: int) -> float:
+    return min(max(HOT_SHARE * rows, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+
+
+def _hot_buckets(frames: Sequence[DataFrame]) -> list[tuple[list[int], float]]:
+    """Per frame, the buckets that stand out, and from how many rows on a key is hot there."""
+    buckets = union_all(
+        rows.select(F.lit(index).alias("source"), _bucket(rows).alias("bucket")) for index, rows in enumerate(frames)
+    )
+    sizes = [[0] * _BUCKETS for _ in frames]
+    for source, bucket, size in buckets.groupBy("source", "bucket").count().collect():
+        sizes[source][bucket] = size
+
+    def standing_out(own: list[int]) -> tuple[list[int], float]:
+        usual, limit = sorted(own)[_BUCKETS // 2], _limit(sum(own))
+        return [bucket for bucket, size in enumerate(own) if size - usual > limit], limit
+
+    return list(map(standing_out, sizes))
