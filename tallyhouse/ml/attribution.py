@@ -1,7 +1,5 @@
 """Telling slow sellers from slow destinations: a ridge regression of delivery time on one effect for each."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +7,18 @@ from tallyhouse.models.entities import STATE
 from tallyhouse.models.fact import read_fact
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
 SELLER = "seller_id"
 PENALTY = 10.0
 
 
-def attribute_delays(
-    fact: DataFrame, penalty: float = PENALTY, direct_states: int = 256, tolerance: float = 1e-9
-) -> DataFrame:
+def attribute_delays(fact: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-9) -> DataFrame:
     """Per seller and per state: its shipments, their plain mean days, and its days with the other factor held equal.
 
     The effects minimize the squared errors around the overall mean plus ``penalty`` times the squared effects.
-    Shipments are first summed per seller and state. With at most ``direct_states`` states the minimum then follows
-    from one more pass; beyond that the two sets of effects are refitted in turn until none moves by ``tolerance``.
+    Shipments are first summed per seller and state. Every effect ends within ``tolerance`` of the minimum.
     """
     columns = ["order_id", SELLER, STATE, "delivery_days"]
     cells = materialize(
@@ -34,8 +30,8 @@ def attribute_delays(
     mean, states = cells.agg(F.sum("days") / F.sum("shipments"), F.count_distinct(STATE)).first()
     cells = cells.withColumn("excess", F.col("days") - F.col("shipments") * (mean or 0.0))
 
-    state_effects = _solve_states(cells, penalty) if states <= direct_states else _refit(cells, penalty, tolerance)
-    sellers = _best_effects(cells, SELLER, state_effects, STATE, penalty)
+    state_effects = _state_effects(cells, states, penalty, tolerance)
+    sellers = _seller_effects(cells, state_effects, penalty)
     states = cells.groupBy(STATE).agg(F.sum("shipments").alias("shipments"), F.sum("days").alias("days"))
 
     def report(effects: DataFrame, factor: str, column: str) -> DataFrame:
@@ -50,12 +46,12 @@ def attribute_delays(
     return union_all([report(sellers, "seller", SELLER), report(states.join(state_effects, STATE), "state", STATE)])
 
 
-def _best_effects(cells: DataFrame, factor: str, others: DataFrame, other: str, penalty: float) -> DataFrame:
-    """The best ``effect`` of each value of ``factor`` while the effects of the other factor stay as they are."""
+def _seller_effects(cells: DataFrame, state_effects: DataFrame, penalty: float) -> DataFrame:
+    """The best ``effect`` of each seller, given those of the states."""
     unexplained = F.col("excess") - F.col("shipments") * F.col("effect")
     return (
-        balanced_join(cells, others.select(other, "effect"), other)
-        .groupBy(factor)
+        balanced_join(cells, state_effects, STATE)
+        .groupBy(SELLER)
         .agg(
             (F.sum(unexplained) / (F.sum("shipments") + penalty)).alias("effect"),
             F.sum("shipments").alias("shipments"),
@@ -64,54 +60,45 @@ def _best_effects(cells: DataFrame, factor: str, others: DataFrame, other: str,
     )
 
 
-def _solve_states(cells: DataFrame, penalty: float) -> DataFrame:
-    """The exact state effects, for few states.
+def _state_effects(cells: DataFrame, count: int, penalty: float, tolerance: float) -> DataFrame:
+    """The ``effect`` of each of ``count`` states, by preconditioned conjugate gradients.
 
-    Each seller's effect is a function of the state effects, so it can be eliminated from the normal equations.
-    Spark sums what the sellers contribute to the remaining system, which has one equation per state. The number of
-    states bounds both a seller's contribution and what is collected, whatever the number of sellers or orders.
+    A seller's effect is a function of the state effects, so it is eliminated, which leaves one equation per state.
+    But for rounding, that takes at most as many steps as there are states, and usually about ten. All vectors are
+    tables, and only sums over them are collected.
     """
-    sellers = cells.groupBy(SELLER).agg(
-        F.collect_list(F.struct(F.col(STATE).alias("state"), "shipments", "excess")).alias("cells"),
-        (F.sum("shipments") + penalty).alias("weight"),
-        F.sum("excess").alias("excess"),
+    shipments, share, residual, direction = map(F.col, ("shipments", "share", "residual", "direction"))
+    sellers = cells.groupBy(SELLER).agg((F.sum(shipments) + penalty).alias("weight"), F.sum("excess").alias("own"))
+    cells = materialize(balanced_join(cells, sellers, SELLER).withColumn("share", shipments / F.col("weight")))
+    states = cells.groupBy(STATE).agg(
+        (F.sum(shipments * (1 - share)) + penalty).alias("diagonal"),
+        F.sum(F.col("excess") - share * F.col("own")).alias("residual"),
     )
-    share = F.col("a.shipments") / F.col("weight")
-    on_diagonal = F.col("a.state") == F.col("b.state")
-    entries = (
-        sellers.withColumn("a", F.explode("cells"))
-        .withColumn("b", F.explode("cells"))
-        .groupBy(F.col("a.state").alias("equation"), F.col("b.state").alias("unknown"))
-        .agg(
-            F.sum((on_diagonal.cast("int") - share) * F.col("b.shipments")).alias("coefficient"),
-            F.sum(F.when(on_diagonal, F.col("a.excess") - share * F.col("excess")).otherwise(0.0)).alias("target"),
-        )
-        .collect()
-    )
-    index = {state: place for place, state in enumerate(sorted({entry.equation for entry in entries}))}
-    matrix, targets = penalty * np.eye(len(index)), np.zeros(len(index))
-    for entry in entries:
-        matrix[index[entry.equation], index[entry.unknown]] += entry.coefficient
-        targets[index[entry.equation]] += entry.target
-    effects = pa.table({STATE: pa.array(list(index), pa.string()), "effect": np.linalg.solve(matrix, targets)})
-    return cells.sparkSession.createDataFrame(effects)
-
-
-def _refit(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The state effects, for any number of states, by fitting sellers and states in turn.
-
-    Moving all states up and all sellers down changes no error, so the fit would only creep in that direction. Each
-    pass therefore also makes the best such move, after which both sets of effects have the same sum.
-    """
-    states = cells.select(STATE).distinct().withColumn("effect", F.lit(0.0))
-    while True:
-        sellers = materialize(_best_effects(cells, SELLER, states, STATE, penalty))
-        refitted = materialize(_best_effects(cells, STATE, sellers, SELLER, penalty))
-        shift = sellers.select("effect").union(refitted.select(-F.col("effect"))).agg(F.avg("effect")).first()[0]
-        before = states.select(STATE, F.col("effect").alias("before"))
-        states = refitted.select(STATE, (F.col("effect") + shift).alias("effect"))
-        if states.join(before, STATE).where(F.abs(F.col("effect") - F.col("before")) > tolerance).isEmpty():
-            return states
+    states = materialize(states.withColumns(dict.fromkeys(("effect", "direction"), F.lit(0.0))))
+
+    scaled, previous = residual / F.col("diagonal"), 1.0
+    for _ in range(2 * count + 10):
+        squared_error, progress = states.agg(F.sum(residual**2), F.sum(residual * scaled)).first()
+        # No eigenvalue of the equations lies below the penalty, so the residual bounds the error.
+        if (squared_error or 0.0) <= (penalty * tolerance) ** 2:
+            return states.select(STATE, "effect")
+        states = states.withColumn("direction", scaled + progress / previous * direction)
+        states = _with_response(states, cells, penalty)
+        step = progress / states.agg(F.sum(direction * F.col("response"))).first()[0]
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("response")}
+        states, previous = states.withColumns(moved).drop("response"), progress
+    raise ArithmeticError(f"The effects of the states did not settle within {tolerance}.")
+
+
+def _with_response(states: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add how each state's equation responds to ``direction``, after the sellers have absorbed what they can."""
+    direction = F.col("direction")
+    pushed = balanced_join(cells, states.select(STATE, direction), STATE)
+    absorbed = pushed.groupBy(SELLER).agg(F.sum(F.col("share") * direction).alias("absorbed"))
+    left_over = F.sum(F.col("shipments") * (direction - F.col("absorbed"))).alias("left_over")
+    responses = balanced_join(pushed, absorbed, SELLER).groupBy(STATE).agg(left_over)
+    response = (F.col("left_over") + penalty * direction).alias("response")
+    return store(states.join(responses, STATE).select(*states.columns, response))
 
 
 def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Predicting, at purchase time, how long an order will take and whether it will be late.
 
-One model serves both questions. The logarithm of the delivery time is a linear function of a few numbers (promise,
-freight, weight, distance) plus an effect each for the destination, the route and the seller. The effects are shrunk
-group means, kept in tables and joined, so the number of sellers does not limit the model.
+One model serves both questions. An order consists of one parcel per seller. The logarithm of a parcel's delivery time
+is a linear function of a few numbers (promise, items, freight, weight, distance) plus an effect each for the
+destination, the route and the seller, and an order takes the mean over its parcels. The effects are shrunk group
+means, kept in tables and joined, so the number of sellers does not limit the model.
 """
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,17 +21,16 @@ from tallyhouse.functions.geography import great_circle_km
 from tallyhouse.functions.times import days_between
 from tallyhouse.ml.holdout import HOLDOUT_START, is_before
 from tallyhouse.models.entities import STATE, dated_orders
-from tallyhouse.operators.dedup import least_row
 from tallyhouse.operators.frames import having
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, salted_left_join
 from tallyhouse.sources.schemas import CUSTOMERS, DELIVERED, GEOLOCATION, ITEMS, PRODUCTS, PROMISED, PURCHASED, SELLERS
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
-# Groups that have an effect, from coarse to fine, each with the number of orders at which its own mean counts half.
+# Groups that have an effect, from coarse to fine, each with the number of parcels at which its own mean counts half.
 _EFFECTS = {(STATE,): 10, ("seller_state", STATE): 30, ("seller_id",): 3}
-_LONGEST_DAYS = 3650.0
+_ORDER_COLUMNS = ("order_id", "promised_days", "delivery_days", "is_late", "log_days", "is_held_out")
 
 
 def _log_of(amount: Column) -> Column:
@@ -37,27 +38,34 @@ def _log_of(amount: Column) -> Column:
     return F.when((amount >= 0) & (amount < float("inf")), F.log1p(amount))
 
 
-def order_features(sources: Sources, holdout_start: date, places: DataFrame | None = None) -> DataFrame:
-    """One row per dated order: what is known at purchase, its outcome, and ``log_days`` if it may be learned from.
+def parcel_features(sources: Sources, holdout_start: date, places: DataFrame | None = None) -> DataFrame:
+    """One row per parcel: what is known at purchase, the order's outcome, and ``log_days`` if it may be learned from.
 
-    An order is described by its first item. Its status and its later times take no part in ``features``.
+    An order without items is one empty parcel. Its status and its later times take no part in ``features``.
     """
     seller_zip, customer_zip = "seller_zip_code_prefix", "customer_zip_code_prefix"
     sellers = sources.unique(SELLERS, seller_zip, "seller_state")
     customers = sources.unique(CUSTOMERS, customer_zip, STATE)
     log_promise = _log_of(days_between(PURCHASED, PROMISED))
-    numbers = [log_promise, _log_of(F.col("freight_value")), _log_of(F.col("product_weight_g"))]
+    numbers = [log_promise, *[_log_of(F.col(name)) for name in ("items", "freight_per_item", "weight_per_item")]]
     if places is not None:
         sellers = with_place(sellers, places, seller_zip, "origin")
         customers = with_place(customers, places, customer_zip, "destination")
         numbers.append(_log_of(great_circle_km(F.col("origin"), F.col("destination")) / 500))
 
-    item_columns = ["order_item_id", "seller_id", "product_id", "freight_value"]
-    first_items = least_row(sources.raw(ITEMS, "order_id"), ["order_id"], item_columns)
-    orders = dated_orders(sources, "customer_id", DELIVERED, PROMISED).join(first_items, "order_id", "left")
-    orders = balanced_join(orders, customers, "customer_id", "left")
+    items = sources.unique(ITEMS, "product_id", "seller_id", "freight_value")
+    parcels = (
+        balanced_join(items, sources.unique(PRODUCTS, "product_weight_g"), "product_id", "left")
+        .groupBy("order_id", "seller_id")
+        .agg(
+            F.count("*").alias("items"),
+            F.avg("freight_value").alias("freight_per_item"),
+            F.avg("product_weight_g").alias("weight_per_item"),
+        )
+    )
+    orders = balanced_join(dated_orders(sources, "customer_id", DELIVERED, PROMISED), customers, "customer_id", "left")
+    orders = salted_left_join(orders, materialize(parcels), "order_id", ["seller_id"])
     orders = balanced_join(orders, sellers, "seller_id", "left")
-    orders = balanced_join(orders, sources.unique(PRODUCTS, "product_weight_g"), "product_id", "left")
 
     days = days_between(PURCHASED, DELIVERED)
     is_known = is_before(PURCHASED, holdout_start) & is_before(DELIVERED, holdout_start)
@@ -76,31 +84,31 @@ def order_features(sources: Sources, holdout_start: date, places: DataFrame | No
     )
 
 
-def with_expected_log_days(orders: DataFrame) -> DataFrame:
-    """Fit the model to the orders that have ``log_days``, and add its value for every order as ``expected``.
+def expected_log_days(parcels: DataFrame) -> DataFrame:
+    """Fit the model to the parcels that have ``log_days``, and give every order its value as ``expected``.
 
     With nothing to learn from, the promise is taken at its word.
     """
-    orders = materialize(orders).withColumn("features", array_to_vector("features"))
-    training = having(orders, "log_days")
+    parcels = materialize(parcels).withColumn("features", array_to_vector("features"))
+    training = having(parcels, "log_days")
     if training.isEmpty():
-        return orders.withColumn("expected", F.coalesce(_log_of(F.col("promised_days")), F.lit(0.0)))
-
-    regression = LinearRegression(labelCol="log_days", predictionCol="expected", regParam=1e-3, solver="normal")
-    orders = regression.fit(training).transform(orders)
-    for group, prior_orders in _EFFECTS.items():
-        orders = _with_group_effect(orders, group, prior_orders)
-    return orders
+        parcels = parcels.withColumn("expected", F.coalesce(_log_of(F.col("promised_days")), F.lit(0.0)))
+    else:
+        regression = LinearRegression(labelCol="log_days", predictionCol="expected", regParam=1e-3, solver="normal")
+        parcels = regression.fit(training).transform(parcels)
+        for group, prior_parcels in _EFFECTS.items():
+            parcels = _with_group_effect(parcels, group, prior_parcels)
+    return parcels.groupBy(*_ORDER_COLUMNS).agg(F.avg("expected").alias("expected"))
 
 
-def _with_group_effect(orders: DataFrame, group: Sequence[str], prior_orders: int) -> DataFrame:
-    """Move ``expected`` by the group's shrunk mean error. An order's own error is left out, as for a new order."""
+def _with_group_effect(parcels: DataFrame, group: Sequence[str], prior_parcels: int) -> DataFrame:
+    """Move ``expected`` by the group's shrunk mean error. A parcel's own error is left out, as for a new one."""
     error = F.col("log_days") - F.col("expected")
-    errors = store(orders.groupBy(*group).agg(F.sum(error).alias("error_sum"), F.count(error).alias("errors")))
+    errors = store(parcels.groupBy(*group).agg(F.sum(error).alias("error_sum"), F.count(error).alias("errors")))
     others = F.col("errors") - error.isNotNull().cast("int")
-    effect = (F.col("error_sum") - F.coalesce(error, F.lit(0.0))) / (others + prior_orders)
+    effect = (F.col("error_sum") - F.coalesce(error, F.lit(0.0))) / (others + prior_parcels)
     return (
-        balanced_join(orders, errors, group, "left")
+        balanced_join(parcels, errors, group, "left")
         .withColumn("expected", F.col("expected") + F.coalesce(effect, F.lit(0.0)))
         .drop("error_sum", "errors")
     )
@@ -108,9 +116,9 @@ def _with_group_effect(orders: DataFrame, group: Sequence[str], prior_orders: in
 
 def predict_delivery_days(sources: Sources, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The median delivery time to expect for every order from ``holdout_start`` on, beside the real one."""
-    orders = order_features(sources, holdout_start, zip_places(sources.raw(GEOLOCATION)))
-    days = F.least(F.greatest(F.expm1("expected"), F.lit(0.0)), F.lit(_LONGEST_DAYS)).alias("predicted_days")
-    return with_expected_log_days(orders).where("is_held_out").select("order_id", "delivery_days", days)
+    orders = parcel_features(sources, holdout_start, zip_places(sources.raw(GEOLOCATION)))
+    days = F.least(F.greatest(F.expm1("expected"), F.lit(0.0)), F.lit(sys.float_info.max)).alias("predicted_days")
+    return expected_log_days(orders).where("is_held_out").select("order_id", "delivery_days", days)
 
 
 def predict_lateness(sources: Sources, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -118,7 +126,7 @@ def predict_lateness(sources: Sources, holdout_start: date = HOLDOUT_START) -> D
 
     A logistic curve turns the margin between expected and promised time into a probability.
     """
-    orders = with_expected_log_days(having(order_features(sources, holdout_start), "promised_days"))
+    orders = expected_log_days(having(parcel_features(sources, holdout_start), "promised_days"))
     margin = F.col("expected") - F.log1p(F.greatest("promised_days", F.lit(0.0)))
     label = F.when(F.isnotnull("log_days"), F.col("is_late").cast("double"))
     orders = orders.select("order_id", "is_late", "is_held_out", margin.alias("margin"), label.alias("label"))

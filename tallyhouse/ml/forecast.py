@@ -2,18 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.models.entities import STATE, orders_by
 from tallyhouse.sources.schemas import PURCHASED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
 
+HALF_LIFE_DAYS = 60.0
 
-def forecast_orders(orders: DataFrame, horizon: int = 28, history: int = 182) -> DataFrame:
-    """Forecast the last ``horizon`` days of every state from the ``history`` days before, beside the real counts.
+
+def forecast_orders(orders: DataFrame, horizon: int = 28, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast the last ``horizon`` days of every state from all days before, beside the real counts.
+
+    The weight of a day halves with every ``half_life`` days of its age.
 
     Small states are too noisy to show a rhythm of their own. Trend and weekday factors are therefore fitted to the
     total of all states, and each state gets its recent share of that forecast. Below, ``step`` counts days from the
@@ -22,16 +25,17 @@ def forecast_orders(orders: DataFrame, horizon: int = 28, history: int = 182) ->
     daily = materialize(orders.groupBy(STATE, F.to_date(PURCHASED).alias("day")).agg(F.count("*").alias("orders")))
     first_day, last_day = daily.agg(F.min("day"), F.max("day")).first()
     start = (last_day or date.max) - timedelta(days=horizon - 1)
-    history = max(1, min(history, (start - (first_day or start)).days))
+    history = max(1, (start - (first_day or start)).days)
     daily = daily.withColumn("step", F.datediff("day", F.lit(start)))
     earlier = daily.where("step < 0")
+    weight = F.pow(F.lit(2.0), F.col("step") / half_life)
 
     shares = (
         earlier.groupBy(STATE)
-        .agg(sum_or_zero(F.when(F.col("step") >= -history, F.col("orders"))).alias("recent"))
+        .agg(F.sum(weight * F.col("orders")).alias("recent"))
         .select(STATE, F.try_divide("recent", F.sum("recent").over(Window.partitionBy())).alias("share"))
     )
-    level, slope, factors = _fit_total(earlier, history)
+    level, slope, factors = _fit_total(earlier, history, weight)
     step = F.col("step")
     total = F.greatest(level + slope * step, F.lit(0.0)) * F.get(F.lit(factors), step % 7)
     return (
@@ -46,23 +50,30 @@ def forecast_orders(orders: DataFrame, horizon: int = 28, history: int = 182) ->
     )
 
 
-def _fit_total(earlier: DataFrame, history: int) -> tuple[float, float, list[float]]:
+def _fit_total(earlier: DataFrame, history: int, weight: Column) -> tuple[float, float, list[float]]:
     """Level at step 0, slope per day and seven factors by ``step % 7``, for the orders of all states together."""
     calendar = earlier.sparkSession.range(-history, 0, numPartitions=1).toDF("step")
     totals = calendar.join(earlier.groupBy("step").agg(F.sum("orders").alias("orders")), "step", "left").fillna(0)
 
-    weekday = Window.partitionBy("weekday")
-    # Sale days say nothing about the weeks to come, so they are cut down to a busy ordinary day.
-    usual = F.least("orders", 1.5 * F.median("orders").over(weekday) + 3)
-    factor = F.try_divide(F.avg("usual").over(weekday), F.avg("usual").over(Window.partitionBy()))
+    def mean(value: Column, among: WindowSpec) -> Column:
+        return F.try_divide(F.sum(weight * value).over(among), F.sum(F.when(value.isNotNull(), weight)).over(among))
+
+    weekday, all_days = Window.partitionBy("weekday"), Window.partitionBy()
+    # Sale days say nothing about the weeks to come, so they are cut down to a busy ordinary day of their time.
+    ordinary = F.percentile("orders", 0.5).over(weekday.orderBy("step").rowsBetween(-6, 6))
     adjusted = F.try_divide("usual", "factor")
+    step = F.when(adjusted.isNotNull(), F.col("step"))
+    offset = step - F.col("mean_step")
+    slope = F.coalesce(F.try_divide(F.sum(weight * offset * F.col("excess")), F.sum(weight * offset**2)), F.lit(0.0))
     fit = (
         totals.withColumn("weekday", F.pmod("step", F.lit(7)))
-        .withColumn("usual", usual)
-        .withColumn("factor", factor)
+        .withColumn("usual", F.least("orders", 1.5 * ordinary + 3))
+        .withColumn("factor", F.try_divide(mean(F.col("usual"), weekday), mean(F.col("usual"), all_days)))
+        .withColumns({"mean_step": mean(step, all_days), "mean_level": mean(adjusted, all_days)})
+        .withColumn("excess", F.round(adjusted - F.col("mean_level"), 9))
         .agg(
-            F.coalesce(F.regr_intercept(adjusted, "step"), F.avg(adjusted), F.lit(0.0)).alias("level"),
-            F.coalesce(F.regr_slope(adjusted, "step"), F.lit(0.0)).alias("slope"),
+            F.coalesce(F.max("mean_level") - slope * F.max("mean_step"), F.lit(0.0)),
+            slope,
             *[F.max(F.when(F.col("weekday") == day, F.col("factor"))) for day in range(7)],
         )
     )
@@ -70,6 +81,8 @@ def _fit_total(earlier: DataFrame, history: int) -> tuple[float, float, list[flo
     return level, slope, [1.0 if factor is None else factor for factor in factors]
 
 
-def daily_order_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+def daily_order_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 28, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecast the last four weeks of daily orders per state from the time before, to test it against what happened."""
-    return forecast_orders(orders_by(Sources.from_parquet(spark, data_dir), STATE), horizon)
+    return forecast_orders(orders_by(Sources.from_parquet(spark, data_dir), STATE), horizon, half_life)

@@ -1,7 +1,7 @@
 """The recurring complaints in low-scoring comments, and the categories that they weigh on."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyhouse.operators.frames import having
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import DOUBLE, INT, ITEMS, LONG, PRODUCTS, REVIEWS, TEXT, schema_of
 from tallyhouse.sources.tables import Sources
+from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
 TOPICS_SCHEMA = schema_of(
@@ -24,13 +25,15 @@ TOPICS_SCHEMA = schema_of(
     overall_share=DOUBLE,
     lift=DOUBLE,
 )
+HASHED_FEATURES = 1 << 15
 _CATEGORY = "product_category_name"
+_TOP_WORDS = 10
 
 
-def complaint_vocabulary(comments: DataFrame, size: int = 20_000, min_comments: int = 3) -> list[str]:
-    """The commonest words that are at least twice as likely in a low-scoring comment as in another.
+def telling_words(comments: DataFrame, min_comments: int = 3) -> DataFrame:
+    """Every recurring ``word`` that is at least twice as likely in a low-scoring comment as in another.
 
-    This removes stop words and neutral remarks in any language, without a word list.
+    This removes stop words and neutral remarks in any language, without a word list. ``low`` counts its complaints.
     """
     low, other = comments.agg(F.count_if("is_low"), F.count_if(~F.col("is_low"))).first()
     counts = (
@@ -39,41 +42,61 @@ def complaint_vocabulary(comments: DataFrame, size: int = 20_000, min_comments:
         .agg(F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("other"))
     )
     is_telling = F.col("low") / max(low, 1) >= 2 * F.col("other") / max(other, 1)
-    telling = counts.where((F.col("low") >= min_comments) & is_telling)
-    return [row.word for row in telling.orderBy(F.desc("low"), "word").limit(size).collect()]
+    return store(counts.where((F.col("low") >= min_comments) & is_telling).select("word", "low"))
 
 
-def complaint_topics(sources: Sources, topics: int = 5, passes: int = 20, seed: int = 7) -> DataFrame:
+def complaint_topics(
+    sources: Sources, topics: int = 5, passes: int = 20, seed: int = 7, features: int = HASHED_FEATURES
+) -> DataFrame:
     """One row per topic and category: the topic's share of that category's complaints, against its overall share.
 
-    Topics come from latent Dirichlet allocation over all low-scoring comments. A complaint counts in every category
-    of its order, and under a null category if the order has none.
+    Topics come from latent Dirichlet allocation over all low-scoring comments, whose telling words, however many, are
+    hashed into ``features`` columns. Complaints without such a word make up a null topic, so the shares of a category
+    add up to 1. A complaint counts in every category of its order, and under a null category if the order has none.
     """
     reviews = having(sources.unique(REVIEWS, "review_score", MESSAGE), MESSAGE)
     used_words = F.array_distinct(words(MESSAGE)).alias("words")
-    comments = materialize(reviews.select("order_id", is_low_score().alias("is_low"), used_words))
-    vocabulary = complaint_vocabulary(comments)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], TOPICS_SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    complaints = counter.transform(comments.where("is_low"))
-    model = LDA(
-        k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01
-    ).fit(complaints)
-    top_words = [" ".join(vocabulary[i] for i in row.termIndices) for row in model.describeTopics(10).collect()]
-
-    mixtures = model.transform(complaints).select("order_id", vector_to_array("topicDistribution").alias("mixture"))
-    mixtures = materialize(mixtures.where(F.array_max("mixture") > 0))
-    shares = F.array(*[F.avg(F.col("mixture")[topic]) for topic in range(topics)])
-    overall = mixtures.agg(shares).first()[0]
+    comments = materialize(reviews.select(*REVIEWS.key, is_low_score().alias("is_low"), used_words))
+    telling = telling_words(comments)
+    uses = comments.where("is_low").select(*REVIEWS.key, F.explode_outer("words").alias("word"))
+    terms = F.collect_list(F.when(F.isnotnull("low"), F.xxhash64("word"))).alias("terms")
+    complaints = materialize(balanced_join(uses, telling, "word", "left").groupBy(*REVIEWS.key).agg(terms))
+
+    if telling.isEmpty():
+        names, mixtures = [], complaints.withColumn("mixture", F.array())
+    else:
+        complaints = HashingTF(inputCol="terms", outputCol="features", numFeatures=features).transform(complaints)
+        lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01)
+        model = lda.fit(complaints)
+        names = _top_words(model, telling)
+        mixtures = model.transform(complaints).withColumn("mixture", vector_to_array("topicDistribution"))
+    with_null_topic = F.concat("mixture", F.array((F.size("terms") == 0).cast("double")))
+    return _shares(materialize(mixtures.select("order_id", with_null_topic.alias("mixture"))), names, sources)
+
+
+def _top_words(model: LDAModel, telling: DataFrame) -> list[str]:
+    """Per topic, its heaviest columns, each named by the commonest word that ``HashingTF`` puts there."""
+    column = F.pmod(F.hash(F.xxhash64("word")), F.lit(model.vocabSize())).alias("column")
+    named = telling.groupBy(column).agg(F.max_by("word", F.struct("low", "word")).alias("word"))
+    heaviest = model.describeTopics(_TOP_WORDS).select("topic", F.posexplode("termIndices").alias("place", "column"))
+    found = sorted(heaviest.join(named, "column").select("topic", "place", "word").collect())
+    return [" ".join(row.word for row in found if row.topic == topic) for topic in range(model.getK())]
+
+
+def _shares(mixtures: DataFrame, names: list[str], sources: Sources) -> DataFrame:
+    shares = F.array(*[F.avg(F.col("mixture")[place]) for place in range(len(names) + 1)])
+    overall = F.lit(mixtures.agg(shares).first()[0]).cast("array<double>")
+    place = F.col("place")
     return (
         balanced_join(mixtures, _order_categories(sources), "order_id", "left")
         .groupBy(_CATEGORY)
         .agg(F.count("*").alias("complaints"), shares.alias("shares"))
-        .select("*", F.posexplode("shares").alias("topic", "topic_share"))
-        .withColumns({"top_words": F.get(F.lit(top_words), "topic"), "overall_share": F.get(F.lit(overall), "topic")})
-        .withColumn("lift", F.try_divide("topic_share", "overall_share"))
+        .select("*", F.posexplode("shares").alias("place", "topic_share"))
+        .withColumn("topic", F.when(place < len(names), place))
+        .withColumn("top_words", F.get(F.lit(names).cast("array<string>"), place))
+        .withColumn("overall_share", F.get(overall, place))
+        .where("overall_share > 0")
+        .withColumn("lift", F.col("topic_share") / F.col("overall_share"))
         .select(TOPICS_SCHEMA.names)
     )
 
@@ -84,6 +107,8 @@ def _order_categories(sources: Sources) -> DataFrame:
     return balanced_join(items, products, "product_id").select("order_id", _CATEGORY).distinct()
 
 
-def review_complaint_topics(spark: SparkSession, data_dir: str, topics: int = 5) -> DataFrame:
+def review_complaint_topics(
+    spark: SparkSession, data_dir: str, topics: int = 5, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Discover what unhappy customers complain about, and which complaints are typical of which category."""
-    return complaint_topics(Sources.from_parquet(spark, data_dir), topics)
+    return complaint_topics(Sources.from_parquet(spark, data_dir), topics, features=features)

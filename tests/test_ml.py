@@ -18,10 +18,11 @@ from tallyhouse.ml.holdout import HOLDOUT_START, is_before
 from tallyhouse.ml.recommendations import PRIOR_SALES, recommend
 from tallyhouse.ml.segments import segment_buyers
 from tallyhouse.ml.sentiment import score_comments
+from tallyhouse.ml.topics import complaint_topics
 from tallyhouse.models.fact import read_fact
 from tallyhouse.sources.schemas import APPROVED, DELIVERED, ITEMS, ORDERS, PRODUCTS, PURCHASED, REVIEWS, SHIPPED
 from tallyhouse.sources.tables import Sources
-from tests.made_up import at, item
+from tests.made_up import at, item, order
 from tests.support import assert_same_rows, defined_rows, frame, query, write_tables
 
 
@@ -80,6 +81,16 @@ def test_predictions_exist_with_one_or_no_order_to_learn_from(spark, five_orders
     assert len(predictions) == scored and np.isfinite(predictions).all()
 
 
+def test_a_second_item_moves_the_estimate_of_just_its_order(spark, awkward_dir):
+    sources = Sources.from_parquet(spark, awkward_dir)
+    orders = [order(name, "c1", "created", "2018-09-01", None, "2018-09-09") for name in ("one", "same", "two")]
+    items = [*(item(row[0], 1, "p1") for row in orders), item("two", 2, "p2", "s2", freight=90.0)]
+    added = {ORDERS: orders, ITEMS: items}
+    sources = sources.replacing({t: sources.raw(t).union(frame(spark, t.schema, rows)) for t, rows in added.items()})
+    days = {row.order_id: row.predicted_days for row in predict_delivery_days(sources).collect()}
+    assert days["one"] == pytest.approx(days["same"]) and days["one"] != pytest.approx(days["two"])
+
+
 def test_unhappy_comments_get_the_higher_probabilities(spark, sample):
     comments = JOBS["review_text_sentiment"](spark, sample).toPandas()
     assert comments.low_probability.between(0, 1).all()
@@ -154,6 +165,13 @@ def test_the_forecast_follows_the_weekly_rhythm_and_ignores_its_test_period(spar
     assert_same_rows(forecast, [("SP", day.date(), 50, 2.0 if day.weekday() >= 5 else 6.0) for day in days[56:]])
 
 
+def test_a_state_that_has_long_been_quiet_keeps_a_small_share(spark):
+    days = [at("2017-01-01") + timedelta(n) for n in range(400)]
+    rows = [("SP", day) for day in days] + [("AC", days[0])]
+    forecast = forecast_orders(frame(spark, f"customer_state string, {PURCHASED} timestamp_ntz", rows))
+    assert forecast.where("customer_state = 'AC' AND forecast_orders > 0 AND forecast_orders < 0.001").count() == 28
+
+
 def test_recommendations_beat_the_best_sellers(spark, sample):
     purchases = """-- uses: customer_orders
         SELECT DISTINCT customer_unique_id, product_id, purchase_date < '2018-06-01'
@@ -198,22 +216,43 @@ def test_reading_only_the_heads_of_lists_equals_scoring_every_product(spark):
     assert_same_rows(recommended, expected)
 
 
-@pytest.mark.parametrize("direct_states", [256, 0], ids=["solved", "refitted"])
-def test_delay_attribution_is_the_ridge_minimum(spark, data_root, direct_states):
+def test_delay_attribution_is_the_ridge_minimum(spark, data_root):
     folder = str(data_root / "sf0.001")
     shipments = """-- uses: fct_orders
         SELECT DISTINCT order_id, seller_id, customer_state, delivery_days FROM fct_orders
         WHERE order_id || seller_id || customer_state || delivery_days IS NOT NULL"""
     shipments = pd.DataFrame(query(folder, shipments), columns=["order_id", "seller", "state", "days"])
+    assert_same_rows(attribute_delays(read_fact(spark, folder), tolerance=1e-7), ridge(shipments), tolerance=1e-7)
+
+
+def test_delay_attribution_solves_for_very_many_states(spark):
+    rng = random.Random(3)
+    rows = [(f"o{n}", f"s{rng.randrange(20)}", f"z{n % 400}", n % 400 / 20 + rng.random()) for n in range(4000)]
+    fact = frame(spark, "order_id string, seller_id string, customer_state string, delivery_days double", rows)
+    expected = ridge(pd.DataFrame(rows, columns=["order_id", "seller", "state", "days"]))
+    assert_same_rows(attribute_delays(fact, tolerance=1e-7), expected, tolerance=1e-7)
+
+
+def ridge(shipments: pd.DataFrame) -> list[tuple]:
     design = pd.get_dummies(shipments[["seller", "state"]], dtype=float)
     mean = shipments.days.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (shipments.days - mean))
-    expected = [
+    return [
         (*name.split("_", 1), int(members.sum()), shipments.days[members == 1].mean(), mean + effect)
         for (name, members), effect in zip(design.items(), effects)
     ]
-    result = attribute_delays(read_fact(spark, folder), direct_states=direct_states, tolerance=1e-7)
-    assert_same_rows(result, expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize(("recurring", "unassigned_share"), [(6, 0.25), (0, 1.0)])
+def test_complaints_without_a_telling_word_are_counted_under_no_topic(spark, tmp_path, recurring, unassigned_share):
+    # The comments are made up for the test.
+    comments = ["quebrado"] * recurring + ["inominável", "?!"]
+    reviews = [("r", f"o{number}", 1, None, comment, None, None) for number, comment in enumerate(comments)]
+    sources = Sources.from_parquet(spark, write_tables(tmp_path, {REVIEWS: reviews}))
+    topics = complaint_topics(sources, topics=2, passes=2)
+    unassigned = topics.where("topic IS NULL").select("complaints", "topic_share")
+    assert_same_rows(unassigned, [(len(comments), unassigned_share)])
+    assert_same_rows(topics.agg(F.sum("topic_share")), [(1.0,)])
 
 
 def test_complaint_topics_separate_complaints_and_their_categories(spark, tmp_path):
