@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.schemas import CSV_SOURCES, TEXT, TIME
+from tallyhouse.sources.schemas import CSV_SOURCES, TEXT, TIME, TRANSLATION
 from tallyhouse.sources.tables import Sources
 from tallyhouse.sources.uploads import of_tables, read_landed_files
 
+MAX_LAG_DAYS = 30
+# Sources that change too rarely to be expected at any interval.
+STATIC_SOURCES = (TRANSLATION.name,)
 
-def arrival_record(files: DataFrame) -> DataFrame:
+
+def arrival_record(files: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
     """Per source, when its landed ``files`` came, its longest pause and how far it lags behind the newest source.
 
-    The windows run over at most one row per source and day.
+    Every source gets a row. Unless it is static, it is stale if it has never delivered or lags by more than
+    ``max_lag_days``. The windows run over at most one row per source and day.
     """
     days = (
         of_tables(files, CSV_SOURCES)
@@ -21,15 +27,18 @@ def arrival_record(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"))
         .withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("source_table").orderBy("day"))))
     )
+    expected = files.sparkSession.range(1).select(F.explode(F.lit([table.name for table in CSV_SOURCES])))
+    days = expected.toDF("source_table").join(days, "source_table", "left")
     sources = days.groupBy("source_table").agg(
-        F.sum("files").alias("files"),
-        F.count("*").alias("arrival_days"),
+        sum_or_zero("files").alias("files"),
+        F.count("day").alias("arrival_days"),
         F.min("day").alias("first_arrival"),
         F.max("day").alias("last_arrival"),
         F.max("gap").alias("longest_gap_days"),
     )
     days_behind = F.datediff(F.max("last_arrival").over(Window.partitionBy()), "last_arrival")
-    is_stale = F.coalesce(F.col("days_behind") > F.col("longest_gap_days"), F.lit(False))
+    is_silent = F.isnull("days_behind") | (F.col("days_behind") > max_lag_days)
+    is_stale = is_silent & ~F.col("source_table").isin(*STATIC_SOURCES)
     return sources.withColumn("days_behind", days_behind).withColumn("is_stale", is_stale)
 
 
@@ -52,9 +61,9 @@ def _profile(column: StructField) -> str:
         min({time}) AS earliest, max({time}) AS latest)"""
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the sources that have been silent for longer than ever before, while others still deliver files."""
-    return arrival_record(read_landed_files(spark, data_dir))
+def source_freshness(spark: SparkSession, data_dir: str, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
+    """Flag the sources that have never delivered, or not within ``max_lag_days`` of the newest file of any source."""
+    return arrival_record(read_landed_files(spark, data_dir), max_lag_days)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.functions.money import comparable
 from tallyhouse.models.build import MARTS
 from tallyhouse.models.enriched import CATEGORY
 from tallyhouse.models.fact import read_fact
-from tallyhouse.models.marts import MART_INPUT, category_mart, delivery_mart, monthly_mart, payment_mart
+from tallyhouse.models.marts import MART_INPUT, PURCHASE_MONTH, category_mart, delivery_mart, monthly_mart, payment_mart
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.storage.parquet import store
@@ -32,7 +32,39 @@ def headline_figures(monthly: DataFrame, delivery: DataFrame) -> DataFrame:
     """One row of totals and plain means, in which every month and every state weighs the same."""
     months = monthly.select("total_orders", "total_revenue", "avg_order_item_value")
     states = delivery.select("avg_delivery_days", "on_time_rate")
-    return union_all([months, states]).agg(
+    return _headline(union_all([months, states]))
+
+
+def headline_figures_of_fact(fact: DataFrame) -> DataFrame:
+    """The :func:`headline_figures` in one pass over the fact, where the two marts would take two.
+
+    An order has one month, state and delivery time, so sums per month and state can be rolled up both ways.
+    """
+    state = F.when(F.isnotnull("delivery_days"), F.col("customer_state")).alias("state")
+    cells = fact.groupBy(*PURCHASE_MONTH, state).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count("*").alias("items"),
+        F.count("total_item_value").alias("valued_items"),
+        F.count_if("is_on_time").alias("on_time_items"),
+        F.sum("total_item_value").alias("revenue"),
+        F.sum("delivery_days").alias("days"),
+    )
+    sums = [F.sum(name).alias(name) for name in cells.columns[len(PURCHASE_MONTH) + 1 :]]
+    rolled_up = cells.groupingSets([PURCHASE_MONTH, ["state"]], *PURCHASE_MONTH, "state")
+    is_month, is_state = F.col("all_states") == 1, F.isnotnull("state")
+    return _headline(
+        rolled_up.agg(F.grouping("state").alias("all_states"), *sums).select(
+            F.when(is_month, F.col("orders")).alias("total_orders"),
+            F.when(is_month, F.col("revenue")).alias("total_revenue"),
+            F.when(is_month, F.try_divide("revenue", "valued_items")).alias("avg_order_item_value"),
+            F.when(is_state, F.col("days") / F.col("items")).alias("avg_delivery_days"),
+            F.when(is_state, F.try_divide("on_time_items", "orders")).alias("on_time_rate"),
+        )
+    )
+
+
+def _headline(months_and_states: DataFrame) -> DataFrame:
+    return months_and_states.agg(
         sum_or_zero("total_orders").alias("total_orders"),
         sum_or_zero("total_revenue").alias("total_revenue"),
         F.avg("avg_order_item_value").alias("avg_item_value"),
@@ -143,8 +175,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline figures: orders, revenue, item value, delivery days and on-time rate."""
-    fact = read_fact(spark, data_dir)
-    return headline_figures(monthly_mart(fact), delivery_mart(fact))
+    return headline_figures_of_fact(read_fact(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,22 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.ml.recommendations import recommend
-from tallyhouse.models.enriched import enrich, skewed_tables
+from tallyhouse.models.crowding import crowded_keys, hot_orders, set_apart
+from tallyhouse.models.enriched import enrich
 from tallyhouse.models.fact import fact_from_sources, fact_table
 from tallyhouse.models.marts import monthly_mart
 from tallyhouse.operators.joins import balanced_join, salted_left_join
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.skew import with_hot_keys
-from tallyhouse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS
+from tallyhouse.quality import checks
+from tallyhouse.sources.schemas import CUSTOMERS, ITEMS, ORDERS, REVIEWS
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.layouts import clustered
 from tallyhouse.storage.parquet import store
-from tests.support import assert_same_rows, defined_rows, session_with
+from tests.made_up import five_orders, item, order
+from tests.support import assert_same_rows, defined_rows, session_with, write_tables
 
 ROWS = 60_000
 
@@ -83,8 +87,64 @@ def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
 
 
 def test_skewed_sources_are_recognized(spark, skewed_dir, data_root):
-    assert skewed_tables(Sources.from_parquet(spark, skewed_dir)) == {ORDERS, ITEMS, CUSTOMERS, PRODUCTS, SELLERS}
-    assert skewed_tables(Sources.from_parquet(spark, str(data_root / "sf0.1"))) == set()
+    skewed, even = (Sources.from_parquet(spark, str(folder)) for folder in (skewed_dir, data_root / "sf0.1"))
+    found = {key: len(values) for key, values in crowded_keys(skewed).items()}
+    assert found == {"order_id": 2, "customer_id": 1, "product_id": 1, "seller_id": 1}
+    assert hot_orders(skewed, ORDERS, ITEMS) == crowded_keys(skewed)["order_id"]
+    assert not any(crowded_keys(even).values()) and not hot_orders(even, ORDERS, ITEMS)
+
+
+def test_only_the_orders_with_a_hot_key_leave_the_plain_plan(spark, skewed_dir):
+    sources = Sources.from_parquet(spark, skewed_dir)
+    calm, apart = set_apart(sources, crowded_keys(sources))
+    assert_same_rows(apart.raw(ORDERS).select("order_id").distinct(), [("bulk",), ("resent",), ("a",), ("b",)])
+    assert calm.raw(ORDERS).count() + apart.raw(ORDERS).count() == sources.raw(ORDERS).count()
+
+
+def test_masses_of_missing_ids_leave_all_other_rows_on_the_plain_plan(cluster, tmp_path, capsys):
+    tables = five_orders()
+    tables[ITEMS] += [item(None, line, None, None) for line in range(3000)]
+    assert not any(crowded_keys(Sources.from_parquet(cluster, write_tables(tmp_path / "items", tables))).values())
+
+    tables[ORDERS] += [order(None, f"c{number % 9}", "created", "2018-03-01") for number in range(3000)]
+    data_dir = write_tables(tmp_path / "orders", tables)
+    sources = Sources.from_parquet(cluster, data_dir)
+    assert crowded_keys(sources)["order_id"] == hot_orders(sources, ORDERS, ITEMS) == {None}
+    for name, rows in [("orders_enriched", enrich(sources)), ("fct_orders", fact_from_sources(sources))]:
+        assert plan_of(rows, capsys).count(f"{ITEMS.name}.parquet]") == 1
+        assert_same_rows(rows, defined_rows(data_dir, name))
+
+
+def test_an_order_that_is_hot_only_in_the_product_of_two_tables_is_spread(cluster, tmp_path):
+    tables = five_orders()
+    tables[ORDERS] += [order("both", "c1", f"status {number}", "2018-03-01") for number in range(300)]
+    tables[ITEMS] += [item("both", line, "p1") for line in range(300)]
+    assert largest_task_share(enrich(Sources.from_parquet(cluster, write_tables(tmp_path, tables)))) < 0.1
+
+
+def test_the_headline_figures_scan_the_orders_once(cluster, five_orders_dir, capsys):
+    assert plan_of(JOBS["kpi_summary"](cluster, five_orders_dir), capsys).count(f"{ORDERS.name}.parquet]") == 1
+
+
+def test_reduced_customers_are_not_shuffled_again(cluster, five_orders_dir, capsys):
+    assert len(shuffle_keys(plan_of(JOBS["order_on_time_by_state"](cluster, five_orders_dir), capsys))) == 4
+
+
+def test_the_content_of_uploads_is_not_shuffled(spark, data_root, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"})
+    plan = plan_of(JOBS["csv_scan_orders"](session, str(data_root / "sf0.1")), capsys)
+    assert "BroadcastHashJoin LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_the_quality_report_stores_only_narrow_tables(spark, five_orders_dir, monkeypatch):
+    widths = []
+
+    def measured(rows, *folder):
+        widths.append(len(rows.columns))
+        return store(rows, *folder)
+
+    monkeypatch.setattr(checks, "store", measured)
+    assert checks.quality_report(spark, five_orders_dir).count() == 27 and max(widths) <= 11
 
 
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_to_one_task(cluster):
