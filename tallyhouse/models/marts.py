@@ -8,6 +8,7 @@ from tallyhouse.functions.times import year_month
 from tallyhouse.models.enriched import CATEGORY
 from tallyhouse.models.fact import read_fact
 from tallyhouse.operators.frames import having
+from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.parquet import store
 
 PURCHASE_MONTH = ("order_purchase_year", "order_purchase_month")
@@ -43,6 +44,12 @@ def monthly_mart(fact: DataFrame) -> DataFrame:
     return months.select(*PURCHASE_MONTH, label, *months.columns[len(PURCHASE_MONTH) :])
 
 
+def monthly_mart_table(fact: MonthlyTable, folder: str) -> MonthlyTable:
+    """The monthly mart stored by month like ``fact``, so that it can follow the fact month by month."""
+    schema = monthly_mart(fact.read(months=[])).schema
+    return MonthlyTable(fact.spark, folder, schema, F.make_date(*PURCHASE_MONTH, F.lit(1)))
+
+
 def category_mart(fact: DataFrame) -> DataFrame:
     """One row per English category. Items without one are left out, so revenue falls short of the monthly total."""
     return (

@@ -18,11 +18,16 @@ def month_partition(time: Column | str) -> Column:
 
 
 def by_month(rows: DataFrame, time: Column | str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """One partition per month, in files of even size, sorted so that Parquet statistics can skip by ``sort_by``.
+    """One partition per month, in files of even size, sorted so that Parquet statistics can skip by ``sort_by``."""
+    return by_label(rows, month_partition(time), sort_by)
+
+
+def by_label(rows: DataFrame, label: Column, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Like :func:`by_month`, for partitions that ``label`` names.
 
     Rebalancing, unlike repartitioning, spreads a large month over as many tasks as its size calls for.
     """
-    balanced = rows.withColumn(MONTH, month_partition(time)).hint("rebalance", MONTH)
+    balanced = rows.withColumn(MONTH, label).hint("rebalance", MONTH)
     return balanced.sortWithinPartitions(MONTH, *sort_by).write.partitionBy(MONTH)
 
 

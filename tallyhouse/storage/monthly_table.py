@@ -5,11 +5,11 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.storage.layouts import MONTH, by_month, month_partition
+from tallyhouse.storage.layouts import MONTH, by_label, month_partition
 from tallyhouse.storage.parquet import require_replaceable
 from tallyhouse.storage.paths import OwnFolder, SharedPath
 
@@ -38,7 +38,7 @@ class MonthlyTable:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._time = time
+        self._label = month_partition(time)
         self._sort_by = sort_by
         self._root = SharedPath(spark, folder)
 
@@ -50,7 +50,7 @@ class MonthlyTable:
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to; the calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(month_partition(self._time)).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._label).distinct().collect())
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of ``months``; no other partition is then listed or opened."""
@@ -60,7 +60,7 @@ class MonthlyTable:
             return self._scan(*map(self._partition, wanted))
         pending = self._scan(stopped.rows)
         if months is not None:
-            pending = pending.where(month_partition(self._time).isin(list(months)))
+            pending = pending.where(self._label.isin(list(months)))
         return self._scan(*[self._partition(month) for month in wanted if month not in stopped.months]).union(pending)
 
     def replace(self, rows: DataFrame) -> None:
@@ -97,8 +97,8 @@ class MonthlyTable:
         ``since`` never match; without it the search reads the key columns of the whole table.
         """
         self.recover()
-        if change_id and self._receipt(change_id).exists():
-            return json.loads(self._receipt(change_id).read_text())
+        if change_id and (months := self.months_changed_by(change_id)) is not None:
+            return months
         if change_id and self._is_first(change_id):
             # There is nothing to protect yet, so a backfill is written once. A replay overwrites the same months.
             self._overwrite(revise(self._scan()), "dynamic")
@@ -123,10 +123,12 @@ class MonthlyTable:
         kept = self.read(set(self.months()).difference(held)).union(self._matching(held, keys, "left_anti"))
         return kept.union(revise(self._matching(held, keys)).select(*self.schema.names))
 
-    def changes(self) -> list[str]:
-        """The ids of the merges that :meth:`read` reflects."""
+    def months_changed_by(self, change_id: str) -> list[str] | None:
+        """The months that this merge rewrote, or ``None`` if :meth:`read` does not reflect it."""
+        if self._receipt(change_id).exists():
+            return json.loads(self._receipt(change_id).read_text())
         stopped = self._stopped_merge()
-        return (self._root / "_applied").names() + ([stopped.change_id] if stopped else [])
+        return stopped.months if stopped and stopped.change_id == change_id else None
 
     def recover(self) -> None:
         """Finish a stopped merge, if there is one. Every change of the table begins with this."""
@@ -149,12 +151,15 @@ class MonthlyTable:
         return self._commit(folder, _Change(folder.name, months, f"{folder}/rows"))
 
     def _months_holding(self, keys: DataFrame, since: str) -> list[str]:
-        if not (searched := self.months(since)):
+        if not (searched := self._able_to_hold(keys, self.months(since))):
             return []
-        places = self.read(searched).select(*keys.columns, month_partition(self._time).alias(MONTH))
-        found = null_safe_join(without_hot_copies(places, keys.columns[0]), keys, keys.columns, "left_semi")
+        places = self.read(searched).select(*keys.columns, self._label.alias(MONTH))
+        found = null_safe_join(places, keys, keys.columns, "left_semi")
         return sorted(month for (month,) in found.select(MONTH).distinct().collect())
 
+    def _able_to_hold(self, keys: DataFrame, months: list[str]) -> list[str]:
+        return months
+
     def _matching(self, months: Collection[str], keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return null_safe_join(self.read(months), keys, keys.columns, how)
 
@@ -206,4 +211,25 @@ class MonthlyTable:
         self._writer(rows).option("partitionOverwriteMode", partitions).parquet(self.folder, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return by_month(rows.select(*self.schema.names), self._time, self._sort_by)
+        return by_label(rows.select(*self.schema.names), self._label, self._sort_by)
+
+
+class KeyedMonthlyTable(MonthlyTable):
+    """For merges by a ``key`` that says nothing about the month: every month is divided by the key's hash.
+
+    A merge searches only the buckets of its keys, and rewrites only the months in which it finds or puts them. The
+    partitions are named like ``2018-01_3of8``, and a stored table keeps its number of buckets.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, time: Column | str, key: Sequence[str], buckets: int
+    ):
+        super().__init__(spark, folder, schema, time, key)
+        if not all(month.endswith(f"of{buckets}") for month in self.months()):
+            raise ValueError(f"{folder} was not written with {buckets} buckets.")
+        self._bucket = F.format_string(f"_%dof{buckets}", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+        self._label = F.concat(self._label, self._bucket)
+
+    def _able_to_hold(self, keys: DataFrame, months: list[str]) -> list[str]:
+        buckets = tuple(bucket for (bucket,) in keys.select(self._bucket).distinct().collect())
+        return [month for month in months if month.endswith(buckets)]

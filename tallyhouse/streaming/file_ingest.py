@@ -7,45 +7,59 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import CSV_SOURCES, LONG, TEXT, TIME, UPLOADS, Table, schema_of
 from tallyhouse.sources.uploads import file_records, first_uploads, of_tables, stage_records, typed_rows
+from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.parquet import read_or_empty, store
-from tallyhouse.storage.paths import OwnFolder, SharedPath
+from tallyhouse.storage.paths import OwnFolder
 from tallyhouse.storage.scratch import shared_folder
 from tallyhouse.streaming.runner import StreamJob, read_stream
 
-_LEDGER = schema_of(upload_id=LONG, file_name=TEXT, source_table=TEXT, uploaded_at=TIME)
+_LEDGER = schema_of(upload_id=LONG, file_name=TEXT, source_table=TEXT, uploaded_at=TIME, batch_id=LONG)
 
 
 class FileIngest(StreamJob):
     """Appends the records of each file name once, to one typed table per source, and keeps a ledger of the names.
 
-    Every batch writes to folders of its own, so a replay replaces its first attempt instead of adding to it.
+    Every batch writes its records to folders of its own, so a replay replaces its first attempt instead of adding to
+    it. The ledger, which every batch reads, is compacted so that its files stay few.
     """
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        part = f"batch-{batch_id:08d}"
-        known = self.ledger(before=part).select("file_name")
-        claims = store(first_uploads(batch, known).select(_LEDGER.names), f"{self.folder}/ledger/{part}")
+    batches_between_compactions = 32
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._ledger = MonthlyTable(spark, f"{self.folder}/ledger", _LEDGER, "uploaded_at")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id % self.batches_between_compactions == 0:
+            self._ledger.compact(small_files=1)
         staging = OwnFolder(self.spark, shared_folder(self.spark), "tallyhouse")
-        files = of_tables(batch, CSV_SOURCES).join(claims, "upload_id", "left_semi")
-        records = stage_records(file_records(files), str(staging))
+        files = first_uploads(batch, self.names_before(batch_id), f"{staging}/losing")
+        claims = files.withColumn("batch_id", F.lit(batch_id).cast(LONG)).select(_LEDGER.names)
+        claims = store(claims, f"{staging}/claims")
+        self._ledger.append(claims)
+        records = stage_records(file_records(of_tables(files, CSV_SOURCES)), f"{staging}/records")
 
         def append(table: Table) -> None:
-            store(typed_rows(records, table), f"{self.folder}/{table.name}/{part}")
+            store(typed_rows(records, table), self._location(table, batch_id))
 
         arrived = {name for (name,) in of_tables(claims, CSV_SOURCES).select("source_table").distinct().collect()}
         run_together(self.spark, append, [table for table in CSV_SOURCES if table.name in arrived])
         staging.remove()
 
-    def ledger(self, before: str | None = None) -> DataFrame:
-        """The uploads that own a file name, or only those of the batches ``before`` the named one."""
-        folder = SharedPath(self.spark, f"{self.folder}/ledger")
-        parts = [f"{folder}/{part}" for part in folder.names() if before is None or part < before]
-        return self.spark.read.schema(_LEDGER).parquet(*parts)
+    def names_before(self, batch_id: int) -> DataFrame:
+        """The file names that earlier batches took."""
+        return self._ledger.read().where(F.col("batch_id") < batch_id).select("file_name")
+
+    def ledger(self) -> DataFrame:
+        """The uploads that own a file name, without the copies that a replayed batch leaves."""
+        return self._ledger.read().distinct()
+
+    def table(self, table: Table, batch_id: int | None = None) -> DataFrame:
+        """The ingested rows of one source: all of them, or those of one batch."""
+        return read_or_empty(self.spark, self._location(table, batch_id), table.schema)
 
-    def table(self, table: Table) -> DataFrame:
-        """All ingested rows of one source."""
-        return read_or_empty(self.spark, f"{self.folder}/{table.name}", table.schema)
+    def _location(self, table: Table, batch_id: int | None) -> str:
+        return f"{self.folder}/{table.name}" + ("" if batch_id is None else f"/batch-{batch_id:08d}")
 
     def result(self) -> DataFrame:
         def sizes(table: Table) -> DataFrame:

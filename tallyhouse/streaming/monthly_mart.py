@@ -1,42 +1,77 @@
 """The fact and the monthly mart, kept current from a stream of orders."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.models.crowding import hot_orders
 from tallyhouse.models.fact import FACT_TABLE, fact_from_staging, fact_of_orders, fact_table
-from tallyhouse.models.marts import PURCHASE_MONTH, monthly_mart
-from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.schemas import ORDERS
+from tallyhouse.models.marts import PURCHASE_MONTH, monthly_mart, monthly_mart_table
+from tallyhouse.operators.frames import having, union_all
+from tallyhouse.operators.skew import Keys
+from tallyhouse.sources.schemas import ITEMS, ORDERS, PURCHASED
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.monthly_table import MonthlyTable
+from tallyhouse.storage.paths import SharedPath
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.streaming.runner import StreamJob, read_stream
+from tallyhouse.streaming.runner import read_stream
+from tallyhouse.streaming.upsert import Revision, UpsertJob
 
 
-class MonthlyMart(StreamJob):
+class MonthlyMart(UpsertJob):
     """Enriches arriving orders from the static ``sources`` and lets them compete with the stored fact rows.
 
     The fact's own rule picks the winner, so a resent order may replace its earlier version or move to another
-    month. The mart is recomputed for exactly the months whose fact rows were rewritten.
+    month. A batch is only set aside; the static tables are read when batches are merged. The mart is then recomputed
+    for exactly the months whose fact rows were rewritten.
     """
 
+    reduced_schema = ORDERS.schema
+
     def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
         super().__init__(spark, folder)
         self.sources = sources
-        self.fact = fact_table(spark, f"{self.folder}/{FACT_TABLE}")
-        schema = monthly_mart(self.fact.read(months=[])).schema
-        first_day = F.make_date(*PURCHASE_MONTH, F.lit(1))
-        self.mart = MonthlyTable(spark, f"{self.folder}/agg_monthly_orders", schema, first_day)
+        self.table = fact_table(spark, f"{self.folder}/{FACT_TABLE}")
+        self.mart = monthly_mart_table(self.table, f"{self.folder}/agg_monthly_orders")
+
+    def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return having(batch, PURCHASED)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def revision(self, added: DataFrame) -> Revision:
         def revise(stored: DataFrame) -> DataFrame:
-            return fact_from_staging(union_all([stored, fact_of_orders(batch, self.sources)]))
+            arrived = fact_of_orders(added.select(ORDERS.columns), self.sources, self._hot_in_items)
+            return fact_from_staging(union_all([stored, arrived]))
+
+        return Revision(added.select("order_id"), revise)
+
+    def flush(self) -> None:
+        self._refresh_mart(self._progress()[0])
+        super().flush()
 
-        months = self.fact.merge(batch.select("order_id"), revise, f"batch-{batch_id}")
-        self.mart.replace_months(materialize(monthly_mart(self.fact.read(months))), months)
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        super().catch_up(stream)
+        return self.result()
 
     def result(self) -> DataFrame:
-        return self.mart.read().orderBy(*PURCHASE_MONTH)
+        """The stored mart, or while batches wait, the mart that the whole fact will give with them."""
+        is_current = self._refresh_marker(self._progress()[1]).exists()
+        return (self.mart.read() if is_current else monthly_mart(super().result())).orderBy(*PURCHASE_MONTH)
+
+    @cached_property
+    def _hot_in_items(self) -> Keys:
+        return hot_orders(self.sources, ITEMS)
+
+    def _merge(self, added: DataFrame, last_batch: int) -> None:
+        super()._merge(added, last_batch)
+        self._refresh_mart(last_batch)
+
+    def _refresh_mart(self, last_batch: int) -> None:
+        months, marker = self.table.months_changed_by(f"batch-{last_batch}"), self._refresh_marker(last_batch)
+        if months is not None and not marker.exists():
+            self.mart.replace_months(materialize(monthly_mart(self.table.read(months))), months)
+            marker.create_text()
+
+    def _refresh_marker(self, last_batch: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.mart.folder}/_refreshed/batch-{last_batch}")
 
 
 def stream_monthly_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.dedup import least
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.schemas import ITEMS, LONG, schema_of
-from tallyhouse.storage.monthly_table import MonthlyTable
+from tallyhouse.storage.monthly_table import KeyedMonthlyTable
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.runner import read_stream
-from tallyhouse.streaming.upsert import Revision, UpsertJob
+from tallyhouse.streaming.upsert import KEY_BUCKETS, Revision, UpsertJob
 
 # The fact's order of preference, so that both keep the same row of an item.
 _PREFERENCE = ("product_id", "seller_id", "price", "freight_value", "shipping_limit_date")
@@ -26,10 +26,10 @@ class UniqueOrderItems(UpsertJob):
 
     reduced_schema = StructType(ITEMS.schema.fields + schema_of(copies=LONG).fields)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
         location = f"{self.folder}/order_items"
-        self.table = MonthlyTable(spark, location, self.reduced_schema, "shipping_limit_date", ITEMS.key)
+        self.table = KeyedMonthlyTable(spark, location, self.reduced_schema, "shipping_limit_date", ITEMS.key, buckets)
 
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return materialize(_best_rows(batch.withColumn("copies", F.lit(1))))
@@ -38,6 +38,8 @@ class UniqueOrderItems(UpsertJob):
         return Revision(added.select(*ITEMS.key), lambda stored: _best_rows(union_all([stored, added])))
 
 
-def stream_dedup_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup_order_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = KEY_BUCKETS
+) -> DataFrame:
     """Upsert streaming items into a table with one row per order item; a better row replaces the stored one."""
-    return UniqueOrderItems(spark, output).catch_up(read_stream(spark, data_dir, ITEMS))
+    return UniqueOrderItems(spark, output, buckets).catch_up(read_stream(spark, data_dir, ITEMS))

@@ -6,10 +6,10 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.sources.schemas import DELIVERED, LONG, ORDER_UPDATES, PROMISED, TEXT, TIME, schema_of
-from tallyhouse.storage.monthly_table import MonthlyTable
+from tallyhouse.storage.monthly_table import KeyedMonthlyTable
 from tallyhouse.streaming.runner import read_stream
 from tallyhouse.streaming.seen import SeenRows
-from tallyhouse.streaming.upsert import Revision, UpsertJob
+from tallyhouse.streaming.upsert import KEY_BUCKETS, Revision, UpsertJob
 
 _UPDATE = schema_of(order_id=TEXT, update_id=LONG, changed_at=TIME, order_status=TEXT, is_overdue=BooleanType())
 _STATE = StructType(_UPDATE.fields + schema_of(updates=LONG, first_changed_at=TIME).fields)
@@ -32,9 +32,10 @@ class OrderStates(UpsertJob):
 
     reduced_schema = _UPDATE
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
-        self.table = MonthlyTable(spark, f"{self.folder}/order_states", _STATE, "changed_at", ["order_id"])
+        location = f"{self.folder}/order_states"
+        self.table = KeyedMonthlyTable(spark, location, _STATE, "changed_at", ["order_id"], buckets)
         self.seen = SeenRows(spark, f"{self.folder}/seen", _UPDATE, "changed_at")
 
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -46,6 +47,8 @@ class OrderStates(UpsertJob):
         return Revision(states.select("order_id"), lambda stored: _current(union_all([stored, states])))
 
 
-def stream_latest_order_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_order_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = KEY_BUCKETS
+) -> DataFrame:
     """Track the status of every changing order, whether it is past its promise, and how often it changed."""
-    return OrderStates(spark, output).catch_up(read_stream(spark, data_dir, ORDER_UPDATES))
+    return OrderStates(spark, output, buckets).catch_up(read_stream(spark, data_dir, ORDER_UPDATES))

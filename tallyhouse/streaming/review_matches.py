@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import days_between, year_month
+from tallyhouse.functions.times import clock_seconds, days_between, year_month
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.schemas import DOUBLE, INT, ORDERS, PURCHASED, REVIEWS, TEXT, TIME, schema_of
@@ -32,10 +32,20 @@ def purchase_and_review_events(orders: DataFrame, reviews: DataFrame) -> DataFra
 
 
 def match_reviews(events: DataFrame, period: timedelta = REVIEW_PERIOD) -> DataFrame:
-    """Each purchase with every review of its order that was answered within ``period``, or once with none."""
+    """Each purchase with every review of its order that was answered within ``period``, or once with none.
+
+    Time is cut into slots a little longer than the period, and a purchase meets only the reviews of its own slot and
+    the next. So an order with very many of both does not pair them all.
+    """
+
+    def slot(time: str) -> Column:
+        return F.floor(clock_seconds(time) / (int(period.total_seconds()) + 2))
+
     purchases = having(events, PURCHASED).select("order_id", PURCHASED)
+    waiting = purchases.withColumn("slot", F.explode(F.array(slot(PURCHASED), slot(PURCHASED) + 1)))
+    reviews = having(events, _ANSWERED).drop(PURCHASED).withColumn("slot", slot(_ANSWERED))
     in_period = F.col(_ANSWERED).between(F.col(PURCHASED), F.col(PURCHASED) + F.lit(period))
-    matches = balanced_join(having(events, _ANSWERED).drop(PURCHASED), purchases, "order_id").where(in_period)
+    matches = balanced_join(reviews, waiting, ["order_id", "slot"]).where(in_period).drop("slot")
     unmatched = purchases.join(matches.select(purchases.columns).distinct(), purchases.columns, "left_anti")
     return union_all([matches, unmatched]).withColumn("days_to_review", days_between(PURCHASED, _ANSWERED))
 

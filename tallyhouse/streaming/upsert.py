@@ -4,7 +4,6 @@ A merge rewrites whole months, which is far more than a micro-batch brings. So a
 and many batches are merged at once. Reading the result applies the waiting ones on the fly.
 """
 
-import re
 from abc import abstractmethod
 from collections.abc import Callable
 from typing import NamedTuple
@@ -18,6 +17,9 @@ from tallyhouse.storage.monthly_table import MonthlyTable
 from tallyhouse.storage.parquet import read_or_empty, store
 from tallyhouse.streaming.runner import StreamJob
 
+# For tables that are merged by key. Choose many more for a large table, so that a merge touches a part of them.
+KEY_BUCKETS = 4
+
 
 class Revision(NamedTuple):
     """The stored rows that match ``keys``, from the month ``since`` on, give way to ``revise(those rows)``."""
@@ -36,7 +38,7 @@ class UpsertJob(StreamJob):
 
     @abstractmethod
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What the batch adds, as materialized rows of ``reduced_schema``. A replay must give the same rows."""
+        """What the batch adds, as rows of ``reduced_schema`` that are cheap to read again and the same in a replay."""
 
     @abstractmethod
     def revision(self, added: DataFrame) -> Revision:
@@ -73,8 +75,20 @@ class UpsertJob(StreamJob):
 
     def _waiting(self) -> tuple[DataFrame, int | None]:
         """The rows that the table lacks, and their last batch if there are any."""
-        ids = [re.fullmatch(r"batch-(\d+)", change) for change in self.table.changes()]
-        last_merged = max((int(match[1]) for match in ids if match), default=-1)
+        last_merged, last_batch = self._progress()
+        waiting = self._set_aside().where(F.col("batch_id") > last_merged)
+        return waiting, last_batch if last_batch > last_merged else None
+
+    def _progress(self) -> tuple[int, int]:
+        """The last batch that was merged and the last one that had rows.
+
+        A merge is named after its last batch, so only the batches that are still set aside need to be looked up.
+        """
+        rows = self._set_aside()
+        batches = sorted(n for (n,) in rows.select("batch_id").distinct().collect()) if rows.inputFiles() else []
+        merged = (n for n in reversed(batches) if self.table.months_changed_by(f"batch-{n}") is not None)
+        return next(merged, 0), max(batches, default=0)
+
+    def _set_aside(self) -> DataFrame:
         schema = StructType(self.reduced_schema.fields + schema_of(batch_id=LONG).fields)
-        waiting = read_or_empty(self.spark, f"{self.folder}/waiting", schema).where(F.col("batch_id") > last_merged)
-        return waiting, waiting.agg(F.max("batch_id")).first()[0] if waiting.inputFiles() else None
+        return read_or_empty(self.spark, f"{self.folder}/waiting", schema)

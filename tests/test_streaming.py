@@ -14,7 +14,12 @@ from tallyhouse.streaming.hourly_orders import HourlyOrders, stream_hourly_order
 from tallyhouse.streaming.monthly_mart import MonthlyMart, stream_monthly_mart
 from tallyhouse.streaming.order_items import UniqueOrderItems, stream_dedup_order_items
 from tallyhouse.streaming.order_states import OrderStates, stream_latest_order_state
-from tallyhouse.streaming.review_matches import ReviewMatches, purchase_and_review_events, stream_order_review_match
+from tallyhouse.streaming.review_matches import (
+    ReviewMatches,
+    match_reviews,
+    purchase_and_review_events,
+    stream_order_review_match,
+)
 from tallyhouse.streaming.runner import read_stream
 from tallyhouse.streaming.sessions import PurchaseSessions, stream_purchase_sessions
 from tallyhouse.streaming.upsert import UpsertJob
@@ -69,7 +74,7 @@ def test_batches_restarts_and_a_replay_do_not_matter(spark, awkward_dir, tmp_pat
 
 @pytest.mark.parametrize(("name", "job_class", "streamed"), UPSERTS, ids=[name for name, *_ in UPSERTS])
 def test_waiting_batches_show_without_touching_the_table(spark, awkward_dir, tmp_path, name, job_class, streamed):
-    static = [Sources.from_parquet(spark, awkward_dir)] if job_class is PurchaseSessions else []
+    static = [Sources.from_parquet(spark, awkward_dir)] if job_class in (PurchaseSessions, MonthlyMart) else []
     job = job_class(spark, *static, str(tmp_path))
 
     def apply(part):
@@ -151,3 +156,36 @@ def test_an_earlier_version_of_an_order_takes_its_month_along(spark, five_orders
     job.apply(orders_at(spark, o1="2018-03-01"), 0)
     job.apply(orders_at(spark, o1="2018-01-01"), 1)
     assert_same_rows(job.result().select("year_month", "total_orders", "total_revenue"), [("2018-01", 1, 66.0)])
+
+
+def test_waiting_orders_read_no_static_table_and_a_stop_before_the_mart_is_mended(spark, five_orders_dir, monkeypatch):
+    job = MonthlyMart(spark, Sources.from_parquet(spark, five_orders_dir))
+    job.apply(orders_at(spark, o1="2018-01-01"), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "sources", None)
+        job.apply(orders_at(spark, o2="2018-02-01"), 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.mart, "replace_months", Mock(side_effect=InterruptedError))
+        job.flush()
+    job.flush()
+    assert_same_rows(job.mart.read().select("year_month", "total_revenue"), [("2018-01", 66.0), ("2018-02", 44.0)])
+
+
+def test_the_ledger_of_file_names_is_compacted(spark):
+    job = FileIngest(spark)
+    job.batches_between_compactions = 3
+    for batch_id, name in enumerate("abca"):
+        job.apply(frame(spark, UPLOADS.schema, [(batch_id, f"{name}.csv", None, at("2018-01-01"), "")]), batch_id)
+    assert len(data_files(f"{job.folder.removeprefix('file:')}/ledger")) == 1
+    assert_same_rows(job.ledger().select("upload_id"), [(0,), (1,), (2,)])
+
+
+def test_an_order_with_very_many_purchases_and_reviews_does_not_pair_them_all(spark):
+    # Every 40 days one of each, which would make ten billion pairs.
+    times = spark.range(200_000).selectExpr("id", "TIMESTAMP_NTZ '1000-01-01' + make_dt_interval(int(id * 20)) AS time")
+    events = times.selectExpr(
+        "'o' AS order_id",
+        "if(id % 2 = 0, time, NULL) AS order_purchase_timestamp",
+        "if(id % 2 = 1, time, NULL) AS review_answer_timestamp",
+    )
+    assert_same_rows(match_reviews(events).groupBy("days_to_review").count(), [(20.0, 100_000)])
