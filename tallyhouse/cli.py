@@ -11,11 +11,13 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.models.build import MARTS, READS_FROM, attach_models, attach_raw_table
+from tallyhouse.models.build import READS_FROM, attach_models, attach_raw_table
 from tallyhouse.models.enriched import ENRICHED_SCHEMA, ENRICHED_TABLE
-from tallyhouse.plans.database_load import export_models, refresh_database_table
+from tallyhouse.plans.database_load import export_marts, export_models, refresh_database_table
 from tallyhouse.plans.full_run import STAGES, FullRun, RunSettings
+from tallyhouse.plans.verified_loads import LAKE_TARGETS, load_targets
 from tallyhouse.reports.dashboard import refresh_dashboard
+from tallyhouse.reports.stored import REPORTS, stored_report
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import WAREHOUSE_SOURCES
@@ -78,7 +80,6 @@ def _run_batch(args: argparse.Namespace) -> int:
         raw_namespace=args.raw_namespace,
         production_namespace=args.production_namespace,
         file_patterns=dict(args.files),
-        single_line_sources=args.single_line,
     )
     run = FullRun(build_session(), settings)
     if args.stage:
@@ -94,6 +95,18 @@ def _refresh_dashboard(args: argparse.Namespace) -> int:
     return 0
 
 
+def _show_report(args: argparse.Namespace) -> int:
+    answer = stored_report(_warehouse(args).production, args.name)
+    (store(answer, args.output) if args.output else answer).show(50, truncate=False)
+    return 0
+
+
+def _load_publication(args: argparse.Namespace) -> int:
+    comparison = store(load_targets(args.published, _warehouse(args).raw, args.target or list(LAKE_TARGETS)))
+    comparison.show(truncate=False)
+    return 0 if comparison.where("rows_missing + rows_surplus > 0").isEmpty() else 1
+
+
 def _load_database(args: argparse.Namespace) -> int:
     enriched = attach_raw_table(_warehouse(args)).select(ENRICHED_SCHEMA.names)
     refresh_database_table(enriched, _database(args), args.table, args.quarantine).show(truncate=False)
@@ -101,8 +114,13 @@ def _load_database(args: argparse.Namespace) -> int:
 
 
 def _export_models(args: argparse.Namespace) -> int:
-    models = attach_models(_warehouse(args))
-    export_models({name: models[name] for name in args.model or MARTS}, _database(args), args.schema)
+    warehouse = _warehouse(args)
+    schema = args.schema or warehouse.production.name
+    if args.model:
+        models = attach_models(warehouse)
+        export_models({name: models[name] for name in args.model}, _database(args), schema)
+    else:
+        export_marts(warehouse.production, _database(args), schema).show(truncate=False)
     return 0
 
 
@@ -155,14 +173,14 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument(
         "--files", type=_file_pattern, action="append", default=[], metavar="TABLE=GLOB", help="a table's own files"
     )
-    batch.add_argument(
-        "--single-line",
-        choices=_SOURCE_NAMES,
-        action="append",
-        default=[],
-        metavar="TABLE",
-        help="a table known to have no quoted line breaks, which saves scanning its large files for them",
-    )
+
+    loads = command("load", _load_publication, "load a publication and verify it; exit with 1 if it differs", warehouse)
+    loads.add_argument("--published", required=True, help="folder of the published enriched rows")
+    loads.add_argument("--target", action="append", choices=LAKE_TARGETS, help="default: all three")
+
+    report = command("report", _show_report, "answer one report from the stored marts", warehouse)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--output", help="folder for the answer; without it a few rows are only shown")
 
     dashboard = command("dashboard", _refresh_dashboard, "refresh the chart datasets from the stored marts", warehouse)
     dashboard.add_argument("--output", required=True, help="folder for the nine datasets")
@@ -172,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", required=True, help="folder for rows whose text is too long for the table")
 
     export = command("export-models", _export_models, "copy stored models to a database", warehouse, database)
-    export.add_argument("--schema", help="database schema of the tables")
+    export.add_argument("--schema", help="database schema of the tables; default: the production namespace")
     export.add_argument("--model", action="append", choices=READS_FROM, metavar="NAME", help="default: the four marts")
     return parser
 

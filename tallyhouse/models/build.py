@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.models import dimensions, marts
-from tallyhouse.models.enriched import ENRICHED_SCHEMA, ENRICHED_TABLE, enrich
+from tallyhouse.models.enriched import CATEGORY, ENRICHED_SCHEMA, ENRICHED_TABLE, enrich
 from tallyhouse.models.fact import FACT_SCHEMA, FACT_TABLE, fact_from_staging
 from tallyhouse.models.staging import STAGING_VIEW, by_purchase_month, define_staging_view, replace_raw_table
 from tallyhouse.operators.frames import union_all
@@ -30,6 +30,7 @@ MARTS: Mapping[str, Model] = {
     "agg_delivery_performance": marts.delivery_mart,
     "agg_payment_analysis": marts.payment_mart,
 }
+MART_KEYS = dict(zip(MARTS, ("year_month", CATEGORY, "customer_state", "payment_type"), strict=True))
 READS_FROM = {
     STAGING_VIEW: ENRICHED_TABLE,
     FACT_TABLE: STAGING_VIEW,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.enriched import ENRICHED_SCHEMA, enrich
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.parquet import publish, read_folder, store
+from tallyhouse.storage.parquet import publish, read_or_empty, store
 from tallyhouse.storage.scratch import scratch_folder
 
 
@@ -18,8 +18,8 @@ def write_enriched(spark: SparkSession, data_dir: str) -> str:
 def publish_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enrich into a work folder, then publish it to the processed zone ``output`` and read that back.
 
-    The zone is touched only after the joins have succeeded, and a rerun replaces it instead of adding to it.
+    The zone is touched only when all new rows are written, and not at all if there are none. A rerun replaces it.
     """
     processed_zone = output or scratch_folder(spark)
     publish(spark, write_enriched(spark, data_dir), processed_zone, ENRICHED_SCHEMA)
-    return read_folder(spark, processed_zone, ENRICHED_SCHEMA)
+    return read_or_empty(spark, processed_zone, ENRICHED_SCHEMA)

@@ -4,6 +4,7 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.paths import SharedPath
@@ -13,6 +14,7 @@ log = logging.getLogger(__name__)
 
 # What Spark and this library leave in a table's folder: data files, partitions, bookkeeping and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+_PUBLICATION, _CURRENT = "publication", "current"
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -55,16 +57,25 @@ def store_and_report(rows: DataFrame, folder: str | None = None, files: int | No
 
 
 def publish(spark: SparkSession, work_folder: str, target: str, schema: StructType) -> bool:
-    """Make ``target`` hold exactly the Parquet rows of ``work_folder``.
+    """Make ``target`` hold exactly the Parquet rows of ``work_folder``; without rows, leave it alone and give false.
 
-    The whole target is replaced, so files of an earlier publication can never double the rows. Without input the
-    target is left alone and the result is false.
+    The rows are the target's only partition. When Spark replaces a partition it writes all new files first and retires
+    the old ones last, so a failed copy leaves the earlier publication whole, and a finished one leaves nothing of it.
     """
     if SharedPath(spark, work_folder).overlaps(SharedPath(spark, target)):
         raise ValueError(f"Cannot publish {work_folder} to {target}: one contains the other.")
     rows = read_or_empty(spark, work_folder, schema)
-    if not rows.inputFiles():
+    if not (count := rows.count()):
         log.warning("Nothing to publish in %s; %s is unchanged", work_folder, target)
         return False
-    store_and_report(rows, target)
+
+    require_replaceable(spark, target)
+    entries = {name for name in SharedPath(spark, target).names() if not name.startswith(("_", "."))}
+    overwrite = "dynamic"
+    if entries - {f"{_PUBLICATION}={_CURRENT}"}:
+        # A table of another layout goes only by clearing the folder, so the input must first prove to be readable.
+        rows, overwrite = store(rows), "static"
+    writer = rows.withColumn(_PUBLICATION, F.lit(_CURRENT)).write.option("partitionOverwriteMode", overwrite)
+    writer.parquet(target, mode="overwrite", partitionBy=_PUBLICATION, compression="snappy")
+    log.info("Published %d rows to %s", count, target)
     return True

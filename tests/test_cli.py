@@ -9,8 +9,11 @@ from tallyhouse.cli import main
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.build import MARTS
 from tallyhouse.plans.full_run import STAGES
+from tallyhouse.plans.table_loads import BUCKETED_TABLE
+from tallyhouse.reports.stored import REPORTS, stored_report
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import ORDERS, WAREHOUSE_SOURCES
+from tallyhouse.storage.catalog import Namespace
 from tests.made_up import five_orders
 from tests.support import assert_same_rows, defined_rows, export
 
@@ -30,7 +33,7 @@ def warehouse(spark, tmp_path_factory) -> list[str]:
 def test_the_batch_command_reads_flat_exports_and_passes_clean_ones(spark, tmp_path, capsys):
     tables = five_orders()
     tables[ORDERS] = tables[ORDERS][:3]
-    arguments = ["batch", "--raw-namespace", "flat_raw", "--production-namespace", "flat", "--single-line", ORDERS.name]
+    arguments = ["batch", "--raw-namespace", "flat_raw", "--production-namespace", "flat"]
     for table in WAREHOUSE_SOURCES:
         export(tmp_path / "inbox" / f"shop_{table.name}.csv", table, tables[table])
         arguments += ["--files", f"{table.name}=shop_{table.name}.csv"]
@@ -48,6 +51,22 @@ def test_the_dashboard_command_reads_the_stored_marts(spark, warehouse, five_ord
     assert_same_rows(spark.read.parquet(f"{tmp_path}/kpi"), defined_rows(five_orders_dir, "kpi_summary"))
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_is_answered_from_just_its_stored_marts(spark, warehouse, five_orders_dir, tmp_path, name):
+    assert main(["report", name, *warehouse, "--output", str(tmp_path)]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path)), defined_rows(five_orders_dir, name))
+    files = stored_report(Namespace(spark, "staged", warehouse[1]), name).inputFiles()
+    assert {Path(file).parent.name for file in files} == set(REPORTS[name][1])
+
+
+def test_the_load_command_needs_only_a_publication(spark, warehouse, tmp_path):
+    published = Path(warehouse[1]).parent / "lake/processed/orders_enriched"
+    named = ["--warehouse", str(tmp_path), "--raw-namespace", "copied_raw", "--production-namespace", "copied"]
+    assert main(["load", "--published", str(published), "--target", "bucketed", *named]) == 0
+    assert [table.name for table in spark.catalog.listTables("copied_raw") if table.namespace] == [BUCKETED_TABLE]
+    assert spark.table(f"copied_raw.{BUCKETED_TABLE}").count() == 7
+
+
 def test_a_warehouse_that_was_never_built_is_refused(spark, tmp_path):
     named = ["--warehouse", str(tmp_path), "--raw-namespace", "unbuilt_raw", "--production-namespace", "unbuilt"]
     with pytest.raises(FileNotFoundError, match="has the warehouse been built"):

@@ -12,11 +12,15 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.models.enriched import CLUSTER_COLUMNS, ENRICHED_SCHEMA, ENRICHED_TABLE, PURCHASE_DATE
 from tallyhouse.models.staging import by_purchase_month
 from tallyhouse.plans.landing import land_uploads, read_raw_zone
+from tallyhouse.plans.publishing import publish_enriched
 from tallyhouse.plans.table_loads import load_bucketed, load_clustered, load_date_partitioned, load_table
+from tallyhouse.plans.verified_loads import compare_rows, load_targets
 from tallyhouse.reports.dashboard import dashboard_refresh
 from tallyhouse.reports.drilldown import fact_drilldown
 from tallyhouse.sources.schemas import INT, ORDERS, TEXT, UPLOADS, schema_of
+from tallyhouse.storage import scratch
 from tallyhouse.storage.catalog import Warehouse
+from tallyhouse.storage.files import read_files, write_files
 from tallyhouse.storage.parquet import publish, read_folder, store
 from tallyhouse.storage.paths import SharedPath
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
@@ -39,19 +43,27 @@ def test_a_landed_file_is_never_replaced(spark, tmp_path):
 
     def offer(*files):
         rows = [(number, name, None, at("2018-01-01"), content) for number, name, content in files]
-        land_uploads(frame(spark, UPLOADS.schema, rows), str(zone))
+        return land_uploads(frame(spark, UPLOADS.schema, rows), str(zone))
 
     offer((1, "notes.txt", "x"), (2, "A.CSV", "x"))
     assert not zone.exists()
 
-    offer((4, "a.csv", "second"), (3, "a.csv", "﻿first\r\n"), (5, "empty.csv", ""))
-    before = data_files(zone)
-    offer((0, "a.csv", "changed"), (5, "empty.csv", ""))
-    assert data_files(zone) == before
+    assert offer((4, "a.csv", "second"), (3, "a.csv", "﻿first\r\n"), (5, "empty.csv", "")) == 2
+    assert offer((0, "a.csv", "changed"), (5, "empty.csv", "filled")) == 0
+    assert offer((0, "a.csv", "changed"), (6, "b.csv", "new")) == 1
+
+    expected = [("a.csv", "﻿first\r\n"), ("empty.csv", ""), ("b.csv", "new")]
+    assert_same_rows([(file.name, file.read_bytes().decode()) for file in zone.iterdir()], expected)
+    assert_same_rows(read_raw_zone(spark, str(zone)), expected)
 
-    offer((0, "a.csv", "changed"), (6, "b.csv", "new"))
-    landed = read_raw_zone(spark, str(zone)).select("file_name", "content")
-    assert_same_rows(landed, [("a.csv", "﻿first\r\n"), ("empty.csv", ""), ("b.csv", "new")])
+
+def test_any_name_stays_inside_its_folder_and_is_read_back(spark, tmp_path):
+    names = ["../up.csv", "_hidden.csv", ".csv", "a b+c%20:[é]*.csv", "line\nbreak.csv", "A.csv", "a.csv", "100%.csv"]
+    files = [(name + ending, content) for name in names for ending, content in [("", name.encode()), (".gz", b"")]]
+    folder = tmp_path / "raw zone"
+    assert write_files(frame(spark, "name string, content binary", files), str(folder)) == len(files)
+    assert list(tmp_path.iterdir()) == [folder] and len(list(folder.iterdir())) == len(files)
+    assert_same_rows(read_files(spark, str(folder)), files)
 
 
 def test_publishing_replaces_everything_and_takes_only_parquet_by_name(spark, tmp_path):
@@ -72,11 +84,63 @@ def test_publishing_nothing_or_onto_itself_changes_nothing(spark, tmp_path):
 
     assert not publish(spark, str(tmp_path / "work"), zone, PAIR)
     assert not publish(spark, str(tmp_path / "missing"), zone, PAIR)
+    store(frame(spark, PAIR, []), str(tmp_path / "rowless"))
+    assert not publish(spark, str(tmp_path / "rowless"), zone, PAIR)
     with pytest.raises(ValueError, match="one contains the other"):
         publish(spark, zone, str(tmp_path), PAIR)
     assert data_files(zone) == before
 
 
+def spoil_a_file(folder: Path) -> None:
+    """Add a Parquet file whose values are corrupted on purpose, while its footer still gives a row count."""
+    file = max(folder.rglob("part-*.parquet"), key=lambda path: path.stat().st_size)
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    spoiled = b"PAR1".ljust(len(content) - footer, b"\xff") + content[-footer:]
+    file.with_name("part-spoiled.parquet").write_bytes(spoiled)
+
+
+@pytest.mark.parametrize("was_published", [True, False], ids=["publication", "plain table"])
+def test_a_failed_publish_leaves_the_earlier_rows_and_a_good_one_no_earlier_file(spark, tmp_path, was_published):
+    work, zone = str(tmp_path / "work"), str(tmp_path / "zone")
+    store(frame(spark, PAIR, [(1, "old")]), work if was_published else zone)
+    assert publish(spark, work, zone, PAIR) == was_published
+    before = data_files(zone)
+
+    store(frame(spark, PAIR, [(2, "new")]), work)
+    spoil_a_file(tmp_path / "work")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish(spark, work, zone, PAIR)
+    assert_same_rows(read_folder(spark, zone, PAIR), [(1, "old")])
+
+    store(frame(spark, PAIR, [(2, "new")]), work)
+    assert publish(spark, work, zone, PAIR) and not data_files(zone) & before
+    assert_same_rows(read_folder(spark, zone, PAIR), [(2, "new")])
+
+
+def test_targets_survive_an_empty_or_unreadable_publication(spark, five_orders_dir, empty_dir, tmp_path):
+    published, raw = str(tmp_path / "zone"), Warehouse.open(spark, f"{tmp_path}/warehouse", "surviving").raw
+    publish_enriched(spark, five_orders_dir, published)
+    counts = ["rows_published", "rows_in_target", "rows_missing", "rows_surplus"]
+    assert_same_rows(load_targets(published, raw).select(counts), [(7, 7, 0, 0)] * 3)
+
+    assert publish_enriched(spark, empty_dir, published).count() == 7
+    audit = load_date_partitioned(spark, empty_dir, f"{tmp_path}/warehouse", raw.name)
+    assert_same_rows(audit.select("rows_written", "rows_in_target"), [(0, 5), (0, 2)])
+    spoil_a_file(tmp_path / "zone")
+    for load in (load_date_partitioned, load_clustered, load_bucketed):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            load(spark, "no sources", f"{tmp_path}/warehouse", raw.name, published=published)
+    assert_same_rows(load_targets(f"{tmp_path}/nothing", raw).select(counts), [(0, 7, 0, 7)] * 3)
+
+
+def test_a_comparison_counts_repeats_and_takes_nulls_as_equal(spark):
+    schema = "order_id string, total_item_value double"
+    published = frame(spark, schema, [("a", 1.0), ("a", 1.0), ("b", None)])
+    target = frame(spark, schema, [("a", 1.0), ("b", None), ("b", None), ("B", 2.5)])
+    assert_same_rows(compare_rows(published, {"t": target}), [("t", 3, 4, 1, 2, 2, 3.5)])
+
+
 def test_a_reload_drops_vanished_months_but_no_input_drops_nothing(spark, five_orders_dir, tmp_path):
     root = str(tmp_path / "warehouse")
     load_date_partitioned(spark, five_orders_dir, root, "reloaded")
@@ -138,6 +202,16 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(f"{SharedPath(spark, shared_folder(spark))}/")
 
 
+def test_without_a_checkpoint_folder_one_process_uses_its_warehouse_and_a_cluster_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda _: None)
+    assert shared_folder(spark).startswith(f"{spark.conf.get('spark.sql.warehouse.dir')}/")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        shared_folder(spark)
+
+
 def test_a_marker_file_cannot_be_created_twice(spark, tmp_path):
     marker = SharedPath(spark, str(tmp_path)) / "done"
     marker.create_text("olá")
