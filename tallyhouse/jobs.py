@@ -18,7 +18,7 @@ from tallyhouse.analytics import (
 )
 from tallyhouse.ml import attribution, categories, delivery_time, forecast, recommendations, segments, sentiment, topics
 from tallyhouse.models import build, dimensions, enriched, fact, marts, staging
-from tallyhouse.plans import database_load, incremental, landing, publishing, table_loads
+from tallyhouse.plans import database_load, incremental, incremental_run, landing, publishing, table_loads
 from tallyhouse.quality import (
     checks,
     file_audit,
@@ -60,7 +60,9 @@ _JOBS = (
     incremental.orders_upsert,
     incremental.fact_incremental_refresh,
     incremental.order_status_history,
+    incremental_run.warehouse_incremental_run,
     landing.land_new_files,
+    landing.raw_zone_manifest,
     landing.transform_landed_csv,
     publishing.publish_enriched,
     table_loads.load_date_partitioned,

@@ -57,10 +57,17 @@ def upsert_orders(table: MonthlyTable, updates: DataFrame) -> list[str]:
 def refresh_fact(table: MonthlyTable, updates: DataFrame, sources: Sources) -> list[str]:
     """Rebuild the fact rows of the updated orders from their latest versions; return the months rewritten.
 
-    The fact keeps no change times, so ``updates`` must include the latest update of every order that it names.
+    The latest update of every order is kept beside the fact, so feeds may come in any order: an update that is older
+    than one already applied changes nothing. One that is offered again is applied again, which mends a stopped run.
     """
-    changed = changed_orders(updates)
-    return table.merge(changed.select("order_id"), lambda _: fact_of_orders(changed, sources))
+    offered = materialize(latest_versions(updates))
+    applied = MonthlyTable(table.spark, f"{table.folder}/_updates", offered.schema, "changed_at", ORDERS.key)
+    overtaken = applied.read().selectExpr("order_id", "struct(changed_at, update_id) AS applied")
+    is_latest = F.isnull("applied") | (F.struct("changed_at", "update_id") >= F.col("applied"))
+    latest = materialize(offered.join(overtaken, "order_id", "left").where(is_latest).drop("applied"))
+
+    applied.merge(latest.select("order_id"), lambda _: latest)
+    return table.merge(latest.select("order_id"), lambda _: fact_of_orders(latest.select(ORDERS.columns), sources))
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.build import MARTS
 from tallyhouse.models.fact import fact_from_sources, fact_table
 from tallyhouse.plans.incremental import (
     fact_incremental_refresh,
@@ -14,11 +15,23 @@ from tallyhouse.plans.incremental import (
     refresh_fact,
     upsert_orders,
 )
-from tallyhouse.sources.schemas import LONG, ORDER_UPDATES, TIME, schema_of
+from tallyhouse.plans.incremental_run import IncrementalWarehouse
+from tallyhouse.sources.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    LONG,
+    ORDER_UPDATES,
+    ORDERS,
+    PRODUCTS,
+    TIME,
+    TRANSLATION,
+    UPLOADS,
+    schema_of,
+)
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.monthly_table import MonthlyTable
-from tests.made_up import at, five_orders, order, update
-from tests.support import assert_same_rows, data_files, defined_rows, frame, write_tables
+from tallyhouse.storage.monthly_table import KeyedMonthlyTable, MonthlyTable
+from tests.made_up import at, five_orders, item, order, update
+from tests.support import assert_same_rows, csv_text, data_files, defined_rows, frame, write_tables
 
 
 def test_a_refresh_empties_a_deserted_month_and_leaves_others_alone(spark, five_orders_dir, tmp_path):
@@ -49,6 +62,52 @@ def test_a_later_run_merges_into_the_stored_table_without_reloading_it(spark, tm
     assert january and data_files(tmp_path / "table/partition_month=2018-01") == january
 
 
+def test_an_older_update_in_a_later_run_changes_nothing(spark, five_orders_dir):
+    sources = Sources.from_parquet(spark, five_orders_dir)
+    table = fact_table(spark)
+    table.replace(fact_from_sources(sources))
+
+    def refresh(update_id: int, changed_at: str, status: str, purchased: str | None) -> list[str]:
+        feed = [update(update_id, changed_at, order("o4", "c2", status, purchased))]
+        return refresh_fact(table, frame(spark, ORDER_UPDATES.schema, feed), sources)
+
+    assert refresh(2, "2018-02-09", "delivered", "2018-02-02") == ["2018-02"]
+    assert refresh(3, "2018-02-05", "shipped", "2018-02-02") == refresh(1, "2018-02-09", "shipped", None) == []
+    assert_same_rows(table.read().where("order_id = 'o4'").select("order_status"), [("delivered",)])
+
+
+def test_late_files_of_any_source_rewrite_only_their_months_even_after_a_stop(spark, tmp_path, monkeypatch):
+    tables = five_orders()
+    late = {
+        CUSTOMERS: [("unknown", "u2", "02000", "city2", "RJ")],
+        PRODUCTS: [("p3", "cat_c", *[3] * 7)],
+        TRANSLATION: [("cat_c", "gamma")],
+        ITEMS: [item("o6", 1, "p1")],
+    }
+    last = {ORDERS: [order("o6", "c1", "created", "2018-03-01")], TRANSLATION: [("cat_b", "beta")]}
+    files = [(day, table, rows) for day, sent in enumerate([tables, late, last], 1) for table, rows in sent.items()]
+    offered = [
+        (number, f"{number}.csv", table.name, at(f"2018-04-0{day}"), csv_text([table.columns, *rows]))
+        for number, (day, table, rows) in enumerate(files)
+    ]
+    uploads, warehouse = frame(spark, UPLOADS.schema, offered), IncrementalWarehouse(spark, f"{tmp_path}/warehouse")
+
+    assert warehouse.take(uploads, at("2018-04-02")) == ["2018-01", "2018-02"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.monthly, "replace_months", Mock(side_effect=InterruptedError))
+        warehouse.take(uploads, at("2018-04-03"))
+    assert warehouse.take(uploads, at("2018-04-01")) == ["2018-02"]
+    assert warehouse.take(uploads) == ["2018-01", "2018-03"]
+    before = data_files(tmp_path)
+    assert warehouse.take(uploads) == [] and data_files(tmp_path) == before
+
+    whole = {table: [row for _, source, rows in files if source == table for row in rows] for table in tables}
+    data_dir = write_tables(tmp_path / "whole", whole)
+    for name in ("fct_orders", *MARTS):
+        stored = spark.read.parquet(f"{warehouse.folder}/{name}").drop("partition_month")
+        assert_same_rows(stored, defined_rows(data_dir, name))
+
+
 def test_feeds_may_be_merged_in_any_order_and_twice(spark, awkward_dir):
     sources = Sources.from_parquet(spark, awkward_dir)
     table = order_table(spark)
@@ -116,3 +175,20 @@ def test_compaction_rewrites_only_scattered_months_and_survives_a_stop(spark, tm
     assert len(data_files(tmp_path / "partition_month=2018-01")) == 1
     assert data_files(tmp_path / "partition_month=2018-02") == february
     assert_same_rows(table.read(), rows + rows[:1])
+
+
+def test_a_merge_by_key_opens_only_its_bucket_and_another_bucketing_is_refused(spark, tmp_path, monkeypatch):
+    def keyed(buckets: int) -> KeyedMonthlyTable:
+        return KeyedMonthlyTable(spark, str(tmp_path), schema_of(key=LONG, time=TIME), "time", ["key"], buckets)
+
+    table, rows = keyed(4), [(key, at(f"2018-0{1 + key % 3}-01")) for key in range(90)]
+    table.replace(frame(spark, table.schema, rows))
+    moved = frame(spark, table.schema, [(0, at("2018-05-01"))])
+    monkeypatch.setattr(table, "read", Mock(wraps=table.read))
+
+    january, may = table.merge(moved.select("key"), lambda _: moved)
+    opened = {month for call in table.read.call_args_list for month in call.args[0]}
+    assert len(table.months()) == 13 and {month[7:] for month in opened} == {january[7:], may[7:]}
+    assert_same_rows(table.read(), [(0, at("2018-05-01")), *rows[1:]])
+    with pytest.raises(ValueError, match="not written with 5 buckets"):
+        keyed(5)
