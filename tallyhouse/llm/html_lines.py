@@ -41,6 +41,8 @@ _BLOCKS = PASSAGES | _FURNITURE_TAGS | _BOXES
 _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
+# Python refuses to read a number of thousands of digits, and eight are enough to lie beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COUNTER_SUFFIX = re.compile(r"(?<![A-Za-z\d])([A-Za-z]+)\d*(?![A-Za-z\d])")
@@ -72,7 +74,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines that have visible text, and all block elements, parents first. Broken markup is tolerated."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.elements
 

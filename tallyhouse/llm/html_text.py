@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import offsets_of, text_slices
 from tallyhouse.llm.html_lines import HEADINGS, PASSAGES, Element, Line, read_lines
 
-# Text in an element that calls itself the article counts this many times.
-_DECLARED_WEIGHT = 4
+# Each hint that a line belongs to the article, from its element or from the headline, multiplies its ratio by this.
+_HINT_WEIGHT = 4
 _MOSTLY_LINKS = 0.6
 _HTML_BYTES_AT_ONCE = 4 << 20
 
@@ -49,14 +49,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, elements = read_lines(html)
     plain_chars = np.array([len(line.text) - line.link_chars for line in lines], np.int64)
     is_furniture = _furniture(lines, elements, plain_chars)
-    is_declared = _covered(len(lines), [element for element in elements if element.is_content])
-    weights = plain_chars * ~is_furniture * np.where(is_declared, _DECLARED_WEIGHT, 1)
+    boxes = _boxes(lines, elements)
+    weights = plain_chars * ~is_furniture * _HINT_WEIGHT ** _hints(lines, elements, boxes)
     if not weights.any():
         return ""
     smoothed = gaussian_smooth(weights / np.array([max(line.tags, 1) for line in lines]), sigma)
     is_dense = smoothed >= min(cluster_threshold(smoothed), smoothed[weights > 0].max())
-    in_region = _covered(len(lines), _region(lines, elements, weights * is_dense, is_furniture))
-    return " ".join(line.text for line, stays in zip(lines, in_region & ~is_furniture, strict=True) if stays)
+    region = _region(lines, elements, boxes, weights * is_dense, is_furniture)
+    return " ".join(lines[place].text for place in _with_headline(lines, np.flatnonzero(region), is_furniture))
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -112,39 +112,76 @@ def _heads_article(element: Element) -> bool:
     return (element.tag == "header" or "header" in element.classes) and element.parent.is_content
 
 
-def _region(lines: list[Line], elements: list[Element], votes: np.ndarray, is_furniture: np.ndarray) -> list[Element]:
-    """The elements that make up the article: the box with the most dense text, its like, and its headline."""
+def _boxes(lines: list[Line], elements: list[Element]) -> list[Element]:
+    """Per line, the part of the page's layout in which it is a paragraph."""
     boxes = {}
     for element in elements:
-        is_passage = element.tag in PASSAGES or (element.stop - element.start == 1 and _is_paragraph(element))
-        boxes[element] = boxes[element.parent] if is_passage else element
-    strength = Counter()
-    for place in np.flatnonzero(votes):
-        strength[boxes[lines[place].element]] += votes[place]
-    best = around = max(strength, key=strength.get)
-
-    while around and around.tag != "article":
-        around = around.parent
-    if around:
-        region = [around]
-    else:
-        while best.parent and (best.parent.start, best.parent.stop) == (best.start, best.stop):
-            best = best.parent
-        dense = {(box.start, box.stop) for box in strength if box.stop - box.start > 1}
-        region = [element for element in elements if element is best or _continues(best, element, dense)]
-
-    before = np.flatnonzero(~is_furniture[: region[0].start])[-2:]
-    has_headline = any(line.element.tag == "h1" for line in lines[region[0].start : region[-1].stop])
-    return region + [lines[place].element for place in before if lines[place].element.tag == "h1" and not has_headline]
-
-
-def _is_paragraph(element: Element) -> bool:
-    """Whether a box of one line serves as a paragraph among others, rather than as a part of the page's layout."""
-    return element.tag == "div" and not element.is_content and element.parent.tag not in ("", "html", "body")
-
-
-def _continues(best: Element, other: Element, dense: set[tuple[int, int]]) -> bool:
-    """Whether ``other`` is a further section of the same article. A bare box must span a ``dense`` range of lines."""
-    if (other.parent, other.tag, other.classes) != (best.parent, best.tag, best.classes):
-        return False
-    return bool(best.classes) or (other.start, other.stop) in dense
+        is_paragraph = element.tag == "div" and element.stop - element.start == 1 and not element.is_content
+        boxes[element] = boxes[element.parent] if is_paragraph or element.tag in PASSAGES else element
+    return [boxes[line.element] for line in lines]
+
+
+def _hints(lines: list[Line], elements: list[Element], boxes: list[Element]) -> np.ndarray:
+    """Per line, how many of these hold: a name calls it content, it lies in an article, a headline shares its box."""
+    headed = {box for line, box in zip(lines, boxes, strict=True) if line.element.tag == "h1"}
+    is_named = _covered(len(lines), [element for element in elements if element.is_content])
+    in_article = _covered(len(lines), [element for element in elements if element.tag == "article"])
+    return np.array([box in headed for box in boxes], np.int64) + is_named + in_article
+
+
+def _region(
+    lines: list[Line], elements: list[Element], boxes: list[Element], votes: np.ndarray, is_furniture: np.ndarray
+) -> np.ndarray:
+    """Per line, whether it belongs to the region around the box with the most dense text, which ``votes`` measures.
+
+    An ``article`` element around that box is the region. Otherwise it is the box and the sections that continue it,
+    from the first to the last line that is a paragraph of theirs or lies in another box of several dense lines.
+    """
+    dense = np.flatnonzero(votes)
+    strength, dense_lines = Counter(), Counter(boxes[place] for place in dense)
+    for place in dense:
+        strength[boxes[place]] += votes[place]
+    best = max(strength, key=strength.get)
+    typical = lines[max((place for place in dense if boxes[place] is best), key=votes.item)].element
+    is_stray = np.array([_is_stray(line.element, box, typical) for line, box in zip(lines, boxes, strict=True)])
+    is_furniture = is_furniture | (is_stray & np.array([line.link_chars > 0 for line in lines]))
+    if article := next((element for element in _outwards(best) if element.tag == "article"), None):
+        return _covered(len(lines), [article]) & ~is_furniture
+
+    *_, outer = (element for element in _outwards(best) if _span(element) == _span(best))
+    solid = {_span(box) for box, count in dense_lines.items() if count > 1}
+    sections = [element for element in elements if element is outer or _continues(outer, element, solid)]
+    solid |= {_span(element) for element in sections}
+    region = _covered(len(lines), sections) & ~is_furniture
+    own = np.flatnonzero(region & ~is_stray & np.array([_span(box) in solid for box in boxes]))
+    region[: own[0]] = region[own[-1] + 1 :] = False
+    return region
+
+
+def _span(element: Element) -> tuple[int, int]:
+    return element.start, element.stop
+
+
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _is_stray(element: Element, box: Element, typical: Element) -> bool:
+    """Whether a line stands alone in a ``div``, on a page that does not write its paragraphs that way."""
+    return element is not box and element.tag == "div" and typical.tag != "div"
+
+
+def _continues(first: Element, other: Element, solid: set[tuple[int, int]]) -> bool:
+    """Whether ``other`` is a further section of the same article. A bare box shows that only by being ``solid``."""
+    is_alike = (other.parent, other.tag, other.classes) == (first.parent, first.tag, first.classes)
+    return is_alike and (bool(first.classes) or _span(other) in solid)
+
+
+def _with_headline(lines: list[Line], chosen: np.ndarray, is_furniture: np.ndarray) -> list[int]:
+    """The chosen lines, after the headline that stands just before them if they have none."""
+    if not len(chosen) or any(lines[place].element.tag == "h1" for place in chosen):
+        return chosen.tolist()
+    before = np.flatnonzero(~is_furniture[: chosen[0]])[-2:]
+    return [place for place in before if lines[place].element.tag == "h1"] + chosen.tolist()
