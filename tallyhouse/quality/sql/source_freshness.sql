@@ -8,5 +8,6 @@ WITH arrivals AS (
 SELECT source_table, count(day) AS files, count(DISTINCT day) AS arrival_days, min(day) AS first_arrival,
        max(day) AS last_arrival, max(gap)::INT AS longest_gap_days,
        ((SELECT max(day) FROM arrivals) - max(day))::INT AS days_behind,
-       coalesce(days_behind > 30, true) AND source_table != 'category_translation' AS is_stale
+       coalesce((SELECT max(day) FROM arrivals) - max(day) > 30, true)
+           AND source_table != 'category_translation' AS is_stale
 FROM (SELECT DISTINCT source_table FROM declared_columns) LEFT JOIN gaps USING (source_table) GROUP BY source_table
