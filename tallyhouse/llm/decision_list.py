@@ -115,4 +115,6 @@ def _prune(conditions: list[Condition], features: Features, is_target: np.ndarra
         covered = held_out & rule.holds(features)
         return np.count_nonzero(covered & is_target) - np.count_nonzero(covered & ~is_target)
 
-    return max((Rule(tuple(conditions[: length + 1])) for length in range(len(conditions))), key=worth)
+    best = max((Rule(tuple(conditions[: length + 1])) for length in range(len(conditions))), key=worth)
+    # A later bound on the same side of a feature is the tighter one, and makes the earlier one redundant.
+    return Rule(tuple({(condition.feature, condition.above): condition for condition in best.conditions}.values()))
