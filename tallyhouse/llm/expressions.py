@@ -37,6 +37,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, chosen and ordered by a hash of their unique ``key``; all, if there are no more."""
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(max(rows.count(), 1)))
+    # Without the filter, every task would send its own best ``size`` rows to the final merge.
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All ``rows`` whose ``key`` is in ``wanted`` and a few more, found without a shuffle, to go before a join.
 

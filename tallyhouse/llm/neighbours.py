@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, offsets_of
+from tallyhouse.llm.expressions import bounded_sample
 from tallyhouse.llm.vector_index import BLOCK_WIDTH, Quantiser, Vectors, column_blocks, scan
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
@@ -67,10 +68,7 @@ def build_index(
         return VectorIndex(spark.createDataFrame([], _SEGMENT_SCHEMA))
     vectors = vectors.where(F.size("embedding") == commonest["length"])
 
-    # The filter spares most tasks sending their own ``sample_rows`` best rows to the final merge.
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(commonest["count"]))
-    sample = vectors.where(draw < sample_rows + 64).orderBy(draw, "vec_id").limit(sample_rows)
-    sample = _matrix(sample.toArrow()["embedding"].combine_chunks())
+    sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()["embedding"].combine_chunks())
     lists = max(1, min(math.isqrt(commonest["count"]), len(sample[::2]) // _SAMPLES_PER_LIST))
     quantiser = Quantiser.fit(sample[::2], lists, seed)
 

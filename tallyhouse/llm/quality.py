@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decision_list import Rule, first_match, learn_rules
-from tallyhouse.llm.expressions import computed_once, let
+from tallyhouse.llm.expressions import bounded_sample, computed_once, let
 from tallyhouse.llm.text_statistics import RATIOS, text_counts, text_ratios
 from tallyhouse.operators.frames import having
 
@@ -37,14 +37,13 @@ def learn_quality_rules(
     ignored, the best of conflicting labels counts, and repeated rows count once. Without both good and bad examples
     there are no rules.
     """
-    by_hash = [F.xxhash64("doc_id"), "doc_id"]
     known = having(labels, "doc_id", "quality").groupBy("doc_id").agg((F.max("quality") == 0).alias("is_junk"))
     examples = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(known.orderBy(*by_hash).limit(max_labelled)), "doc_id")
+        .join(F.broadcast(bounded_sample(known, "doc_id", max_labelled)), "doc_id")
         .select("doc_id", "is_junk", computed_once(text_counts("text")).alias("counts"))
         .distinct()
-        .orderBy(*by_hash, "counts")
+        .orderBy(F.xxhash64("doc_id"), "counts")
         .limit(max_labelled)
         .select("is_junk", *text_ratios(F.col("counts")).values())
         .collect()

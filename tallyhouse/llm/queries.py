@@ -76,3 +76,16 @@ def kd_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation once for each participant as the assistant, with its text, tokens and loss masks."""
     return render_chats(rotate_perspectives(read_table(spark, data_dir, "conversations")), load_codec(spark))
+
+
+QUERIES = (
+    quality_rules,
+    line_dedup,
+    minhash_near_dedup,
+    source_mixing,
+    sentencepiece_encoding,
+    html_extraction,
+    nearest_neighbours,
+    kd_tree_sharding,
+    chat_perspectives,
+)

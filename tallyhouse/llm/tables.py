@@ -1,20 +1,26 @@
 """The corpus tables and their columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
+def _types(table: str) -> dict[str, str]:
+    return dict(field.split() for field in SCHEMAS[table].split(", "))
+
+
 def columns_of(table: str) -> list[str]:
-    return [field.split()[0] for field in SCHEMAS[table].split(", ")]
+    return list(_types(table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The known columns of ``<data_dir>/<table>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(columns_of(table))
+    """The known columns of ``<data_dir>/<table>.parquet``, a file or a folder, in their declared types."""
+    columns = [F.col(name).cast(kind) for name, kind in _types(table).items()]
+    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(columns)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.tables import read_table
 from tests.llm.corpus import by_sql, write_corpus
 from tests.support import assert_same_rows
@@ -60,3 +61,9 @@ def test_sample_shards_are_even_and_their_slots_gapless(results):
         members = [row for row in rows if row.shard == shard]
         assert sorted(row.slot for row in members) == list(range(len(members)))
         assert abs(sum(row.size for row in members) - mean) <= largest
+
+
+def test_the_command_line_stores_a_result(spark, sample_dir, tmp_path):
+    main(["html_extraction", "--data", sample_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == read_table(spark, sample_dir, "pages").count()
+    assert {query.__name__ for query in queries.QUERIES} == set(COLUMNS)
