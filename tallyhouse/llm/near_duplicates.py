@@ -6,8 +6,8 @@ the T - 1 longest of either. Only those prefix lists are merged; the long lists
 that have met (Sarawagi and Kirpal, 2004; Li, Lu and Lu, 2008). Candidates are then confirmed on their full sets.
 
 The merge has two passes, so that a large group of near copies costs time in proportion to its size. First every
-posting meets one anchor of its list. Then only postings that are still unconnected meet, in tiles of bounded size.
-No list is cut short and no task holds a whole list.
+posting meets one anchor of its list, and those that collide with it form its circle. Then only postings that are
+still unconnected meet, in tiles of bounded size. No list is cut short and no task holds a whole list.
 """
 
 from functools import partial
@@ -20,7 +20,7 @@ from tallyhouse.llm.collisions import CANDIDATE_SCHEMA, LINK_SCHEMA, TILE, Simil
 from tallyhouse.llm.expressions import sieve, unused_name
 from tallyhouse.llm.shingles import SKETCH_SCHEMA, sketch_batches
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import having
+from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.parquet import store
@@ -103,23 +103,28 @@ def _components(profiles: DataFrame, texts: DataFrame, similarity: Similarity, b
         return materialize(moved.select("doc_id", F.coalesce("component", "node").alias("component")))
 
     labels = profiles.select("doc_id", F.col("doc_id").alias("component"))
-    labels = merged(labels, _anchor_candidates(followers, profiles, similarity, block_size))
-    tiles = _open_tiles(followers.join(labels, "doc_id"), profiles, block_size)
+    circles = _circles(followers, profiles, similarity)
+    labels = merged(labels, _anchor_tiles(circles, block_size))
+    tiles = _open_tiles(_unmet_postings(followers, circles, labels), profiles, block_size)
     labels = merged(labels, tiles.mapInArrow(partial(merge_tiles, similarity=similarity), CANDIDATE_SCHEMA))
     return labels.withColumnRenamed("doc_id", "node")
 
 
-def _anchor_candidates(followers: DataFrame, profiles: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Tiles of one anchor and a block of the followers that collide with it often enough."""
+def _circles(followers: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every ``anchor`` with those of its followers that reach the match threshold."""
     pairs = followers.repartition("doc_id").select("doc_id", "anchor").distinct().join(profiles, "doc_id")
     anchors = profiles.select(F.col("doc_id").alias("anchor"), F.col("tokens").alias("anchor_tokens"))
-    pairs = materialize(
+    return materialize(
         balanced_join(pairs, anchors, "anchor")
         .where(F.size(F.array_intersect("tokens", "anchor_tokens")) >= similarity.min_collisions)
         .select("anchor", "doc_id", "n_shingles")
     )
-    stars = pairs.groupBy("anchor").agg(F.ceil(F.sum(_places()) / block_size).alias("blocks"))
-    rays = balanced_join(pairs, stars, "anchor").select("anchor", _block_among("blocks").alias("block"), "doc_id")
+
+
+def _anchor_tiles(circles: DataFrame, block_size: int) -> DataFrame:
+    """Candidates in tiles of one anchor and a block of its circle."""
+    stars = circles.groupBy("anchor").agg(F.ceil(F.sum(_places()) / block_size).alias("blocks"))
+    rays = balanced_join(circles, stars, "anchor").select("anchor", _block_among("blocks").alias("block"), "doc_id")
     hubs = stars.selectExpr("anchor", "explode(sequence(0, blocks - 1)) AS block", "anchor AS doc_id")
     return rays.unionByName(hubs).selectExpr(
         "anchor AS list_id",
@@ -131,26 +136,42 @@ def _anchor_candidates(followers: DataFrame, profiles: DataFrame, similarity: Si
     )
 
 
+def _unmet_postings(followers: DataFrame, circles: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings of the second pass. Within a list, those of one ``party`` need not meet.
+
+    A party is normally a component. But the members of a circle share dozens of lists, so they meet just once, in a
+    list of their own, and in the lists of their anchor they form the null party.
+    """
+    members = circles.select("doc_id", "anchor", F.lit(True).alias("in_circle"))
+    in_lists = followers.join(members, ["doc_id", "anchor"], "left").drop("anchor")
+    in_circles = circles.withColumnRenamed("anchor", "list_id").withColumn("rank", F.lit(0))
+    postings = union_all([in_lists, in_circles]).join(labels, "doc_id")
+    return materialize(postings.withColumn("party", F.when(F.isnull("in_circle"), F.col("component"))))
+
+
 def _open_tiles(postings: DataFrame, profiles: DataFrame, block_size: int) -> DataFrame:
     """The postings of the lists that still hold several components, with their tokens, sorted into tiles.
 
-    The largest component of a list fills the last blocks. Those never meet each other, only the open blocks before.
+    The largest party of a list fills the last blocks. Those never meet each other, only the open blocks before.
     """
-    postings = materialize(postings.drop("anchor"))
     lists = (
-        postings.groupBy("list_id", "component")
-        .agg(F.sum(_places()).alias("places"))
+        postings.groupBy("list_id", "party")
+        .agg(F.sum(_places()).alias("places"), F.min("component").alias("least"), F.max("component").alias("greatest"))
         .groupBy("list_id")
-        .agg(F.max(F.struct("places", "component")).alias("largest"), F.sum("places").alias("places"))
+        .agg(
+            F.max(F.struct("places", "party")).alias("largest"),
+            F.sum("places").alias("places"),
+            (F.min("least") < F.max("greatest")).alias("is_mixed"),
+        )
+        .where("is_mixed AND places > largest.places")
         .select(
             "list_id",
-            F.col("largest.component").alias("settled"),
+            F.col("largest.party").alias("settled"),
             F.ceil(F.col("largest.places") / block_size).alias("settled_blocks"),
             F.ceil((F.col("places") - F.col("largest.places")) / block_size).alias("open_blocks"),
         )
-        .where("open_blocks > 0")
     )
-    is_settled, open_blocks = F.col("component") == F.col("settled"), F.col("open_blocks")
+    is_settled, open_blocks = F.col("party").eqNullSafe(F.col("settled")), F.col("open_blocks")
     block = F.when(is_settled, open_blocks + _block_among("settled_blocks")).otherwise(_block_among("open_blocks"))
     blocks_to_meet = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("settled_blocks"))
     tiles = (

@@ -39,7 +39,9 @@ def test_groups_equal_those_of_all_pairs_also_in_tiny_tiles(spark):
     assert_same_rows(near_duplicate_groups(rows, NEAR_COPY, block_size=8), expected)
 
 
-def test_a_large_group_of_near_copies_is_settled_without_tiles_of_pairs(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Receives the number of postings that enter the second pass."""
     open_tiles, sizes = near_duplicates._open_tiles, []
 
     def counted(*arguments):
@@ -48,9 +50,20 @@ def test_a_large_group_of_near_copies_is_settled_without_tiles_of_pairs(spark, m
         return tiles
 
     monkeypatch.setattr(near_duplicates, "_open_tiles", counted)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_settled_without_tiles_of_pairs(spark, tile_rows):
     groups = near_duplicate_groups(documents(spark, [f"{prose(1)} serial{n}" for n in range(3000)]))
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 3000)])
-    assert not any(sizes)
+    assert tile_rows == [0]
+
+
+def test_a_crowd_just_short_of_the_limit_does_not_meet_again_in_every_list(spark, tile_rows):
+    crowd = documents(spark, [f"{prose(0, 104)} {prose(n, 10)}" for n in range(1, 601)])
+    assert near_duplicate_groups(crowd, NEAR_COPY, block_size=20).where("kept").count() == 600
+    # One list of 30 blocks takes 18,000 rows, and each document is in over 20 lists.
+    assert tile_rows[0] < 4 * 18_000
 
 
 def test_one_row_stays_per_group_whatever_repeats_and_other_columns(spark):
