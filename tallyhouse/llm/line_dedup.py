@@ -28,9 +28,9 @@ def keep_bitmaps(documents: DataFrame, min_length: int = MIN_KEY_LENGTH) -> Data
     Bit i of a bitmap tells whether line i stays. It is run-length coded in 64-bit words: each entry stands for
     ``full_words`` words of ones followed by the word ``bits``, and all lines beyond the last entry stay.
     """
-    lines = having(documents, "doc_id", "text").select(
-        "doc_id", _checksum("text").alias("text_crc"), F.posexplode(lines_of("text")).alias("position", "line")
-    )
+    # Beside the explode, the checksum would be computed again for every line.
+    texts = having(documents, "doc_id", "text").select("doc_id", "text", _checksum("text").alias("text_crc"))
+    lines = texts.select("doc_id", "text_crc", F.posexplode(lines_of("text")).alias("position", "line"))
     occurrences = (
         lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_length)
