@@ -41,10 +41,7 @@ class MerkleForest:
         """
         spark = archives.sparkSession
         folder = folder or scratch_folder(spark)
-        length, digest = F.length("stored").cast("long"), F.sha2("stored", 256)
-        read_records(archives, blocks=False).select(
-            "archive", "offset", length.alias("length"), "record_id", "url", digest.alias("digest")
-        ).write.parquet(f"{folder}/leaves")
+        read_records(archives, blocks=False).drop("record_type", "block").write.parquet(f"{folder}/leaves")
 
         leaves = spark.read.schema(_LEAF_SCHEMA).parquet(f"{folder}/leaves").withColumnRenamed("offset", "node")
         # An archive has a bounded number of ranges, so its higher levels need just this one shuffle.

@@ -4,6 +4,7 @@ Archives are rows of ``name`` and ``content``, as :mod:`tallyhouse.storage.files
 ends in ``.gz`` means that every record is a gzip member of its own.
 """
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -13,13 +14,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.operators.frames import having
+from tallyhouse.sources.schemas import LONG, TEXT, schema_of
 
 ARCHIVE_PATTERN = "*.{warc,warc.gz}"
-RECORD_SCHEMA = (
-    "archive string, offset long, record_type string, record_id string, url string, stored binary, block binary"
+RECORD_SCHEMA = schema_of(
+    archive=TEXT, offset=LONG, length=LONG, digest=TEXT, record_type=TEXT, record_id=TEXT, url=TEXT, block=BinaryType()
 )
 
 _VERSION, _BLANK_LINE, _GZIP_MAGIC = b"WARC/1.", b"\r\n\r\n", b"\x1f\x8b\x08"
@@ -61,16 +65,15 @@ def pack_archives(
 
 
 def read_records(archives: DataFrame, blocks: bool = True) -> DataFrame:
-    """Rows of ``RECORD_SCHEMA`` whose ``stored`` bytes, in order of ``offset``, make up each archive without a gap.
+    """Rows of ``RECORD_SCHEMA`` that cover each archive without a gap, with the SHA-256 of their stored bytes.
 
     ``block`` is the record's content, or null if ``blocks`` is false. An unreadable stretch, and likewise an empty or
     null archive, is a row without type, id, url or block. Archives without a name are left out.
     """
-    arrow_types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.binary()]
-    names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
+    schema = to_arrow_schema(RECORD_SCHEMA)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(pa.array, zip(*rows, strict=True), arrow_types)), names)
+        return pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (archive for batch in batches for archive in batch.to_struct_array()):
@@ -81,7 +84,8 @@ def read_records(archives: DataFrame, blocks: bool = True) -> DataFrame:
                     yield as_batch(rows)
                     rows, held = [], 0
                 stored, block = content[span.start : span.stop], span.block if blocks else None
-                rows.append((name, span.start, *map(span.fields.get, _NAMING_FIELDS), stored, block))
+                place = name, span.start, len(stored), hashlib.sha256(stored).hexdigest()
+                rows.append((*place, *map(span.fields.get, _NAMING_FIELDS), block))
                 held += len(stored) + len(block or b"")
             yield as_batch(rows)
 
