@@ -25,11 +25,20 @@ def hot_orders(sources: Sources, *tables: Table) -> Keys:
 
 
 def crowded_keys(sources: Sources) -> dict[str, Keys]:
-    """By key column, the values that give very many enriched rows, be it by repeats in one table or in two."""
-    joins = {ORDER: Join(sources.raw(ORDERS).select(ORDER), sources.raw(ITEMS).select(ORDER))}
-    for key, (table, lookup) in LOOKUPS.items():
-        joins[key] = Join(sources.raw(table, key).select(key), sources.raw(lookup).select(key), _MANY_LOOKUP_ROWS)
-    return multiplying_keys(joins)
+    """By key column, the values that give very many enriched rows, be it by repeats in one table or in two.
+
+    The rows that refer to a lookup table are counted only for those of its keys that it repeats often.
+    """
+    joins = {ORDER: Join([_joining_rows(sources, table).select(ORDER) for table in (ORDERS, ITEMS)])}
+    for key, (_, lookup) in LOOKUPS.items():
+        joins[key] = Join([sources.raw(lookup, key).select(key)], _MANY_LOOKUP_ROWS)
+    found = multiplying_keys(joins)
+    repeated = {
+        key: Join([sources.raw(table).where(is_among(key, found[key])).select(key) for table in tables])
+        for key, tables in LOOKUPS.items()
+        if found[key]
+    }
+    return found | multiplying_keys(repeated) if repeated else found
 
 
 def set_apart(sources: Sources, keys: Mapping[str, Keys]) -> tuple[Sources, Sources]:

@@ -6,7 +6,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import having, union_all
+from tallyhouse.operators.frames import union_all
 
 Name = TypeVar("Name")
 # Keys by their 64-bit hash, with None for null. A key that shares a hash with a hot one is merely treated as hot.
@@ -22,11 +22,10 @@ _MOST_KEYS = 10_000
 
 
 class Join(NamedTuple):
-    """The key columns of a left join's two sides. A key with fewer than ``min_right_rows`` there never counts."""
+    """The key column of one or both ``sides`` of a join. A ``limit`` replaces the usual one for the rows of a key."""
 
-    left: DataFrame
-    right: DataFrame
-    min_right_rows: int = 0
+    sides: Sequence[DataFrame]
+    limit: int | None = None
 
 
 def with_hot_keys(keys: Mapping[Name, DataFrame]) -> set[Name]:
@@ -46,7 +45,7 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
 def hot_keys(columns: Sequence[DataFrame]) -> Keys:
     """The keys that are hot in one of these frames of a single column. Only keys of a risen bucket are counted."""
     suspects = [
-        rows.where(_bucket(rows).isin(buckets)).groupBy(_hashed(rows)).count().where(F.col("count") > limit)
+        rows.where(_bucket(rows).isin(buckets)).groupBy(F.expr(_hashed(rows))).count().where(F.col("count") > limit)
         for rows, (buckets, limit) in zip(columns, _hot_buckets(columns))
         if buckets
     ]
@@ -59,29 +58,28 @@ def multiplying_keys(joins: Mapping[Name, Join]) -> dict[Name, Keys]:
 
     Such a key need not stand out on either side, so the hashes of all keys are counted exactly.
     """
-    sides = union_all(
-        rows.select(F.lit(index).alias("link"), _hashed(rows), F.lit(is_right).alias("is_right"))
-        for index, join in enumerate(joins.values())
-        for rows, is_right in [(join.left, False), (having(join.right, *join.right.columns), True)]
+    keys = union_all(
+        rows.selectExpr(f"{link} AS link", f"{side} AS side", _hashed(rows))
+        for link, join in enumerate(joins.values())
+        for side, rows in enumerate(join.sides)
     )
-    left, right = F.greatest(F.count_if(~F.col("is_right")), F.lit(1)), F.greatest(F.count_if("is_right"), F.lit(1))
-    joined = left.cast("double") * right
-    min_right = F.get(F.lit([join.min_right_rows for join in joins.values()]), "link")
-    is_suspect = (joined > NEVER_HOT_ROWS) & (right >= min_right)
+    limits = ", ".join(str(join.limit or NEVER_HOT_ROWS) for join in joins.values())
     found = (
-        sides.groupBy("link", "key")
-        .agg(is_suspect.alias("is_suspect"), F.greatest(left, right).alias("rows"), joined.alias("joined"))
-        .groupBy("link", "is_suspect", F.when(F.col("is_suspect"), F.col("key")).alias("key"))
+        keys.groupBy("link", "key")
+        .agg(F.count("*").alias("rows"), F.sum("side").alias("right_rows"))
+        .selectExpr("*", "double(greatest(rows - right_rows, 1)) * greatest(right_rows, 1) AS joined")
+        .selectExpr("*", f"joined > array({limits})[link] AS is_suspect")
+        .groupBy("link", "is_suspect", F.expr("if(is_suspect, key, NULL) AS key"))
         .agg(F.sum("rows").alias("rows"), F.max("joined").alias("joined"))
         .orderBy("is_suspect", F.desc("joined"))
         .take(len(joins) + _MOST_KEYS)
     )
 
-    def hot_in(link: int) -> Keys:
-        limit = _limit(sum(row.rows for row in found if row.link == link))
+    def hot_in(link: int, join: Join) -> Keys:
+        limit = join.limit or _limit(sum(row.rows for row in found if row.link == link))
         return frozenset(row.key for row in found if row.link == link and row.is_suspect and row.joined > limit)
 
-    return {name: hot_in(link) for link, name in enumerate(joins)}
+    return {name: hot_in(link, join) for link, (name, join) in enumerate(joins.items())}
 
 
 def is_among(column: str, keys: Keys) -> Column:
@@ -92,9 +90,9 @@ def is_among(column: str, keys: Keys) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-def _hashed(rows: DataFrame) -> Column:
+def _hashed(rows: DataFrame) -> str:
     (key,) = rows.columns
-    return F.expr(f"if(`{key}` IS NULL, NULL, xxhash64(`{key}`)) AS key")
+    return f"if(`{key}` IS NULL, NULL, xxhash64(`{key}`)) AS key"
 
 
 def _bucket(rows: DataFrame) -> Column:
