@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that an earlier one has, and with ``n_chars`` counted anew."""
+    """Every document, even if emptied, without the lines that an earlier one has; ``n_chars`` is counted anew."""
     docs = docs.select(DOCUMENT_COLUMNS)
     return apply_keep_bitmaps(docs, keep_bitmaps(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
