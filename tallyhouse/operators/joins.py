@@ -24,11 +24,11 @@ _MOST_SALTED_KEYS = 100_000
 def balanced_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, key, how)`` for a ``left`` in which one key may hold much of the data.
 
-    The key's hash joins as an extra column. It changes no match, but no other step is partitioned by it, so both
-    inputs get a shuffle of their own and later steps do not lean on this one.
+    One bit of the key's hash joins as an extra column. It changes no match and compresses to little, but no other step
+    is partitioned by it, so both inputs get a shuffle of their own and later steps do not lean on this one.
     """
     names = [key] if isinstance(key, str) else list(key)
-    key_hash = F.xxhash64(*names)
+    key_hash = F.xxhash64(*names) > 0
     joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *names], how)
     return joined.drop(_KEY_HASH)
 
