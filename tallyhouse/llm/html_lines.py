@@ -45,7 +45,8 @@ _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_COUNTER_SUFFIX = re.compile(r"(?<![A-Za-z\d])([A-Za-z]+)\d*(?![A-Za-z\d])")
+# Letters between separators, perhaps followed by a number.
+_NAME_PART = re.compile(r"(?<![A-Za-z\d])([A-Za-z]+)\d*(?![A-Za-z\d])")
 
 
 @dataclass(eq=False)
@@ -128,7 +129,7 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def updatepos(self, start: int, stop: int) -> int:
-        """Source positions are never asked for, and counting line feeds for them takes a tenth of the time."""
+        """Source positions are never asked for, so the parser need not count line feeds."""
         return stop
 
     def close(self) -> None:
@@ -187,7 +188,7 @@ def _naming_words(attributes: dict[str, str]) -> set[str]:
     """The words in an element's class and id. Generated names such as ``x3ad9f`` have none."""
     found = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split():
-        words = [word.lower() for part in _COUNTER_SUFFIX.findall(name) for word in _NAME_WORD.findall(part)]
+        words = [word.lower() for part in _NAME_PART.findall(name) for word in _NAME_WORD.findall(part)]
         if _DESCRIBING_WORDS.isdisjoint(words[:-1]):
             found.update(words)
     return found

@@ -7,6 +7,7 @@ around it, so that the article keeps its headings and short paragraphs.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -142,8 +143,10 @@ def _region(
     for place in dense:
         strength[boxes[place]] += votes[place]
     best = max(strength, key=strength.get)
-    typical = lines[max((place for place in dense if boxes[place] is best), key=votes.item)].element
-    is_stray = np.array([_is_stray(line.element, box, typical) for line, box in zip(lines, boxes, strict=True)])
+    wrappings = [_wrapping(line.element, box) for line, box in zip(lines, boxes, strict=True)]
+    typical = wrappings[max((place for place in dense if boxes[place] is best), key=votes.item)]
+    # A line that is wrapped unlike the article's paragraphs is foreign, and with a link it is taken for an advert.
+    is_stray = np.array([wrapping not in (None, typical) for wrapping in wrappings])
     is_furniture = is_furniture | (is_stray & np.array([line.link_chars > 0 for line in lines]))
     if article := next((element for element in _outwards(best) if element.tag == "article"), None):
         return _covered(len(lines), [article]) & ~is_furniture
@@ -168,9 +171,10 @@ def _outwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_stray(element: Element, box: Element, typical: Element) -> bool:
-    """Whether a line stands alone in a ``div``, on a page that does not write its paragraphs that way."""
-    return element is not box and element.tag == "div" and typical.tag != "div"
+def _wrapping(element: Element, box: Element) -> str | None:
+    """The classes of the ``div`` that holds just this line within its box, if there is one and it is no heading."""
+    around = takewhile(lambda outer: outer is not box, _outwards(element))
+    return None if element.tag in HEADINGS else next((outer.classes for outer in around if outer.tag == "div"), None)
 
 
 def _continues(first: Element, other: Element, solid: set[tuple[int, int]]) -> bool:

@@ -44,6 +44,9 @@ PAGES = {
     "no box of its own": f"""<body><ul>{LINKS}</ul><div>{NOTICE}</div>{STORY}<div>{REMARKS}</div><div>{NOTICE}</div>""",
     "nameless advert inside": "<div>" + STORY.replace("<p>Yes", "<div>Buy all of it <a href=/>now</a></div><p>Yes"),
     "outweighed by a remark": f'<div class="a">{STORY}</div><div class="b"><p>reader</p><p>{REMARK * 9}</p></div>',
+    "wrapped paragraphs": f'<div class="n"><p>{NOTICE}</p></div><div class="h"><h1>Title</h1></div>'
+    + "".join(f'<div class="p"><p>{block}</p></div>' for block in BLOCKS)
+    + f'<div class="f"><p>{NOTICE}</p></div>',
     "all in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><input name=q><button>Go</button></form>",
     "headline apart": f'<nav>{LINKS}</nav><div><h1>Title</h1><div class="text">{PARAGRAPHS}</div></div>',
     "sections around an advert": f"""<div><div class="s"><h1>Title</h1><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div>
