@@ -62,9 +62,10 @@ def refresh_fact(table: MonthlyTable, updates: DataFrame, sources: Sources) -> l
     """
     offered = materialize(latest_versions(updates))
     applied = MonthlyTable(table.spark, f"{table.folder}/_updates", offered.schema, "changed_at", ORDERS.key)
-    overtaken = applied.read().selectExpr("order_id", "struct(changed_at, update_id) AS applied")
+    earlier = applied.read().join(offered, "order_id", "left_semi")
+    earlier = earlier.selectExpr("order_id", "struct(changed_at, update_id) AS applied")
     is_latest = F.isnull("applied") | (F.struct("changed_at", "update_id") >= F.col("applied"))
-    latest = materialize(offered.join(overtaken, "order_id", "left").where(is_latest).drop("applied"))
+    latest = materialize(offered.join(earlier, "order_id", "left").where(is_latest).drop("applied"))
 
     applied.merge(latest.select("order_id"), lambda _: latest)
     return table.merge(latest.select("order_id"), lambda _: fact_of_orders(latest.select(ORDERS.columns), sources))
