@@ -107,24 +107,24 @@ def _colliding(
 
 
 def confirm_tiles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Links between components, from candidates with their ``text``, sorted by tile and ``doc_id``."""
+    """Links between components, from candidates with their ``text``, sorted by tile and ``doc_id``.
+
+    Each link leads straight to the least component that its tile connects, which leaves few passes to join them up.
+    """
     for batch in whole_groups(batches, TILE):
         ids, components = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
         partners = batch["partners"].to_numpy(zero_copy_only=False)
         all_sets = shingle_sets(batch["text"], similarity.width)
-        links = []
+        merged = components.copy()
         for start, stop in pairwise(run_bounds(*[batch[name].to_numpy() for name in TILE])):
             sets = [next(all_sets) for _ in range(start, stop)]
             places = [np.searchsorted(ids[start:stop], wanted) for wanted in partners[start:stop]]
-            links += _spanning_links(sets, places, components[start:stop].copy(), similarity.percent)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+            _merge_similar(sets, places, merged[start:stop], similarity.percent)
+        yield pa.record_batch({"a": components, "b": merged}).filter(components != merged)
 
 
-def _spanning_links(
-    sets: list[np.ndarray], partners: list[np.ndarray], labels: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Just enough links to connect all similar pairs of one tile. Pairs that are connected by then are not compared."""
+def _merge_similar(sets: list[np.ndarray], partners: list[np.ndarray], labels: np.ndarray, percent: int) -> None:
+    """Give similar partners of one tile the least of their ``labels``. Pairs that already agree are not compared."""
     for place, own in enumerate(sets):
         others = partners[place][labels[partners[place]] != labels[place]]
         if not len(others):
@@ -133,6 +133,5 @@ def _spanning_links(
         theirs = np.concatenate([sets[other] for other in others])
         is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         common = np.add.reduceat(is_common, offsets_of(sizes)[:-1], dtype=np.int64)
-        for label in set(labels[others[100 * common >= percent * (len(own) + sizes - common)]].tolist()):
-            yield labels[place], label
-            labels[labels == label] = labels[place]
+        linked = labels[[place, *others[100 * common >= percent * (len(own) + sizes - common)]]]
+        labels[np.isin(labels, linked)] = linked.min()
