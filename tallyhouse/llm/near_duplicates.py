@@ -26,12 +26,13 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.parquet import store
 from tallyhouse.storage.scratch import materialize
 
+_BLOCK_SIZE = 256
 # A longer document takes up several places in a block, which bounds a tile's bytes as well as its pairs.
 _SHINGLES_PER_PLACE = 4096
 
 
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, the smallest id that links reach as ``component_id``, and ``kept`` for that one.
 
@@ -39,12 +40,35 @@ def near_duplicate_groups(
     are one document, and if their texts differ, the text with the least hash speaks for it. Other columns are not
     read. ``block_size`` is the number of postings along each side of a tile and does not change the result.
     """
+    return _groups(documents, similarity, block_size).drop("rows")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row with all its columns for each group of :func:`near_duplicate_groups`: that of the smallest id.
+
+    The ids that lose a row are stored. While they are few, Spark sends them to the documents and shuffles no text.
+    """
+    losing = store(_groups(documents, similarity, _BLOCK_SIZE).where("rows > 1 OR NOT kept").select("doc_id", "kept"))
+    documents = having(documents, "doc_id")
+    untouched = documents.join(losing, documents["doc_id"] == losing["doc_id"], "left_anti")
+    if (repeated := losing.where("kept")).isEmpty():
+        return untouched
+    plain = [field.name for field in documents.schema if isinstance(field.dataType, (NumericType, StringType))]
+    among_repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), *[f"`{name}`" for name in plain])
+    place = unused_name(documents, "place")
+    repeats = documents.join(repeated, "doc_id", "left_semi").withColumn(place, F.row_number().over(among_repeats))
+    return untouched.unionByName(repeats.where(F.col(place) == 1).drop(place))
+
+
+def _groups(documents: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The groups, and how many ``rows`` share each id."""
     texts = having(documents, "doc_id").select(F.col("doc_id").cast("long"), "text")
     sketch = partial(sketch_batches, width=similarity.width, coordinates=similarity.coordinates)
     sketches = store(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, SKETCH_SCHEMA))
 
     speaking = F.min(F.struct("text_hash", "n_shingles", "fingerprint")).alias("set")
-    members = sketches.groupBy("doc_id").agg(speaking).select("doc_id", "set.n_shingles", "set.fingerprint")
+    members = sketches.groupBy("doc_id").agg(speaking, F.count("*").alias("rows"))
+    members = members.select("doc_id", "rows", "set.n_shingles", "set.fingerprint")
     firsts = having(members, "fingerprint").groupBy("fingerprint").agg(F.min("doc_id").alias("first_copy"))
     signatures = sketches.select("fingerprint", "n_shingles", "signature").dropDuplicates(["fingerprint"])
     distinct = signatures.join(firsts, "fingerprint").withColumnRenamed("first_copy", "doc_id")
@@ -54,21 +78,11 @@ def near_duplicate_groups(
     copies = copies.withColumn("node", F.coalesce("first_copy", "doc_id"))
     return (
         balanced_join(copies, components, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+        .select("doc_id", "rows", "n_shingles", F.coalesce("component", "node").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row with all its columns for each group of :func:`near_duplicate_groups`: that of the smallest id."""
-    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id")
-    plain = [field.name for field in documents.schema if isinstance(field.dataType, (NumericType, StringType))]
-    among_repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), *[f"`{name}`" for name in plain])
-    place = unused_name(documents, "place")
-    single = documents.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(place)
-    return single.join(kept, single["doc_id"] == kept["doc_id"], "left_semi")
-
-
 def _shared_tokens(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share enough tokens with others: those ``tokens``, rarest first, and their ``popularity``."""
     postings = signatures.select("doc_id", "n_shingles", F.explode("signature").alias("token"))
