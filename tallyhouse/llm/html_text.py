@@ -7,7 +7,6 @@ around it, so that the article keeps its headings and short paragraphs.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -86,16 +85,19 @@ def _covered(lines: int, elements: Iterable[Element]) -> np.ndarray:
 def _furniture(lines: list[Line], elements: list[Element], plain_chars: np.ndarray) -> np.ndarray:
     """Per line, whether it lies in a menu, advert, comment or the like, by name or because it is a box of links.
 
-    Some pages wrap everything in a form or in a box named after its sidebar; such a wrapper is known by holding the
-    headline and most of the text. An article's own header keeps its heading.
+    Some pages wrap everything in a form, in a box named after its sidebar or in a menu that they never close. Such a
+    wrapper is known by holding the ``main`` element, or the headline and most of the text. An article's own header
+    keeps its heading.
     """
     plain, links = offsets_of(plain_chars).tolist(), offsets_of([line.link_chars for line in lines]).tolist()
     headlines = offsets_of([line.element.tag == "h1" for line in lines]).tolist()
+    stories = [each for each in elements if each.tag == "article" and headlines[each.stop] > headlines[each.start]]
+    around_main, around_story = _around(each for each in elements if each.tag == "main"), _around(stories[:1])
 
     def is_furniture(element: Element) -> bool:
         own, linked, own_headlines = (sums[element.stop] - sums[element.start] for sums in (plain, links, headlines))
         holds_most = 2 * own > plain[-1]
-        if element.tag in ("", "html", "body", "main"):
+        if element.tag in ("", "html", "body") or element in around_main or (holds_most and element in around_story):
             return False
         if element.is_furniture:
             may_wrap = element.tag == "article" or (element.tag in ("div", "section", "form") and own_headlines)
@@ -106,7 +108,32 @@ def _furniture(lines: list[Line], elements: list[Element], plain_chars: np.ndarr
     found = _covered(len(lines), filter(is_furniture, elements))
     for heading in (element for element in elements if element.tag in HEADINGS and _heads_article(element.parent)):
         found[heading.start : heading.stop] = found[heading.parent.parent.start : heading.parent.parent.stop].all()
-    return found
+    return found | _replies(lines, elements, plain_chars * ~found)
+
+
+def _replies(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
+    """Per line, whether it lies in an article within an article, which is how HTML marks up a reader's comment.
+
+    The outer article must have begun, and a lone inner one with most of the text is its body. A box that holds only
+    comments and headings goes with them.
+    """
+    chars = chars * np.array([line.element.tag not in HEADINGS for line in lines], bool)
+    text = offsets_of(chars).tolist()
+    story_of = {elements[0]: None}
+    for element in elements[1:]:
+        story_of[element] = element.parent if element.parent.tag == "article" else story_of[element.parent]
+    inner = {element: story for element, story in story_of.items() if story and element.tag == "article"}
+    inner_counts = Counter(inner.values())
+
+    def is_reply(element: Element) -> bool:
+        story, own = inner[element], text[element.stop] - text[element.start]
+        is_body = inner_counts[story] == 1 and 2 * own > text[story.stop] - text[story.start]
+        return text[element.start] > text[story.start] and not is_body
+
+    replies = list(filter(is_reply, inner))
+    rest = offsets_of(chars * ~_covered(len(lines), replies)).tolist()
+    boxes = [reply.parent for reply in replies if rest[reply.parent.start] == rest[reply.parent.stop]]
+    return _covered(len(lines), replies + boxes)
 
 
 def _heads_article(element: Element) -> bool:
@@ -117,11 +144,14 @@ def _boxes(lines: list[Line], elements: list[Element]) -> list[Element]:
     """Per line, the part of the page's layout in which it is a paragraph."""
     boxes = {}
     for element in elements:
-        is_paragraph = element.tag == "div" and element.stop - element.start == 1 and not element.is_content
-        boxes[element] = boxes[element.parent] if is_paragraph or element.tag in PASSAGES else element
+        boxes[element] = boxes[element.parent] if _wraps_line(element) or element.tag in PASSAGES else element
     return [boxes[line.element] for line in lines]
 
 
+def _wraps_line(element: Element) -> bool:
+    return element.tag == "div" and element.stop - element.start == 1 and not element.is_content
+
+
 def _hints(lines: list[Line], elements: list[Element], boxes: list[Element]) -> np.ndarray:
     """Per line, how many of these hold: a name calls it content, it lies in an article, a headline shares its box."""
     headed = {box for line, box in zip(lines, boxes, strict=True) if line.element.tag == "h1"}
@@ -143,7 +173,7 @@ def _region(
     for place in dense:
         strength[boxes[place]] += votes[place]
     best = max(strength, key=strength.get)
-    wrappings = [_wrapping(line.element, box) for line, box in zip(lines, boxes, strict=True)]
+    wrappings = _wrappings(lines, elements)
     typical = wrappings[max((place for place in dense if boxes[place] is best), key=votes.item)]
     # A line that is wrapped unlike the article's paragraphs is foreign, and with a link it is taken for an advert.
     is_stray = np.array([wrapping not in (None, typical) for wrapping in wrappings])
@@ -171,10 +201,25 @@ def _outwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _wrapping(element: Element, box: Element) -> str | None:
-    """The classes of the ``div`` that holds just this line within its box, if there is one and it is no heading."""
-    around = takewhile(lambda outer: outer is not box, _outwards(element))
-    return None if element.tag in HEADINGS else next((outer.classes for outer in around if outer.tag == "div"), None)
+def _around(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all that hold one of them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _wrappings(lines: list[Line], elements: list[Element]) -> list[str | None]:
+    """Per line that is no heading, the classes of the ``div`` that holds just it within its box, if there is one."""
+    classes = {}
+    for element in elements:
+        if _wraps_line(element):
+            classes[element] = element.classes
+        elif element.tag in PASSAGES:
+            classes[element] = classes.get(element.parent)
+    return [None if line.element.tag in HEADINGS else classes.get(line.element) for line in lines]
 
 
 def _continues(first: Element, other: Element, solid: set[tuple[int, int]]) -> bool:

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm.html_text import cluster_threshold, extract_main_text, gaussian_smooth, main_text
 from tallyhouse.llm.tables import SCHEMAS, read_table
@@ -48,6 +50,13 @@ PAGES = {
     + "".join(f'<div class="p"><p>{block}</p></div>' for block in BLOCKS)
     + f'<div class="f"><p>{NOTICE}</p></div>',
     "all in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><input name=q><button>Go</button></form>",
+    "menu left open": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>{NOTICE}</footer>",
+    "wrapper named after its sidebar": f"""<div class="sidebar-right"><main><h2>Title</h2>{PARAGRAPHS}</main>
+        <aside>{NOTICE}</aside></div>""",
+    "remarks as inner articles": f"""<article>{STORY}<section><h3>Two readers say</h3>
+        <article><p>{REMARK * 9}</p></article><article><p>{REMARK}</p></article></section></article>""",
+    "body as inner article": f"""<article><h1>Title</h1><p>{BLOCKS[0]}</p>
+        <article>{"".join(f"<p>{block}" for block in BLOCKS[1:])}</article></article>""",
     "headline apart": f'<nav>{LINKS}</nav><div><h1>Title</h1><div class="text">{PARAGRAPHS}</div></div>',
     "sections around an advert": f"""<div><div class="s"><h1>Title</h1><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div>
         <div class="ad">{NOTICE}</div><div class="s">{"".join(f"<p>{block}" for block in BLOCKS[2:])}</div></div>""",
@@ -69,6 +78,21 @@ def test_text_is_decoded_and_spaced_as_a_browser_shows_it():
     assert main_text(page) == "A&B <i> 😀 é unbroken line end a link Only a link one two 1 2 x y"
 
 
+TAGS = "div p article header h1 h2 ul li table td nav main section a span form body".split()
+SOUP = [
+    *(f"<{tag}{attribute}>" for tag in TAGS for attribute in ("", " class=header", " class=post", " href=/")),
+    *(f"</{tag}>" for tag in TAGS),
+]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from(SOUP), st.booleans()), max_size=40))
+def test_any_broken_markup_gives_words_of_the_page_once_and_in_order(parts):
+    page = "".join(f"{tag} {place} " if has_word else tag for place, (tag, has_word) in enumerate(parts))
+    found = [int(word) for word in main_text(page).split()]
+    assert found == [place for place, (_, has_word) in enumerate(parts) if has_word and place in found]
+
+
 def test_smoothing_and_clustering():
     smoothed = gaussian_smooth(np.array([0.0, 0, 0, 10, 0, 0, 0]), 1.0)
     assert smoothed.sum() == pytest.approx(10) and smoothed[2] / smoothed[3] == pytest.approx(np.exp(-0.5))
@@ -95,6 +119,7 @@ def test_null_empty_repeated_tied_and_huge_pages(spark):
         ("just 😀 text", "just 😀 text"),
         ("<article><p>one</p></article><article><p>two</p></article>", "one"),
         ("<div>" * 20_000 + "<p>word</p>" * 20_000, " ".join(["word"] * 20_000)),
+        ("<blockquote>word" * 20_000, " ".join(["word"] * 20_000)),
     ]
     pages = with_clashing_columns(frame(spark, SCHEMAS["pages"], [(None, None, page) for page, _ in cases]), "text")
     assert_same_rows(extract_main_text(pages), [(None, None, text, len(text)) for _, text in cases])
