@@ -15,7 +15,8 @@ from tallyhouse.llm.piece_model import PieceModel
 from tallyhouse.llm.viterbi import PieceCodec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-TEXT_BYTES_AT_ONCE = 6 << 20
+# Coding takes some sixteen times this much memory; smaller slices search the same words more often.
+TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 21
 
 
