@@ -36,15 +36,14 @@ def rotate_perspectives(turns: DataFrame, part_bytes: int = 1 << 20) -> DataFram
     a participant. A message has a ``role`` (system, assistant or user), a user's ``name`` and the ``content``.
 
     A conversation of more than ``part_bytes`` is cut between turns into parts of about that size, so that no task holds
-    an endless one; each part is shown to those who speak in it. Turns are ordered by number, null last, then by
-    speaker and text. A null text is empty. A turn without a speaker is a user's without a name and is never trained
-    on. Exact repeats count once, turns without ``conv_id`` belong to no conversation, and other columns are not read.
+    an endless one. Every participant gets every part, also one in which they are silent, so their parts in order are
+    the whole dialogue.
+
+    Turns are ordered by number, null last, then by speaker and text. A null text is empty. A turn without a speaker is
+    a user's without a name and is never trained on. Exact repeats count once, turns without ``conv_id`` belong to no
+    conversation, and other columns are not read.
     """
     turns = having(turns, "conv_id").select("conv_id", "turn", "role", or_empty("text").alias("text"))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-    in_order = F.sort_array(F.collect_set(turn)).alias("turns")
-    parts = _in_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order)
-    participants = F.array_distinct(F.filter("turns.role", lambda speaker: speaker != SYSTEM))
 
     def message(spoken: Column) -> Column:
         speaker = spoken["role"]
@@ -52,7 +51,7 @@ def rotate_perspectives(turns: DataFrame, part_bytes: int = 1 << 20) -> DataFram
         name = F.when(role == "user", speaker)
         return F.struct(role.alias("role"), name.alias("name"), spoken["text"].alias("content"))
 
-    return parts.withColumn("assistant", F.explode(participants)).select(
+    return _views(turns, part_bytes).select(
         "conv_id", "part", "assistant", F.transform("turns", message).alias("messages")
     )
 
@@ -90,17 +89,29 @@ def render_chats(perspectives: DataFrame, codec: PieceCodec) -> DataFrame:
     return perspectives.select(*keys, F.transform("messages", prepared).alias("messages")).mapInArrow(render, schema)
 
 
-def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """The turns with their ``part``. Only those of long conversations are sorted to find it."""
+def _views(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ``turns`` of each ``part``, once for every ``assistant``. Only long conversations are sorted and joined."""
     size = F.octet_length("text") + _TURN_OVERHEAD
     long = store(turns.groupBy("conv_id").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > part_bytes))
-    whole = turns.withColumn("part", F.lit(0).cast("long"))
     if long.isEmpty():
-        return whole
-    in_order = [F.asc_nulls_last("turn"), "role", "text"]
-    cut = running_totals(balanced_join(turns, long, "conv_id", "semi").distinct(), ["conv_id"], in_order, {"end": size})
-    cut = cut.select(*turns.columns, F.floor((F.col("end") - size) / part_bytes).alias("part"))
-    return balanced_join(whole, long, "conv_id", "anti").unionByName(cut)
+        return _uncut_views(turns)
+    to_cut, short = (balanced_join(turns, long, "conv_id", how) for how in ("semi", "anti"))
+    placed = running_totals(to_cut.distinct(), ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], {"end": size})
+    parts = _gathered(placed, F.floor((F.col("end") - size) / part_bytes))
+    speakers = to_cut.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("assistant"))
+    return _uncut_views(short).unionByName(balanced_join(parts, store(speakers.distinct()), "conv_id"))
+
+
+def _uncut_views(turns: DataFrame) -> DataFrame:
+    participants = F.array_distinct(F.filter("turns.role", lambda speaker: speaker != SYSTEM))
+    return _gathered(turns, F.lit(0).cast("long")).withColumn("assistant", F.explode(participants))
+
+
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    """One row per conversation and ``part``, with its distinct ``turns`` in order."""
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    in_order = F.sort_array(F.collect_set(turn)).alias("turns")
+    return turns.withColumn("part", part).groupBy("conv_id", "part").agg(in_order)
 
 
 def _bounds(chats: pa.ListArray) -> np.ndarray:

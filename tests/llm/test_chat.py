@@ -62,6 +62,24 @@ def test_an_endless_conversation_is_cut_into_parts_without_losing_a_turn(spark):
     assert_same_rows(spoken.select("content"), turns.select("text"))
 
 
+def test_every_participants_parts_add_up_to_the_uncut_dialogue(spark, codec):
+    # Made-up turns. Each long one fills a part, so some parts have one speaker and others have no participant at all.
+    speakers = ["system", "al", "bo", None, "al"]
+    given = [(1, place, speaker, prose(place, 100)) for place, speaker in enumerate(speakers)]
+    given += [(1, None, "cy", "Bye"), (2, 0, "di", prose(9, 100)), (2, 1, "al", "Yes"), (3, 0, "ed", "Hi"), given[1]]
+    turns = frame(spark, SCHEMAS["conversations"], given)
+    parts = render_chats(rotate_perspectives(turns, part_bytes=200), codec).orderBy("part").collect()
+    uncut = chats_of(spark, codec, given)
+
+    assert {(row.conv_id, row.assistant) for row in parts} == set(uncut)
+    for key, whole in uncut.items():
+        own = [row for row in parts if (row.conv_id, row.assistant) == key]
+        assert "".join(row.text for row in own) == whole.text
+        assert [token for row in own for token in row.token_ids] == whole.token_ids
+        assert [is_trained for row in own for is_trained in row.loss_mask] == whole.loss_mask
+        assert len(own) == {1: 6, 2: 2, 3: 1}[whole.conv_id]
+
+
 def test_every_spoken_sample_turn_is_masked_exactly_once(spark, sample_dir, codec):
     turns = read_table(spark, sample_dir, "conversations")
     spans = render_chats(rotate_perspectives(turns), codec).select("*", F.inline("mask_spans"))
