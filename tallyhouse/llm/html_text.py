@@ -1,12 +1,14 @@
 """The main text of web pages, found by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Every line gets the ratio of its text to its tags. The ratios are smoothed along the page and split into a low and a
-high cluster, and the high one marks the content. Its strongest region is then extended to the edges of the element
-around it, so that the article keeps its headings and short paragraphs.
+high cluster, and the high one marks the content. Its strongest box tells which element holds the article. Every dense
+region in that element is kept, out to the edges of its box and with the lines between the regions, so that the article
+keeps its headings and short paragraphs.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The blocks of a page's article in order, joined by spaces. ``sigma`` is the width of the smoothing in lines.
 
-    Character references are decoded and white space is collapsed. Of equally strong regions the first is taken.
+    Character references are decoded and white space is collapsed. Of equally strong articles the first is taken.
     """
     lines, elements = read_lines(html)
     plain_chars = np.array([len(line.text) - line.link_chars for line in lines], np.int64)
@@ -53,9 +55,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     weights = plain_chars * ~is_furniture * _HINT_WEIGHT ** _hints(lines, elements, boxes)
     if not weights.any():
         return ""
-    smoothed = gaussian_smooth(weights / np.array([max(line.tags, 1) for line in lines]), sigma)
+    tags = np.array([max(line.tags, 1) for line in lines])
+    smoothed = gaussian_smooth(weights / tags, sigma)
     is_dense = smoothed >= min(cluster_threshold(smoothed), smoothed[weights > 0].max())
-    region = _region(lines, elements, boxes, weights * is_dense, is_furniture)
+    is_prose = _prose(plain_chars * ~is_furniture / tags, sigma)
+    region = _region(lines, elements, boxes, weights * is_dense, is_prose, is_furniture)
     return " ".join(lines[place].text for place in _with_headline(lines, np.flatnonzero(region), is_furniture))
 
 
@@ -73,6 +77,14 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[spread_between.argmax() + 1] if len(ordered) > 1 else ordered[0]
 
 
+def _prose(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """Per line, whether one hint would lift its own ratio into the high cluster of a page that has no other hints.
+
+    Hints on one section of an article can push the others into the low cluster, and this finds them again.
+    """
+    return (ratios > 0) & (ratios * _HINT_WEIGHT >= cluster_threshold(gaussian_smooth(ratios, sigma)))
+
+
 def _covered(lines: int, elements: Iterable[Element]) -> np.ndarray:
     """Per line, whether one of the elements holds it."""
     steps = [0] * (lines + 1)
@@ -144,7 +156,8 @@ def _boxes(lines: list[Line], elements: list[Element]) -> list[Element]:
     """Per line, the part of the page's layout in which it is a paragraph."""
     boxes = {}
     for element in elements:
-        boxes[element] = boxes[element.parent] if _wraps_line(element) or element.tag in PASSAGES else element
+        is_paragraph = element.tag in PASSAGES or _wraps_line(element) or _follows_unclosed(lines, element)
+        boxes[element] = boxes[element.parent] if is_paragraph else element
     return [boxes[line.element] for line in lines]
 
 
@@ -152,6 +165,15 @@ def _wraps_line(element: Element) -> bool:
     return element.tag == "div" and element.stop - element.start == 1 and not element.is_content
 
 
+def _follows_unclosed(lines: list[Line], element: Element) -> bool:
+    """Whether a ``div`` is all that follows the one line of a like ``div``, as happens when that is never closed."""
+    outer = element.parent
+    if element.tag != "div" or (outer.tag, outer.classes) != ("div", element.classes) or element.start == element.stop:
+        return False
+    is_rest = _span(element) == (outer.start + 1, outer.stop)
+    return is_rest and lines[outer.start].element is outer and lines[element.start].element is element
+
+
 def _hints(lines: list[Line], elements: list[Element], boxes: list[Element]) -> np.ndarray:
     """Per line, how many of these hold: a name calls it content, it lies in an article, a headline shares its box."""
     headed = {box for line, box in zip(lines, boxes, strict=True) if line.element.tag == "h1"}
@@ -161,12 +183,17 @@ def _hints(lines: list[Line], elements: list[Element], boxes: list[Element]) ->
 
 
 def _region(
-    lines: list[Line], elements: list[Element], boxes: list[Element], votes: np.ndarray, is_furniture: np.ndarray
+    lines: list[Line],
+    elements: list[Element],
+    boxes: list[Element],
+    votes: np.ndarray,
+    is_prose: np.ndarray,
+    is_furniture: np.ndarray,
 ) -> np.ndarray:
-    """Per line, whether it belongs to the region around the box with the most dense text, which ``votes`` measures.
+    """Per line, whether it belongs to the article around the box with the most dense text, which ``votes`` measures.
 
-    An ``article`` element around that box is the region. Otherwise it is the box and the sections that continue it,
-    from the first to the last line that is a paragraph of theirs or lies in another box of several dense lines.
+    The core is an ``article`` element around that box, or else the paragraphs of the box and of the like sections that
+    continue it. The article runs from the first to the last line of the core and of its :func:`_further_sections`.
     """
     dense = np.flatnonzero(votes)
     strength, dense_lines = Counter(), Counter(boxes[place] for place in dense)
@@ -175,22 +202,110 @@ def _region(
     best = max(strength, key=strength.get)
     wrappings = _wrappings(lines, elements)
     typical = wrappings[max((place for place in dense if boxes[place] is best), key=votes.item)]
-    # A line that is wrapped unlike the article's paragraphs is foreign, and with a link it is taken for an advert.
+    # A line that is wrapped unlike the article's paragraphs is foreign. With a link and little text it is an advert.
     is_stray = np.array([wrapping not in (None, typical) for wrapping in wrappings])
-    is_furniture = is_furniture | (is_stray & np.array([line.link_chars > 0 for line in lines]))
+    is_advert = is_stray & ~is_prose & np.array([line.link_chars > 0 for line in lines])
+    is_furniture = is_furniture | is_advert
     if article := next((element for element in _outwards(best) if element.tag == "article"), None):
-        return _covered(len(lines), [article]) & ~is_furniture
-
-    *_, outer = (element for element in _outwards(best) if _span(element) == _span(best))
-    solid = {_span(box) for box, count in dense_lines.items() if count > 1}
-    sections = [element for element in elements if element is outer or _continues(outer, element, solid)]
-    solid |= {_span(element) for element in sections}
-    region = _covered(len(lines), sections) & ~is_furniture
-    own = np.flatnonzero(region & ~is_stray & np.array([_span(box) in solid for box in boxes]))
-    region[: own[0]] = region[own[-1] + 1 :] = False
+        core = _covered(len(lines), [article]) & ~is_furniture
+    else:
+        *_, outer = (element for element in _outwards(best) if _span(element) == _span(best))
+        solid = {_span(box) for box, count in dense_lines.items() if count > 1}
+        sections = [element for element in elements if element is outer or _continues(outer, element, solid)]
+        solid |= {_span(element) for element in sections}
+        in_solid_box = np.array([_span(box) in solid for box in boxes])
+        core = _covered(len(lines), sections) & ~is_furniture & ~is_stray & in_solid_box
+    if (core | is_furniture).all():
+        return core
+
+    named, within, nearby = _reach(lines, best, core, is_furniture)
+    is_text = ~is_furniture & ~_signed(boxes, is_prose, is_advert)
+    is_marked, is_paragraph = is_text & (is_prose | (within & (votes > 0))), is_text & ~is_stray & nearby
+    kept = np.flatnonzero(core | _further_sections(lines, boxes, is_marked, is_paragraph, named, within))
+    region = ~is_furniture
+    region[: kept[0]] = region[kept[-1] + 1 :] = False
     return region
 
 
+def _reach(
+    lines: list[Line], best: Element, core: np.ndarray, is_furniture: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three widening sets of lines: those named as the article around ``best``, those within it, and those nearby.
+
+    The article's frame is an ``article`` element with the headline, else the wider of the box that holds the headline
+    and ``main`` or the widest box named as content. What lies between headline and core is within the article too.
+    Unless a name says where the article ends, it may go on to the end of the page.
+    """
+    around = [element for element in _outwards(best) if element.tag not in ("", "html", "body")]
+    named = [each for each in around if each.tag == "main"][:1] or [each for each in around if each.is_content][-1:]
+    headline, earliest = _opening(lines, core, is_furniture, _covered(len(lines), named))
+    headed = [element for element in around if headline is not None and element.start <= headline < element.stop]
+    # A box with the paragraphs and all else in it, even what precedes the headline, is just the page's body.
+    is_body = _span(best) == (0, len(lines)) and headline != 0
+    frames = [each for each in headed if each.tag == "article"][:1]
+    frames = frames or named + [each for each in headed[:1] if not (each is best and is_body)]
+
+    within = _covered(len(lines), frames)
+    if headline is not None:
+        within[headline : core.argmax()] = True
+    nearby = within.copy()
+    if not any(each.tag in ("main", "article") or (each.is_content and each in headed) for each in frames):
+        nearby[earliest:] = True
+    return _covered(len(lines), [each for each in frames if each.is_content]), within, nearby
+
+
+def _opening(
+    lines: list[Line], core: np.ndarray, is_furniture: np.ndarray, is_named: np.ndarray
+) -> tuple[int | None, int]:
+    """The line of the core's headline, if it has one, and the earliest line at which its article may begin.
+
+    An ``h1`` outside the named content is the site's name if a menu and then another heading lead to the core.
+    """
+    start = int(core.argmax())
+    is_headline = np.array([line.element.tag == "h1" for line in lines]) & ~is_furniture
+    headline = next(iter([*np.flatnonzero(is_headline & core), *np.flatnonzero(is_headline[:start])[::-1]]), None)
+    if headline is None:
+        return None, 0
+    menu = next((place for place in range(headline, start) if is_furniture[place] and lines[place].link_chars), None)
+    if menu is not None and not is_named[headline]:
+        if any(lines[place].element.tag in HEADINGS and not is_furniture[place] for place in range(menu, start + 1)):
+            return None, headline + 1
+    while headline and is_headline[headline - 1]:
+        headline -= 1
+    return headline, int(is_headline.argmax())
+
+
+def _signed(boxes: list[Element], is_prose: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
+    """Per line, whether it lies in a comment: a box of a kind that recurs as a linked byline and one paragraph."""
+    paragraphs = Counter(box for box in compress(boxes, is_prose) if is_linked[box.start])
+    kinds = Counter((box.tag, box.classes) for box, count in paragraphs.items() if count == 1)
+    signed = {box for box in paragraphs if kinds[box.tag, box.classes] > 1}
+    return np.array([box in signed for box in boxes])
+
+
+def _further_sections(
+    lines: list[Line],
+    boxes: list[Element],
+    is_marked: np.ndarray,
+    is_paragraph: np.ndarray,
+    named: np.ndarray,
+    within: np.ndarray,
+) -> np.ndarray:
+    """Per line, whether it is a headline or marked as content ``within`` the article, or a paragraph of a section.
+
+    A box with a marked paragraph is a section. Beyond the article's frame it needs a second one or a heading, since a
+    notice has one paragraph too. Where the frame is ``named`` as content, several short lines are enough.
+    """
+    is_heading = np.array([line.element.tag in HEADINGS for line in lines])
+    is_headline = np.array([line.element.tag == "h1" for line in lines]) & is_paragraph
+    evidence = Counter(compress(boxes, is_paragraph & (is_marked | is_heading | named)))
+    is_certain = (is_marked & within) | (named & np.array([box.is_content for box in boxes]))
+    candidates = np.flatnonzero(is_paragraph & (is_marked | named) & ~is_heading)
+    sections = {boxes[place] for place in candidates if is_certain[place] or evidence[boxes[place]] > 1}
+    in_section = is_paragraph & np.array([box in sections for box in boxes])
+    return in_section | (within & np.where(is_heading, is_headline, is_marked))
+
+
 def _span(element: Element) -> tuple[int, int]:
     return element.start, element.stop
 
@@ -215,7 +330,7 @@ def _wrappings(lines: list[Line], elements: list[Element]) -> list[str | None]:
     """Per line that is no heading, the classes of the ``div`` that holds just it within its box, if there is one."""
     classes = {}
     for element in elements:
-        if _wraps_line(element):
+        if _wraps_line(element) and not _follows_unclosed(lines, element):
             classes[element] = element.classes
         elif element.tag in PASSAGES:
             classes[element] = classes.get(element.parent)

@@ -53,6 +53,8 @@ PAGES = {
     "menu left open": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>{NOTICE}</footer>",
     "wrapper named after its sidebar": f"""<div class="sidebar-right"><main><h2>Title</h2>{PARAGRAPHS}</main>
         <aside>{NOTICE}</aside></div>""",
+    "site name as headline": f"""<div class="x1"><h1>Site</h1><p>Our motto</p></div><ul>{LINKS}</ul>
+        <div class="x2"><p>{NOTICE}</p></div><div class="x3"><h2>Title</h2>{PARAGRAPHS}</div>""",
     "remarks as inner articles": f"""<article>{STORY}<section><h3>Two readers say</h3>
         <article><p>{REMARK * 9}</p></article><article><p>{REMARK}</p></article></section></article>""",
     "body as inner article": f"""<article><h1>Title</h1><p>{BLOCKS[0]}</p>
@@ -71,6 +73,50 @@ def test_the_whole_article_and_nothing_else_is_found(style):
     assert main_text(PAGES[style]) == " ".join(["Title", *BLOCKS])
 
 
+LONG = [sentence(30 + n, words) for n, words in enumerate([45, 50, 90, 70, 40])]
+SPLIT_PAGES = {
+    "unlike classes": "<main>{title}<div class=intro>{0}{1}</div><div class=text>{2}{3}{4}</div></main>",
+    "separate wrappers": """<div id=content>{title}<div><section>{0}{1}</section></div>
+        <div><div><section>{2}{3}</section></div></div><section>{4}</section></div>""",
+    "nameless box with the headline": "<div>{title}<div class=a>{0}{1}{2}{3}</div><div class=b>{4}</div></div>",
+    "paragraphs beside the headline": "<div>{title}{0}{1}{2}<section>{3}</section><div class=b>{4}</div></div>",
+    "headline in the first box": "<main><div class=post>{title}{0}{1}{2}</div><div class=b>{3}{4}</div></main>",
+    "one box named as content": "<main>{title}<div class=a>{0}{1}</div><div class=entry>{2}{3}</div>{4}</main>",
+    "lead outside the article": "<main>{title}<div class=lead>{0}</div><article>{1}{2}{3}{4}</article></main>",
+    "lead outside the main element": "<div class=top>{title}{0}</div><main>{1}{2}{3}{4}</main>",
+    "no common box": "{title}<div class=a>{0}</div><div class=b>{1}{2}</div><section>{3}{4}</section>",
+    "two nameless boxes": "<div class=a>{title}{0}{1}</div><div class=b>{2}{3}{4}</div>",
+    "furniture in between": """<main>{title}<div class=a>{0}{1}</div><div class=ad>{notice}</div><ul>{links}</ul>
+        <div class=b>{2}{3}{4}</div><div class=c><h3>Readers</h3>{remarks}</div></main>""",
+}
+
+
+@pytest.mark.parametrize("around", ["", f"<ul>{LINKS}</ul><div class=x><p>{NOTICE}</p></div>"], ids=["bare", "framed"])
+@pytest.mark.parametrize("style", SPLIT_PAGES)
+def test_an_article_split_over_unlike_boxes_is_whole(style, around):
+    parts = {"title": "<h1>Title</h1>", "notice": NOTICE, "links": LINKS, "remarks": REMARKS}
+    page = SPLIT_PAGES[style].format(*[f"<p>{block}</p>" for block in LONG], **parts)
+    assert main_text(f"<body>{around}{page}{around}</body>") == " ".join(["Title", *LONG])
+
+
+def test_short_lines_and_a_linked_lead_stay_with_their_sections():
+    page = f"""<main><h1>Title</h1><div class=lead><p>{LONG[0]} <a href=/>source</a></p></div>
+        <h2>First</h2><div class=a><p>{LONG[1]}<p>{LONG[2]}</div><h2>Second</h2>
+        <div class=b><p>{LONG[3]}<ul><li>one<li>two</ul></div></main>"""
+    assert main_text(page) == f"Title {LONG[0]} source First {LONG[1]} {LONG[2]} Second {LONG[3]} one two"
+
+
+def test_a_last_section_of_short_lines_is_kept_in_the_main_element():
+    page = f"<main><h1>Title</h1><div class=a>{PARAGRAPHS}</div><section><h2>Needed</h2><ul><li>eggs<li>flour</main>"
+    assert main_text(page) == " ".join(["Title", *BLOCKS, "Needed eggs flour"])
+
+
+@pytest.mark.parametrize("opening", ["", "<div>", "<main>"])
+def test_paragraph_boxes_that_are_never_closed_are_all_kept(opening):
+    page = f"{opening}<h1>Title</h1>" + "".join(f"<div>{block}" for block in BLOCKS)
+    assert main_text(page) == " ".join(["Title", *BLOCKS])
+
+
 def test_text_is_decoded_and_spaced_as_a_browser_shows_it():
     page = """<article><h2>\n A&amp;B &lt;i&gt; &#x1F600;\t&eacute;</h2>
         <p>un<b>bro</b>ken<br>line&nbsp;end <a href=/>a link</a><p><a href=/>Only a link</a>
