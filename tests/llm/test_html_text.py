@@ -99,6 +99,13 @@ def test_an_article_split_over_unlike_boxes_is_whole(style, around):
     assert main_text(f"<body>{around}{page}{around}</body>") == " ".join(["Title", *LONG])
 
 
+def test_density_decides_between_boxes_that_no_name_tells_apart():
+    page = f"<div class=a>{STORY}</div><div class=b><p>{{}}<p>{{}}</div>"
+    assert main_text(page.format(*LONG[:2])) == " ".join(["Title", *BLOCKS, *LONG[:2]])
+    tagged = [re.sub(r"\S+", r"<b>\g<0></b>", block) for block in LONG[:2]]
+    assert main_text(page.format(*tagged)) == " ".join(["Title", *BLOCKS])
+
+
 def test_short_lines_and_a_linked_lead_stay_with_their_sections():
     page = f"""<main><h1>Title</h1><div class=lead><p>{LONG[0]} <a href=/>source</a></p></div>
         <h2>First</h2><div class=a><p>{LONG[1]}<p>{LONG[2]}</div><h2>Second</h2>
