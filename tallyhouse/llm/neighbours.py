@@ -3,13 +3,15 @@
 Lists are cut into segments of bounded size and queries travel in blocks, so a crowded list is shared by many tasks
 and neither side is broadcast. A query first scans its nearest list, which gives it a radius. With that radius it then
 scans the other probed lists, where most candidates are abandoned after a few dimensions.
+
+Only vectors of equal length have a distance, so each length is indexed and searched on its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, offsets_of
 from tallyhouse.llm.expressions import bounded_sample
 from tallyhouse.llm.vector_index import BLOCK_WIDTH, Quantiser, Vectors, column_blocks, scan
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
@@ -32,13 +35,19 @@ _QUERIES_PER_BLOCK = 1024
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``segments`` of all lists, and what queries need to find theirs. Without vectors it has no ``quantiser``."""
+    """The ``segments`` of all lists, and what queries need to find theirs. Without vectors it has no ``quantiser``.
+
+    The lists hold the vectors of the commonest length. Every further length has an index among ``others``, unless its
+    vectors would fit into one segment: those are ``unlisted``, and their queries are compared with them all.
+    """
 
     segments: DataFrame
     quantiser: Quantiser | None = None
     held_out: np.ndarray | None = None
     list_sizes: np.ndarray | None = None
     segment_rows: int = 0
+    others: tuple[VectorIndex, ...] = ()
+    unlisted: DataFrame | None = None
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -56,20 +65,51 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def build_index(
     embeddings: DataFrame, sample_rows: int = 32_768, segment_rows: int = 1024, seed: int = 0
 ) -> VectorIndex:
-    """An index of all :func:`usable_vectors` of the commonest length, the shorter at a tie, in about √n lists.
+    """An index of all :func:`usable_vectors`, in about √n lists for the n vectors of a length.
 
-    At most ``sample_rows`` rows, chosen by the hash of their id, leave the executors. Half of them fit the centroids,
-    and the others are held out to measure how many lists a search must probe.
+    Per length, at most ``sample_rows`` rows, chosen by the hash of their id, leave the executors. Half of them fit the
+    centroids, and the others are held out to measure how many lists a search must probe.
     """
-    spark = embeddings.sparkSession
-    vectors = materialize(usable_vectors(embeddings))
-    commonest = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return VectorIndex(spark.createDataFrame([], _SEGMENT_SCHEMA))
-    vectors = vectors.where(F.size("embedding") == commonest["length"])
+    vectors, length = materialize(usable_vectors(embeddings)), F.size("embedding")
+    counts = dict(vectors.groupBy(length).count().collect())
+    if not counts:
+        return VectorIndex(embeddings.sparkSession.createDataFrame([], _SEGMENT_SCHEMA))
+    commonest, *rarer = sorted(counts, key=lambda each: (-counts[each], each))
+    listed = [commonest, *(each for each in rarer if counts[each] > segment_rows)]
+    first, *others = (
+        _index_length(vectors.where(length == each), counts[each], sample_rows, segment_rows, seed) for each in listed
+    )
+    unlisted = vectors.where(~length.isin(listed)) if len(listed) < len(counts) else None
+    return replace(first, others=tuple(others), unlisted=unlisted)
+
+
+def search(
+    index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = 0.98, significance: float = 2.1
+) -> DataFrame:
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found for every query.
 
+    ``score`` is the exact distance between the original vectors, and ties go to the smaller id. A query searches the
+    rows of its own length. It never finds its own id, and finds all the others if there are no more than ``k``.
+    Queries that are not among the :func:`usable_vectors` get no rows. Other columns are not read.
+
+    As many lists are probed as give ``recall`` against brute force on the index's held-out sample; 1 probes all. A
+    greater ``significance`` abandons candidates later and more surely, and infinity only when that is certain.
+    """
+    if index.quantiser is None:
+        return _nearest(queries.sparkSession.createDataFrame([], _FOUND_SCHEMA), k)
+    queries = materialize(usable_vectors(queries))
+    found = _search_lists(index, queries, k, recall, significance)
+    for other in index.others:
+        found = found.unionByName(_search_lists(other, queries, k, recall, significance))
+    if index.unlisted is not None:
+        found = found.unionByName(_compare_all(queries, index.unlisted))
+    return _nearest(found, k)
+
+
+def _index_length(vectors: DataFrame, count: int, sample_rows: int, segment_rows: int, seed: int) -> VectorIndex:
+    """The lists of ``count`` vectors that all have one length."""
     sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()["embedding"].combine_chunks())
-    lists = max(1, min(math.isqrt(commonest["count"]), len(sample[::2]) // _SAMPLES_PER_LIST))
+    lists = max(1, min(math.isqrt(count), len(sample[::2]) // _SAMPLES_PER_LIST))
     quantiser = Quantiser.fit(sample[::2], lists, seed)
 
     @F.arrow_udf("long")
@@ -85,23 +125,11 @@ def build_index(
     return VectorIndex(materialize(packed), quantiser, sample[1::2] if len(sample) > 1 else sample, sizes, segment_rows)
 
 
-def search(
-    index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = 0.98, significance: float = 2.1
-) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found for every query.
-
-    ``score`` is the exact distance between the original vectors, and ties go to the smaller id. A query never finds
-    its own id, and finds all other rows if there are no more than ``k``. Queries that are not among the
-    :func:`usable_vectors` or have another length than the index get no rows. Other columns are not read.
-
-    As many lists are probed as give ``recall`` against brute force on the index's held-out sample; 1 probes all. A
-    greater ``significance`` abandons candidates later and more surely, and infinity only when that is certain.
-    """
-    if index.quantiser is None:
-        return _nearest(queries.sparkSession.createDataFrame([], _FOUND_SCHEMA), k)
+def _search_lists(index: VectorIndex, queries: DataFrame, k: int, recall: float, significance: float) -> DataFrame:
+    """The candidates in the index's own lists, for the queries of their length."""
     model = index.quantiser
     probes = len(model.centroids) if recall >= 1 else model.probes_for(index.held_out, k, recall)
-    queries = materialize(usable_vectors(queries).where(F.size("embedding") == len(model.mean)))
+    queries = queries.where(F.size("embedding") == len(model.mean))
     route = partial(_route, index.quantiser, index.list_sizes, index.segment_rows, k)
 
     def scanned(blocks: DataFrame) -> DataFrame:
@@ -114,7 +142,16 @@ def search(
     close = materialize(_nearest(scanned(unbounded.mapInArrow(partial(route, None), _PROBE_SCHEMA)), k))
     radii = close.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("radius"))
     farther = scanned(queries.join(radii, "vec_id").mapInArrow(partial(route, probes), _PROBE_SCHEMA))
-    return _nearest(close.drop("rank").unionByName(farther), k)
+    return close.drop("rank").unionByName(farther)
+
+
+def _compare_all(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The distance from every query to all other ``vectors`` of its length, of which there must be few."""
+    asked = queries.withColumn("length", F.size("embedding")).toDF("query_id", "query", "length")
+    pairs = balanced_join(asked, vectors.withColumn("length", F.size("embedding")), "length")
+    gaps = F.zip_with("query", "embedding", lambda own, theirs: own - theirs)
+    score = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return pairs.where("query_id != vec_id").select("query_id", "vec_id", score.alias("score"))
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:

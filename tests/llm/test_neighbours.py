@@ -68,6 +68,16 @@ def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     assert search(build_index(rows.where("vec_id = 0")), rows.where("vec_id = 0")).isEmpty()
 
 
+def test_every_query_finds_the_neighbours_of_its_own_length(spark):
+    rng = np.random.default_rng(2)
+    counts = {4: 60, 20: 40, 3: 16, 7: 2, 9: 1}
+    groups = [list(enumerate(rng.choice([1.0, 2.0], (n, size)).tolist(), 100 * size)) for size, n in counts.items()]
+    rows = frame(spark, SCHEMA, [row for group in groups for row in group])
+    queries = rows.where("vec_id % 5 = 0").unionByName(frame(spark, SCHEMA, [(0, [1.0] * 5)]))
+    found = search(build_index(rows, segment_rows=16), queries, recall=1, significance=math.inf)
+    assert_same_rows(found, [row for group in groups for row in brute_force(group, every=5)])
+
+
 def test_a_candidate_is_abandoned_on_the_evidence_of_its_first_block():
     def vectors(first_id: int, rows: np.ndarray) -> Vectors:
         return Vectors(first_id + np.arange(len(rows)), rows, column_blocks(rows))
