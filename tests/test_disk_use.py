@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.enriched import ENRICHED_SCHEMA
 from tallyhouse.models.fact import FACT_SCHEMA, fact_by_month, fact_from_staging
-from tallyhouse.models.staging import by_purchase_month
+from tallyhouse.models.staging import by_purchase_month, replace_raw_table
 from tallyhouse.operators.dedup import split_repeats
+from tallyhouse.storage.catalog import Warehouse
 from tallyhouse.storage.parquet import read_folder, store
 from tests.support import assert_same_rows, frame
 
@@ -50,6 +51,10 @@ def shuffled_bytes(spark, work) -> int:
     return sum(sizes.values())
 
 
+def stored_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
 @pytest.fixture(scope="module")
 def one_shuffle(spark, items, tmp_path_factory):
     """What it costs to shuffle the whole rows once."""
@@ -67,3 +72,10 @@ def test_no_repeat_passes_for_a_lone_row_however_full_the_sieve(spark, words):
 def test_the_stored_fact_shuffles_only_repeated_items(spark, items, one_shuffle, tmp_path):
     assert shuffled_bytes(spark, lambda: fact_by_month(items).parquet(f"{tmp_path}/fact")) < one_shuffle / 4
     assert_same_rows(read_folder(spark, f"{tmp_path}/fact", FACT_SCHEMA), fact_from_staging(items))
+
+
+def test_warehouse_tables_are_stored_compactly(spark, items, tmp_path):
+    store(items, f"{tmp_path}/plain")
+    stored = replace_raw_table(Warehouse.open(spark, f"{tmp_path}/warehouse", "compact"), items)
+    assert stored_bytes(tmp_path / "warehouse") < 0.7 * stored_bytes(tmp_path / "plain")
+    assert_same_rows(stored.select(items.columns), items)
