@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.enriched import ENRICHED_SCHEMA, enrich
 from tallyhouse.sources.tables import Sources
-from tallyhouse.storage.parquet import publish, read_or_empty, store
+from tallyhouse.storage.parquet import COMPACT, publish, read_or_empty, store
 from tallyhouse.storage.scratch import scratch_folder
 
 
 def write_enriched(spark: SparkSession, data_dir: str) -> str:
     """Enrich the raw tables in ``data_dir`` into a new work folder and return that folder."""
     work_folder = scratch_folder(spark)
-    store(enrich(Sources.from_parquet(spark, data_dir)), work_folder)
+    store(enrich(Sources.from_parquet(spark, data_dir)), work_folder, compression=COMPACT)
     return work_folder
 
 

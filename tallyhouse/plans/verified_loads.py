@@ -1,10 +1,12 @@
 """Filling warehouse targets from an existing publication, and verifying each against it row by row."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.keys import row_digest
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.models.enriched import ENRICHED_SCHEMA, ENRICHED_TABLE
 from tallyhouse.models.staging import by_purchase_month
@@ -13,6 +15,7 @@ from tallyhouse.plans.database_load import refresh_database_table
 from tallyhouse.plans.table_loads import (
     BUCKETED_TABLE,
     CLUSTERED_TABLE,
+    arranged_by_day,
     by_day_clustered,
     by_state_bucketed,
     fill_table,
@@ -37,11 +40,14 @@ def load_targets(
 ) -> DataFrame:
     """Replace each target's content with the rows of the folder ``published``, if it has any, and compare the two.
 
-    The target ``relational`` is a table in ``database``, in a schema that is named like ``raw``.
+    The target ``relational`` is a table in ``database``, in a schema that is named like ``raw``. Several targets in the
+    lake share one shuffle of the rows.
     """
     if unusable := set(targets) - {*LAKE_TARGETS, *([RELATIONAL] if database else [])}:
         raise ValueError(f"Cannot load {sorted(unusable)}: choose from {list(LAKE_TARGETS)}, or give a database.")
     rows = read_or_empty(raw.spark, published, ENRICHED_SCHEMA)
+    is_shared = len(LAKE_TARGETS.keys() & targets) > 1 and not rows.isEmpty()
+    lake_rows = arranged_by_day(rows) if is_shared else rows
 
     def load(target: str) -> DataFrame:
         if target == RELATIONAL:
@@ -49,7 +55,7 @@ def load_targets(
             refresh_database_table(rows, database, table, scratch_folder(raw.spark))
             return database.read(raw.spark, table, split_by="order_purchase_date")
         table, layout = LAKE_TARGETS[target]
-        fill_table(raw, table, rows, layout)
+        fill_table(raw, table, lake_rows, partial(layout, arranged=is_shared))
         return raw.read_files(table, ENRICHED_SCHEMA)
 
     targets = list(dict.fromkeys(targets))
@@ -59,14 +65,16 @@ def load_targets(
 def compare_rows(published: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Per target, the published rows that it lacks and those that it has beyond them. Repeats count; nulls are equal.
 
-    All targets are compared in one shuffle, before which every task reduces its copies of a row to counts.
+    All targets are compared in one shuffle, before which every task reduces its copies of a row to counts. A row
+    travels as the SHA-256 digest of all its columns.
     """
     names, sides = published.columns, [published, *targets.values()]
+    stacked = union_all(rows.select(*names, F.lit(side).alias("side")) for side, rows in enumerate(sides))
+    digest, nulls = row_digest(stacked.drop("side").schema), " + ".join(f"int({name} IS NULL)" for name in names)
     counted = (
-        union_all(rows.select(*names, F.lit(side).alias("side")) for side, rows in enumerate(sides))
-        .groupBy(*names)
+        stacked.select("side", digest.alias("digest"), F.expr(nulls).alias("nulls"), "total_item_value")
+        .groupBy("digest", "nulls", "total_item_value")
         .agg(F.array(*[F.count_if(F.col("side") == side) for side in range(len(sides))]).alias("copies"))
-        .withColumn("nulls", F.expr(" + ".join(f"int({name} IS NULL)" for name in names)))
     )
 
     def totals(side: int, target: str) -> Column:

@@ -2,18 +2,22 @@
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models.enriched import ENRICHED_SCHEMA
+from tallyhouse.models.enriched import CLUSTER_COLUMNS, ENRICHED_SCHEMA, ENRICHED_TABLE, PURCHASE_DATE
 from tallyhouse.models.fact import FACT_SCHEMA, fact_by_month, fact_from_staging
 from tallyhouse.models.staging import by_purchase_month, replace_raw_table
 from tallyhouse.operators.dedup import split_repeats
+from tallyhouse.plans.table_loads import BUCKETED_TABLE, CLUSTERED_TABLE
+from tallyhouse.plans.verified_loads import compare_rows, load_targets
 from tallyhouse.storage.catalog import Warehouse
 from tallyhouse.storage.parquet import read_folder, store
 from tests.support import assert_same_rows, frame
+from tests.test_storage import is_sorted, stored_columns
 
 ROWS = 8_000
 
@@ -79,3 +83,31 @@ def test_warehouse_tables_are_stored_compactly(spark, items, tmp_path):
     stored = replace_raw_table(Warehouse.open(spark, f"{tmp_path}/warehouse", "compact"), items)
     assert stored_bytes(tmp_path / "warehouse") < 0.7 * stored_bytes(tmp_path / "plain")
     assert_same_rows(stored.select(items.columns), items)
+
+
+def test_three_targets_are_loaded_and_verified_with_one_shuffle_of_whole_rows(spark, items, one_shuffle, tmp_path):
+    store(items, published := f"{tmp_path}/zone")
+    raw, audit = Warehouse.open(spark, str(tmp_path), "shared").raw, []
+    assert shuffled_bytes(spark, lambda: audit.extend(load_targets(published, raw).collect())) < 2 * one_shuffle
+    assert [row[1:5] for row in audit] == [(ROWS, ROWS, 0, 0)] * 3
+    orders = {ENRICHED_TABLE: CLUSTER_COLUMNS, CLUSTERED_TABLE: CLUSTER_COLUMNS, BUCKETED_TABLE: [PURCHASE_DATE]}
+    for table, order in orders.items():
+        files = list((tmp_path / "shared" / table).rglob("*.parquet"))
+        assert files and all(is_sorted(stored_columns(file, *order)) for file in files)
+
+
+def test_a_comparison_sees_the_smallest_differences(spark):
+    schema = "a string, b string, at timestamp_ntz, amount double, total_item_value double"
+    noon, later = datetime(2018, 1, 1, 12), datetime(2018, 1, 1, 12, 0, 0, 1)
+    pairs = [
+        (("x,1:y", "z", noon, 1.0), ("x", "y,1:z", noon, 1.0)),
+        (("x", None, noon, 2.0), (None, "x", noon, 2.0)),
+        ((None, None, noon, 3.0), ("", None, noon, 3.0)),
+        ((None, None, noon, 4.0), ("-1", None, noon, 4.0)),
+        (("x", "y", noon, 5.0), ("x", "y", later, 5.0)),
+        (("x", "y", noon, 0.3), ("x", "y", noon, 0.1 + 0.2)),
+        (("equal", "y", noon, 0.0), ("equal", "y", noon, -0.0)),
+        (("equal", "y", noon, float("nan")), ("equal", "y", noon, -float("nan"))),
+    ]
+    published, target = (frame(spark, schema, [(*row, 1.0) for row in side]) for side in zip(*pairs))
+    assert compare_rows(published, {"t": target}).first()[1:5] == (8, 8, 6, 6)
