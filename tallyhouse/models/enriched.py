@@ -195,7 +195,7 @@ def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = Non
     """Join the eight raw tables into one wide table of order items and store it as Snappy Parquet.
 
     ``output`` is replaced by ``files`` files and the number of rows written is logged. For large input raise
-    ``files``, or pass ``None`` to skip that last shuffle and let the number follow the data.
+    ``files``, or pass ``None`` to skip that last pass and let the number follow the data.
     """
     return store_and_report(enrich(Sources.from_parquet(spark, data_dir)), output, files)
 

@@ -19,6 +19,8 @@ COMPACT = "zstd"
 # What Spark and this library leave in a table's folder: data files, partitions, bookkeeping and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 _PUBLICATION, _CURRENT = "publication", "current"
+# Staged files stay below the size at which Spark splits a file, since a split can come out empty.
+_STAGED_FILE_ROWS = 200_000
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -44,15 +46,28 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 def store(rows: DataFrame, folder: str | None = None, files: int | None = None, compression: str = SNAPPY) -> DataFrame:
     """Replace ``folder`` (a scratch folder if none is given) with ``rows`` as Parquet, and read them back.
 
-    ``files`` fixes the number of files, and so of writing tasks, at the price of a shuffle. Without it every task
-    writes what it holds.
+    ``files`` fixes the number of files, and so of writing tasks, at the price of staging the rows first. Without it
+    every task writes what it holds.
     """
     folder = folder or scratch_folder(rows.sparkSession)
     require_replaceable(rows.sparkSession, folder)
-    (rows.repartition(files) if files else rows).write.parquet(folder, mode="overwrite", compression=compression)
+    (_in_tasks(rows, files) if files else rows).write.parquet(folder, mode="overwrite", compression=compression)
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
+def _in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows in so many tasks, after the whole cluster has computed them.
+
+    Those few tasks read compact Parquet, a fraction of the bytes that a shuffle would send them. Only rows too few to
+    give every task a split of their files are dealt out by a shuffle.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.option("maxRecordsPerFile", _STAGED_FILE_ROWS).parquet(folder, mode="overwrite", compression=COMPACT)
+    staged = read_folder(rows.sparkSession, folder, rows.schema)
+    merged = staged.coalesce(tasks)
+    return merged if merged.select(F.spark_partition_id()).distinct().count() == tasks else staged.repartition(tasks)
+
+
 def store_and_report(
     rows: DataFrame, folder: str | None = None, files: int | None = None, compression: str = SNAPPY
 ) -> DataFrame:

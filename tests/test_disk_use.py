@@ -16,7 +16,7 @@ from tallyhouse.plans.table_loads import BUCKETED_TABLE, CLUSTERED_TABLE
 from tallyhouse.plans.verified_loads import compare_rows, load_targets
 from tallyhouse.storage.catalog import Warehouse
 from tallyhouse.storage.parquet import read_folder, store
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, data_files, frame, session_with
 from tests.test_storage import is_sorted, stored_columns
 
 ROWS = 8_000
@@ -111,3 +111,10 @@ def test_a_comparison_sees_the_smallest_differences(spark):
     ]
     published, target = (frame(spark, schema, [(*row, 1.0) for row in side]) for side in zip(*pairs))
     assert compare_rows(published, {"t": target}).first()[1:5] == (8, 8, 6, 6)
+
+
+def test_a_fixed_number_of_files_is_written_without_shuffling_the_rows(spark, items, one_shuffle, tmp_path):
+    rows = session_with(spark, {"spark.sql.files.minPartitionNum": "4"}).read.parquet(*items.inputFiles())
+    assert shuffled_bytes(spark, lambda: store(rows, str(tmp_path), files=3)) < one_shuffle / 100
+    assert [path.name.endswith(".snappy.parquet") for path in data_files(tmp_path)] == [True] * 3
+    assert_same_rows(read_folder(spark, str(tmp_path), ENRICHED_SCHEMA), items)
