@@ -1,5 +1,6 @@
 """Recommending new products to past buyers, from what other customers of the same sellers bought."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from tallyhouse.operators.copies import without_hot_copies
 from tallyhouse.operators.frames import having, union_all
 from tallyhouse.operators.joins import balanced_join, null_safe_join
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.schemas import ITEMS, PURCHASED
 from tallyhouse.sources.tables import Sources
 from tallyhouse.storage.scratch import materialize
@@ -18,6 +20,8 @@ from tallyhouse.storage.scratch import materialize
 PRODUCT, SELLER = "product_id", "seller_id"
 # Added to a seller's sales before a share of them is taken, so that a handful of sales proves little.
 PRIOR_SALES = 50
+# Candidates far outnumber purchases and compress well, so their tasks are sized by rows and not by Spark's byte counts.
+CANDIDATES_PER_TASK = 400_000
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -40,14 +44,33 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         .where("place <= depth")
         .select(PERSON, PRODUCT, (F.col("sales") * F.col("weight")).alias("score"))
     )
+    return _best_unowned(candidates, purchases, count)
+
+
+def _best_unowned(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Every person's ``count`` best candidates that they have not bought, ranked in tasks of bounded size.
+
+    A person with too many products for one task is dealt by product into lanes, whose winners meet afterwards.
+    """
+    # A purchase gives its own row, and at most count + 1 candidates from each of two rankings.
+    per_task = math.ceil(CANDIDATES_PER_TASK / (2 * max(count, 0) + 3))
+    tasks = max(shuffle_partitions(purchases.sparkSession), math.ceil(purchases.count() / per_task))
+    bulk_buyers = purchases.groupBy(PERSON).agg(F.ceil(F.count("*") / per_task).alias("lanes")).where("lanes > 1")
     unowned = (
         union_all([candidates, purchases.select(PERSON, PRODUCT)])
-        .groupBy(PERSON, PRODUCT)
+        .join(F.broadcast(bulk_buyers), PERSON, "left")
+        .select(PERSON, PRODUCT, "score", F.pmod(F.xxhash64(PRODUCT), F.coalesce("lanes", F.lit(1))).alias("lane"))
+        .repartition(tasks, PERSON, "lane")
+        .groupBy(PERSON, "lane", PRODUCT)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
-    position = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), PRODUCT))
-    return unowned.select(PERSON, position.alias("position"), PRODUCT).where(F.col("position") <= count)
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), PRODUCT))
+        return rows.select(PERSON, position.alias("position"), PRODUCT, "score").where(F.col("position") <= count)
+
+    return best(best(unowned, PERSON, "lane").repartition(tasks, PERSON), PERSON).drop("score")
 
 
 def _products(purchases: DataFrame) -> DataFrame:

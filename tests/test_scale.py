@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.ml import recommendations
 from tallyhouse.ml.recommendations import recommend
 from tallyhouse.models.crowding import crowded_keys, hot_orders, set_apart
 from tallyhouse.models.enriched import enrich
@@ -206,6 +207,18 @@ def test_buyers_who_share_very_many_products_are_not_paired_up(spark):
     assert_same_rows(recommend(owned).groupBy("customer_unique_id").count(), [(0, 1), (1, 1), (2, 10)])
 
 
+def test_more_purchases_are_ranked_by_more_tasks_with_the_same_result(spark, monkeypatch):
+    # One reseller owns 500 products, and 1,500 people own one each.
+    owned = spark.range(2000).selectExpr(
+        "greatest(id, 499) AS customer_unique_id", "id % 700 AS product_id", "id % 7 AS seller_id"
+    )
+    expected = recommend(owned).collect()
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 2000)
+    found = recommend(owned).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert len({row.task for row in found}) > 20
+
+
 def test_a_build_survives_the_first_attempt_of_every_scan_failing(spark, awkward_dir):
     def fail_once(batches):
         yield from batches
